@@ -53,3 +53,8 @@ def assert_matches_sql(frame: DataFrame, dataset: str, sql: str) -> None:
     result = run_sql(dataset, sql)
     assert frame.columns == [column[0] for column in result.description]
     assert_rows(frame, result.fetchall())
+
+
+def assert_records(frame: DataFrame, expected: Iterable[dict]) -> None:
+    """The frame has exactly these rows; their entries for other columns are ignored."""
+    assert_rows(frame, ([record[name] for name in frame.columns] for record in expected))

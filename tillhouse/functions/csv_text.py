@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 # All quantifiers are possessive: matching takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_FIELD = rf'(?:"{_QUOTED_TEXT}(?:"|\z))?+{_BARE_TEXT}'
-_RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED_START = rf'(?:"{_QUOTED_TEXT}(?:"|\z))?+'
+_FIELD_IN_RECORD = rf"{_QUOTED_START}[^,]*+"
+_FIELD_IN_FILE = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_RECORD = rf"(?!\r?\n|\r?\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _CLOSED_TO_END = rf"(?:,{_CLOSED_FIELD})*+\z"
 
+# "a""b" is two adjacent quoted runs. Each stands for its text, and a quote if another follows.
+_QUOTED_RUN = r'\G"([^"]*+)(?:"(?=("?))|\z)'
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -48,15 +52,16 @@ def keeps_quote_open(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    respecting_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), respecting_quotes).otherwise(F.split(record, ","))
+    """The text of each field of a record."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_IN_RECORD})"), 1)
+    unquoted = F.transform(fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field. Anything after its closing quote counts as part of it."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquote(field: Column) -> Column:
+    """Anything after the closing quote is kept as it stands."""
+    unquoted = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def normalize_header(name: Column) -> Column:
@@ -66,4 +71,4 @@ def normalize_header(name: Column) -> Column:
 
 def header_names(record: Column) -> Column:
     """The normalized names of a header record, in file order."""
-    return F.transform(split_fields(record), lambda field: normalize_header(unquote(field)))
+    return F.transform(split_fields(record), normalize_header)

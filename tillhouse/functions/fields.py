@@ -8,12 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from tillhouse.functions.binding import bind
 from tillhouse.schema import MISSING_TOKENS, UNKNOWN
 
 # Spark's casts also accept "2d", "0x1p3" or a trailing tab, so patterns decide what a number is.
-_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PLAIN_NUMBER = rf"\A *{_MANTISSA} *\z"
-_NUMBER = rf"\A *{_MANTISSA}(?:[eE][+-]?\d++)? *\z"
+_USUAL_INT = r"\A-?\d{1,9}\z"
+_USUAL_DECIMAL = r"\A-?\d++\.?\d*+\z"
+_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _INFINITY = r"(?i)\A *[+-]?inf(?:inity)? *\z"
 
 # Anything outside these bounds is stored as 0, or overflows, in every numeric column.
@@ -40,23 +41,23 @@ def fill_text(field: Column, fill: str = UNKNOWN) -> Column:
 
 def coerce_decimal(field: Column, stored_type: DecimalType) -> Column:
     """The number rounded half away from zero; 0 if missing or junk; null if it cannot be stored."""
-    exact = F.trim(field).try_cast(stored_type)
-    # An exponent such as 1e-999999999 would make the exact cast spell out all of its zeros.
-    magnitude = F.abs(field.try_cast("double"))
-    scientific = F.when(magnitude < _NEGLIGIBLE, 0).when(magnitude < _UNSTORABLE, exact)
-    return (
-        F.when(field.rlike(_PLAIN_NUMBER), exact)
-        .when(is_number(field), scientific)
-        .when(~is_infinite(field), 0)
-        .cast(stored_type)
-    )
+    unusual = bind(F.trim(field), lambda text: _any_text_as_decimal(text, stored_type))
+    return F.when(field.rlike(_USUAL_DECIMAL), field.try_cast(stored_type)).otherwise(unusual)
 
 
 def coerce_int(field: Column) -> Column:
     """The number cut toward zero; 0 if missing or junk; null if it cannot be stored."""
-    return F.when(field.rlike(r"\A-?\d{1,9}\z"), field.try_cast("int")).otherwise(
-        coerce_decimal(field, DecimalType(38, 28)).try_cast("int")
-    )
+    # Keeping one decimal stops a long run of nines from being rounded up before it is cut.
+    shortened = F.regexp_replace(F.trim(field), r"(?<=\.\d)\d++\z", "")
+    unusual = bind(shortened, lambda text: _any_text_as_decimal(text, DecimalType(38, 28)))
+    return F.when(field.rlike(_USUAL_INT), field.try_cast("int")).otherwise(unusual.try_cast("int"))
+
+
+def _any_text_as_decimal(text: Column, stored_type: DecimalType) -> Column:
+    # An exponent such as 1e-999999999 would make the exact cast spell out all of its zeros.
+    magnitude = F.abs(text.try_cast("double"))
+    number = F.when(magnitude < _NEGLIGIBLE, 0).when(magnitude < _UNSTORABLE, text.try_cast(stored_type))
+    return F.when(is_number(text), number).when(~is_infinite(text), 0).cast(stored_type)
 
 
 def coerce_number(field: Column, stored_type: DataType) -> Column:

@@ -20,11 +20,13 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     """
     active_days = F.count_distinct(utc_day()).alias("active_days")
     customers = customer_activity(purchases(lines).where(is_priced()), active_days)
-    logs = [F.log1p(name) for name in _TRAITS]
-    means, spreads = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if not any(spreads):
+    segments = customers.select(*_TRAITS).distinct().limit(segments).count()
+    if segments < 2:
         return customers.withColumn("segment", F.lit(0))
 
+    logs = [F.log1p(name) for name in _TRAITS]
+    moments = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    means, spreads = moments.first()
     scaled = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)

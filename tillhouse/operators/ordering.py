@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # monotonically_increasing_id() is the partition number, followed by this many bits of row number.
@@ -51,7 +52,9 @@ def accumulate(
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sliced.join(F.broadcast(carried), ["_slice", *group], "left").select(
+    # Placing slices by number, not by hash, keeps two slices of a huge group out of one task.
+    placed = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return placed.join(F.broadcast(carried), ["_slice", *group], "left").select(
         *rows.columns,
         *(
             (F.zeroifnull(F.sum(value).over(before)) + F.zeroifnull(name)).alias(name)

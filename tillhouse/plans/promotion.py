@@ -68,11 +68,11 @@ def promote(warehouse: Warehouse) -> Inserted:
             if set(parts).issubset(staging.snapshot().parts):
                 raise
             logger.info("Another load promoted and freed the staged rows; looking again")
-        else:
-            staging.drop(parts)
-            break
-    else:
-        inserted = Inserted()
-    staging.sweep()
-    logger.info("Inserted %d rows into core", inserted.row_count)
-    return inserted
+            continue
+        logger.info("Inserted %d rows into core", inserted.row_count)
+        staging.drop(parts)
+        # Foreign rows in staging hint at a second load, which may still be reading ours.
+        if staging.wrote(parts) and not staging.snapshot().parts:
+            staging.sweep()
+        return inserted
+    return Inserted()

@@ -24,9 +24,8 @@ def _headers(archive: DataFrame) -> DataFrame:
 
 def header_spellings(archive: DataFrame) -> DataFrame:
     """Each spelling of a header name, what it normalizes to, and how many files use it."""
-    fields = F.explode(csv_text.split_fields(F.col("header"))).alias("field")
-    spelling = csv_text.unquote(F.col("field")).alias("header_name")
-    by_spelling = _headers(archive).select("file_name", fields).groupBy(spelling)
+    spelling = F.explode(csv_text.split_fields(F.col("header"))).alias("header_name")
+    by_spelling = _headers(archive).select("file_name", spelling).groupBy("header_name")
     normalized = csv_text.normalize_header(F.col("header_name"))
     return by_spelling.agg(F.count_distinct("file_name").alias("files")).withColumns(
         {"column_name": normalized, "is_line_column": normalized.isin(*LINE_COLUMNS)}

@@ -3,14 +3,15 @@
 All files go through one plan, however many header layouts there are: every record carries its
 file's `layout`, which says where in the record each line column stands.
 
-A *records* DataFrame has `source_file`, `arrived_at`, `layout`, `source_row` and `record`. The
-header is row 0, and a file without one has a single row of nulls, so that no file goes unseen.
+A *records* DataFrame has `source_file`, `arrived_at`, `is_utf8`, `layout`, `source_row` and
+`record`. The header is row 0. A file without one has a single null row, so that none goes unseen.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
+from tillhouse.functions.binding import bind
 from tillhouse.schema import LINE_COLUMNS, REQUIRED_COLUMNS
 
 FILE_COLUMNS = ("source_file", "arrived_at")
@@ -23,8 +24,7 @@ def layout_of(header: Column) -> Column:
         positions = F.array(*(F.array_position(names, name) for name in LINE_COLUMNS))
         return F.struct(F.size(names).alias("width"), positions.cast("array<int>").alias("positions"))
 
-    # Passing the names through a one-element array evaluates them once instead of 13 times.
-    return F.transform(F.array(csv_text.header_names(header)), describe)[0]
+    return bind(csv_text.header_names(header), describe)
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
@@ -32,11 +32,12 @@ def records_of_texts(files: DataFrame) -> DataFrame:
     split = files.select(
         F.col("file_name").alias("source_file"),
         "arrived_at",
+        F.is_valid_utf8("csv_text").alias("is_utf8"),
         csv_text.split_records(F.col("csv_text")).alias("records"),
     )
     described = split.withColumn("layout", layout_of(F.get("records", 0)))
     numbered = F.posexplode_outer("records").alias("source_row", "record")
-    records = described.select(*FILE_COLUMNS, "layout", numbered)
+    records = described.select(*FILE_COLUMNS, "is_utf8", "layout", numbered)
     return records.withColumn("source_row", F.col("source_row").cast("long"))
 
 
@@ -47,18 +48,17 @@ def fields_of_records(records: DataFrame) -> DataFrame:
     lacks is null; unknown columns are dropped. `lacks_column` marks a header without a required
     column. `malformed` marks surplus fields, a quote that is never closed, or invalid UTF-8.
     """
-    record, fields = F.col("record"), F.col("fields")
-    position = {name: F.col("layout.positions")[i] for i, name in enumerate(LINE_COLUMNS)}
-    split = records.withColumn("fields", csv_text.split_fields(record))
+    record, fields, positions = F.col("record"), F.col("fields"), F.col("layout.positions")
+    position = {name: positions[index] for index, name in enumerate(LINE_COLUMNS)}
     too_wide = F.size(fields) > F.col("layout.width")
-    quoted = split.select(
+    damaged = csv_text.leaves_quote_open(record) | ~F.col("is_utf8")
+    return records.withColumn("fields", csv_text.split_fields(record)).select(
         *FILE_COLUMNS,
         "source_row",
         (F.least(*(position[name] for name in REQUIRED_COLUMNS)) == 0).alias("lacks_column"),
-        (too_wide | csv_text.leaves_quote_open(record) | ~F.is_valid_utf8(record)).alias("malformed"),
+        (too_wide | damaged).alias("malformed"),
         *(
-            F.when(at > 0, F.coalesce(F.get(fields, at - 1), F.lit(""))).alias(name)
+            F.when(at > 0, F.coalesce(F.try_element_at(fields, at), F.lit(""))).alias(name)
             for name, at in position.items()
         ),
     )
-    return quoted.withColumns({name: csv_text.unquote(F.col(name)) for name in LINE_COLUMNS})

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tillhouse.functions.lineage import file_name
 from tillhouse.operators.columns import conform_columns
 from tillhouse.schema import ARCHIVE_SCHEMA
 from tillhouse.session import settings
-from tillhouse.sources.csv_blocks import records_of_lines
+from tillhouse.sources.csv_blocks import BYTE_ORDER_MARK_BYTES, records_of_lines
 from tillhouse.sources.csv_records import records_of_texts
 from tillhouse.sources.filesystem import FileSystem, escape_glob, listing_settings
 
@@ -65,6 +66,17 @@ def read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile])
     Small files are read whole, without a shuffle. A file that would hold up the job or strain a
     task's memory is read in blocks. A file that cannot be read gives no rows and stops nothing.
     """
+    try:
+        return _read_records(spark, folder, files)
+    except AnalysisException:
+        # Spark refuses a list of paths if one of them has been taken away since the listing.
+        present = {file.name for file in list_files(spark, folder)}
+        if all(file.name in present for file in files):
+            raise
+        return read_records(spark, folder, [file for file in files if file.name in present])
+
+
+def _read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
     limit = _whole_file_limit(spark, files)
     small, large = [], []
     for file in files:
@@ -78,7 +90,7 @@ def read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile])
 def _whole_file_limit(spark: SparkSession, files: Sequence[DroppedFile]) -> int:
     per_core = sum(file.size_bytes for file in files) // spark.sparkContext.defaultParallelism
     fair = min(max(per_core, _SMALLEST_LIMIT), _LARGEST_LIMIT)
-    return int(spark.conf.get(WHOLE_FILE_LIMIT, str(fair)))
+    return max(int(spark.conf.get(WHOLE_FILE_LIMIT, str(fair))), BYTE_ORDER_MARK_BYTES)
 
 
 def _tolerant_reader(spark: SparkSession) -> DataFrameReader:

@@ -29,8 +29,8 @@ class FileSystem:
     """The file system that holds `location`, reached with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._conf)
@@ -79,9 +79,7 @@ class FileSystem:
                     raise OSError(f"Cannot rename {folder} to {target}")
             else:
                 context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-                no_options = self._jvm.java.util.Arrays.copyOf(
-                    self._hadoop.Options.Rename.values(), 0
-                )
+                no_options = self._gateway.new_array(self._hadoop.Options.Rename, 0)
                 context.rename(source_path, target_path, no_options)
         except (OSError, Py4JJavaError):
             if self.exists(target) and self.exists(folder):

@@ -46,13 +46,18 @@ def start_stream(
         return writer.start(checkpointLocation=checkpoint)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch's rows unless this stream has appended that batch before."""
+def pending_mark(table: Table, batch_id: int) -> dict[str, int] | None:
+    """The mark to commit with the running batch's rows, or None if the table has them already."""
     stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     if stream_id is None:
-        raise RuntimeError("append_once works only while a stream processes a batch")
-    if table.snapshot().marks.get(stream_id, -1) < batch_id:
-        table.append(rows, marks={stream_id: batch_id})
+        raise RuntimeError("No stream is processing a batch in this thread")
+    return {stream_id: batch_id} if table.snapshot().marks.get(stream_id, -1) < batch_id else None
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch's rows, unless this is a replay of a batch that got that far."""
+    if mark := pending_mark(table, batch_id):
+        table.append(rows, mark)
 
 
 def follow_table(table: Table, checkpoint: str) -> DataFrame:
