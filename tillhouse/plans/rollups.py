@@ -31,7 +31,6 @@ class DailyRollup:
         )
         self._dimension = dimension
         self._totals = KeyedTable(spark, location, schema, ["day", dimension])
-        self._totals.table.create()
 
     def refresh(self, source: Table) -> None:
         """Upsert the totals that changed since the last refresh from this source.

@@ -23,7 +23,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str]):
         self._keys = keys
-        self.table = Table(spark, location, StructType([*schema, StructField("revision", LongType())]))
+        revised = StructType([*schema, StructField("revision", LongType())])
+        self.table = Table(spark, location, revised).create()
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The current rows, each with the table version that last changed it as `revision`."""

@@ -1,8 +1,9 @@
 """Keeping the published dashboard current without reading any line twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
 from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.lines import money_sum, revenue
@@ -10,76 +11,98 @@ from tillhouse.operators.gaps import fill_days
 from tillhouse.operators.ranking import top_k
 from tillhouse.plans.publishing import publish_panels
 from tillhouse.reports.dashboard import RANKING_SIZE, mean_margin, stack_panels
-from tillhouse.schema import UNCLASSIFIED
-from tillhouse.sources.scratch import materialize
+from tillhouse.schema import MONEY, UNCLASSIFIED
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import TRIGGER_SECONDS, follow_table, start_stream
 
-_MEASURES = ("revenue", "profit", "quantity", "margin", "lines", "orders")
+_GROUP = ["dimension", "label"]
+_MEASURES = ("revenue", "profit", "quantity", "margin", "lines")
+_TOTALS_SCHEMA = (
+    StructType()
+    .add("dimension", StringType())
+    .add("label", StringType())
+    .add("revenue", MONEY)
+    .add("profit", MONEY)
+    .add("quantity", LongType())
+    .add("margin", DecimalType(31, 4))
+    .add("lines", LongType())
+    .add("labels", LongType())
+)
 
 
 def publish_continuously(
     warehouse: Warehouse, checkpoint: str, every_seconds: float | None = TRIGGER_SECONDS
 ) -> StreamingQuery:
-    """Follow the core table as it grows, and replace the panels after each batch."""
+    """Follow the core table as it grows, and replace the panels after each batch.
+
+    The stream puts out only the totals that a batch changed. They are upserted into a small table
+    beside the checkpoint, from which the panels are ranked; a replay writes the same rows again.
+    """
     warehouse.create_tables()
+    totals = KeyedTable(warehouse.spark, f"{checkpoint}/totals", _TOTALS_SCHEMA, _GROUP)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        totals.upsert(_count_new_invoices(changed, batch_id))
+        publish_panels(warehouse, _panels(totals.read()))
 
-    def publish(totals: DataFrame, _batch_id: int) -> None:
-        publish_panels(warehouse, panels_of_totals(materialize(totals)))
+    changes = _running_totals(follow_table(warehouse.core, checkpoint))
+    return start_stream(changes, publish, checkpoint, every_seconds, output_mode="update")
 
-    totals = running_totals(follow_table(warehouse.core, checkpoint))
-    return start_stream(totals, publish, checkpoint, every_seconds, output_mode="complete")
+
+def _running_totals(lines: DataFrame) -> DataFrame:
+    """The measures per day, description, country, category and invoice, and whether it `is_new`."""
+    labels = ["day", "description", "country", "category", "invoice"]
+    amounts = lines.withColumns(
+        {
+            "day": utc_day().cast("string"),
+            "revenue": revenue(),
+            "lines": F.lit(1),
+            "batch_time": F.current_timestamp(),
+        }
+    )
+    entries = amounts.unpivot([*_MEASURES, "batch_time"], labels, *_GROUP)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return entries.groupBy(_GROUP).agg(*_sums(), is_new.alias("is_new"))
 
 
-def running_totals(lines: DataFrame) -> DataFrame:
-    """The measures per `panel` and `label`: a row for each day, product, country and category.
+def _count_new_invoices(changed: DataFrame, batch_id: int) -> DataFrame:
+    """Fold a batch's invoices into one row, whose `labels` counts those never seen before.
 
-    A stream cannot count distinct values exactly, so invoices are deduplicated first and each new
-    one adds an order. They stay in that operator's state and are never put out again.
+    That gives the exact number of orders, which a stream's own aggregates cannot, and keeps the
+    invoices themselves in the state store.
     """
-    labels = {
-        "kpi": F.lit(""),
-        "daily": utc_day().cast("string"),
-        "products": F.col("description"),
-        "countries": F.col("country"),
-        "categories": F.nullif("category", F.lit(UNCLASSIFIED)),
-    }
-    entries = [part for panel, label in labels.items() for part in (F.lit(panel), label)]
-    amounts = lines.select(
-        F.stack(F.lit(len(labels)), *entries).alias("panel", "label"),
-        revenue().alias("revenue"),
-        "profit",
-        "quantity",
-        "margin",
-        F.lit(1).alias("lines"),
-    )
-    invoices = lines.select("invoice").dropna().dropDuplicates()
-    orders = invoices.select(F.lit("kpi"), labels["kpi"], F.lit(1)).toDF("panel", "label", "orders")
-    return (
-        amounts.dropna(subset="label")
-        .unionByName(orders, allowMissingColumns=True)
-        .groupBy("panel", "label")
-        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    )
+    is_invoice = F.col("dimension") == "invoice"
+    label = F.when(is_invoice, f"batch {batch_id}").otherwise(F.col("label"))
+    is_new_order = F.col("is_new") & F.col("label").isNotNull()
+    folded = changed.where(~is_invoice | is_new_order).withColumn("label", label)
+    return folded.groupBy(_GROUP).agg(*_sums(), F.count("label").alias("labels"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _MEASURES]
 
 
-def panels_of_totals(totals: DataFrame) -> DataFrame:
-    """The dashboard's panels from `running_totals`."""
+def _panels(totals: DataFrame) -> DataFrame:
+    def by(dimension: str) -> DataFrame:
+        return totals.where(F.col("dimension") == dimension).dropna(subset="label")
 
-    def entries(panel: str) -> DataFrame:
-        return totals.where(F.col("panel") == panel)
+    def within(dimension: str, measure: str) -> Column:
+        return F.when(F.col("dimension") == dimension, F.col(measure))
 
-    kpi = entries("kpi").agg(
-        money_sum("revenue"),
-        money_sum("profit"),
-        F.zeroifnull(F.sum("orders")),
-        mean_margin(F.sum("margin"), F.sum("lines")),
+    # The countries, with the null one, hold every line once.
+    kpi = totals.where(F.col("dimension").isin("country", "invoice")).agg(
+        money_sum(within("country", "revenue")),
+        money_sum(within("country", "profit")),
+        F.zeroifnull(F.sum(within("invoice", "labels"))),
+        mean_margin(F.sum(within("country", "margin")), F.sum(within("country", "lines"))),
     )
-    days = entries("daily").select(F.col("label").cast("date").alias("day"), "revenue", "profit")
+    days = by("day").select(F.col("label").cast("date").alias("day"), "revenue", "profit")
+    classified = by("category").where(F.col("label") != UNCLASSIFIED)
     return stack_panels(
         kpi,
         fill_days(days, "day"),
-        top_k(entries("products"), "label", "quantity", RANKING_SIZE),
-        top_k(entries("countries"), "label", "profit", RANKING_SIZE),
-        top_k(entries("categories"), "label", "revenue", RANKING_SIZE),
+        top_k(by("description"), "label", "quantity", RANKING_SIZE),
+        top_k(by("country"), "label", "profit", RANKING_SIZE),
+        top_k(classified, "label", "revenue", RANKING_SIZE),
     )

@@ -60,7 +60,6 @@ class LiveInvoiceTotals:
 
     def __init__(self, spark: SparkSession, location: str):
         self._totals = KeyedTable(spark, location, _INVOICE_SCHEMA, ["invoice"])
-        self._totals.table.create()
 
     def start(
         self, lines: DataFrame, checkpoint: str, every_seconds: float | None = TRIGGER_SECONDS
