@@ -102,9 +102,15 @@ def read_dataset(dataset: str, name: str) -> list[dict]:
     return pq.read_table(table_path(dataset, name)).to_pylist()
 
 
-_ODD_TEXTS = [None, None, "Unknown", "Unknown", "unknown", "", " ", "NA", "é", "e\u0301", "🎁", "\uff5e"]
-_NAMES = ["MUG", "MUG ", "MUGS", "JUG", "mug", '7" PAN, STEEL', "S\\M", "A\nB", "A\r\nB", "🎁 BOX", "BOX"]
-_ODD_NUMBERS = ["", "NA", " 2 ", "3.9", "-3.9", "1e3", "2.675", ".75", "4.", "1,200", "2d", "-0.00004"]
+_ODD_TEXTS = [
+    None, None, "Unknown", "Unknown", "unknown", "", " ", "NA", "é", "e\u0301", "🎁", "\uff5e"
+]
+_NAMES = [
+    "MUG", "MUG ", "MUGS", "JUG", "mug", '7" PAN, STEEL', "S\\M", "A\nB", "A\r\nB", "🎁 BOX", "BOX"
+]
+_ODD_NUMBERS = [
+    "", "NA", " 2 ", "3.9", "-3.9", "1e3", "2.675", ".75", "4.", "1,200", "2d", "-0.00004"
+]
 _FATAL_NUMBERS = [None, "inf", " -Infinity", "4000000000", "1e12"]
 _ODD_DATES = ["", "null", "3/2/2024 8:26", " 2024-02-29 ", "2024-03-01T23:30-02:00", "12/1/2023"]
 _FATAL_DATES = [None, "pending", "2023-02-29", "25/12/2023", " NA "]
@@ -120,10 +126,14 @@ def _awkward_line(rng: random.Random) -> dict:
     return line(
         invoice=text(["A", "A_B", *map(str, range(150))]),
         stockcode=text([f"P{product}"] * 9 + ["C", "B_C", "P1 "]),
-        description=text(_NAMES if product < 5 else [f"ITEM {product // 2}", f"ITEM {product // 3}"]),
+        description=text(
+            _NAMES if product < 5 else [f"ITEM {product // 2}", f"ITEM {product // 3}"]
+        ),
         quantity=rng.choice([1, 1, 1, 2, 2, 3, 12, 0, -1, -2] * 20 + [2**31 - 1, -(2**31)]),
         invoicedate=day + rng.choice(times) if rng.random() < 0.95 else None,
-        price=rng.choice(["2.50", "2.50", "2.50", "2.55", "0.50", "12.50", "0", "-1"] * 9 + ["99999999.99"]),
+        price=rng.choice(
+            ["2.50", "2.50", "2.50", "2.55", "0.50", "12.50", "0", "-1"] * 9 + ["99999999.99"]
+        ),
         customer_id=text(["7"] * 10 + [str(number) for number in range(20)]),
         country=text(["France", "France", "france", "Spain"]),
         desc_low=text(["mug"]),
@@ -134,7 +144,9 @@ def _awkward_line(rng: random.Random) -> dict:
 
 
 def _awkward_record(rng: random.Random) -> dict:
-    record = {name: None if value is None else str(value) for name, value in _awkward_line(rng).items()}
+    record = {
+        name: None if value is None else str(value) for name, value in _awkward_line(rng).items()
+    }
     record["invoicedate"] = rng.choice([record["invoicedate"] or "", rng.choice(_ODD_DATES)])
     number = rng.choice(["quantity", "price", "margin", "profit"])
     record[number] = rng.choice(_ODD_NUMBERS)
@@ -154,7 +166,9 @@ def _awkward_file(rng: random.Random, name: str) -> dict:
     writer.writerow([column.upper().replace("_", " ") for column in columns] + ["Source File"])
     for record in (_awkward_record(rng) for _ in range(rng.randrange(12))):
         writer.writerow([record[column] for column in columns])
-    start, end = rng.choice(["", "", "\ufeff", "\n"]), rng.choice([""] * 9 + ["\n", '"open', "," * 13])
+    start, end = rng.choice(["", "", "\ufeff", "\n"]), rng.choice(
+        [""] * 9 + ["\n", '"open', "," * 13]
+    )
     arrived_at = at("2024-07-01") + timedelta(days=rng.randrange(0, 30, 5))
     return {"file_name": name, "arrived_at": arrived_at, "csv_text": start + text.getvalue() + end}
 

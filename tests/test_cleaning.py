@@ -22,16 +22,22 @@ FATAL = "fatal"
 def check_column(spark, column, cases):
     cleaned = clean_lines(raw_frame(spark, [{column: text} for text in cases]))
     outcomes = rows_of(cleaned.orderBy("source_row").select(column, "fatal"))
-    assert {text: FATAL if fatal else value for text, (value, fatal) in zip(cases, outcomes)} == cases
+    assert {
+        text: FATAL if fatal else value for text, (value, fatal) in zip(cases, outcomes)
+    } == cases
 
 
 def test_quantities_are_cut_toward_zero(spark):
     cases = {
         **{"3.9": 3, "-3.9": -3, "1e3": 1000, "+3": 3, " 2 ": 2, "4.": 4, ".75": 0, "007": 7},
         **{"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31), "2." + "9" * 60: 2},
-        **dict.fromkeys(["", "NA", " NA ", "abc", "1d", "1,000", "$5", "0x10", "1\n", "٣", "1e"], 0),
+        **dict.fromkeys(
+            ["", "NA", " NA ", "abc", "1d", "1,000", "$5", "0x10", "1\n", "٣", "1e"], 0
+        ),
         **dict.fromkeys(["0e999999999999", "1e-999999999999", "-0.9", "."], 0),
-        **dict.fromkeys([None, "inf", " -INFINITY ", "2147483648", "1e10", "1e999999999999"], FATAL),
+        **dict.fromkeys(
+            [None, "inf", " -INFINITY ", "2147483648", "1e10", "1e999999999999"], FATAL
+        ),
     }
     check_column(spark, "quantity", cases)
     with settings(spark, {"spark.sql.ansi.enabled": False}):
@@ -88,13 +94,22 @@ def test_random_numbers_agree_with_plain_python(spark):
 
 
 def test_digits_beyond_the_stored_places_are_noticed(spark):
-    cases = {"3.000": False, "3.001": True, "100e-4": False, "1e-40": True, "0e-9": False, "1.2345e2": False}
+    cases = {
+        "3.000": False,
+        "3.001": True,
+        "100e-4": False,
+        "1e-40": True,
+        "0e-9": False,
+        "1.2345e2": False,
+    }
     numbers = spark.createDataFrame([(text,) for text in cases], "text string")
     assert dict(numbers.select("text", has_more_places(F.col("text"), 2)).collect()) == cases
 
 
 def test_every_fatal_value_is_listed_with_its_reason(spark):
-    record = {"quantity": None, "invoicedate": "soon", "price": "inf", "margin": "1e6", "profit": "?"}
+    record = {
+        "quantity": None, "invoicedate": "soon", "price": "inf", "margin": "1e6", "profit": "?"
+    }
     record |= {"invoice": "", "stockcode": "x" * 93}
     assert_rows(
         fatal_values(raw_frame(spark, [{}, record])).drop("source_file"),
@@ -141,7 +156,9 @@ DATES_BY_FILE = {
 
 
 def dated_files(spark):
-    records = [{"source_file": f, "invoicedate": d} for f, dates in DATES_BY_FILE.items() for d in dates]
+    records = [
+        {"source_file": f, "invoicedate": d} for f, dates in DATES_BY_FILE.items() for d in dates
+    ]
     return raw_frame(spark, records)
 
 

@@ -32,7 +32,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, folder, warehouse, tmp_pat
     assert json.loads(run("compact", location)) == {"rows_rewritten": 3}
     assert "core/v0000000001/added" in run("retired", location)
     assert "22.50" in run("refresh", location)
-    assert json.loads(run("report", "invoice_totals", location, "--output", tmp_path / "r")) == {"rows": 3}
+    assert json.loads(
+        run("report", "invoice_totals", location, "--output", tmp_path / "r")
+    ) == {"rows": 3}
 
     run("export", location, tmp_path / "export")
     run("watch", tmp_path / "export", tmp_path / "copy", tmp_path / "watching", "--once")

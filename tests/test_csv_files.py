@@ -39,7 +39,9 @@ def test_only_visible_csv_files_of_the_folder_itself_are_listed(spark, folder):
     (folder / "day=1").mkdir()
     (folder / "folder.csv").mkdir()
     listed = ["a+b c.csv", "b%20(1).csv", "c[1]{2}*.csv", "d%.csv"]
-    for name in [*listed, "X.CSV", ".x.csv", "_x.csv", "x.csv.tmp", "day=1/x.csv", "folder.csv/x.csv"]:
+    for name in [
+        *listed, "X.CSV", ".x.csv", "_x.csv", "x.csv.tmp", "day=1/x.csv", "folder.csv/x.csv"
+    ]:
         (folder / name).write_text(export("1_A"))
     assert [file.name for file in list_files(spark, str(folder))] == listed
     assert_rows(scan_folder(spark, str(folder)).select("source_file"), [[name] for name in listed])
@@ -55,8 +57,12 @@ def test_fields_are_matched_by_each_files_own_header(spark, folder):
         '1, 2 ,a"b'.encode()
     )
     absent = dict.fromkeys(LINE_COLUMNS) | {"source_file": "a.csv", "profit": "1"}
-    names = ("source_row", "margin", "price", "invoicedate", "quantity", "customer_id", "description")
-    records = [(1, "2", "3", "4", "007", "NA", '7" PAN,\r\n\r\nSTEEL\\'), (2, " 2 ", 'a"b', *[""] * 4)]
+    names = (
+        "source_row", "margin", "price", "invoicedate", "quantity", "customer_id", "description"
+    )
+    records = [
+        (1, "2", "3", "4", "007", "NA", '7" PAN,\r\n\r\nSTEEL\\'), (2, " 2 ", 'a"b', *[""] * 4)
+    ]
     expected = [absent | dict(zip(names, record)) for record in records]
     assert_records(scan_folder(spark, str(folder)), expected)
 
@@ -69,7 +75,9 @@ def test_each_kind_of_broken_file_is_told_apart(spark, folder):
         "blank": ("\ufeff\n\r\n", "empty"),
         "mark": ("\ufeff", "empty"),
         "header": (HEADER, "loaded"),
-        "spaced": (HEADER.replace("InvoiceDate", "Invoice Date") + "\n" + "," * 9, "missing_column"),
+        "spaced": (
+            HEADER.replace("InvoiceDate", "Invoice Date") + "\n" + "," * 9, "missing_column"
+        ),
         "wide": (export("1_A") + "," * 7, "malformed"),
         "unclosed": (export("1_A") + '2,"B\n' + "3,C\n" * 50, "malformed"),
         "unclosed_header": (HEADER + ',"Till\n1,A\n', "malformed"),
@@ -91,7 +99,10 @@ def test_each_kind_of_broken_file_is_told_apart(spark, folder):
 def test_random_text_is_cut_as_plain_python_cuts_it(spark, folder):
     rng = random.Random(3)
     pieces = ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "\\", " ", "é🎁", "x" * 25, "\0"]
-    texts = {f"{n}.csv": f"{HEADER}\n" + "".join(rng.choices(pieces, k=rng.randrange(60))) for n in range(150)}
+    texts = {
+        f"{n}.csv": f"{HEADER}\n" + "".join(rng.choices(pieces, k=rng.randrange(60)))
+        for n in range(150)
+    }
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
 
@@ -107,7 +118,9 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     rng = random.Random(4)
     characters = '"",\\\n\r\t #é🎁\ufeff\0a'
     texts = ["".join(rng.choices(characters, k=rng.randrange(1, 6))) for _ in range(500)]
-    rows = [line(invoice=text, description=text) for text in texts] + [line(description='",\n' * 50_000)]
+    rows = [line(invoice=text, description=text) for text in texts] + [
+        line(description='",\n' * 50_000)
+    ]
     export_csv(core_frame(spark, rows), str(tmp_path / "out"), rows_per_file=40)
     assert_records(preview_folder(spark, str(tmp_path / "out")), rows)
 
@@ -124,13 +137,20 @@ def test_header_reports_agree_with_plain_python(spark, dataset):
         required = [name for name in lacking if name in REQUIRED_COLUMNS]
         optional = [name for name in lacking if name not in REQUIRED_COLUMNS]
         unknown = [name for name in header if name not in LINE_COLUMNS]
-        return ",".join(header), len(files), min(files), *map(",".join, (required, optional, unknown))
+        return ",".join(header), len(files), min(files), *map(
+            ",".join, (required, optional, unknown)
+        )
 
-    assert_rows(intake.header_drift_report(spark, dataset), (drift(*item) for item in layouts.items()))
+    assert_rows(
+        intake.header_drift_report(spark, dataset), (drift(*item) for item in layouts.items())
+    )
     columns = {name: name.lower().replace(" ", "_") for name in spellings}
     assert_rows(
         intake.normalize_headers(spark, dataset),
-        [(name, spellings[name], column, column in LINE_COLUMNS) for name, column in columns.items()],
+        [
+            (name, spellings[name], column, column in LINE_COLUMNS)
+            for name, column in columns.items()
+        ],
     )
 
 

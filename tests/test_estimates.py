@@ -25,7 +25,9 @@ def test_distinct_counts_are_within_five_percent(spark, dataset):
         GROUP BY CUBE (month, country) HAVING count(*) > 0
         """,
     ).fetchall()
-    found = {row[:2]: row[2:] for row in rows_of(queries.approx_orders_and_customers(spark, dataset))}
+    found = {
+        row[:2]: row[2:] for row in rows_of(queries.approx_orders_and_customers(spark, dataset))
+    }
     assert len(found) == len(exact)
     for month, country, lines, *distinct in exact:
         assert found[month, country][0] == lines
@@ -70,7 +72,9 @@ def check_best_sellers(found, counts):
 
 
 def test_best_sellers_keep_their_error_bounds(spark, dataset):
-    sales = [row["description"] for row in read_dataset(dataset, "core_lines") if row["quantity"] > 0]
+    sales = [
+        row["description"] for row in read_dataset(dataset, "core_lines") if row["quantity"] > 0
+    ]
     counts = Counter(name for name in sales if name is not None)
     check_best_sellers(rows_of(queries.approx_best_sellers(spark, dataset)), counts)
 

@@ -62,7 +62,9 @@ def test_from_files_to_published_panels(spark, folder, tmp_path):
         "2024-03-03 0.00 0.00",
         "2024-03-04 -2.50 -0.50",
     ]
-    assert panel("products", "label", "quantity") == ['7" PAN, STEEL 3', "LAMP 1", "RED MUG 1", "Unknown 0"]
+    assert panel("products", "label", "quantity") == [
+        '7" PAN, STEEL 3', "LAMP 1", "RED MUG 1", "Unknown 0"
+    ]
     assert panel("countries", "label", "profit") == ["Spain 4.50", "France 3.41", "Unknown 0.00"]
     assert panel("categories", "label", "revenue") == ["kitchen 10.54", "Unclassified 10.00"]
 
@@ -177,7 +179,9 @@ def test_polls_pause_for_a_minute_by_default(spark, warehouse, folder):
 def test_simultaneous_loads_insert_each_key_once(spark, warehouse):
     def one_load(number):
         own = Warehouse(spark, warehouse.location)
-        own.staging.append(staged_frame(spark, [line(invoice=str(n)) for n in range(number, number + 5)]))
+        own.staging.append(
+            staged_frame(spark, [line(invoice=str(n)) for n in range(number, number + 5)])
+        )
         return promotion.promote(own).row_count
 
     with ThreadPoolExecutor(4) as pool:
@@ -199,7 +203,9 @@ def test_an_insert_that_is_overtaken_checks_its_keys_again(spark, warehouse):
 
     with mock.patch.object(warehouse.core, "draft", overtaken):
         assert promotion.promote(warehouse).row_count == 1
-    assert_rows(warehouse.core.read().select("stockcode", "price"), [("A", 9), ("B", Decimal("2.5"))])
+    assert_rows(
+        warehouse.core.read().select("stockcode", "price"), [("A", 9), ("B", Decimal("2.5"))]
+    )
     assert_rows(warehouse.staging.read().select("stockcode"), [["C"]])
 
 

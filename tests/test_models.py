@@ -21,7 +21,9 @@ from tillhouse.sources.datasets import core_lines
 
 
 def assert_filled(frame, column):
-    assert frame.where(F.isnull(column) | F.col(column).cast("string").rlike("NaN|Infinity")).isEmpty()
+    assert frame.where(
+        F.isnull(column) | F.col(column).cast("string").rlike("NaN|Infinity")
+    ).isEmpty()
 
 
 def test_every_description_gets_a_training_label(spark, dataset):
@@ -89,7 +91,8 @@ def test_every_category_is_forecast_for_eight_weeks(spark, dataset):
 
 def test_the_backtest_beats_repeating_the_last_week(spark, small_dataset):
     revenue = {row[:2]: float(row[2]) for row in run_sql(small_dataset, DAILY_REVENUE).fetchall()}
-    rows = queries.forecast_category_revenue(spark, small_dataset).where("role = 'backtest'").collect()
+    result = queries.forecast_category_revenue(spark, small_dataset)
+    rows = result.where("role = 'backtest'").collect()
     start = min(row.day for row in rows)
 
     def baseline(row):
@@ -101,11 +104,17 @@ def test_the_backtest_beats_repeating_the_last_week(spark, small_dataset):
 
 def test_a_forecast_ignores_extreme_lines_and_hidden_days(spark):
     def sale(day, quantity):
-        return line(invoice=f"{day}x{quantity}", invoicedate=at("2024-01-01") + timedelta(day), quantity=quantity)
+        return line(
+            invoice=f"{day}x{quantity}",
+            invoicedate=at("2024-01-01") + timedelta(day),
+            quantity=quantity,
+        )
 
     rows = [sale(day, 1 + day % 7 if day < 84 else 50) for day in range(112)] + [sale(80, 70_000)]
     backtest = forecast_category_revenue(core_frame(spark, rows)).where("role = 'backtest'")
-    assert all(row.forecast == pytest.approx(2.5 * row.day.isoweekday()) for row in backtest.collect())
+    assert all(
+        row.forecast == pytest.approx(2.5 * row.day.isoweekday()) for row in backtest.collect()
+    )
 
 
 def test_every_customer_gets_a_segment(spark, dataset):
@@ -119,7 +128,9 @@ def test_every_customer_gets_a_segment(spark, dataset):
 
 
 def test_segments_are_compact(spark, small_dataset):
-    table = np.array([row[1:] for row in rows_of(queries.customer_segments(spark, small_dataset))], float)
+    table = np.array(
+        [row[1:] for row in rows_of(queries.customer_segments(spark, small_dataset))], float
+    )
     points, segment = np.log1p(table[:, :3]), table[:, 3].astype(int)
     points = (points - points.mean(0)) / points.std(0)
     assert set(segment) == set(range(5))
@@ -131,7 +142,10 @@ def test_segments_are_compact(spark, small_dataset):
 
 def test_fewer_customers_than_segments(spark):
     rows = [line(), line(invoice="2", customer_id="502", quantity=9)]
-    assert_rows(customer_segments(core_frame(spark, rows)).select("customer_id", "segment"), [("501", 0), ("502", 1)])
+    assert_rows(
+        customer_segments(core_frame(spark, rows)).select("customer_id", "segment"),
+        [("501", 0), ("502", 1)],
+    )
 
 
 def purchase_history(dataset):
@@ -180,18 +194,26 @@ def test_every_earlier_customer_gets_a_probability(spark, dataset):
 
 def test_repeat_purchases_are_ranked_and_calibrated(spark, small_dataset):
     result = queries.predict_repeat_purchase(spark, small_dataset).toPandas()
-    stayed, left = (result.probability[result.bought_again == case].to_numpy() for case in (True, False))
+    stayed, left = (
+        result.probability[result.bought_again == case].to_numpy() for case in (True, False)
+    )
     assert (np.sign(stayed[:, None] - left).mean() + 1) / 2 >= 0.8
     assert abs(result.probability.mean() - result.bought_again.mean()) <= 0.05
 
 
-@pytest.mark.parametrize("model, outcome", [(predict_repeat_purchase, "bought_again"), (recommend_products, "hit")])
+@pytest.mark.parametrize(
+    "model, outcome", [(predict_repeat_purchase, "bought_again"), (recommend_products, "hit")]
+)
 def test_held_out_purchases_do_not_reach_the_model(spark, tiny_dataset, model, outcome):
     lines = core_lines(spark, tiny_dataset)
     last_day = lines.select(F.max(utc_day())).first()[0]
     recent = utc_day() > last_day - timedelta(60)
-    altered = lines.withColumn("customer_id", F.when(recent, "newcomer").otherwise(F.col("customer_id")))
-    known = F.col("line_item_id").isin(lines.where("customer_id != 'Unknown'").select("line_item_id"))
+    altered = lines.withColumn(
+        "customer_id", F.when(recent, "newcomer").otherwise(F.col("customer_id"))
+    )
+    known = F.col("line_item_id").isin(
+        lines.where("customer_id != 'Unknown'").select("line_item_id")
+    )
     assert_rows(model(altered.where(known)).drop(outcome), rows_of(model(lines).drop(outcome)))
 
 
@@ -205,11 +227,12 @@ def test_every_invoice_is_ranked_once(spark, dataset):
 
 def test_planted_errors_come_out_on_top(spark, small_dataset):
     ordinary = [line(invoice=f"plain{n}") for n in range(9)]
+    refund = line(invoice="refund", customer_id="x", quantity=-2, price="90", profit="-36")
     planted = [
         line(invoice="quantity", quantity=80_000, profit="40000"),
         line(invoice="price", price="2500", profit="500"),
         line(invoice="profit", profit="900000"),
-        *(line(invoice="refund", stockcode=f"R{n}", customer_id="x", quantity=-2, price="90", profit="-36") for n in range(30)),
+        *(refund | {"stockcode": f"R{n}"} for n in range(30)),
     ]
     lines = core_lines(spark, small_dataset).union(core_frame(spark, ordinary + planted))
     found = {row.invoice: row for row in score_unusual_invoices(lines).collect()}

@@ -74,7 +74,9 @@ def one_edit_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
     short, long = sorted((a, b), key=len)
-    return len(long) - len(short) == 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    return len(long) - len(short) == 1 and any(
+        long[:i] + long[i + 1 :] == short for i in range(len(long))
+    )
 
 
 def test_all_texts_one_edit_apart_are_found(spark):
@@ -84,7 +86,9 @@ def test_all_texts_one_edit_apart_are_found(spark):
         base = "".join(rng.choices(letters, k=length))
         texts.add(base)
         for i in {0, 1, 62, 63, 64, 65, length - 1, length}:
-            texts |= {base[:i] + edit + base[i + cut :] for edit, cut in [("", 1), ("X", 0), ("X", 1)]}
+            texts |= {
+                base[:i] + edit + base[i + cut :] for edit, cut in [("", 1), ("X", 0), ("X", 1)]
+            }
     pairs = one_edit_pairs(spark.createDataFrame([[text] for text in texts], "text string"), "text")
     assert_rows(pairs, [p for p in itertools.combinations(sorted(texts), 2) if one_edit_apart(*p)])
 
@@ -119,7 +123,9 @@ def test_pairs_are_exact_however_wide_the_baskets(spark, min_baskets, wide):
 
 
 def test_a_basket_of_the_whole_catalog_is_not_paired_out(spark):
-    everything = spark.range(400_000).selectExpr("-1 - id % 2 AS basket", "string(id DIV 2) AS item")
+    everything = spark.range(400_000).selectExpr(
+        "-1 - id % 2 AS basket", "string(id DIV 2) AS item"
+    )
     members = everything.union(spark.range(3).selectExpr("0", "string(id)"))
     assert_rows(frequent_pairs(members, 3), [("0", "1", 3), ("0", "2", 3), ("1", "2", 3)])
 

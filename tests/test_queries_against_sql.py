@@ -16,7 +16,9 @@ from tillhouse.queries import (
 
 SQL = {
     query: vars(module)[f"{name.upper()}_SQL"]
-    for module in (cleaning, customers, dashboard, intake, products, reconciliation, trends, warehouse)
+    for module in (
+        cleaning, customers, dashboard, intake, products, reconciliation, trends, warehouse
+    )
     for name, query in vars(module).items()
     if f"{name.upper()}_SQL" in vars(module)
 }

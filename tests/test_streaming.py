@@ -23,7 +23,7 @@ def thirds(rows):
 
 
 def work_off(start, replay=False):
-    """Run a stream until it is idle. With `replay`, it first dies just before saving its progress."""
+    """Run a stream until it is idle. With `replay`, it first dies before saving its progress."""
 
     @contextmanager
     def dying_afterwards(_spark):
@@ -62,13 +62,19 @@ def staged(awkward_dataset):
     return sorted(rows, key=lambda row: (row["source_file"], row["source_row"]))
 
 
-def test_watched_files_load_in_order_of_arrival(spark, warehouse, folder, checkpoint, awkward_dataset):
+def test_watched_files_load_in_order_of_arrival(
+    spark, warehouse, folder, checkpoint, awkward_dataset
+):
     files = read_dataset(awkward_dataset, "drop_files")
 
     def start():
-        return loading.watch_folder(spark, str(folder), warehouse.location, checkpoint, every_seconds=None)
+        return loading.watch_folder(
+            spark, str(folder), warehouse.location, checkpoint, every_seconds=None
+        )
 
-    for number, batch in enumerate(thirds(sorted(files, key=lambda f: (f["arrived_at"], f["file_name"])))):
+    for number, batch in enumerate(
+        thirds(sorted(files, key=lambda f: (f["arrived_at"], f["file_name"])))
+    ):
         for file in batch:
             drop(folder, file["file_name"], file["csv_text"], file["arrived_at"])
         work_off(start, replay=number == 1)
@@ -77,12 +83,19 @@ def test_watched_files_load_in_order_of_arrival(spark, warehouse, folder, checkp
     assert_records(warehouse.core.read(), plain_load.unseen(rows, []))
     assert_rows(
         warehouse.audit.read().select("source_file", "status"),
-        [(f["file_name"], plain_load.stage("", f["csv_text"])[0]) for f in plain_load.listed(files)],
+        [
+            (f["file_name"], plain_load.stage("", f["csv_text"])[0])
+            for f in plain_load.listed(files)
+        ],
     )
 
 
-def test_a_running_watch_takes_old_files_and_outlives_bad_ones(spark, warehouse, folder, checkpoint):
-    query = loading.watch_folder(spark, str(folder), warehouse.location, checkpoint, every_seconds=0.1)
+def test_a_running_watch_takes_old_files_and_outlives_bad_ones(
+    spark, warehouse, folder, checkpoint
+):
+    query = loading.watch_folder(
+        spark, str(folder), warehouse.location, checkpoint, every_seconds=0.1
+    )
     try:
         for name, text, arrived in [
             ("notes.txt", "no export", "2024-07-01"),
@@ -100,7 +113,11 @@ def test_raw_records_are_staged_once(warehouse, feed, checkpoint, awkward_datase
     raw = read_dataset(awkward_dataset, "raw_lines")
     names = sorted({row["source_file"] for row in raw})
     batches = [[row for row in raw if row["source_file"] in part] for part in thirds(names)]
-    feed(batches, RAW_SCHEMA, lambda rows: loading.ingest_raw_lines(rows, warehouse.location, checkpoint, None))
+    feed(
+        batches,
+        RAW_SCHEMA,
+        lambda rows: loading.ingest_raw_lines(rows, warehouse.location, checkpoint, None),
+    )
 
     cleaned = [plain_load.clean(row) for row in raw]
     bad = {row["source_file"] for row, fatal in cleaned if fatal}
@@ -110,7 +127,11 @@ def test_raw_records_are_staged_once(warehouse, feed, checkpoint, awkward_datase
 
 def test_each_key_is_promoted_once(warehouse, feed, checkpoint, staged, awkward_dataset):
     warehouse.core.adopt(f"{awkward_dataset}/core_lines.parquet")
-    feed(thirds(staged), STAGING_SCHEMA, lambda rows: loading.promote_stream(rows, warehouse.location, checkpoint, None))
+    feed(
+        thirds(staged),
+        STAGING_SCHEMA,
+        lambda rows: loading.promote_stream(rows, warehouse.location, checkpoint, None),
+    )
     core = read_dataset(awkward_dataset, "core_lines")
     assert_records(warehouse.core.read(), core + plain_load.unseen(staged, core))
 
@@ -141,13 +162,17 @@ def test_invoice_totals_span_batches(spark, tmp_path, feed, checkpoint, awkward_
 
     def total(invoice, rows):
         dates = [row["invoicedate"] for row in rows if row["invoicedate"]] or [None]
-        return invoice, len(rows), sum(r["quantity"] for r in rows), *money(rows), min(dates), max(dates)
+        return invoice, len(rows), sum(
+            r["quantity"] for r in rows
+        ), *money(rows), min(dates), max(dates)
 
     invoices = grouped([r for r in lines if r["invoice"] is not None], lambda r: r["invoice"])
     assert_rows(totals.read(), [total(*invoice) for invoice in invoices])
 
 
-def test_live_panels_equal_a_refresh_after_every_batch(spark, warehouse, checkpoint, awkward_dataset):
+def test_live_panels_equal_a_refresh_after_every_batch(
+    spark, warehouse, checkpoint, awkward_dataset
+):
     for number, rows in enumerate(thirds(read_dataset(awkward_dataset, "core_lines"))):
         warehouse.core.append(core_frame(spark, rows))
         compact_by_month(warehouse.core)

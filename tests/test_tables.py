@@ -36,7 +36,9 @@ def test_creating_tables_again_keeps_their_rows(spark, warehouse):
 
 
 def test_a_failed_append_shows_nothing_and_leaves_nothing(spark, warehouse):
-    failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("full")).alias("invoice"))
+    failing = spark.range(8).select(
+        F.when(F.col("id") == 7, F.raise_error("full")).alias("invoice")
+    )
     with pytest.raises(PySparkException):
         warehouse.core.append(failing)
     assert warehouse.core.read().isEmpty()
@@ -104,7 +106,9 @@ def test_upserts_keep_the_last_row_per_key_in_few_parts(spark, tmp_path):
     expected = {}
     for step in range(18):
         rows = spark.range(step // 2, step // 2 + 2, numPartitions=1)
-        totals.upsert(rows.select(F.nullif("id", F.lit(1)).alias("key"), F.lit(step).alias("value")))
+        totals.upsert(
+            rows.select(F.nullif("id", F.lit(1)).alias("key"), F.lit(step).alias("value"))
+        )
         expected |= {None if key == 1 else key: step for key in (step // 2, step // 2 + 1)}
     assert_rows(totals.read().drop("revision"), expected.items())
     assert len(totals.table.snapshot().parts) == 3
@@ -171,7 +175,9 @@ def test_a_rollup_follows_appends_compaction_and_corrections(spark, warehouse, t
     def refreshed():
         rollup = DailyRollup(spark, str(tmp_path / "rollup"), "category")
         rollup.refresh(core)
-        return rollup.read_with_changes().select("day", "category", "lines", "lines_added", "revised")
+        return rollup.read_with_changes().select(
+            "day", "category", "lines", "lines_added", "revised"
+        )
 
     add(core, line(), line(stockcode="B", invoicedate=None, category=None))
     assert_rows(refreshed(), [(march, "kitchen", 1, 1, False), (None, None, 1, 1, False)])
@@ -189,7 +195,9 @@ def test_a_rollup_follows_appends_compaction_and_corrections(spark, warehouse, t
 def test_a_refresh_replaces_all_panels_or_none(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh_dashboard(spark, str(tmp_path / "nowhere"))
-    assert_rows(refresh_dashboard(spark, warehouse.location), [("kpi", 1, None, 0, 0, None, 0, None)])
+    assert_rows(
+        refresh_dashboard(spark, warehouse.location), [("kpi", 1, None, 0, 0, None, 0, None)]
+    )
 
     add(warehouse.core, line())
     refresh_dashboard(spark, warehouse.location)

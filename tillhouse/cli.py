@@ -19,7 +19,7 @@ from tillhouse.models.unusual_invoices import score_unusual_invoices
 from tillhouse.operators.cleaning import fatal_values
 from tillhouse.operators.screening import CleaningOptions
 from tillhouse.plans import load
-from tillhouse.plans.compaction import compact_by_month
+from tillhouse.plans.compaction import compact_by_month, merge_parts
 from tillhouse.plans.corrections import upsert_corrections
 from tillhouse.plans.database_load import load_into_database
 from tillhouse.plans.polling import POLL_SECONDS, poll_folder
@@ -131,7 +131,9 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream each newly dropped file into the core table."""
     every = None if args.once else args.every
-    stream = watch_folder(spark, args.folder, args.warehouse, args.checkpoint, _options(args), every)
+    stream = watch_folder(
+        spark, args.folder, args.warehouse, args.checkpoint, _options(args), every
+    )
     stream.awaitTermination()
 
 
@@ -155,7 +157,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _keep_fresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the published panels current as the core table grows."""
     every = None if args.once else args.every
-    publish_continuously(Warehouse(spark, args.warehouse), args.checkpoint, every).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    publish_continuously(warehouse, args.checkpoint, every).awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,7 +170,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the core table's small appends into one folder per month."""
-    _print(rows_rewritten=compact_by_month(Warehouse(spark, args.warehouse).core))
+    warehouse = Warehouse(spark, args.warehouse)
+    merge_parts(warehouse.audit)
+    _print(rows_rewritten=compact_by_month(warehouse.core))
 
 
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -23,7 +23,8 @@ _UNSTORABLE = 1e10
 
 
 def is_missing(field: Column) -> Column:
-    return field.isin(*MISSING_TOKENS)
+    # Checking the length first spares most fields a hash lookup.
+    return (F.octet_length(field) <= max(map(len, MISSING_TOKENS))) & field.isin(*MISSING_TOKENS)
 
 
 def is_number(field: Column) -> Column:
@@ -56,7 +57,8 @@ def coerce_int(field: Column) -> Column:
 def _any_text_as_decimal(text: Column, stored_type: DecimalType) -> Column:
     # An exponent such as 1e-999999999 would make the exact cast spell out all of its zeros.
     magnitude = F.abs(text.try_cast("double"))
-    number = F.when(magnitude < _NEGLIGIBLE, 0).when(magnitude < _UNSTORABLE, text.try_cast(stored_type))
+    exact = text.try_cast(stored_type)
+    number = F.when(magnitude < _NEGLIGIBLE, 0).when(magnitude < _UNSTORABLE, exact)
     return F.when(is_number(text), number).when(~is_infinite(text), 0).cast(stored_type)
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.schema import MONEY, UNKNOWN
 
 
-def line_item_key(invoice: Column | str = "invoice", stockcode: Column | str = "stockcode") -> Column:
+def line_item_key(
+    invoice: Column | str = "invoice", stockcode: Column | str = "stockcode"
+) -> Column:
     """The identity of a line: invoice and stock code joined by "_", a null counting as empty."""
     return F.concat(F.coalesce(invoice, F.lit("")), F.lit("_"), F.coalesce(stockcode, F.lit("")))
 

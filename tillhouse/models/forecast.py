@@ -35,7 +35,9 @@ def forecast_category_revenue(lines: DataFrame, horizon: int = 28) -> DataFrame:
         }
     )
     # Each day appears once per role, with its distance from the last day that the role may know.
-    roles = F.stack(F.lit(2), F.lit("backtest"), F.lit(last - horizon), F.lit("future"), F.lit(last))
+    roles = F.stack(
+        F.lit(2), F.lit("backtest"), F.lit(last - horizon), F.lit("future"), F.lit(last)
+    )
     series = series.select("*", roles.alias("role", "origin"))
     ahead = F.col("day") - F.col("origin")
 

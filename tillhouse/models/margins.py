@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import utc_day
+from tillhouse.models.holdout import days_before_last
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import KEY
 from tillhouse.sources.scratch import materialize
@@ -12,26 +12,30 @@ _TEST_DAYS = 28
 
 # What a line is compared by, from the most telling to the least. A product's cost hardly changes,
 # so its margin follows its price.
-_LEVELS = (["stockcode", "price"], ["stockcode"], ["category"])
+_LEVELS = {
+    "by_price": ["stockcode", "price"],
+    "by_product": ["stockcode"],
+    "by_category": ["category"],
+}
 
 
 def impute_margins(lines: DataFrame) -> DataFrame:
     """Estimates for lines with margin 0 (`missing`) and, as a `test`, for the last 28 days."""
-    last_day = lines.select(F.unix_date(utc_day(F.max("invoicedate")))).first()[0]
-    is_recent = F.lit(last_day) - F.unix_date(utc_day()) < _TEST_DAYS
+    is_recent = days_before_last(lines) < _TEST_DAYS
     role = F.when(F.col("margin") == 0, "missing").when(is_recent, "test")
     tagged = lines.select(KEY, role.alias("role"), "margin", "stockcode", "price", "category")
-    estimated = estimate_margins(tagged.dropna(subset="role"), tagged.where(F.isnull("role")))
+    wanted = materialize(tagged.dropna(subset="role"))
+    estimated = estimate_margins(wanted, training=tagged.where(F.isnull("role")))
     return estimated.select(KEY, "role", "margin", "estimated_margin")
 
 
 def estimate_margins(lines: DataFrame, training: DataFrame) -> DataFrame:
     """Add `estimated_margin`: the median of the most similar training lines that exist."""
     median = F.percentile_approx("margin", 0.5)
-    offers = materialize(training.groupBy("stockcode", "price", "category").agg(median.alias("margin")))
-    estimated, guesses = lines, []
-    for keys in _LEVELS:
-        guesses.append(f"by_{'_'.join(keys)}")
-        estimated = lookup(estimated, offers.groupBy(keys).agg(median.alias(guesses[-1])), keys, "left")
-    estimate = F.coalesce(*guesses, offers.select(median).scalar(), F.lit(0)).cast("double")
+    by_offer = training.groupBy("stockcode", "price", "category")
+    offers = materialize(by_offer.agg(median.alias("margin")))
+    estimated = lines
+    for level, keys in _LEVELS.items():
+        estimated = lookup(estimated, offers.groupBy(keys).agg(median.alias(level)), keys, "left")
+    estimate = F.coalesce(*_LEVELS, offers.select(median).scalar(), F.lit(0)).cast("double")
     return estimated.select(*lines.columns, estimate.alias("estimated_margin"))

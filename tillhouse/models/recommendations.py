@@ -1,11 +1,15 @@
-"""Recommending products that tend to share invoices with those a customer already buys."""
+"""Recommending products that tend to share invoices with those a customer already buys.
+
+This is item-based nearest-neighbour filtering: the model is each product's nearest companions, and
+a customer's score for a product is the weight with which their purchases point to it.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.lines import is_known
-from tillhouse.operators.columns import union_by_name
+from tillhouse.models.holdout import days_before_last
+from tillhouse.operators.columns import both_ways, union_by_name
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.ranking import top_k_per_group
@@ -29,8 +33,7 @@ def recommend_products(lines: DataFrame, k: int = 10, holdout_days: int = 90) ->
     to act on, hold out 0 days.
     """
     bought = purchases(lines).where(is_known("stockcode"))
-    last_day = bought.select(F.unix_date(utc_day(F.max("invoicedate")))).first()[0]
-    held_out = F.lit(last_day) - F.unix_date(utc_day()) < holdout_days
+    held_out = days_before_last(bought) < holdout_days
     later = bought.where(held_out).select("customer_id", "stockcode", F.lit(True).alias("hit"))
     return (
         recommend(bought.where(~held_out), k)
@@ -59,7 +62,7 @@ def recommend(bought: DataFrame, k: int) -> DataFrame:
 
 
 def learn_companions(bought: DataFrame) -> DataFrame:
-    """The model: each product's commonest companions; `weight` is links per million of its lines."""
+    """The model: each product's commonest companions, weighted by links per million lines."""
     items = bought.where(is_known("invoice")).select("invoice", "stockcode")
     stretches = F.ceil(F.count("*") / _STRETCH).alias("stretches")
     long_invoices = items.groupBy("invoice").agg(stretches).where(F.col("stretches") > 1)
@@ -67,15 +70,10 @@ def learn_companions(bought: DataFrame) -> DataFrame:
     shuffled = F.xxhash64("invoice", "stockcode")
     in_turn = Window.partitionBy("invoice", F.pmod(shuffled, F.col("stretches"))).orderBy(shuffled)
     following = F.array(*(F.lead("stockcode", step + 1).over(in_turn) for step in range(_CONTEXT)))
-    links = (
-        lookup(items.distinct(), long_invoices, ["invoice"], "left")
-        .select("stockcode", following.alias("following"))
-        .select("stockcode", F.explode("following").alias("companion"))
-        .dropna()
-        .selectExpr("stack(2, stockcode, companion, companion, stockcode) AS (stockcode, companion)")
-        .groupBy("stockcode", "companion")
-        .agg(F.count("*").alias("links"))
-    )
+    sized = lookup(items.distinct(), long_invoices, ["invoice"], "left")
+    contexts = sized.select("stockcode", following.alias("following"))
+    pairs = contexts.select("stockcode", F.explode("following").alias("companion")).dropna()
+    links = both_ways(pairs).groupBy("stockcode", "companion").agg(F.count("*").alias("links"))
     strongest = top_k_per_group(links, ["stockcode"], [F.desc("links"), "companion"], _COMPANIONS)
     return strongest.join(items.groupBy("stockcode").count(), "stockcode").selectExpr(
         "stockcode", "companion", "links * 1000000 DIV count AS weight"
@@ -86,6 +84,10 @@ def _best_sellers_for(owned: DataFrame, k: int) -> DataFrame:
     """Enough of the products with the most buyers that k are left whatever a customer owns."""
     buyers = owned.groupBy("stockcode").count()
     ranking = number_rows(buyers, [F.desc("count"), "stockcode"], "popularity").drop("count")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("popularity")
-    wanted = owned.groupBy("customer_id").count().select("customer_id", places)
+    needs = owned.groupBy("customer_id").agg((F.count("*") + k).alias("places"))
+    # Counting in stretches spares a reseller one array as long as the catalog.
+    firsts = F.sequence(F.lit(1), F.col("places"), F.lit(_STRETCH))
+    stretch = F.sequence("first", F.least(F.col("first") + _STRETCH - 1, F.col("places")))
+    wanted = needs.withColumn("first", F.explode(firsts))
+    wanted = wanted.select("customer_id", F.explode(stretch).alias("popularity"))
     return lookup(wanted, ranking, ["popularity"])

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import utc_day
+from tillhouse.models.holdout import days_before_last
 from tillhouse.reports.customers import purchases
 from tillhouse.sources.scratch import materialize_measured
 
@@ -48,9 +48,7 @@ def _learn(examples: DataFrame) -> Column:
 def _examples(lines: DataFrame, horizon: int) -> DataFrame:
     """Each customer's `features` as of `period` horizons ago, and the outcome one horizon later."""
     purchased = purchases(lines)
-    last_day = purchased.select(F.unix_date(utc_day(F.max("invoicedate")))).first()[0]
-    days_ago = (F.lit(last_day) - F.unix_date(utc_day())).alias("days_ago")
-    visits = purchased.select("customer_id", days_ago).distinct()
+    visits = purchased.select("customer_id", days_before_last(purchased).alias("days_ago"))
     periods = F.explode(F.sequence(F.lit(1), F.lit(1 + _TRAINING_PERIODS)))
 
     age = F.col("days_ago") - F.col("period") * horizon
@@ -60,7 +58,8 @@ def _examples(lines: DataFrame, horizon: int) -> DataFrame:
     lately = [F.count_if(past < horizon), F.count_if(past < 3 * horizon)]
     traits = [recency, tenure, active_days, overdue, *lately]
     return (
-        visits.withColumn("period", periods)
+        visits.distinct()
+        .withColumn("period", periods)
         .groupBy("customer_id", "period")
         .agg(
             F.bool_or(age.between(-horizon, -1)).alias("bought_again"),

@@ -38,7 +38,9 @@ def score_unusual_invoices(lines: DataFrame) -> DataFrame:
     per_trait = Window.partitionBy("trait")
     reaching = F.sum("count").over(per_trait.orderBy(F.desc("bin")))
     surprise = F.log(F.sum("count").over(per_trait) / reaching).cast("decimal(8,6)")
-    model = values.groupBy("trait", "bin").count().select("trait", "bin", surprise.alias("surprise"))
+    model = values.groupBy("trait", "bin").count().select(
+        "trait", "bin", surprise.alias("surprise")
+    )
 
     rarest = F.when(F.col("surprise") > 0, F.struct("surprise", "trait", "value"))
     scored = (

@@ -5,6 +5,8 @@ nor readable, a number is infinite or too large, or a text or the line key is to
 value rejects its whole file, so that a sender can repair and resend it as a unit.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from tillhouse.schema import (
 
 def fill_strings(raw: DataFrame, fill: str = UNKNOWN) -> DataFrame:
     """Replace missing text by `fill` in whichever text columns `raw` has."""
-    present = [name for name in TEXT_COLUMNS if name in raw.columns]
-    return raw.withColumns({name: fill_text(F.col(name), fill) for name in present})
+    present = set(raw.columns)
+    return raw.withColumns({name: text for name, text in _filled(fill).items() if name in present})
 
 
 def clean_lines(raw: DataFrame, fill: str = UNKNOWN) -> DataFrame:
@@ -54,7 +56,7 @@ def fatal_values(raw: DataFrame) -> DataFrame:
 
 
 def file_verdicts(cleaned: DataFrame) -> DataFrame:
-    """For each file of `clean_lines`' output: its records, the fatal ones, and whether it passes."""
+    """Per file of cleaned lines: its records, the fatal ones, and whether it passes."""
     return cleaned.groupBy("source_file").agg(
         F.count("*").alias("records"),
         F.count_if("fatal").alias("fatal_records"),
@@ -79,16 +81,26 @@ def _raw(name: str) -> str:
 
 
 def _typed(raw: DataFrame, fill: str) -> DataFrame:
-    """The typed columns, with the text of the required ones kept beside them."""
-    return fill_strings(raw, fill).withColumns(
-        {
-            **{_raw(name): F.col(name) for name in REQUIRED_COLUMNS},
-            **{n: coerce_number(F.col(n), LINE_SCHEMA[n].dataType) for n in NUMERIC_COLUMNS},
-            "invoicedate": parse_timestamp(F.col("invoicedate")),
-        }
-    )
+    return fill_strings(raw, fill).withColumns(_conversions())
+
+
+# The rules below take thousands of calls into the JVM to build, and every poll needs them again.
+@cache
+def _filled(fill: str) -> dict[str, Column]:
+    return {name: fill_text(F.col(name), fill) for name in TEXT_COLUMNS}
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    """The typed required columns, with their text kept beside them."""
+    return {
+        **{_raw(name): F.col(name) for name in REQUIRED_COLUMNS},
+        **{n: coerce_number(F.col(n), LINE_SCHEMA[n].dataType) for n in NUMERIC_COLUMNS},
+        "invoicedate": parse_timestamp(F.col("invoicedate")),
+    }
 
 
+@cache
 def _checks() -> dict[str, tuple[Column, Column]]:
     """For each checked column of `_typed`: its text, and why it is fatal (null if it is not)."""
     checks = {}

@@ -1,4 +1,4 @@
-"""Bringing DataFrames to a table's columns."""
+"""Rearranging and aligning the columns of DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -12,11 +12,16 @@ def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types: unknown ones are dropped, absent ones null."""
     present = set(rows.columns)
     absent = {field.name: F.lit(None) for field in schema if field.name not in present}
-    return rows.withColumns(absent).selectExpr(
-        *(f"cast({field.name} as {field.dataType.simpleString()}) {field.name}" for field in schema)
-    )
+    casts = (f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return rows.withColumns(absent).selectExpr(*casts)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row of a two-column DataFrame as it is, and once more with its values swapped."""
+    left, right = pairs.columns
+    return pairs.select(F.stack(F.lit(2), left, right, right, left).alias(left, right))

@@ -1,57 +1,60 @@
 """Connected components by repeated contraction.
 
-In every step each node merges into whichever of its neighbours, or itself, has the smallest hash.
-With a fresh hash per step a constant share of the nodes is expected to go, so even a long chain
-takes a logarithmic number of steps, each on a smaller graph than the one before. See Bögeholz,
+In every step each node points at whichever of its neighbours, or itself, has the smallest hash, and
+merges into the node two pointers on. With a fresh hash per step a constant share of the nodes is
+expected to go, so even a long chain takes a logarithmic number of ever smaller steps. See Bögeholz,
 Brand and Todor, "In-database connected component analysis" (2020).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import both_ways
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` linked to another by the two columns of `links`: its component's `smallest`."""
+    """Each `node` that two-column `links` tie to another, and its component's `smallest` node."""
     merges = []
-    edges, size = _both_ways(links.toDF("node", "neighbour"))
+    edges, size = _stored_edges(links.toDF("node", "neighbour"))
     while size:
-        merged = materialize(_merge_targets(edges, seed=len(merges)))
-        merges.append(merged)
-        edges, size = _both_ways(_contract(edges, merged))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        edges, size = _stored_edges(_contract(edges, merges[-1]))
     if not merges:
         return edges.toDF("node", "smallest")
 
-    # Names are reused from step to step, so a component is named by its last step and last node.
-    roots = merges[-1].select("node", F.struct(F.lit(len(merges)).alias("step"), "target").alias("root"))
-    for step in reversed(range(1, len(merges))):
-        ended_here = F.struct(F.lit(step).alias("step"), "target")
-        followed = merges[step - 1].join(roots.toDF("target", "root"), "target", "left")
-        roots = followed.select("node", F.coalesce("root", ended_here).alias("root"))
-    roots = materialize(roots)
+    roots = materialize(_follow_merges(merges))
     smallest = roots.groupBy("root").agg(F.min("node").alias("smallest"))
     return lookup(roots, smallest, ["root"]).select("node", "smallest")
 
 
-def _both_ways(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges between different nodes in both directions, stored, and their number."""
-    proper = edges.where(F.col("node") != F.col("neighbour"))
-    mirrored = proper.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    stored, measured = materialize_measured(mirrored.distinct(), size=F.count("*"))
+def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges between different nodes, in both directions, and their number."""
+    proper = both_ways(edges.where(F.col("node") != F.col("neighbour"))).distinct()
+    stored, measured = materialize_measured(proper, size=F.count("*"))
     return stored, measured["size"]
 
 
+def _follow_merges(merges: list[DataFrame]) -> DataFrame:
+    """The `root` in which each node of the first step ends up, which is a node of its component."""
+    roots = merges[-1].toDF("node", "root")
+    for merged in reversed(merges[:-1]):
+        followed = merged.join(roots.toDF("target", "root"), "target", "left")
+        roots = followed.select("node", F.coalesce("root", "target").alias("root"))
+    return roots
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
         for end in ("node", "neighbour")
     ]
-    return edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("target"))
+    nearest = edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("via"))
+    return nearest.join(nearest.toDF("via", "target"), "via").select("node", "target")
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The edges between the merged nodes. Both sides are stored, so Spark can split a hub's join."""
+    """The edges between the merged nodes. With both sides stored, Spark splits a hub's join."""
     moved = edges.join(merged, "node").join(merged.toDF("neighbour", "other"), "neighbour")
     return moved.select(F.col("target").alias("node"), F.col("other").alias("neighbour"))

@@ -47,15 +47,10 @@ def frequent_sets(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
     """
     pairs = materialize(frequent_pairs(members, min_baskets, wide))
     level = pairs.select(F.array("a").alias("prefix"), F.col("b").alias("item"), "baskets")
-    occurrences = _item_lists(members).select(F.array().cast("array<string>").alias("prefix"), "rest")
+    occurrences = _item_lists(members).withColumn("prefix", F.slice("rest", 1, 0))
     levels = [level]
     while True:
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-        occurrences = materialize(
-            lookup(_extend_prefixes(occurrences), extensions.where(F.size("frequent") > 1), ["prefix"])
-            .select("prefix", F.sort_array(F.array_intersect("frequent", "rest")).alias("rest"))
-            .where(F.size("rest") > 1)
-        )
+        occurrences = materialize(_still_growing(_extend_prefixes(occurrences), level))
         proposed = _extend_prefixes(occurrences).select("prefix", F.explode("rest").alias("item"))
         counted = _count(proposed).where(F.col("baskets") >= min_baskets)
         level, found = materialize_measured(counted, sets=F.count("*"))
@@ -66,6 +61,14 @@ def frequent_sets(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
             return union_by_name(levels).select(items, "baskets")
 
 
+def _still_growing(occurrences: DataFrame, level: DataFrame) -> DataFrame:
+    """Keep in `rest` the items that make `prefix` a frequent set; it takes two to grow further."""
+    extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+    joined = lookup(occurrences, extensions.where(F.size("frequent") > 1), ["prefix"])
+    rest = F.sort_array(F.array_intersect("frequent", "rest"))
+    return joined.select("prefix", rest.alias("rest")).where(F.size("rest") > 1)
+
+
 def _count(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("baskets"))
 
@@ -81,7 +84,9 @@ def _after(index: str) -> Column:
 def _extend_prefixes(occurrences: DataFrame) -> DataFrame:
     """Move each item of `rest` in turn to the end of `prefix`, keeping the items after it."""
     each = occurrences.select("*", F.posexplode("rest").alias("index", "item"))
-    return each.select(F.array_append("prefix", F.col("item")).alias("prefix"), _after("index").alias("rest"))
+    return each.select(
+        F.array_append("prefix", F.col("item")).alias("prefix"), _after("index").alias("rest")
+    )
 
 
 def _pairs_of_small_baskets(members: DataFrame) -> DataFrame:
@@ -95,7 +100,9 @@ def _pairs_in_tiles(members: DataFrame, width: int) -> DataFrame:
     lists = members.groupBy(
         "basket", chunks.alias("chunks"), F.pmod(F.hash("item"), chunks).alias("own")
     ).agg(F.collect_list("item").alias("items"))
-    copies = lists.select("basket", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "items")
+    copies = lists.select(
+        "basket", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "items"
+    )
 
     tile, tasks = ["basket", "row", "column"], shuffle_partitions(members.sparkSession)
     rows = copies.toDF("basket", "row", "column", "a").repartition(tasks, *tile)
@@ -110,7 +117,8 @@ def _count_with_prefix_filter(sized: DataFrame, min_baskets: int, width: int) ->
     ignored = top_k_per_group(in_wide, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
     proposing = in_wide.join(ignored, ["basket", "item"], "left_anti")
     in_small = sized.where(F.isnull("size"))
-    found = _count(_pairs_of_small_baskets(in_small).union(_pairs_in_tiles(proposing, width)))
+    proposed = _pairs_of_small_baskets(in_small).union(_pairs_in_tiles(proposing, width))
+    found = materialize(_count(proposed))
 
     wide_counts = in_wide.groupBy("item").count()
     for side in _PAIR:
@@ -124,5 +132,6 @@ def _count_with_prefix_filter(sized: DataFrame, min_baskets: int, width: int) ->
         present = in_wide.select("basket", F.col("item").alias(partner))
         return probes.join(present, ["basket", partner], "left_semi")
 
-    missed = probed("a", "b").unionByName(probed("b", "a")).distinct().withColumn("baskets", F.lit(1))
-    return union_by_name([hopeful, missed]).groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
+    missed = probed("a", "b").unionByName(probed("b", "a")).distinct()
+    counts = union_by_name([hopeful, missed.withColumn("baskets", F.lit(1))])
+    return counts.groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))

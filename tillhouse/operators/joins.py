@@ -1,4 +1,4 @@
-"""Joins that broadcast a side only after measuring it, and spread hot keys when they cannot."""
+"""Joins that broadcast only what is measured or bounded, and spread hot keys otherwise."""
 
 from collections.abc import Sequence
 
@@ -30,15 +30,26 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in `batch`.
+def probably_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All stored rows whose key occurs in `batch`, and few others, without shuffling `stored`.
 
-    A routine load is tiny beside the table it goes into. Its keys are then broadcast, and the table
-    is only scanned, never shuffled. The keys of a bulk load go through a shuffle join.
+    A load is tiny beside the table it goes into, so the table should be thinned out before it is
+    joined. The batch's keys are packed into a Bloom filter with a fixed number of 64-bit words,
+    which is within the broadcast limit for any batch. At the default limit, ten million keys let
+    about 1% of the other rows through; far more keys only make the filter less selective.
     """
-    keys = batch.select(key)
-    fits = keys.select(_total_bytes(keys)).first()[0] <= _broadcast_limit(keys)
-    return stored.join(F.broadcast(keys) if fits else keys.distinct(), key, "left_semi")
+    words = max(1, _broadcast_limit(batch) // _BYTES_PER_ROW)
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`) >> {n} & 63)" for n in (0, 6, 12, 18)))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return stored.join(F.broadcast(bloom), is_set, "left_semi")
+
+
+def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Exactly the stored rows whose key occurs in `batch`."""
+    keys = batch.select(key).distinct()
+    return probably_matching(stored, batch, key).join(keys, key, "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,6 +57,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     `how` is inner, left, left_semi or left_anti. The table is computed at once and measured. If
     it is too large to broadcast, every hot key is spread over as many tasks as its rows fill.
+    Finding those keys reads `rows` once more, so store them first if they are costly to compute.
     """
     keys = list(keys)
     table, measured = materialize_measured(table, size=_total_bytes(table))

@@ -25,8 +25,10 @@ def top_k_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def most_common(rows: DataFrame, group: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
-    """Each group's most frequent value, ties to the smaller; `aggregates` see its distinct values."""
+def most_common(
+    rows: DataFrame, group: Sequence[str], value: str, *aggregates: Column
+) -> DataFrame:
+    """Each group's most frequent value, ties to the smaller; `aggregates` see each value once."""
     counts = rows.groupBy(*group, value).count()
     winner = F.min_by(value, F.struct(-F.col("count"), value)).alias(value)
     return counts.groupBy(*group).agg(winner, *aggregates)

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.date_formats import standardize_dates
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import LINE_COLUMNS, LINEAGE, UNKNOWN
-from tillhouse.sources.csv_records import fields_of_records
+from tillhouse.sources.csv_records import fields_of_records, is_record
 from tillhouse.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -49,21 +49,24 @@ def screen_values(records: DataFrame, options: CleaningOptions = CleaningOptions
     return _screen(clean_lines(raw, options.fill))
 
 
-def _screen(flagged: DataFrame) -> Screened:
-    # Storing the rows parses each file once, and judges the same content that is passed on even
-    # if the file changes meanwhile.
-    rows = materialize(flagged)
-    is_record = F.col("source_row") > 0
-    status = (
+def file_status() -> Column:
+    """An aggregate over a file's flagged rows, header included: the first fault that applies."""
+    return (
         F.when(F.count("source_row") == 0, EMPTY)
         .when(F.bool_or("lacks_column"), MISSING_COLUMN)
         .when(F.bool_or("malformed"), MALFORMED)
-        .when(F.bool_or(F.col("fatal") & is_record), FATAL_VALUE)
+        .when(F.bool_or(F.col("fatal") & is_record()), FATAL_VALUE)
         .otherwise(LOADED)
     )
+
+
+def _screen(flagged: DataFrame) -> Screened:
+    # Storing the rows parses each file once, and judges the same content that is passed on even
+    # if the file changes meanwhile.
+    rows = materialize(flagged)
     verdicts = rows.groupBy("source_file").agg(
-        status.alias("status"), F.count_if(is_record).alias("records")
+        file_status().alias("status"), F.count_if(is_record()).alias("records")
     )
     rejected = verdicts.where(F.col("status") != LOADED).select("source_file")
-    lines = rows.where(is_record).select(*LINEAGE, *LINE_COLUMNS, "arrived_at")
+    lines = rows.where(is_record()).select(*LINEAGE, *LINE_COLUMNS, "arrived_at")
     return Screened(lookup(lines, rejected, ["source_file"], "left_anti"), verdicts)

@@ -11,6 +11,7 @@ blocks: all that surrounds a block is hashed once, and a deletion only hashes th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import both_ways
 from tillhouse.sources.scratch import materialize
 
 _BLOCK = 64
@@ -24,12 +25,12 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     """
     texts = materialize(rows.withColumn("_id", F.xxhash64(text)))
     links = _linked_ids(texts.select("_id", F.col(text).alias("text")))
-    both_ways = links.selectExpr("stack(2, one, other, other, one) AS (_id_a, _id_b)").distinct()
+    candidates = both_ways(links.toDF("_id_a", "_id_b")).distinct()
     a, b = (texts.toDF(*(f"{name}_{side}" for name in texts.columns)) for side in "ab")
     text_a, text_b = F.col(f"{text}_a"), F.col(f"{text}_b")
     # Measuring the distance rules out hash collisions.
     is_pair = (text_a < text_b) & (F.levenshtein(text_a, text_b, 1) == 1)
-    return both_ways.join(a, "_id_a").join(b, "_id_b").where(is_pair).drop("_id_a", "_id_b")
+    return candidates.join(a, "_id_a").join(b, "_id_b").where(is_pair).drop("_id_a", "_id_b")
 
 
 def _linked_ids(texts: DataFrame) -> DataFrame:

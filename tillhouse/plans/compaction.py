@@ -11,7 +11,7 @@ from tillhouse.sources.table import REWRITTEN, SPLIT_PREFIX, Table, split_value
 UNDATED = "undated"
 
 # Measured as shuffled data; Parquet files come out at a fraction of it.
-_BYTES_PER_TASK = "512m"
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
 
 def month_folder() -> Column:
@@ -34,12 +34,19 @@ def compact_by_month(core: Table) -> int:
 
     # Unlike repartitioning, rebalancing splits a peak month over many tasks.
     rows = core.read(replaced).withColumn("month", month_folder()).hint("rebalance", "month")
-    with settings(core.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _BYTES_PER_TASK}):
-        draft = core.draft(rows, REWRITTEN, split_by="month")
+    with settings(core.spark, _LARGE_TASKS):
+        draft = core.draft(rows.sortWithinPartitions("month", "invoicedate"), REWRITTEN, "month")
     core.commit(draft, drop=replaced)
     return draft.row_count
 
 
+def merge_parts(table: Table) -> None:
+    """Merge all parts of a smaller table, such as the audit, into one."""
+    parts = table.snapshot().parts
+    if len(parts) > 1:
+        table.commit(table.draft(table.read(parts).hint("rebalance"), REWRITTEN), drop=parts)
+
+
 def read_with_folders(core: Table) -> DataFrame:
     """The table with the `month_folder` that each row is stored in; null if not yet compacted."""
     folder = F.regexp_extract(file_path(), rf"/{SPLIT_PREFIX}([^/]+)/[^/]+\z", 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import file_path
 from tillhouse.operators.dedup import last_per_key, with_line_key
-from tillhouse.operators.joins import lookup, matching
+from tillhouse.operators.joins import lookup, probably_matching
 from tillhouse.schema import KEY, LINE_COLUMNS, LINEAGE
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import REWRITTEN, Table, TableChanged
@@ -44,7 +44,7 @@ def _changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     located = stored.select(KEY, F.struct(*LINE_COLUMNS).alias("stored"), file_path().alias("file"))
     return (
         last_per_key(keyed, [KEY], LINEAGE)
-        .join(matching(located, keyed, KEY), KEY, "left")
+        .join(probably_matching(located, keyed, KEY), KEY, "left")
         .where(~F.struct(*LINE_COLUMNS).eqNullSafe(F.col("stored")))
         .select(KEY, *LINE_COLUMNS, "file")
     )

@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.screening import CleaningOptions, screen_shape, screen_values
-from tillhouse.plans.audit import LoadReport, changed_files, file_statuses, log_rejections, record_load
+from tillhouse.plans.audit import (
+    LoadReport,
+    changed_files,
+    file_statuses,
+    log_rejections,
+    record_load,
+)
 from tillhouse.plans.promotion import promote
 from tillhouse.schema import LINE_COLUMNS
-from tillhouse.sources.csv_records import fields_of_records
+from tillhouse.sources.csv_records import fields_of_records, is_record
 from tillhouse.sources.drop_folder import DroppedFile, list_files, listing_frame, read_records
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
@@ -42,7 +48,7 @@ def read_folder(
 def preview_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the folder, cleaned as a load cleans it, but with no file rejected."""
     raw = fields_of_records(read_records(spark, folder, list_files(spark, folder)))
-    return clean_lines(raw.where("source_row > 0")).select(*LINE_COLUMNS)
+    return clean_lines(raw.where(is_record())).select(*LINE_COLUMNS)
 
 
 def stage_files(

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.dedup import first_per_key, with_line_key
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import probably_matching
 from tillhouse.schema import KEY, LINEAGE
 from tillhouse.sources.table import Table, TableChanged
 from tillhouse.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ def unseen_lines(lines: DataFrame, stored: DataFrame, order: Sequence[str] = LIN
     so no part of the table can be ruled out.
     """
     keyed = with_line_key(lines)
-    known = matching(stored.select(KEY), keyed, KEY)
+    known = probably_matching(stored.select(KEY), keyed, KEY)
     return first_per_key(keyed, [KEY], order).join(known, KEY, "left_anti")
 
 

@@ -60,7 +60,9 @@ class DailyRollup:
         """The totals with the last refresh's share; `revised` if it added to an existing row."""
         summary = self._totals.table.snapshot()
         is_fresh = F.col("revision") == summary.version
-        shares = {n: F.when(is_fresh, F.col(n)).otherwise(0) for n in ("lines_added", "revenue_added")}
+        shares = {
+            n: F.when(is_fresh, F.col(n)).otherwise(0) for n in ("lines_added", "revenue_added")
+        }
         totals = self._totals.read(summary).where(F.col("lines") > 0).withColumns(shares)
         revised = (F.col("lines_added") > 0) & (F.col("lines_added") < F.col("lines"))
         return totals.drop("revision").withColumn("revised", revised)

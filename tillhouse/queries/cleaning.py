@@ -59,6 +59,10 @@ def _finding(name: str) -> str:
 
 
 _FILLED = ", ".join(f"if({c} IN {MISSING_TOKENS}, 'Unknown', {c}) AS {c}" for c in TEXT_COLUMNS)
+_READINGS = ", ".join(
+    f"epoch_us(try_strptime(translate(trim(raw_invoicedate), 'TZ', ' '), '{layout}'))"
+    for layout in _DATE_LAYOUTS
+)
 _CHECKED = f"""(
     WITH filled AS (
         SELECT source_file, source_row, {_FILLED},
@@ -68,10 +72,7 @@ _CHECKED = f"""(
         SELECT *, {LINE_KEY} AS line_item_id, {", ".join(map(_stored_number, NUMERIC_COLUMNS))},
                CASE WHEN regexp_full_match(trim(raw_invoicedate, ' '), {_ISO_DATE})
                       OR regexp_full_match(trim(raw_invoicedate, ' '), {_US_DATE})
-               THEN make_timestamp(coalesce({", ".join(
-                   f"epoch_us(try_strptime(translate(trim(raw_invoicedate), 'TZ', ' '), '{layout}'))"
-                   for layout in _DATE_LAYOUTS
-               )})) END AS invoicedate
+               THEN make_timestamp(coalesce({_READINGS})) END AS invoicedate
         FROM filled
     )
     SELECT *, [

@@ -56,7 +56,8 @@ _DENSE_DAYS = f"""
 WITH days AS (
     SELECT {DAY} AS day, sum({REVENUE}) AS revenue, sum(profit) AS profit FROM {{table}} GROUP BY 1
 ), calendar AS (
-    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM days
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM days
 )
 SELECT day, coalesce(revenue, 0) AS total_revenue, coalesce(profit, 0) AS total_profit
 FROM calendar LEFT JOIN days USING (day)

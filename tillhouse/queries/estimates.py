@@ -20,7 +20,9 @@ from tillhouse.sources.scratch import scratch_folder
 def approx_orders_and_customers(spark: SparkSession, dataset: str) -> DataFrame:
     """Distinct orders and customers by month and country, merged from stored sketches."""
     sketches = estimates.distinct_sketches(core_lines(spark, dataset))
-    return estimates.distinct_estimates(publish_table(sketches, f"{scratch_folder(spark)}/sketches"))
+    return estimates.distinct_estimates(
+        publish_table(sketches, f"{scratch_folder(spark)}/sketches")
+    )
 
 
 def approx_order_value_quantiles(spark: SparkSession, dataset: str) -> DataFrame:

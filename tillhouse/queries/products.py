@@ -120,7 +120,7 @@ WITH names AS (
     FROM core_lines WHERE description <> 'Unknown' GROUP BY description
 ), deletions AS (
     SELECT id, place, md5(left(description, place - 1) || substr(description, place + 1)) AS rest
-    FROM (SELECT id, description, unnest(generate_series(1, length(description))) AS place FROM names)
+    FROM (SELECT *, unnest(generate_series(1, length(description))) AS place FROM names)
 ), pairs AS (
     SELECT x.id AS one, y.id AS other FROM deletions x JOIN deletions y USING (place, rest)
     WHERE x.id < y.id

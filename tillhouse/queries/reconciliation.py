@@ -29,12 +29,15 @@ FROM judged GROUP BY source_file
 
 def load_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
     """Where each file's staged rows and revenue go in a load."""
-    return reconciliation.load_reconciliation(staging_lines(spark, dataset), core_lines(spark, dataset))
+    return reconciliation.load_reconciliation(
+        staging_lines(spark, dataset), core_lines(spark, dataset)
+    )
 
 
 _CHANGED = ", ".join(f"if(s.{c} IS DISTINCT FROM c.{c}, '{c}', NULL)" for c in LINE_COLUMNS)
 RESENT_LINE_CONFLICTS_SQL = f"""
-SELECT DISTINCT source_file, source_row, line_item_id, concat_ws(',', {_CHANGED}) AS changed_columns,
+SELECT DISTINCT source_file, source_row, line_item_id,
+       concat_ws(',', {_CHANGED}) AS changed_columns,
        s.revenue - c.revenue AS revenue_change, s.profit - c.profit AS profit_change
 FROM (SELECT *, {REVENUE} AS revenue FROM {KEYED_STAGING}) s
 JOIN (SELECT *, {REVENUE} AS revenue FROM core_lines) c USING (line_item_id)
@@ -82,7 +85,8 @@ def key_collisions(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def _profile_of(name: str) -> str:
-    placeholder = "'Unknown'" if name in TEXT_COLUMNS else "0" if name in NUMERIC_COLUMNS else "NULL"
+    placeholders = dict.fromkeys(TEXT_COLUMNS, "'Unknown'") | dict.fromkeys(NUMERIC_COLUMNS, "0")
+    placeholder = placeholders.get(name, "NULL")
     longest = f"max(length({name}))" if name in TEXT_COLUMNS else "NULL"
     return f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,

@@ -57,7 +57,8 @@ WEEKDAY_HOUR_PROFILE_SQL = f"""
 SELECT slot // 24 + 1 AS weekday, slot % 24 AS hour, count(line_item_id) AS lines,
        count(DISTINCT invoice) AS orders, coalesce(sum({REVENUE}), 0) AS revenue
 FROM range(168) week (slot)
-LEFT JOIN core_lines ON slot = (isodow({DAY}) - 1) * 24 + hour(make_timestamp(epoch_us(invoicedate)))
+LEFT JOIN core_lines
+    ON slot = (isodow({DAY}) - 1) * 24 + hour(make_timestamp(epoch_us(invoicedate)))
 GROUP BY slot
 """
 

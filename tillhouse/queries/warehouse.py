@@ -1,4 +1,4 @@
-"""What the warehouse's jobs do with a data set's staged rows, each tried on a temporary warehouse."""
+"""What the warehouse's jobs do with a data set, each tried on a temporary warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,10 +103,14 @@ def insert_if_absent(spark: SparkSession, dataset: str) -> DataFrame:
 UPSERT_CORRECTIONS_SQL = f"""
 WITH changed AS (
     SELECT line_item_id, {LINE_COLUMNS} FROM {KEYED_STAGING}
-    QUALIFY row_number() OVER (PARTITION BY line_item_id ORDER BY source_file DESC, source_row DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY line_item_id ORDER BY source_file DESC, source_row DESC
+    ) = 1
     EXCEPT SELECT * FROM core_lines
 )
-SELECT *, if(line_item_id IN (SELECT line_item_id FROM core_lines), 'updated', 'inserted') AS outcome
+SELECT *,
+       if(line_item_id IN (SELECT line_item_id FROM core_lines), 'updated', 'inserted')
+           AS outcome
 FROM changed
 UNION ALL
 SELECT *, 'unchanged' FROM core_lines WHERE line_item_id NOT IN (SELECT line_item_id FROM changed)

@@ -15,8 +15,9 @@ from tillhouse.sources.scratch import materialize
 def basket_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products in at least `min_baskets` baskets, with confidence both ways and lift."""
     members, basket_count = _baskets(lines)
-    supports = _frequent_items(members, min_baskets)
-    pairs = frequent_pairs(lookup(members, supports, ["item"], "left_semi"), min_baskets)
+    supports = materialize(_frequent_items(members, min_baskets))
+    frequent = lookup(members, supports, ["item"], "left_semi")
+    pairs = materialize(frequent_pairs(frequent, min_baskets))
     for side in ("a", "b"):
         pairs = lookup(pairs, supports.toDF(side, f"with_{side}"), [side])
     a_to_b, b_to_a = F.col("baskets") / F.col("with_a"), F.col("baskets") / F.col("with_b")

@@ -1,4 +1,4 @@
-"""Reports per order and per customer. Guests, whose customer id is unknown, are nobody's history."""
+"""Reports per order and per customer. Guests have no customer id, and so no history."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,14 +99,17 @@ def match_returns(lines: DataFrame) -> DataFrame:
         F.datediff(utc_day(), utc_day("sale.invoicedate")).alias("days_since_sale"),
         (F.col("price") - F.col("sale.price")).cast(MONEY).alias("price_difference"),
     )
-    others = lines.where(is_return & ~matchable.eqNullSafe(True)).select(F.col(KEY).alias("return_id"))
+    unmatchable = lines.where(is_return & ~matchable.eqNullSafe(True))
+    others = unmatchable.select(F.col(KEY).alias("return_id"))
     return matched.unionByName(others, allowMissingColumns=True)
 
 
 def customer_activity(purchased: DataFrame, *measures: Column) -> DataFrame:
-    """Per customer: `recency_days` before the last day of all, the measures, and `spend`; stored."""
+    """Per customer: `recency_days` before the last day of all, the measures, and `spend`."""
     totals = purchased.groupBy("customer_id").agg(
-        utc_day(F.max("invoicedate")).alias("last_day"), *measures, money_sum(revenue()).alias("spend")
+        utc_day(F.max("invoicedate")).alias("last_day"),
+        *measures,
+        money_sum(revenue()).alias("spend"),
     )
     customers, overall = materialize_measured(totals, last_day=F.max(F.unix_date("last_day")))
     recency = (F.lit(overall["last_day"]) - F.unix_date("last_day")).alias("recency_days")
@@ -120,7 +123,11 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
     so customers are never ranked one by one.
     """
     customers = customer_activity(purchases(lines), F.count_distinct("invoice").alias("orders"))
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("spend")}
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("orders"),
+        "m_score": F.col("spend"),
+    }
     values = customers.select([merit.cast(MONEY).alias(name) for name, merit in merits.items()])
     histogram = accumulate(
         values.unpivot([], list(merits), "name", "value").groupBy("name", "value").count(),
@@ -151,7 +158,9 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month"))
 
     cohorts = visits.withColumn("cohort_month", first_month).groupBy("cohort_month", "month")
-    totals = cohorts.agg(F.count("*").alias("active_customers"), money_sum("revenue").alias("revenue"))
+    totals = cohorts.agg(
+        F.count("*").alias("active_customers"), money_sum("revenue").alias("revenue")
+    )
     last_month = purchased.select(utc_month(F.max("invoicedate"))).scalar()
     return fill_months(totals, "month", ["cohort_month"], through=last_month).select(
         "cohort_month",

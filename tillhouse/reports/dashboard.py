@@ -106,7 +106,9 @@ def stack_panels(
     day_number = F.row_number().over(Window.orderBy("day"))
     numbered_days = daily.select(day_number, F.col("day").cast("string"), *daily.columns[1:])
     panels = {
-        "kpi": kpi.select(F.lit(1), "*").toDF("position", "revenue", "profit", "orders", "avg_margin"),
+        "kpi": kpi.select(F.lit(1), "*").toDF(
+            "position", "revenue", "profit", "orders", "avg_margin"
+        ),
         "daily": numbered_days.toDF("position", "label", "revenue", "profit"),
         "products": products.toDF("position", "label", "quantity"),
         "countries": countries.toDF("position", "label", "profit"),

@@ -39,7 +39,9 @@ def distinct_sketches(lines: DataFrame) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct orders and customers per month and country; a null stands for all of them."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("orders", "customers")]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("orders", "customers")
+    ]
     return sketches.cube("month", "country").agg(F.sum("lines").alias("lines"), *estimates)
 
 
@@ -52,7 +54,8 @@ def order_value_quantiles(lines: DataFrame) -> DataFrame:
     )
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return orders.rollup("country").agg(
-        F.count("*").alias("orders"), *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES))
+        F.count("*").alias("orders"),
+        *(quantiles[i].alias(name) for i, name in enumerate(_QUANTILES)),
     )
 
 
@@ -65,7 +68,9 @@ def best_sellers(lines: DataFrame, share: float = 0.001) -> DataFrame:
     frequent = F.expr(f"approx_top_k(description, {round(2 / share)}, {tracked})")
     sales = lines.where(is_sale() & F.col("description").isNotNull())
     summary = sales.agg(frequent.alias("frequent"), F.count("*").alias("total_lines"))
-    items = summary.select(F.inline("frequent").alias("description", "estimated_lines"), "total_lines")
+    items = summary.select(
+        F.inline("frequent").alias("description", "estimated_lines"), "total_lines"
+    )
     return items.where(F.col("estimated_lines") >= F.col("total_lines") * share * _SHARE_SLACK)
 
 

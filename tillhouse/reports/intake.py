@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.functions.calendar import utc_day
+from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.screening import screen_values
+from tillhouse.operators.screening import LOADED, file_status, screen_values
 from tillhouse.schema import LINE_COLUMNS, REQUIRED_COLUMNS
-from tillhouse.sources.csv_records import records_of_texts
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.csv_records import fields_of_records, is_record, records_of_texts
 from tillhouse.sources.drop_folder import listed_files
 from tillhouse.sources.scratch import materialize
 
 _LAG_LIMITS = {"over_1_day": 1, "over_7_days": 7, "over_30_days": 30}
+_RECORDS_PER_RUN = 1000
 
 
 def _headers(archive: DataFrame) -> DataFrame:
@@ -35,7 +38,9 @@ def header_spellings(archive: DataFrame) -> DataFrame:
 def header_drift(archive: DataFrame) -> DataFrame:
     """The header layouts that arrive, with the columns that each lacks or would lose on loading."""
     names = F.col("names")
-    files = _headers(archive).select("file_name", csv_text.header_names(F.col("header")).alias("names"))
+    files = _headers(archive).select(
+        "file_name", csv_text.header_names(F.col("header")).alias("names")
+    )
     layouts = files.groupBy(F.array_join(names, ",").alias("header")).agg(
         F.count("*").alias("files"),
         F.min("file_name").alias("first_file"),
@@ -79,16 +84,31 @@ def duplicate_files(archive: DataFrame) -> DataFrame:
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The cleaned lines of all loadable files, with their lineage and time of arrival."""
-    return screen_values(records_of_texts(listed_files(archive))).lines
+    return screen_values(_records(archive)).lines
 
 
 def late_arrivals(archive: DataFrame) -> DataFrame:
     """Per day of arrival: how many days after the sale the records of loadable files came in."""
-    lines = archived_lines(archive)
     lag = F.datediff(utc_day("arrived_at"), utc_day())
-    return lines.groupBy(utc_day("arrived_at").alias("arrival_day")).agg(
-        F.count("*").alias("records"),
-        F.count_if(F.isnull("invoicedate")).alias("undated"),
-        *(F.count_if(lag > days).alias(name) for name, days in _LAG_LIMITS.items()),
-        F.max(lag).alias("max_lag_days"),
+    counted = {
+        "records": is_record(),
+        "undated": is_record() & F.isnull("invoicedate"),
+        **{name: lag > days for name, days in _LAG_LIMITS.items()},
+    }
+    rows = clean_lines(fields_of_records(_records(archive)))
+    files = rows.groupBy("source_file", utc_day("arrived_at").alias("arrival_day")).agg(
+        file_status().alias("status"),
+        F.max(lag).alias("lag"),
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+    )
+    loadable = files.where((F.col("status") == LOADED) & (F.col("records") > 0))
+    return loadable.groupBy("arrival_day").agg(
+        *(F.sum(name).alias(name) for name in counted), F.max("lag").alias("max_lag_days")
     )
+
+
+def _records(archive: DataFrame) -> DataFrame:
+    """A file is one row of the archive, so its records are dealt out before they are cleaned."""
+    records = records_of_texts(listed_files(archive))
+    run = F.floor(F.col("source_row") / _RECORDS_PER_RUN)
+    return records.repartition(shuffle_partitions(archive.sparkSession), "source_file", run)

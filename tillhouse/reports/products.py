@@ -29,12 +29,16 @@ def product_catalog(lines: DataFrame) -> DataFrame:
         F.max("invoicedate").alias("last_seen"),
         F.sum("quantity").alias("net_units"),
     )
-    named, categorised = products.where(is_known("description")), products.where(is_known("category"))
+    named = products.where(is_known("description"))
     names = most_common(named, ["stockcode"], "description", F.count("*").alias("names"))
-    categories = most_common(categorised, ["stockcode"], "category")
+    categories = most_common(products.where(is_known("category")), ["stockcode"], "category")
     catalog = facts.join(names, "stockcode", "left").join(categories, "stockcode", "left")
     return catalog.select(
-        "stockcode", "description", "category", F.zeroifnull("names").alias("names"), *facts.columns[1:]
+        "stockcode",
+        "description",
+        "category",
+        F.zeroifnull("names").alias("names"),
+        *facts.columns[1:],
     )
 
 
@@ -51,12 +55,9 @@ def price_history(lines: DataFrame) -> DataFrame:
     )
     # A product has at most one row per day by now, however well it sells.
     by_day = Window.partitionBy("stockcode").orderBy("day")
-    marked = days.withColumns(
-        {
-            "changed": ~F.col("price").eqNullSafe(F.lag("price").over(by_day)),
-            "days_left": F.count("*").over(Window.partitionBy("stockcode")) - F.row_number().over(by_day),
-        }
-    )
+    changed = ~F.col("price").eqNullSafe(F.lag("price").over(by_day))
+    days_left = F.count("*").over(Window.partitionBy("stockcode")) - F.row_number().over(by_day)
+    marked = days.withColumns({"changed": changed, "days_left": days_left})
     return marked.where("changed").select(
         "stockcode",
         F.col("day").alias("valid_from"),
@@ -161,14 +162,15 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
         .agg(F.sum("quantity").alias("quantity"))
     )
     # Linking each code to its name's smallest code connects them all without forming all pairs.
-    hubs = usage.groupBy("description").agg(F.min("stockcode").alias("hub"), F.count("*").alias("codes"))
-    links = lookup(usage, hubs.where(F.col("codes") > 1), ["description"]).select("stockcode", "hub")
-    components = connected_components(links).toDF("stockcode", "group_id")
+    hubs = usage.groupBy("description").agg(
+        F.min("stockcode").alias("hub"), F.count("*").alias("codes")
+    )
+    links = lookup(usage, hubs.where(F.col("codes") > 1), ["description"])
+    components = connected_components(links.select("stockcode", "hub"))
 
     products = usage.groupBy("stockcode").agg(F.sum("quantity").alias("quantity"))
-    members = products.join(components, "stockcode", "left").withColumn(
-        "group_id", F.coalesce("group_id", "stockcode")
-    )
+    joined = products.join(components.toDF("stockcode", "group_id"), "stockcode", "left")
+    members = joined.withColumn("group_id", F.coalesce("group_id", "stockcode"))
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("quantity").alias("group_quantity")
     )

@@ -59,11 +59,15 @@ def column_profile(lines: DataFrame) -> DataFrame:
             number = (F.col(name) * 10 ** _DECIMAL_PLACES[name]).cast("long")
         else:
             number = F.unix_micros(name)
-        return F.struct(F.lit(name).alias("column_name"), text.alias("text"), number.alias("number"))
+        return F.struct(
+            F.lit(name).alias("column_name"), text.alias("text"), number.alias("number")
+        )
 
     # A weightless row keeps all twelve columns in the profile of an empty table.
     blank = conform_columns(lines.sparkSession.range(0, 1, numPartitions=1), LINE_SCHEMA)
-    weighted = lines.select(*LINE_COLUMNS, F.lit(1).alias("rows")).union(blank.select("*", F.lit(0)))
+    weighted = lines.select(*LINE_COLUMNS, F.lit(1).alias("rows")).union(
+        blank.select("*", F.lit(0))
+    )
     cells = weighted.select(F.inline(F.array(*map(cell, LINE_COLUMNS))), "rows")
     values = cells.groupBy("column_name", "text", "number").agg(F.sum("rows").alias("rows"))
 

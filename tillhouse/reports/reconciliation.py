@@ -29,9 +29,10 @@ def load_reconciliation(staged: DataFrame, core: DataFrame) -> DataFrame:
     )
 
     def outcomes(measure: str) -> dict[str, Column]:
-        staged, stored = F.col(f"staged_{measure}"), F.col(f"stored_{measure}")
+        total, stored = F.col(f"staged_{measure}"), F.col(f"stored_{measure}")
         new = F.zeroifnull(f"inserted_{measure}")
-        return {"staged": staged, "inserted": new, "stored": stored, "duplicate": staged - new - stored}
+        rest = total - new - stored
+        return {"staged": total, "inserted": new, "stored": stored, "duplicate": rest}
 
     return files.join(inserted, "source_file", "left").select(
         "source_file",
@@ -44,7 +45,9 @@ def resent_line_conflicts(staged: DataFrame, core: DataFrame) -> DataFrame:
     """Resent lines that differ from the stored row: corrections that a load silently ignores."""
     keyed = with_line_key(staged)
     stored = matching(core, keyed, KEY).select(KEY, F.struct(*LINE_COLUMNS).alias("stored"))
-    changed = [F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in LINE_COLUMNS]
+    changed = [
+        F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in LINE_COLUMNS
+    ]
     stored_revenue = F.col("stored.quantity") * F.col("stored.price")
     compared = lookup(keyed, stored, [KEY]).select(
         *LINEAGE,
@@ -86,7 +89,9 @@ def key_collisions(staged: DataFrame, core: DataFrame) -> DataFrame:
     """Different invoice and stock code pairs with one line key, like A_B + C and A + B_C."""
 
     def pairs(lines: DataFrame, is_staged: bool) -> DataFrame:
-        keyed = with_line_key(lines.select("invoice", "stockcode", F.lit(is_staged).alias("staged")))
+        keyed = with_line_key(
+            lines.select("invoice", "stockcode", F.lit(is_staged).alias("staged"))
+        )
         return keyed.where(~F.col(KEY).rlike(_UNAMBIGUOUS_KEY))
 
     by_pair = pairs(staged, True).union(pairs(core, False)).groupBy(KEY, "invoice", "stockcode")

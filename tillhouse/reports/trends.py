@@ -19,7 +19,7 @@ _DAYS_PER_WEEK = 7
 
 
 def rolling_daily_kpis(lines: DataFrame) -> DataFrame:
-    """Every day's revenue, its trailing and cumulative sums, and the customers of the last 28 days."""
+    """Every day's revenue, its trailing and cumulative sums, and the last 28 days' customers."""
     dated = lines.where(is_dated())
     sales = dated.groupBy(utc_day().alias("day")).agg(money_sum(revenue()).alias("revenue"))
     days = fill_days(sales, "day").join(_active_customer_changes(dated), "day", "left")

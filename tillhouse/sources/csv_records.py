@@ -17,12 +17,19 @@ from tillhouse.schema import LINE_COLUMNS, REQUIRED_COLUMNS
 FILE_COLUMNS = ("source_file", "arrived_at")
 
 
+def is_record() -> Column:
+    """True for the rows after a file's header."""
+    return F.col("source_row") > 0
+
+
 def layout_of(header: Column) -> Column:
     """A header's `width` and the `positions` of the line columns in it, from 1; 0 if absent."""
 
     def describe(names: Column) -> Column:
         positions = F.array(*(F.array_position(names, name) for name in LINE_COLUMNS))
-        return F.struct(F.size(names).alias("width"), positions.cast("array<int>").alias("positions"))
+        return F.struct(
+            F.size(names).alias("width"), positions.cast("array<int>").alias("positions")
+        )
 
     return bind(csv_text.header_names(header), describe)
 

@@ -89,7 +89,7 @@ def _read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile]
 
 def _whole_file_limit(spark: SparkSession, files: Sequence[DroppedFile]) -> int:
     per_core = sum(file.size_bytes for file in files) // spark.sparkContext.defaultParallelism
-    fair = min(max(per_core, _SMALLEST_LIMIT), _LARGEST_LIMIT)
+    fair = min(max(2 * per_core, _SMALLEST_LIMIT), _LARGEST_LIMIT)
     return max(int(spark.conf.get(WHOLE_FILE_LIMIT, str(fair))), BYTE_ORDER_MARK_BYTES)
 
 

@@ -88,7 +88,9 @@ class FileSystem:
         return True
 
     def remove(self, folder: str) -> None:
-        self._fs.delete(self._path(folder), True)
+        path = self._path(folder)
+        self._fs.delete(path, True)
+        self._fs.cancelDeleteOnExit(path)
 
     def make_temporary(self, folder: str) -> None:
         """Create a folder that is removed when the application ends, if it is still there."""
