@@ -1,8 +1,9 @@
 """Ranking invoices for review by how rare their traits are.
 
 The model is the empirical distribution of each trait over all invoices. A value's surprise is minus
-the logarithm of the share of invoices that reach it, and an invoice's score is the sum of its
-surprises. That needs no labels or thresholds, and outliers cannot distort it. See Li et al.,
+the logarithm of the share of invoices that reach it, plus the logarithm of the factor by which it
+exceeds the ordinary range. An invoice's score is the sum of its surprises. That needs no labels,
+and outliers cannot distort it. The first term is from Li et al.,
 "ECOD: Unsupervised outlier detection using empirical cumulative distribution functions" (2022).
 """
 
@@ -17,6 +18,9 @@ from tillhouse.sources.scratch import materialize
 # Values are binned on a logarithmic scale, which gives a trait a few hundred bins at most.
 _BINS_PER_LOG_UNIT = 4
 
+# The ordinary range ends at the last value that this share of the invoices reaches.
+_ORDINARY_SHARE = 0.01
+
 
 def score_unusual_invoices(lines: DataFrame) -> DataFrame:
     """Every known invoice with its `score`, its `position` from the most unusual, and a `reason`.
@@ -24,6 +28,7 @@ def score_unusual_invoices(lines: DataFrame) -> DataFrame:
     The reason is its rarest trait, and `reason_value` that trait's value:
 
     * `quantity`: the largest number of units on one line, sold or returned;
+    * `amount`: the largest amount on one line, charged or refunded;
     * `price`: by what factor, less one, a price departs from its product's median;
     * `negative_price`: the size of a price below zero;
     * `profit`: how far a line's profit is from quantity times price times margin;
@@ -35,16 +40,9 @@ def score_unusual_invoices(lines: DataFrame) -> DataFrame:
     values = invoices.unpivot(["invoice", "revenue"], traits, "trait", "value").withColumn(
         "bin", F.floor(F.log1p("value") * _BINS_PER_LOG_UNIT)
     )
-    per_trait = Window.partitionBy("trait")
-    reaching = F.sum("count").over(per_trait.orderBy(F.desc("bin")))
-    surprise = F.log(F.sum("count").over(per_trait) / reaching).cast("decimal(8,6)")
-    model = values.groupBy("trait", "bin").count().select(
-        "trait", "bin", surprise.alias("surprise")
-    )
-
     rarest = F.when(F.col("surprise") > 0, F.struct("surprise", "trait", "value"))
     scored = (
-        values.join(F.broadcast(model), ["trait", "bin"])
+        values.join(F.broadcast(_learn_surprises(values)), ["trait", "bin"])
         .groupBy("invoice", "revenue")
         .agg(
             F.sum("surprise").cast("double").alias("score"),
@@ -55,6 +53,18 @@ def score_unusual_invoices(lines: DataFrame) -> DataFrame:
     return number_rows(scored, [F.desc("score"), "invoice"], "position")
 
 
+def _learn_surprises(values: DataFrame) -> DataFrame:
+    per_trait = Window.partitionBy("trait")
+    reaching = F.sum("count").over(per_trait.orderBy(F.desc("bin")))
+    bins = values.groupBy("trait", "bin").count()
+    shares = bins.withColumn("share", reaching / F.sum("count").over(per_trait))
+    last_ordinary = F.max(F.when(F.col("share") >= _ORDINARY_SHARE, F.col("bin"))).over(per_trait)
+    beyond = F.greatest(F.col("bin") - last_ordinary, F.lit(0)) / _BINS_PER_LOG_UNIT
+    # Decimals add up to the same score in any order.
+    surprise = (beyond - F.log("share")).cast("decimal(8,5)")
+    return shares.select("trait", "bin", surprise.alias("surprise"))
+
+
 def _traits(lines: DataFrame) -> DataFrame:
     """Per invoice: its revenue, and traits that are 0 when ordinary and grow with the oddity."""
     priced = lines.where(is_priced() & is_known("stockcode"))
@@ -65,6 +75,7 @@ def _traits(lines: DataFrame) -> DataFrame:
     amount = F.col("quantity") * F.col("price").cast("double")
     traits = {
         "quantity": F.max(F.abs(F.col("quantity").cast("long"))),
+        "amount": F.max(F.abs(amount)),
         "price": F.max(F.greatest(ratio, 1 / ratio) - 1),
         "negative_price": F.max(-F.col("price")),
         "profit": F.max(F.abs(F.col("profit") - amount * F.col("margin"))),
