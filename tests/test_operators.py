@@ -40,6 +40,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
     table = spark.range(400).selectExpr("id AS key")
     assert largest_task_share(skewed.join(table, "key")) > 0.5
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.3
+    assert largest_task_share(lookup(skewed.select("key").repartition(64), table, ["key"])) < 0.3
     running = accumulate(skewed.dropna(), ["key"], ["id"], sum_before={"before": F.lit(1)})
     assert largest_task_share(running.where("before >= 0")) < 0.3
 

@@ -55,13 +55,18 @@ def test_reports_scan_once_and_only_their_columns(spark, tiny_dataset, explain,
         (dashboard.top_products, 1),
         (warehouse.dedup_first_wins, 1),
         (customers.invoice_totals, 1),
-        (dashboard.kpi_cube, 3),
     ],
 )
 def test_number_of_shuffles(spark, tiny_dataset, explain, query, expected):
     assert shuffles(explain(query(spark, tiny_dataset))) == expected
 
 
+def test_the_cube_counts_orders_before_shuffling_its_subsets(spark, tiny_dataset, explain):
+    stages = explain(dashboard.kpi_cube(spark, tiny_dataset)).split("Exchange ")
+    (expanding,) = [stage for stage in stages if re.search(r"Generate .*invoice#", stage)]
+    assert "partial_count" in expanding
+
+
 def test_filters_and_limits_are_pushed_down(spark, tiny_dataset, explain):
     categories = explain(dashboard.top_categories(spark, tiny_dataset), "formatted")
     assert "Not(EqualTo(category,unclassified))" in categories

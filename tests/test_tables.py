@@ -42,7 +42,7 @@ def test_a_failed_append_shows_nothing_and_leaves_nothing(spark, warehouse):
     with pytest.raises(PySparkException):
         warehouse.core.append(failing)
     assert warehouse.core.read().isEmpty()
-    assert not list(local(warehouse.core.location).glob("v*/**/*.parquet"))
+    assert not list(local(warehouse.core.location).glob("drafts/*"))
 
 
 def test_a_reader_keeps_the_version_it_started_with(warehouse):
@@ -81,6 +81,13 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, warehouse, tmp_path):
     assert core.retired_paths() == [core.path_of(foreign)]
 
 
+def test_only_old_drafts_count_as_retired(spark, warehouse):
+    warehouse.core.draft(core_frame(spark, [line()]))
+    abandoned = warehouse.core.path_of("drafts/20200101-abc")
+    local(abandoned).mkdir()
+    assert warehouse.core.retired_paths() == [abandoned]
+
+
 def test_scratch_is_shared_and_freed_with_its_scope(spark):
     lasting = local(scratch_folder(spark))
     with scratch_scope(spark):

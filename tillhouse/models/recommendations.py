@@ -23,7 +23,7 @@ _CONTEXT = 4
 _STRETCH = 1000
 
 # The size of the model: how many companions it remembers per product.
-_COMPANIONS = 15
+_COMPANIONS = 10
 
 
 def recommend_products(lines: DataFrame, k: int = 10, holdout_days: int = 90) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import both_ways
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 
@@ -19,14 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     edges, size = _stored_edges(links.toDF("node", "neighbour"))
     while size:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges, size = _stored_edges(_contract(edges, merges[-1]))
+        merged = _merge_targets(edges, seed=len(merges))
+        merges.append(merged)
+        edges, size = _stored_edges(_move(_move(edges, "node", merged), "neighbour", merged))
     if not merges:
         return edges.toDF("node", "smallest")
 
-    roots = materialize(_follow_merges(merges))
-    smallest = roots.groupBy("root").agg(F.min("node").alias("smallest"))
-    return lookup(roots, smallest, ["root"]).select("node", "smallest")
+    roots = materialize(_compose([merged.rows for merged in merges]))
+    smallest = roots.groupBy("target").agg(F.min("node").alias("smallest"))
+    return lookup(roots, smallest, ["target"]).select("node", "smallest")
 
 
 def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -36,25 +37,31 @@ def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["size"]
 
 
-def _follow_merges(merges: list[DataFrame]) -> DataFrame:
-    """The `root` in which each node of the first step ends up, which is a node of its component."""
-    roots = merges[-1].toDF("node", "root")
-    for merged in reversed(merges[:-1]):
-        followed = merged.join(roots.toDF("target", "root"), "target", "left")
-        roots = followed.select("node", F.coalesce("root", "target").alias("root"))
-    return roots
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int) -> LookupTable:
+    """Each `node` with the `target` that it merges into."""
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
         for end in ("node", "neighbour")
     ]
-    nearest = edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("via"))
-    return nearest.join(nearest.toDF("via", "target"), "via").select("node", "target")
+    nearest = F.min(F.least(*ends))["name"].alias("target")
+    pointers = LookupTable.of(edges.groupBy("node").agg(nearest))
+    return LookupTable.of(_move(pointers.rows, "target", pointers))
+
 
+def _move(rows: DataFrame, column: str, merged: LookupTable) -> DataFrame:
+    """Replace each node in `column` by its target, if it has one."""
+    found = lookup(rows, merged.named(column, "_moved"), [column], "left")
+    return found.withColumn(column, F.coalesce("_moved", column)).select(rows.columns)
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The edges between the merged nodes. With both sides stored, Spark splits a hub's join."""
-    moved = edges.join(merged, "node").join(merged.toDF("neighbour", "other"), "neighbour")
-    return moved.select(F.col("target").alias("node"), F.col("other").alias("neighbour"))
+
+def _compose(merges: list[DataFrame]) -> DataFrame:
+    """The `target` in which each node ends up after all steps.
+
+    Going from the last step to the first keeps most joins small. Both sides of each are plain
+    shuffles, so Spark's adaptive execution splits the partition of a hub.
+    """
+    roots = merges[-1]
+    for merged in reversed(merges[:-1]):
+        followed = merged.join(roots.toDF("target", "later"), "target", "left")
+        roots = followed.select("node", F.coalesce("later", "target").alias("target"))
+    return roots

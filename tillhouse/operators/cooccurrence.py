@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_by_name
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -28,8 +28,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET
     chooses the method for a basket; it has no effect on the result.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    wide_baskets, found = materialize_measured(sizes.where(F.col("size") > wide), any=F.count("*"))
-    if found["any"]:
+    wide_baskets = LookupTable.of(sizes.where(F.col("size") > wide))
+    if wide_baskets.size_bytes:
         sized = lookup(members, wide_baskets, ["basket"], "left")
         counts = _count_with_prefix_filter(sized, min_baskets, wide)
     else:
@@ -120,9 +120,9 @@ def _count_with_prefix_filter(sized: DataFrame, min_baskets: int, width: int) ->
     proposed = _pairs_of_small_baskets(in_small).union(_pairs_in_tiles(proposing, width))
     found = materialize(_count(proposed))
 
-    wide_counts = in_wide.groupBy("item").count()
+    wide_counts = LookupTable.of(in_wide.groupBy("item").count())
     for side in _PAIR:
-        found = lookup(found, wide_counts.toDF(side, f"wide_{side}"), [side], "left")
+        found = lookup(found, wide_counts.named(side, f"wide_{side}"), [side], "left")
     at_most_more = F.least(F.zeroifnull("wide_a"), F.zeroifnull("wide_b"))
     hopeful = materialize(found.where(F.col("baskets") + at_most_more >= min_baskets))
 

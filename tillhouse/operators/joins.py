@@ -1,6 +1,6 @@
 """Joins that broadcast only what is measured or bounded, and spread hot keys otherwise."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,27 +52,47 @@ def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return probably_matching(stored, batch, key).join(keys, key, "left_semi")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+@dataclass(frozen=True)
+class LookupTable:
+    """Rows that are stored and measured once, so that several lookups can share them."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "LookupTable":
+        stored, measured = materialize_measured(rows, size=_total_bytes(rows))
+        return cls(stored, measured["size"])
+
+    def named(self, *columns: str) -> "LookupTable":
+        return LookupTable(self.rows.toDF(*columns), self.size_bytes)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame | LookupTable, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows`, whose keys may be badly skewed, to a `table` with few rows per key.
 
     `how` is inner, left, left_semi or left_anti. The table is computed at once and measured. If
     it is too large to broadcast, every hot key is spread over as many tasks as its rows fill.
     Finding those keys reads `rows` once more, so store them first if they are costly to compute.
     """
-    keys = list(keys)
-    table, measured = materialize_measured(table, size=_total_bytes(table))
-    if measured["size"] <= _broadcast_limit(table):
-        return rows.join(F.broadcast(table), keys, how)
+    if isinstance(table, DataFrame):
+        table = LookupTable.of(table)
+    if table.size_bytes <= _broadcast_limit(rows):
+        return rows.join(F.broadcast(table.rows), keys, how)
+    return _salted_join(rows, table.rows, keys, how)
+
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     ways = F.coalesce("_ways", F.lit(1))
-    salted = rows.join(hot_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.hash(*rows.columns), ways).alias("_salt")
-    )
-    replicated = table.join(hot_keys, keys, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
-    )
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways)
+    salted = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    copies = table.join(hot_keys, keys, "left").select(*table.columns, every_salt.alias("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.date_formats import standardize_dates
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import LINE_COLUMNS, LINEAGE, UNKNOWN
+from tillhouse.session import settings
 from tillhouse.sources.csv_records import fields_of_records, is_record
 from tillhouse.sources.scratch import materialize
 
@@ -19,6 +20,10 @@ MALFORMED = "malformed"
 FATAL_VALUE = "fatal_value"
 UNREADABLE = "unreadable"
 
+# Spark weighs every file at 4 MB or more, which would give one task all the larger small files.
+# Opening a file really costs about as much as cleaning this much text.
+_BALANCED_BY_BYTES = {"spark.sql.files.openCostInBytes": "32k"}
+
 
 @dataclass(frozen=True)
 class CleaningOptions:
@@ -45,7 +50,7 @@ def screen_values(records: DataFrame, options: CleaningOptions = CleaningOptions
     """Pass the files that are also free of fatal values, with their lines cleaned and typed."""
     raw = fields_of_records(records)
     if options.infer_dates:
-        raw = standardize_dates(materialize(raw))
+        raw = standardize_dates(_parse_once(raw))
     return _screen(clean_lines(raw, options.fill))
 
 
@@ -60,10 +65,14 @@ def file_status() -> Column:
     )
 
 
+def _parse_once(rows: DataFrame) -> DataFrame:
+    """Store parsed rows, so that what is judged is what is passed on, even if a file changes."""
+    with settings(rows.sparkSession, _BALANCED_BY_BYTES):
+        return materialize(rows)
+
+
 def _screen(flagged: DataFrame) -> Screened:
-    # Storing the rows parses each file once, and judges the same content that is passed on even
-    # if the file changes meanwhile.
-    rows = materialize(flagged)
+    rows = _parse_once(flagged)
     verdicts = rows.groupBy("source_file").agg(
         file_status().alias("status"), F.count_if(is_record()).alias("records")
     )

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_known, is_sale
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.sources.scratch import materialize
 
 
 def basket_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products in at least `min_baskets` baskets, with confidence both ways and lift."""
     members, basket_count = _baskets(lines)
-    supports = materialize(_frequent_items(members, min_baskets))
+    supports = LookupTable.of(_frequent_items(members, min_baskets))
     frequent = lookup(members, supports, ["item"], "left_semi")
     pairs = materialize(frequent_pairs(frequent, min_baskets))
     for side in ("a", "b"):
-        pairs = lookup(pairs, supports.toDF(side, f"with_{side}"), [side])
+        pairs = lookup(pairs, supports.named(side, f"with_{side}"), [side])
     a_to_b, b_to_a = F.col("baskets") / F.col("with_a"), F.col("baskets") / F.col("with_b")
     return pairs.select(
         F.col("a").alias("stockcode_a"),

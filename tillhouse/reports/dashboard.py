@@ -125,7 +125,7 @@ def latest_first(lines: DataFrame) -> DataFrame:
 
 def format_measures(lines: DataFrame) -> DataFrame:
     """The key metrics as display labels, per country and, with a null country, for all lines."""
-    orders = _invoice_subtotals(lines, "country")
+    orders = _subtotals(lines, "invoice", "country")
     totals = orders.rollup("country").agg(
         F.grouping("country").alias("is_total"),
         F.sum("revenue").alias("revenue"),
@@ -146,25 +146,22 @@ def format_measures(lines: DataFrame) -> DataFrame:
 def kpi_cube(lines: DataFrame) -> DataFrame:
     """The key metrics for every subset of month, country and category.
 
-    `rolled_up` adds 4, 2 and 1 for the dimensions that are not grouped by. The rows are split by
-    invoice before they are multiplied into the eight subsets, so each task counts its own invoices
-    exactly and the eightfold rows are never shuffled.
+    `rolled_up` adds 4, 2 and 1 for the dimensions that are not grouped by. Sums roll up from the
+    finest cells. Orders cannot, since an invoice may span cells; they are split by invoice first,
+    so that each task counts its own invoices exactly and the eightfold rows are never shuffled.
     """
-    subtotals = _invoice_subtotals(lines, utc_month().alias("month"), "country", "category")
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_DIMENSIONS.values()))))
-    kept = {
-        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
-        for name, bit in _CUBE_DIMENSIONS.items()
-    }
-    expanded = subtotals.repartition("invoice").withColumn("rolled_up", subsets).withColumns(kept)
-
-    cell = ["rolled_up", *_CUBE_DIMENSIONS]
-    sums = [F.sum(name).alias(name) for name in ("revenue", "profit", "margin", "lines")]
-    invoices = expanded.groupBy("invoice", *cell).agg(*sums)
-    return invoices.groupBy(cell).agg(
+    dimensions = list(_CUBE_DIMENSIONS)
+    placed = lines.withColumn("month", utc_month())
+    sums = _in_every_subset(_subtotals(placed, *dimensions))
+    invoices = placed.dropna(subset="invoice").select("invoice", *dimensions).distinct()
+    orders = _in_every_subset(invoices.repartition("invoice")).distinct()
+
+    cell = ["rolled_up", *dimensions]
+    cells = union_by_name([sums, orders.groupBy(cell).count()]).groupBy(cell)
+    return cells.agg(
         money_sum("revenue").alias("total_revenue"),
         money_sum("profit").alias("total_profit"),
-        F.count("invoice").alias("total_orders"),
+        F.zeroifnull(F.sum("count")).alias("total_orders"),
         mean_margin(F.sum("margin"), F.sum("lines")).alias("avg_margin"),
     )
 
@@ -181,8 +178,17 @@ def top_products_by_country_month(lines: DataFrame, k: int = RANKING_SIZE) -> Da
     return ranked.select("country", "month", "position", "description", "total_quantity")
 
 
-def _invoice_subtotals(lines: DataFrame, *dimensions: Column | str) -> DataFrame:
-    return lines.groupBy("invoice", *dimensions).agg(
+def _in_every_subset(cells: DataFrame) -> DataFrame:
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_DIMENSIONS.values()))))
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in _CUBE_DIMENSIONS.items()
+    }
+    return cells.withColumn("rolled_up", subsets).withColumns(kept)
+
+
+def _subtotals(lines: DataFrame, *group: str) -> DataFrame:
+    return lines.groupBy(*group).agg(
         F.sum(revenue()).alias("revenue"),
         F.sum("profit").alias("profit"),
         F.sum("margin").alias("margin"),

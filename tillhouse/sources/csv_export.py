@@ -23,8 +23,8 @@ _FORMAT = {
 def export_csv(lines: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the line columns as headed CSV files, nulls as blanks, into a new flat folder."""
     rows, cores = lines.select(*LINE_COLUMNS), lines.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        # CSV is some ten times larger than Parquet, so even a small table is worth spreading.
+    if len(rows.inputFiles()) < cores:
+        # CSV is some ten times larger than Parquet, so a table of few files is worth spreading.
         rows = rows.repartition(cores)
     writer = rows.write.mode("errorifexists")
     writer.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(folder)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import file_name
@@ -78,13 +78,13 @@ def read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile])
 
 def _read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
     limit = _whole_file_limit(spark, files)
-    small, large = [], []
-    for file in files:
-        (small if file.size_bytes <= limit else large).append(escape_glob(f"{folder}/{file.name}"))
-    with settings(spark, listing_settings(spark)):
-        records = records_of_texts(_read_whole(spark, small))
-        lines = _tolerant_reader(spark).text(large, lineSep="\n") if large else None
-    return records.unionByName(records_of_lines(lines)) if large else records
+    small = [file for file in files if file.size_bytes <= limit]
+    large = [file for file in files if file.size_bytes > limit]
+    records = records_of_texts(_read_whole(spark, folder, small))
+    if large:
+        lines = _scan(spark, folder, large, format="text", lineSep="\n")
+        records = records.unionByName(records_of_lines(lines))
+    return records
 
 
 def _whole_file_limit(spark: SparkSession, files: Sequence[DroppedFile]) -> int:
@@ -93,16 +93,19 @@ def _whole_file_limit(spark: SparkSession, files: Sequence[DroppedFile]) -> int:
     return max(int(spark.conf.get(WHOLE_FILE_LIMIT, str(fair))), BYTE_ORDER_MARK_BYTES)
 
 
-def _tolerant_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-
-
-def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
+def _read_whole(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
+    if not files:
         return conform_columns(spark.range(1).limit(0), ARCHIVE_SCHEMA)
-    files = _tolerant_reader(spark).load(paths, format="binaryFile")
-    return files.select(
+    return _scan(spark, folder, files, format="binaryFile").select(
         file_name().alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
+
+
+def _scan(
+    spark: SparkSession, folder: str, files: Sequence[DroppedFile], **options: str
+) -> DataFrame:
+    paths = [escape_glob(f"{folder}/{file.name}") for file in files]
+    with settings(spark, listing_settings(spark)):
+        return spark.read.load(paths, ignoreMissingFiles=True, ignoreCorruptFiles=True, **options)
