@@ -13,6 +13,7 @@ from tests.comparing import assert_rows
 from tests.samples import at, core_frame, keys_in, line, staged_frame
 from tillhouse.plans.compaction import compact_by_month, read_with_folders
 from tillhouse.plans.corrections import upsert_corrections
+from tillhouse.plans.promotion import insert_if_absent
 from tillhouse.plans.publishing import refresh_dashboard
 from tillhouse.plans.rollups import DailyRollup
 from tillhouse.schema import CORE_SCHEMA
@@ -47,9 +48,10 @@ def test_a_failed_append_shows_nothing_and_leaves_nothing(spark, warehouse):
 
 def test_a_reader_keeps_the_version_it_started_with(warehouse):
     add(warehouse.core, line())
-    early = warehouse.core.read()
+    early, version = warehouse.core.read(), warehouse.core.snapshot()
     add(warehouse.core, line(stockcode="B"))
     assert (early.count(), warehouse.core.read().count()) == (1, 2)
+    assert_rows(warehouse.core.read_added_since(version).select("stockcode"), [["B"]])
 
 
 @pytest.mark.parametrize("scheme", ["file", "viewfs"])
@@ -61,7 +63,7 @@ def test_only_one_writer_gets_a_version(spark, tmp_path, scheme):
     stale = second.snapshot()
     add(first, line())
     with pytest.raises(TableChanged):
-        second.commit(second.draft(core_frame(spark, [line()])), only_after=stale)
+        second.commit(second.draft(core_frame(spark, [line()])), only_if=lambda now: now == stale)
     with mock.patch.object(second, "snapshot", side_effect=[stale, first.snapshot()]):
         add(second, line(stockcode="B"))
     assert (first.snapshot().version, keys_in(first)) == (2, ["1001_A", "1001_B"])
@@ -109,7 +111,6 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_upserts_keep_the_last_row_per_key_in_few_parts(spark, tmp_path):
     schema = StructType().add("key", "long").add("value", "integer")
     totals = KeyedTable(spark, str(tmp_path), schema, ["key"])
-    totals.table.create()
     expected = {}
     for step in range(18):
         rows = spark.range(step // 2, step // 2 + 2, numPartitions=1)
@@ -176,6 +177,22 @@ def test_corrections_rewrite_only_the_parts_they_touch(spark, warehouse):
     assert core.snapshot() == merged
 
 
+@pytest.mark.parametrize("loaded, attempts", [("C", 1), ("B", 2)])
+def test_a_correction_starts_over_only_if_a_load_took_its_keys(spark, warehouse, loaded, attempts):
+    add(warehouse.core, line())
+    other, draft = Warehouse(spark, warehouse.location).core, warehouse.core.draft
+
+    def with_a_load_meanwhile(*arguments):
+        insert_if_absent(other, staged_frame(spark, [line(stockcode=loaded)]))
+        return draft(*arguments)
+
+    corrected = staged_frame(spark, [line(quantity=5), line(stockcode="B", quantity=5)])
+    with mock.patch.object(warehouse.core, "draft", side_effect=with_a_load_meanwhile) as drafts:
+        stored = upsert_corrections(warehouse.core, corrected)
+    assert drafts.call_count == attempts
+    assert_rows(stored.select("stockcode", "quantity"), ({loaded: 1} | {"A": 5, "B": 5}).items())
+
+
 def test_a_rollup_follows_appends_compaction_and_corrections(spark, warehouse, tmp_path):
     core, march = warehouse.core, date(2024, 3, 1)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lineage import file_path
 from tillhouse.operators.dedup import last_per_key, with_line_key
 from tillhouse.operators.joins import lookup, probably_matching
+from tillhouse.plans.promotion import keys_untouched
 from tillhouse.schema import KEY, LINE_COLUMNS, LINEAGE
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import REWRITTEN, Table, TableChanged
@@ -32,7 +33,7 @@ def upsert_corrections(core: Table, staged: DataFrame) -> DataFrame:
         kept = lookup(core.read(touched), changes.select(KEY), [KEY], "left_anti")
         draft = core.draft(kept.unionByName(changes.drop("file")), REWRITTEN)
         try:
-            merged = core.commit(draft, drop=touched, only_after=base)
+            merged = core.commit(draft, drop=touched, only_if=keys_untouched(core, base, changes))
         except TableChanged:
             continue
         return _with_outcomes(core.read(merged.parts), changes)

@@ -1,7 +1,7 @@
 """Moving staged rows into the core table: each line key once, and never as an update."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.dedup import first_per_key, with_line_key
-from tillhouse.operators.joins import probably_matching
+from tillhouse.operators.joins import matching, probably_matching
 from tillhouse.schema import KEY, LINEAGE
-from tillhouse.sources.table import Table, TableChanged
+from tillhouse.sources.table import Snapshot, Table, TableChanged
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,23 +36,39 @@ def unseen_lines(lines: DataFrame, stored: DataFrame, order: Sequence[str] = LIN
     return first_per_key(keyed, [KEY], order).join(known, KEY, "left_anti")
 
 
+def keys_untouched(table: Table, since: Snapshot, keyed: DataFrame) -> Callable[[Snapshot], bool]:
+    """A commit condition: no part written after `since` holds a line key of `keyed`.
+
+    Each check reads only the parts that are new since the last, so a long job gets through even
+    while short loads keep landing.
+    """
+    checked = set(since.parts)
+
+    def condition(latest: Snapshot) -> bool:
+        newer = latest.without(checked)
+        checked.update(newer)
+        return not newer or matching(table.read(newer), keyed, KEY).isEmpty()
+
+    return condition
+
+
 def insert_if_absent(table: Table, lines: DataFrame, order: Sequence[str] = LINEAGE) -> Inserted:
     """Append the unseen lines to a table keyed by line key. Doing it again inserts nothing.
 
-    The rows become visible only if the table is still as it was when they were checked against
-    it. Otherwise the check is repeated, so concurrent writers never store a key twice. Lineage
-    columns are stored beside the table's own, where audits can find them.
+    If another writer stores one of the same keys meanwhile, the insert starts over, so no key is
+    ever stored twice. Lineage columns are stored beside the table's own, for audits to find.
     """
     while True:
-        checked = table.snapshot()
-        draft = table.draft(unseen_lines(lines, table.read(checked.parts), order))
+        base = table.snapshot()
+        draft = table.draft(unseen_lines(lines, table.read(base.parts), order))
         if not draft.row_count:
             table.discard(draft)
             return Inserted()
+        still_unseen = keys_untouched(table, base, table.read_draft(draft))
         try:
-            return Inserted(draft.row_count, table.commit(draft, only_after=checked).own_parts)
+            return Inserted(draft.row_count, table.commit(draft, only_if=still_unseen).own_parts)
         except TableChanged:
-            logger.info("%s changed during the insert; checking the keys again", table.location)
+            logger.info("Another writer stored some of the same keys; checking them again")
 
 
 def promote(warehouse: Warehouse) -> Inserted:

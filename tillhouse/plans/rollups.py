@@ -42,9 +42,10 @@ class DailyRollup:
         summary, latest = self._totals.table.snapshot(), source.snapshot()
         counted = set(source.snapshot(summary.marks.get(_SOURCE_VERSION, 0)).parts)
         only_appended = counted.issubset(latest.parts)
-        unread = set(latest.parts) - counted if only_appended else latest.parts
+        unread = latest.without(counted) if only_appended else latest.parts
 
-        fresh = source.read(unread).groupBy(utc_day().alias("day"), self._dimension).agg(
+        by_day = source.read(unread).groupBy(utc_day().alias("day"), self._dimension)
+        fresh = by_day.agg(
             F.count("*").alias("lines"),
             money_sum(revenue()).alias("revenue"),
             money_sum("profit").alias("profit"),

@@ -33,7 +33,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside a block, then give the session back as it was."""
+    """Apply SQL settings inside a block, then give the session back as it was.
+
+    Other threads of the session see them too, so use this only for settings that tune speed.
+    """
     previous = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, str(value))

@@ -44,7 +44,8 @@ class KeyedTable:
         rows = conform_columns(rows.withColumn("revision", F.lit(revision)), self.table.schema)
         if folded := self._parts_to_fold(after):
             rows = self._current(rows.union(self.table.read(folded)))
-        self.table.commit(self.table.draft(rows, REWRITTEN), folded, marks, only_after=after)
+        draft = self.table.draft(rows, REWRITTEN)
+        self.table.commit(draft, folded, marks, only_if=lambda latest: latest == after)
         self.table.sweep(_GRACE_VERSIONS)
 
     def _current(self, rows: DataFrame) -> DataFrame:
@@ -54,4 +55,4 @@ class KeyedTable:
         revision, span = after.version + 1, 1
         while revision % (span * _FOLD_EVERY) == 0:
             span *= _FOLD_EVERY
-        return set(after.parts) - set(self.table.snapshot(revision - span).parts)
+        return after.without(self.table.snapshot(revision - span).parts)
