@@ -21,7 +21,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, folder, warehouse, tmp_pat
     location = warehouse.location
     drop(folder, "a.csv", export("1_A", "1_A", "2_A"))
     drop(folder, "b.csv", export("3_A", date="soon"))
-    assert "bad_date" in run("check", folder)
+    assert "bad_date" in run("check", "fatal_values", folder)
+    assert "2024-07-01" in run("check", "late_arrivals", folder)
     assert json.loads(run("stage", folder, location))["rows_staged"] == 3
     assert "a.csv" in run("report", "load_reconciliation", location)
     assert json.loads(run("promote", location)) == {"rows_inserted": 2}
@@ -32,6 +33,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, folder, warehouse, tmp_pat
     assert json.loads(run("compact", location)) == {"rows_rewritten": 3}
     assert "core/v0000000001/added" in run("retired", location)
     assert "22.50" in run("refresh", location)
+    assert "22.50" in run("run", folder, location)
     assert json.loads(
         run("report", "invoice_totals", location, "--output", tmp_path / "r")
     ) == {"rows": 3}

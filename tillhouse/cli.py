@@ -9,14 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.categories import classify_categories
-from tillhouse.models.forecast import forecast_category_revenue
-from tillhouse.models.margins import impute_margins
-from tillhouse.models.recommendations import recommend_products
-from tillhouse.models.repeat_purchase import predict_repeat_purchase
-from tillhouse.models.segments import customer_segments
-from tillhouse.models.unusual_invoices import score_unusual_invoices
-from tillhouse.operators.cleaning import fatal_values
+from tillhouse.catalog import CHECKS, REPORTS
 from tillhouse.operators.screening import CleaningOptions
 from tillhouse.plans import load
 from tillhouse.plans.compaction import compact_by_month, merge_parts
@@ -24,17 +17,13 @@ from tillhouse.plans.corrections import upsert_corrections
 from tillhouse.plans.database_load import load_into_database
 from tillhouse.plans.polling import POLL_SECONDS, poll_folder
 from tillhouse.plans.promotion import promote
-from tillhouse.plans.publishing import publish_panels, publish_table, refresh_dashboard
-from tillhouse.reports import (
-    baskets,
-    customers,
-    dashboard,
-    estimates,
-    products,
-    quality,
-    reconciliation,
-    trends,
+from tillhouse.plans.publishing import (
+    load_and_publish,
+    publish_panels,
+    publish_table,
+    refresh_dashboard,
 )
+from tillhouse.reports.dashboard import dashboard_panels
 from tillhouse.schema import UNKNOWN
 from tillhouse.session import build_session
 from tillhouse.sources.csv_export import export_csv
@@ -50,67 +39,17 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.dashboard import publish_continuously
 from tillhouse.streaming.loading import watch_folder
 
-_CORE_REPORTS = (
-    dashboard.kpi_summary,
-    dashboard.daily_revenue_profit,
-    dashboard.top_products,
-    dashboard.top_countries,
-    dashboard.top_categories,
-    dashboard.latest_first,
-    dashboard.format_measures,
-    dashboard.kpi_cube,
-    dashboard.top_products_by_country_month,
-    trends.rolling_daily_kpis,
-    trends.monthly_category_growth,
-    trends.weekday_hour_profile,
-    trends.daily_revenue_anomalies,
-    products.product_catalog,
-    products.price_history,
-    products.product_abc,
-    products.return_rates,
-    products.price_outliers,
-    products.similar_descriptions,
-    products.product_identity_groups,
-    baskets.basket_pairs,
-    baskets.frequent_itemsets,
-    customers.invoice_totals,
-    customers.customer_order_history,
-    customers.match_returns,
-    customers.customer_rfm,
-    customers.cohort_retention,
-    quality.column_profile,
-    quality.profit_mismatches,
-    estimates.order_value_quantiles,
-    estimates.best_sellers,
-    estimates.sample_invoices,
-    classify_categories,
-    impute_margins,
-    forecast_category_revenue,
-    customer_segments,
-    recommend_products,
-    predict_repeat_purchase,
-    score_unusual_invoices,
-)
-_STAGING_REPORTS = (
-    reconciliation.load_reconciliation,
-    reconciliation.resent_line_conflicts,
-    reconciliation.key_collisions,
-)
-
-# Each report by name, with the warehouse tables that it takes.
-REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
-    **{report.__name__: (report, ["core"]) for report in _CORE_REPORTS},
-    **{report.__name__: (report, ["staging", "core"]) for report in _STAGING_REPORTS},
-    "repeated_line_loss": (reconciliation.repeated_line_loss, ["staging"]),
-    "audit": (lambda audit: audit.orderBy(audit.listed_at.desc(), "source_file"), ["audit"]),
-}
-
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the folder's CSV files once."""
     _print(**asdict(load.run_load(spark, args.folder, args.warehouse, _options(args))))
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the folder's CSV files once, then publish the dashboard's panels."""
+    _show_summary(load_and_publish(spark, args.folder, args.warehouse, _options(args)))
+
+
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the folder's files into staging only, to inspect them before promoting."""
     _print(**asdict(load.stage_files(spark, args.folder, args.warehouse, _options(args))))
@@ -138,8 +77,9 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the values that would get their file rejected, without loading anything."""
-    _deliver(fatal_values(load.scan_folder(spark, args.folder)), args)
+    """Report on the folder's files without loading anything."""
+    check, read = CHECKS[args.check]
+    _deliver(check(read(spark, args.folder)), args)
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,7 +136,7 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh_from_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's panels from the database that the environment names."""
-    panels = dashboard.dashboard_panels(materialize(_database(spark, args).read()))
+    panels = dashboard_panels(materialize(_database(spark, args).read()))
     _show_summary(publish_panels(Warehouse(spark, args.warehouse).create_tables(), panels))
 
 
@@ -228,6 +168,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder of the warehouse's tables"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of %(choices)s"},
+    "check": {"choices": list(CHECKS), "metavar": "check", "help": "one of %(choices)s"},
     "--fill": {"default": UNKNOWN, "help": "what missing text becomes (%(default)s)"},
     "--infer-dates": {"action": "store_true", "help": "guess each file's date format"},
     "--every": {"type": float, "default": POLL_SECONDS, "help": "seconds to wait (%(default)s)"},
@@ -241,11 +182,12 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "load": (_load, "folder warehouse --fill --infer-dates"),
+    "run": (_run, "folder warehouse --fill --infer-dates"),
     "stage": (_stage, "folder warehouse --fill --infer-dates"),
     "promote": (_promote, "warehouse"),
     "poll": (_poll, "folder warehouse --fill --infer-dates --every --times"),
     "watch": (_watch, "folder warehouse checkpoint --fill --infer-dates --every --once"),
-    "check": (_check, "folder --output --rows"),
+    "check": (_check, "check folder --output --rows"),
     "correct": (_correct, "folder warehouse --fill --infer-dates"),
     "refresh": (_refresh, "warehouse"),
     "keep-fresh": (_keep_fresh, "warehouse checkpoint --every --once"),

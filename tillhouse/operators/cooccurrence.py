@@ -18,6 +18,9 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 
 WIDE_BASKET = 256
 
+# Ignoring fewer baskets than allowed is just as exact, and bounds the probes per pair.
+_MOST_IGNORED = 16
+
 _PAIR = ["a", "b"]
 
 
@@ -114,7 +117,8 @@ def _pairs_in_tiles(members: DataFrame, width: int) -> DataFrame:
 def _count_with_prefix_filter(sized: DataFrame, min_baskets: int, width: int) -> DataFrame:
     """Exact counts for all pairs that can reach `min_baskets`; `size` is set for wide baskets."""
     in_wide = materialize(sized.where(F.col("size").isNotNull()))
-    ignored = top_k_per_group(in_wide, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
+    per_item = min(min_baskets - 1, _MOST_IGNORED)
+    ignored = top_k_per_group(in_wide, ["item"], [F.desc("size"), "basket"], per_item)
     proposing = in_wide.join(ignored, ["basket", "item"], "left_anti")
     in_small = sized.where(F.isnull("size"))
     proposed = _pairs_of_small_baskets(in_small).union(_pairs_in_tiles(proposing, width))

@@ -46,7 +46,10 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(lines: DataFrame) -> DataFrame:
-    """The median and upper percentiles of order value, per country and (null) over all."""
+    """The median and upper percentiles of order value, per country and (null) over all.
+
+    Each is the value of a real order, to the 15 digits that the sketch keeps.
+    """
     orders = (
         lines.where(is_sale() & is_priced() & is_known("invoice") & F.col("country").isNotNull())
         .groupBy("invoice", "country")

@@ -80,7 +80,7 @@ def _read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile]
     limit = _whole_file_limit(spark, files)
     small = [file for file in files if file.size_bytes <= limit]
     large = [file for file in files if file.size_bytes > limit]
-    records = records_of_texts(_read_whole(spark, folder, small))
+    records = records_of_texts(read_as_archive(spark, folder, small))
     if large:
         lines = _scan(spark, folder, large, format="text", lineSep="\n")
         records = records.unionByName(records_of_lines(lines))
@@ -93,7 +93,8 @@ def _whole_file_limit(spark: SparkSession, files: Sequence[DroppedFile]) -> int:
     return max(int(spark.conf.get(WHOLE_FILE_LIMIT, str(fair))), BYTE_ORDER_MARK_BYTES)
 
 
-def _read_whole(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
+def read_as_archive(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
+    """The files as an archive table. Each becomes one row, so it must fit in a task's memory."""
     if not files:
         return conform_columns(spark.range(1).limit(0), ARCHIVE_SCHEMA)
     return _scan(spark, folder, files, format="binaryFile").select(
