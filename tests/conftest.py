@@ -11,11 +11,11 @@ from tillhouse.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in awkward time zones, on which no result may depend."""
+    """A session that retries failed tasks, in awkward time zones on which nothing may depend."""
     logs = tmp_path_factory.mktemp("derby")
     options = f"-Duser.timezone=America/New_York -Dderby.stream.error.file={logs}/derby.log"
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -81,6 +81,7 @@ def test_each_kind_of_broken_file_is_told_apart(spark, folder):
         "wide": (export("1_A") + "," * 7, "malformed"),
         "unclosed": (export("1_A") + '2,"B\n' + "3,C\n" * 50, "malformed"),
         "unclosed_header": (HEADER + ',"Till\n1,A\n', "malformed"),
+        "at 10:30": (export("1_A"), "unreadable"),
         "vanished": (export("1_A"), "unreadable"),
     }
     for name, (text, _) in cases.items():

@@ -6,6 +6,8 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests import plain_load
 from tests.comparing import assert_records, assert_rows, rows_of
@@ -132,6 +134,19 @@ def test_a_stopped_load_is_finished_by_the_next(warehouse, folder, owner, step):
     assert warehouse.staging.read().isEmpty()
 
 
+def test_tasks_that_fail_midway_are_not_counted_twice(spark, warehouse):
+    @F.udf("string")
+    def flaky(number):
+        if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return str(number // 2)
+
+    lines = spark.range(2000, numPartitions=4).select(flaky("id"), F.lit("a.csv"), "id")
+    assert warehouse.staging.append(lines.toDF("invoice", "source_file", "source_row")) == 2000
+    assert warehouse.staging.read().count() == 2000
+    assert promotion.promote(warehouse).row_count == 1000
+
+
 def test_day_first_files_load_when_dates_are_inferred(warehouse, folder):
     drop(folder, "a.csv", export("1_A", date="25/12/2023 9:30"))
     assert run(warehouse, folder).files_rejected == 1

@@ -10,8 +10,10 @@ from tillhouse.sources.table import REWRITTEN, SPLIT_PREFIX, Table, split_value
 
 UNDATED = "undated"
 
-# Measured as shuffled data; Parquet files come out at a fraction of it.
-_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
+# Sizes of shuffled data; Parquet files come out at a fraction of them.
+_BYTES_PER_ROW = 120
+_SMALLEST_TASK_BYTES = 4 * 1024 * 1024
+_LARGEST_TASK_BYTES = 1024 * 1024 * 1024
 
 
 def month_folder() -> Column:
@@ -33,8 +35,11 @@ def compact_by_month(core: Table) -> int:
     replaced = appended + [part for part in parts if split_value(part) in months]
 
     # Unlike repartitioning, rebalancing splits a peak month over many tasks.
-    rows = core.read(replaced).withColumn("month", month_folder()).hint("rebalance", "month")
-    with settings(core.spark, _LARGE_TASKS):
+    lines = core.read(replaced)
+    rows = lines.withColumn("month", month_folder()).hint("rebalance", "month")
+    per_core = lines.count() * _BYTES_PER_ROW // core.spark.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
+    with settings(core.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
         draft = core.draft(rows.sortWithinPartitions("month", "invoicedate"), REWRITTEN, "month")
     core.commit(draft, drop=replaced)
     return draft.row_count

@@ -77,6 +77,8 @@ def read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile])
 
 
 def _read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
+    # Hadoop takes a colon in a name for the end of a URI scheme, and may fail the whole scan.
+    files = [file for file in files if ":" not in file.name]
     limit = _whole_file_limit(spark, files)
     small = [file for file in files if file.size_bytes <= limit]
     large = [file for file in files if file.size_bytes > limit]
