@@ -1,8 +1,13 @@
 """Dashboard rules on rows small enough to work out by hand."""
 
+import unicodedata
+from collections import Counter, defaultdict
+
 from tests.comparing import assert_rows, rows_of
-from tests.samples import at, core_frame, line
+from tests.samples import at, core_frame, line, read_dataset
+from tillhouse.queries.reconciliation import spelling_variants
 from tillhouse.reports import dashboard
+from tillhouse.schema import KEY
 
 
 def lines_of(spark, *changes):
@@ -45,3 +50,30 @@ def test_labels_round_half_to_even_and_never_show_minus_zero(spark):
             (None, "$1,233,332.50", "$0.50", "$0", "1", "314.89%"),
         ],
     )
+
+
+def test_pages_join_up_to_the_whole_listing(spark):
+    instants = [None, at("2024-01-01"), at("2024-02-01")] * 3
+    lines = lines_of(spark, *({"invoicedate": instant} for instant in instants))
+    seen = []
+    while page := rows_of(
+        dashboard.explorer_page(lines, 2, seen[-1] if seen else None).select("invoicedate", KEY)
+    ):
+        seen += page
+    listing = dashboard.latest_first(lines).orderBy("position")
+    assert seen == rows_of(listing.select("invoicedate", KEY))
+
+
+def test_spelling_variants_agree_with_plain_python(spark, dataset):
+    spellings = defaultdict(Counter)
+    for row in read_dataset(dataset, "core_lines"):
+        for name in ("description", "country", "category", "stockcode", "customer_id"):
+            if row[name] not in (None, "Unknown"):
+                plain = unicodedata.normalize("NFC", " ".join(row[name].lower().split()))
+                plain = plain.removesuffix(".0") if name == "customer_id" else plain
+                spellings[name, plain][row[name]] += 1
+    expected = []
+    for (name, _), counts in spellings.items():
+        usual, *others = sorted(counts, key=lambda value: (-counts[value], value))
+        expected += [(name, value, counts[value], usual) for value in others]
+    assert_rows(spelling_variants(spark, dataset), expected)

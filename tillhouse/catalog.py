@@ -43,6 +43,7 @@ _CORE_REPORTS = (
     dashboard.top_countries,
     dashboard.top_categories,
     dashboard.latest_first,
+    dashboard.explorer_page,
     dashboard.format_measures,
     dashboard.kpi_cube,
     dashboard.top_products_by_country_month,
@@ -66,6 +67,7 @@ _CORE_REPORTS = (
     customers.cohort_retention,
     quality.column_profile,
     quality.profit_mismatches,
+    quality.spelling_variants,
     estimates.order_value_quantiles,
     estimates.best_sellers,
     estimates.sample_invoices,
@@ -95,6 +97,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
 # Each check of a drop folder by name, with the function that reads the folder for it.
 CHECKS = {
     "fatal_values": (fatal_values, scan_folder),
+    "rejected_revenue": (quality.rejected_revenue, scan_folder),
     "coercions": (quality.coercion_audit, scan_folder),
     "date_formats": (infer_file_date_format, scan_folder),
     "header_drift": (intake.header_drift, _whole_files),

@@ -8,7 +8,7 @@ from tillhouse.operators import cleaning, columns, date_formats
 from tillhouse.operators.dedup import with_line_key
 from tillhouse.plans.publishing import publish_table
 from tillhouse.plans.quarantine import separate_files
-from tillhouse.queries.sql_terms import LINE_COLUMNS, LINE_KEY
+from tillhouse.queries.sql_terms import LINE_COLUMNS, LINE_KEY, REVENUE
 from tillhouse.reports import quality
 from tillhouse.schema import (
     CORE_SCHEMA,
@@ -160,6 +160,19 @@ def reject_bad_files(spark: SparkSession, dataset: str) -> DataFrame:
     return separate_files(raw_lines(spark, dataset), scratch_folder(spark))
 
 
+REJECTED_REVENUE_SQL = f"""
+SELECT source_file, count(*) FILTER (fatal) AS fatal_records,
+       count(*) FILTER (NOT fatal) AS sound_records,
+       sum(if(fatal, 0, {REVENUE})) AS revenue, sum(if(fatal, 0, profit)) AS profit
+FROM {_CHECKED} GROUP BY source_file HAVING bool_or(fatal)
+"""
+
+
+def rejected_revenue(spark: SparkSession, dataset: str) -> DataFrame:
+    """The sales that each rejected file keeps off the dashboard."""
+    return quality.rejected_revenue(raw_lines(spark, dataset))
+
+
 QUARANTINE_FATAL_VALUES_SQL = f"""
 SELECT source_file, source_row, unnest(findings, recursive := true) FROM {_CHECKED}
 """

@@ -173,6 +173,14 @@ def latest_first(spark: SparkSession, dataset: str) -> DataFrame:
     return dashboard.latest_first(core_lines(spark, dataset))
 
 
+EXPLORER_PAGE_SQL = f"SELECT * EXCLUDE (position) FROM ({LATEST_FIRST_SQL}) WHERE position <= 1000"
+
+
+def explorer_page(spark: SparkSession, dataset: str) -> DataFrame:
+    """The first page of the line listing, found without sorting the table."""
+    return dashboard.explorer_page(core_lines(spark, dataset))
+
+
 def _half_even(dividend: str, divisor: str) -> str:
     whole, twice_rest = f"abs({dividend}) // {divisor}", f"2 * (abs({dividend}) % {divisor})"
     rounds_up = f"{twice_rest} > {divisor} OR ({twice_rest} = {divisor} AND {whole} % 2 = 1)"

@@ -115,3 +115,8 @@ FROM core_lines WHERE abs(difference) > 0.01
 def profit_mismatches(spark: SparkSession, dataset: str) -> DataFrame:
     """Lines whose profit disagrees with their quantity, price and margin."""
     return quality.profit_mismatches(core_lines(spark, dataset))
+
+
+def spelling_variants(spark: SparkSession, dataset: str) -> DataFrame:
+    """Labels that differ from a commoner one only in case, spacing or Unicode form."""
+    return quality.spelling_variants(core_lines(spark, dataset))

@@ -4,6 +4,8 @@ All figures cover all lines, returns included, and money is summed exactly as de
 total depends on how the rows are partitioned.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillhouse.operators.ranking import top_k, top_k_per_group
 from tillhouse.schema import KEY, PANEL_SCHEMA, UNCLASSIFIED
 
 RANKING_SIZE = 10
+PAGE_SIZE = 1000
 
 _CUBE_DIMENSIONS = {"month": 4, "country": 2, "category": 1}
 
@@ -120,7 +123,23 @@ def stack_panels(
 
 def latest_first(lines: DataFrame) -> DataFrame:
     """All lines with their revenue, numbered for paging: undated ones first, then newest first."""
-    return line_revenue(number_rows(lines, [F.desc_nulls_first("invoicedate"), KEY], "position"))
+    return line_revenue(number_rows(lines, _newest_first(), "position"))
+
+
+def explorer_page(
+    lines: DataFrame, size: int = PAGE_SIZE, after: tuple[datetime | None, str] | None = None
+) -> DataFrame:
+    """One page of `latest_first`, found without sorting or numbering the table.
+
+    `after` is the `invoicedate` and line key of the previous page's last row. Unlike a position,
+    it stays valid while new lines are loaded.
+    """
+    if after:
+        instant, key = after
+        dated = F.col("invoicedate")
+        older = dated.isNotNull() if instant is None else dated < instant
+        lines = lines.where(older | (dated.eqNullSafe(instant) & (F.col(KEY) > key)))
+    return line_revenue(lines.orderBy(*_newest_first()).limit(size))
 
 
 def format_measures(lines: DataFrame) -> DataFrame:
@@ -178,6 +197,10 @@ def top_products_by_country_month(lines: DataFrame, k: int = RANKING_SIZE) -> Da
     return ranked.select("country", "month", "position", "description", "total_quantity")
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_first("invoicedate"), F.asc(KEY)]
+
+
 def _in_every_subset(cells: DataFrame) -> DataFrame:
     subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_DIMENSIONS.values()))))
     kept = {

@@ -2,11 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import coerce_number, has_more_places, is_missing, is_number
-from tillhouse.functions.lines import revenue
+from tillhouse.functions.lines import is_known, money_sum, revenue
+from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.columns import conform_columns
 from tillhouse.schema import (
     KEY,
@@ -19,6 +20,7 @@ from tillhouse.schema import (
 )
 
 _FATES = ("fatal", "missing", "junk", "altered", "intact")
+_LABEL_COLUMNS = ("description", "country", "category", "stockcode", "customer_id")
 _DECIMAL_PLACES = {"quantity": 0, "price": 2, "margin": 4, "profit": 2}
 
 
@@ -44,6 +46,19 @@ def coercion_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejected_revenue(raw: DataFrame) -> DataFrame:
+    """Per rejected file: the sound records and sales that it holds back until it is repaired."""
+    sound = ~F.col("fatal")
+    by_file = clean_lines(raw).groupBy("source_file")
+    files = by_file.agg(
+        F.count_if("fatal").alias("fatal_records"),
+        F.count_if(sound).alias("sound_records"),
+        money_sum(F.when(sound, revenue())).alias("revenue"),
+        money_sum(F.when(sound, F.col("profit"))).alias("profit"),
+    )
+    return files.where(F.col("fatal_records") > 0)
+
+
 def column_profile(lines: DataFrame) -> DataFrame:
     """For each line column: nulls, placeholders left by cleaning, distinct values and length.
 
@@ -100,3 +115,21 @@ def profit_mismatches(lines: DataFrame, tolerance: Decimal = Decimal("0.01")) ->
         has_zero.alias("has_zero_input"),
     )
     return compared.where(F.abs("difference") > tolerance)
+
+
+def spelling_variants(lines: DataFrame) -> DataFrame:
+    """Labels that split a ranking because they differ only in case, spacing or Unicode form.
+
+    One row per such `value`, with the `usual_value` that most lines use for it. A customer id that
+    a spreadsheet turned from 501 into 501.0 counts as a variant too.
+    """
+    labels = lines.unpivot([], _LABEL_COLUMNS, "column_name", "value").where(is_known("value"))
+    spaced = F.trim(F.regexp_replace("value", r"[\h\v]+", " "))
+    is_id = F.col("column_name") == "customer_id"
+    plain = F.when(is_id, F.regexp_replace(spaced, r"\.0\z", "")).otherwise(spaced)
+    counts = labels.groupBy("column_name", "value").agg(F.count("*").alias("lines"))
+
+    # A word has only so many spellings, so these groups stay small.
+    alike = Window.partitionBy("column_name", F.collate(plain, "UNICODE_CI"))
+    usual = F.first("value").over(alike.orderBy(F.desc("lines"), "value"))
+    return counts.withColumn("usual_value", usual).where(F.col("value") != F.col("usual_value"))
