@@ -101,6 +101,16 @@ def test_load_and_audit_agree_with_plain_python(warehouse, folder, dataset):
     )
 
 
+@pytest.mark.parametrize("limit", ["FILES_PER_WAVE", "BYTES_PER_WAVE"])
+def test_a_backlog_staged_in_waves_loads_the_same(warehouse, folder, monkeypatch, limit):
+    for name, text in EXPORTS.items():
+        drop(folder, name, text)
+    monkeypatch.setattr(load, limit, 1)
+    assert run(warehouse, folder) == LoadReport(3, 1, 8, 6)
+    assert len(warehouse.staging.snapshot(3).parts) == 2
+    assert warehouse.core.read().where("line_item_id = '1001_A1'").first().quantity == 2
+
+
 def test_staging_keeps_repeats_and_lineage(spark, warehouse, folder):
     drop(folder, "a.csv", export("1_A", "1_A"))
     assert load.stage_files(spark, str(folder), warehouse.location) == LoadReport(1, 0, 2, 0)

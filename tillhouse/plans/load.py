@@ -5,7 +5,7 @@ running it again, and several loads may work on one warehouse at the same time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,16 @@ from tillhouse.plans.promotion import promote
 from tillhouse.schema import LINE_COLUMNS
 from tillhouse.sources.csv_records import fields_of_records, is_record
 from tillhouse.sources.drop_folder import DroppedFile, list_files, listing_frame, read_records
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.filesystem import escape_glob
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A backlog is staged in waves of at most this size, which bounds each plan and its scratch space.
+FILES_PER_WAVE = 200_000
+BYTES_PER_WAVE = 4 * 1024**4
+
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The raw fields of the folder's well-formed files, matched by name and tagged with lineage."""
@@ -91,6 +96,23 @@ def run_load(
 def _stage(
     warehouse: Warehouse, folder: str, files: Sequence[DroppedFile], options: CleaningOptions
 ) -> DataFrame:
-    screened = screen_values(read_records(warehouse.spark, folder, files), options)
-    warehouse.staging.append(screened.lines)
-    return screened.verdicts
+    """Append the loadable files to staging, and return the verdicts on all files."""
+    spark = warehouse.spark
+    verdicts = f"{scratch_folder(spark)}/verdicts"
+    for wave in _in_waves(files):
+        with scratch_scope(spark):
+            screened = screen_values(read_records(spark, folder, wave), options)
+            warehouse.staging.append(screened.lines)
+            screened.verdicts.write.parquet(verdicts, mode="append")
+    return spark.read.schema(screened.verdicts.schema).parquet(escape_glob(verdicts))
+
+
+def _in_waves(files: Sequence[DroppedFile]) -> Iterator[list[DroppedFile]]:
+    wave, size = [], 0
+    for file in files:
+        if len(wave) >= FILES_PER_WAVE or size >= BYTES_PER_WAVE:
+            yield wave
+            wave, size = [], 0
+        wave.append(file)
+        size += file.size_bytes
+    yield wave
