@@ -32,9 +32,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     wide_baskets = LookupTable.of(sizes.where(F.col("size") > wide))
-    if wide_baskets.size_bytes:
-        sized = lookup(members, wide_baskets, ["basket"], "left")
-        counts = _count_with_prefix_filter(sized, min_baskets, wide)
+    if wide_baskets.row_count:
+        counts = _count_with_prefix_filter(members, wide_baskets, min_baskets, wide)
     else:
         counts = _count(_pairs_of_small_baskets(members))
     return counts.where(F.col("baskets") >= min_baskets)
@@ -114,15 +113,19 @@ def _pairs_in_tiles(members: DataFrame, width: int) -> DataFrame:
     return pairs.where(F.col("a") < F.col("b")).select(_PAIR)
 
 
-def _count_with_prefix_filter(sized: DataFrame, min_baskets: int, width: int) -> DataFrame:
-    """Exact counts for all pairs that can reach `min_baskets`; `size` is set for wide baskets."""
+def _count_with_prefix_filter(
+    members: DataFrame, wide_baskets: LookupTable, min_baskets: int, width: int
+) -> DataFrame:
+    """Exact counts for all pairs that can reach `min_baskets`."""
+    sized = lookup(members, wide_baskets, ["basket"], "left")
     in_wide = materialize(sized.where(F.col("size").isNotNull()))
     per_item = min(min_baskets - 1, _MOST_IGNORED)
     ignored = top_k_per_group(in_wide, ["item"], [F.desc("size"), "basket"], per_item)
     proposing = in_wide.join(ignored, ["basket", "item"], "left_anti")
     in_small = sized.where(F.isnull("size"))
     proposed = _pairs_of_small_baskets(in_small).union(_pairs_in_tiles(proposing, width))
-    found = materialize(_count(proposed))
+    most_missed = min(wide_baskets.row_count, 2 * per_item)
+    found = materialize(_count(proposed).where(F.col("baskets") + most_missed >= min_baskets))
 
     wide_counts = LookupTable.of(in_wide.groupBy("item").count())
     for side in _PAIR:

@@ -1,6 +1,6 @@
 """Joins that broadcast only what is measured or bounded, and spread hot keys otherwise."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,15 +57,16 @@ class LookupTable:
     """Rows that are stored and measured once, so that several lookups can share them."""
 
     rows: DataFrame
+    row_count: int
     size_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "LookupTable":
-        stored, measured = materialize_measured(rows, size=_total_bytes(rows))
-        return cls(stored, measured["size"])
+        stored, measured = materialize_measured(rows, count=F.count("*"), size=_total_bytes(rows))
+        return cls(stored, measured["count"], measured["size"])
 
     def named(self, *columns: str) -> "LookupTable":
-        return LookupTable(self.rows.toDF(*columns), self.size_bytes)
+        return replace(self, rows=self.rows.toDF(*columns))
 
 
 def lookup(
