@@ -22,6 +22,9 @@ _CONTEXT = 4
 # An invoice with more lines than this is split at random into stretches of about this size.
 _STRETCH = 1000
 
+# Sharing a single invoice is chance.
+_FEWEST_LINKS = 2
+
 # The size of the model: how many companions it remembers per product.
 _COMPANIONS = 10
 
@@ -73,7 +76,9 @@ def learn_companions(bought: DataFrame) -> DataFrame:
     sized = lookup(items.distinct(), long_invoices, ["invoice"], "left")
     contexts = sized.select("stockcode", following.alias("following"))
     pairs = contexts.select("stockcode", F.explode("following").alias("companion")).dropna()
-    links = both_ways(pairs).groupBy("stockcode", "companion").agg(F.count("*").alias("links"))
+    ends = F.least(*pairs.columns).alias("stockcode"), F.greatest(*pairs.columns).alias("companion")
+    counted = pairs.groupBy(*ends).agg(F.count("*").alias("links"))
+    links = both_ways(counted.where(F.col("links") >= _FEWEST_LINKS))
     strongest = top_k_per_group(links, ["stockcode"], [F.desc("links"), "companion"], _COMPANIONS)
     return strongest.join(items.groupBy("stockcode").count(), "stockcode").selectExpr(
         "stockcode", "companion", "links * 1000000 DIV count AS weight"

@@ -22,6 +22,6 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row of a two-column DataFrame as it is, and once more with its values swapped."""
-    left, right = pairs.columns
-    return pairs.select(F.stack(F.lit(2), left, right, right, left).alias(left, right))
+    """Each row as it is, and once more with the values of its first two columns swapped."""
+    left, right, *others = pairs.columns
+    return pairs.select(F.stack(F.lit(2), left, right, right, left).alias(left, right), *others)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.spreading import spread
 from tillhouse.schema import LINE_COLUMNS
 
 # About 25 MB of typical lines, which a load reads in one piece.
@@ -22,9 +23,5 @@ _FORMAT = {
 
 def export_csv(lines: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the line columns as headed CSV files, nulls as blanks, into a new flat folder."""
-    rows, cores = lines.select(*LINE_COLUMNS), lines.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores:
-        # CSV is some ten times larger than Parquet, so a table of few files is worth spreading.
-        rows = rows.repartition(cores)
-    writer = rows.write.mode("errorifexists")
+    writer = spread(lines.select(*LINE_COLUMNS)).write.mode("errorifexists")
     writer.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(folder)
