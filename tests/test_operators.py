@@ -43,12 +43,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
     assert largest_task_share(lookup(skewed.select("key").repartition(64), table, ["key"])) < 0.3
     running = accumulate(skewed.dropna(), ["key"], ["id"], sum_before={"before": F.lit(1)})
     assert largest_task_share(running.where("before >= 0")) < 0.3
+    assert largest_task_share(number_rows(skewed, ["key", "id"], "n").where("n > 0")) < 0.3
 
 
 @pytest.mark.usefixtures("at_both_sizes")
 def test_rows_are_numbered_without_gaps(skewed):
     ordered = sorted(rows_of(skewed.dropna()), key=lambda row: (row[1], -row[0]))
-    numbered = number_rows(skewed.dropna(), ["key", F.desc("id")], "position")
+    numbered = number_rows(skewed.dropna(), ["key", -F.col("id")], "position")
     assert_rows(numbered, [(position, *row) for position, row in enumerate(ordered, 1)])
 
 

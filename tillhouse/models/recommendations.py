@@ -87,8 +87,8 @@ def learn_companions(bought: DataFrame) -> DataFrame:
 
 def _best_sellers_for(owned: DataFrame, k: int) -> DataFrame:
     """Enough of the products with the most buyers that k are left whatever a customer owns."""
-    buyers = owned.groupBy("stockcode").count()
-    ranking = number_rows(buyers, [F.desc("count"), "stockcode"], "popularity").drop("count")
+    buyers = materialize(owned.groupBy("stockcode").count())
+    ranking = number_rows(buyers, [-F.col("count"), "stockcode"], "popularity").drop("count")
     needs = owned.groupBy("customer_id").agg((F.count("*") + k).alias("places"))
     # Counting in stretches spares a reseller one array as long as the catalog.
     firsts = F.sequence(F.lit(1), F.col("places"), F.lit(_STRETCH))

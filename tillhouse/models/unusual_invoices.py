@@ -50,7 +50,7 @@ def score_unusual_invoices(lines: DataFrame) -> DataFrame:
             F.max(rarest)["value"].alias("reason_value"),
         )
     )
-    return number_rows(scored, [F.desc("score"), "invoice"], "position")
+    return number_rows(materialize(scored), [-F.col("score"), "invoice"], "position")
 
 
 def _learn_surprises(values: DataFrame) -> DataFrame:

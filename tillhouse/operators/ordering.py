@@ -2,7 +2,7 @@
 
 A plain window sorts each group in a single task. These operators cut the sorted rows into even
 slices, work on each slice alone, and pass only one subtotal per slice on to the following ones.
-The slices are stored first, because Spark draws their bounds anew each time a plan runs.
+Slices or their bounds are stored first, because Spark draws them anew each time a plan runs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,22 +11,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_measured
 
-# monotonically_increasing_id() is the partition number, followed by this many bits of row number.
-_ROW_BITS = 33
+# monotonically_increasing_id() starts at the partition's number times this, and counts up by one.
+_IDS_PER_PARTITION = 2**33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Put a column `name` first that counts the rows from 1 in `order`, without gaps."""
-    tagged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    sliced = tagged.withColumn("_slice", F.shiftright("_id", _ROW_BITS))
-    # One row per shuffle partition, which bounds both this window and the broadcast.
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_id").alias("last"))
-    shift = F.sum("size").over(Window.orderBy("_slice")) - F.col("last")
-    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
-    position = (F.col("_id") + F.col("_shift")).alias(name)
-    return sliced.join(shifts, "_slice").select(position, *rows.columns)
+    """Put a column `name` first that counts the rows from 1, ascending by `order`, nulls first.
+
+    `order` must tell all rows apart. A first pass over these keys alone finds where each slice
+    starts and how many rows precede it. The rows themselves are then shuffled once and never
+    stored. They are read more than once, so store them first if they are costly to compute.
+    """
+    keyed = rows.withColumn("_key", F.struct(*order))
+    slices, count = _find_slices(keyed.select("_key"))
+
+    placed, current = keyed.withColumn("_slice", F.lit(0)), F.col("_slice")
+    # A binary search for the last slice that starts at or before the row.
+    for bit in reversed(range((count - 1).bit_length())):
+        reached = F.get(slices, current + 2**bit)["start"] <= F.col("_key")
+        placed = placed.withColumn("_slice", F.when(reached, current + 2**bit).otherwise(current))
+
+    ordered = placed.drop("_key").repartitionById(count, "_slice").sortWithinPartitions(*order)
+    in_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    position = F.get(slices, current)["before"] + in_slice + 1
+    return ordered.select(position.alias(name), *rows.columns)
+
+
+def _find_slices(keys: DataFrame) -> tuple[Column, int]:
+    """An array with each slice's `start` and the rows `before` it, and its length, at least 1.
+
+    There are no more slices than shuffle partitions, which bounds the array.
+    """
+    ranges = keys.repartitionByRange("_key").groupBy(F.spark_partition_id().alias("_slice"))
+    sizes = ranges.agg(F.min("_key").alias("start"), F.count("*").alias("size"))
+    stored, measured = materialize_measured(sizes, count=F.count("*"))
+    before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
+    entries = stored.select(F.struct("start", before.alias("before")).alias("entry"))
+    return entries.select(F.sort_array(F.collect_list("entry"))).scalar(), measured["count"] or 1
 
 
 def accumulate(

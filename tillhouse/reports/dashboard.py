@@ -198,7 +198,8 @@ def top_products_by_country_month(lines: DataFrame, k: int = RANKING_SIZE) -> Da
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc_nulls_first("invoicedate"), F.asc(KEY)]
+    """Ascending sort keys; nulls sort first, so undated lines lead."""
+    return [-F.unix_micros("invoicedate"), F.col(KEY)]
 
 
 def _in_every_subset(cells: DataFrame) -> DataFrame:
