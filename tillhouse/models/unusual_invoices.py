@@ -7,7 +7,8 @@ and outliers cannot distort it. The first term is from Li et al.,
 "ECOD: Unsupervised outlier detection using empirical cumulative distribution functions" (2022).
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_known, is_priced, known, money_sum, revenue
@@ -37,32 +38,43 @@ def score_unusual_invoices(lines: DataFrame) -> DataFrame:
     """
     invoices = _traits(lines)
     traits = [name for name in invoices.columns if name not in ("invoice", "revenue")]
-    values = invoices.unpivot(["invoice", "revenue"], traits, "trait", "value").withColumn(
-        "bin", F.floor(F.log1p("value") * _BINS_PER_LOG_UNIT)
-    )
-    rarest = F.when(F.col("surprise") > 0, F.struct("surprise", "trait", "value"))
-    scored = (
-        values.join(F.broadcast(_learn_surprises(values)), ["trait", "bin"])
-        .groupBy("invoice", "revenue")
-        .agg(
-            F.sum("surprise").cast("double").alias("score"),
-            F.max(rarest)["trait"].alias("reason"),
-            F.max(rarest)["value"].alias("reason_value"),
+    surprises = _learn_surprises(invoices, traits)
+    rarest = F.greatest(
+        *(
+            F.struct(
+                surprise.alias("surprise"), F.lit(name).alias("trait"), F.col(name).alias("value")
+            )
+            for name, surprise in surprises.items()
         )
     )
+    reason = F.when(rarest["surprise"] > 0, rarest)
+    scored = invoices.select(
+        "invoice",
+        "revenue",
+        F.round(sum(surprises.values()), 6).alias("score"),
+        reason["trait"].alias("reason"),
+        reason["value"].alias("reason_value"),
+    )
     return number_rows(materialize(scored), [-F.col("score"), "invoice"], "position")
 
 
-def _learn_surprises(values: DataFrame) -> DataFrame:
-    per_trait = Window.partitionBy("trait")
-    reaching = F.sum("count").over(per_trait.orderBy(F.desc("bin")))
-    bins = values.groupBy("trait", "bin").count()
-    shares = bins.withColumn("share", reaching / F.sum("count").over(per_trait))
-    last_ordinary = F.max(F.when(F.col("share") >= _ORDINARY_SHARE, F.col("bin"))).over(per_trait)
-    beyond = F.greatest(F.col("bin") - last_ordinary, F.lit(0)) / _BINS_PER_LOG_UNIT
-    # Decimals add up to the same score in any order.
-    surprise = (beyond - F.log("share")).cast("decimal(8,5)")
-    return shares.select("trait", "bin", surprise.alias("surprise"))
+def _bin(value: str) -> Column:
+    return F.floor(F.log1p(value) * _BINS_PER_LOG_UNIT).cast("int")
+
+
+def _learn_surprises(invoices: DataFrame, traits: list[str]) -> dict[str, Column]:
+    """Each trait's surprise as an expression, read off one small histogram per trait."""
+    values = invoices.unpivot([], traits, "trait", "value")
+    histogram = values.groupBy("trait", _bin("value").alias("bin")).count().collect()
+    surprises = {}
+    for trait in traits:
+        counts = {row.bin: row["count"] for row in histogram if row.trait == trait} or {0: 1}
+        reaching = np.bincount(list(counts), list(counts.values()))[::-1].cumsum()[::-1]
+        last_ordinary = np.flatnonzero(reaching >= _ORDINARY_SHARE * reaching[0])[-1]
+        beyond = np.maximum(np.arange(len(reaching)) - last_ordinary, 0) / _BINS_PER_LOG_UNIT
+        by_bin = np.log(reaching[0] / reaching) + beyond
+        surprises[trait] = F.get(F.lit(by_bin), _bin(trait))
+    return surprises
 
 
 def _traits(lines: DataFrame) -> DataFrame:
