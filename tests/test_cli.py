@@ -5,6 +5,7 @@ import pytest
 
 from tests.samples import drop, export, keys_in
 from tillhouse import cli
+from tillhouse.catalog import CHECKS
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -59,3 +60,11 @@ def test_loading_into_and_reporting_from_a_database(run, folder, tmp_path, monke
     monkeypatch.setenv("JDBC_URL", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     assert json.loads(run("db-load", folder)) == {"rows_inserted": 2}
     assert "5.00" in run("db-refresh", tmp_path / "reports")
+
+
+@pytest.mark.parametrize("check", CHECKS)
+def test_every_folder_check_finds_something(run, folder, tmp_path, check):
+    for name in ("a.csv", "copy.csv"):
+        drop(folder, name, export("1_A"))
+    drop(folder, "day_first.csv", export("2_A", date="25/12/2023"))
+    assert json.loads(run("check", check, folder, "--output", tmp_path / "found"))["rows"] > 0

@@ -8,6 +8,7 @@ from tests.samples import at, core_frame, line, read_dataset
 from tillhouse.queries.reconciliation import spelling_variants
 from tillhouse.reports import dashboard
 from tillhouse.schema import KEY
+from tillhouse.sources.datasets import core_lines
 
 
 def lines_of(spark, *changes):
@@ -52,6 +53,16 @@ def test_labels_round_half_to_even_and_never_show_minus_zero(spark):
     )
 
 
+def test_panels_ignore_partitioning_and_add_up(spark, awkward_dataset):
+    lines = core_lines(spark, awkward_dataset)
+    panels = dashboard.dashboard_panels(lines.repartition(16))
+    assert_rows(panels, rows_of(dashboard.dashboard_panels(lines.coalesce(1))))
+
+    revenue = dict(rows_of(panels.groupBy("panel").sum("revenue")))
+    undated = dashboard.kpi_summary(lines.where("invoicedate IS NULL")).first().total_revenue
+    assert undated and revenue["daily"] + undated == revenue["kpi"]
+
+
 def test_pages_join_up_to_the_whole_listing(spark):
     instants = [None, at("2024-01-01"), at("2024-02-01")] * 3
     lines = lines_of(spark, *({"invoicedate": instant} for instant in instants))

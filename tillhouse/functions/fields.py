@@ -73,6 +73,6 @@ def has_more_places(number: Column, places: int) -> Column:
     whole = F.regexp_extract(number, r"\A *[+-]?(\d*)", 1)
     fraction = F.regexp_extract(number, r"\.(\d*)", 1)
     exponent = F.nullif(F.regexp_extract(number, r"[eE]([+-]?\d+)", 1), F.lit(""))
-    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    significant = F.length(F.regexp_extract(F.concat(whole, fraction), r"\A\d*[1-9]", 0))
     used = significant - F.length(whole) - F.coalesce(exponent.cast("double"), F.lit(0))
     return (significant > 0) & (used > places)
