@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tillhouse.operators import spreading
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.joins import BROADCAST_LIMIT, matching, probably_matching
 from tillhouse.operators.ordering import accumulate
@@ -93,6 +94,13 @@ def test_stored_slices_are_shuffled_only_once(spark, explain):
     assert shuffles(plan.partition("BroadcastExchange")[0]) == 1
 
 
+def test_only_inputs_too_small_to_split_are_spread(spark, tiny_dataset, explain, monkeypatch):
+    lines = core_lines(spark, tiny_dataset)
+    assert spreading.spread(lines).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(spreading, "_SMALLEST_SPLIT_BYTES", 1)
+    assert shuffles(explain(spreading.spread(lines))) == 0
+
+
 def test_the_bloom_filter_loses_no_match_and_passes_few_others(spark):
     stored = spark.range(200_000).selectExpr("string(id) AS key")
     batch = spark.range(0, 200_000, 40).selectExpr("string(id) AS key")

@@ -21,6 +21,8 @@ _RECORD = rf"(?!\r?\n|\r?\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _CLOSED_TO_END = rf"(?:,{_CLOSED_FIELD})*+\z"
 
+_SIMPLY_QUOTED = r'"([^"]*+)"'
+
 # "a""b" is two adjacent quoted runs. Each stands for its text, and a quote if another follows.
 _QUOTED_RUN = r'\G"([^"]*+)(?:"(?=("?))|\z)'
 
@@ -52,10 +54,14 @@ def keeps_quote_open(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The text of each field of a record."""
+    """The text of each field of a record. The two commonest styles take short cuts."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_IN_RECORD})"), 1)
-    unquoted = F.transform(fields, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    all_quoted = record.rlike(rf"\A{_SIMPLY_QUOTED}(?:,{_SIMPLY_QUOTED})*+\z")
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(all_quoted, F.regexp_extract_all(record, F.lit(_SIMPLY_QUOTED), 1))
+        .otherwise(F.transform(fields, _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -1,9 +1,20 @@
-"""Keeping all cores busy when a table is stored in few files."""
+"""Keeping all cores busy on a table that is too small for Spark to split."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.filesystem import FileSystem
+
+# By default Spark cuts no file into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly if they come from fewer files than there are cores; else leave them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """Deal rows out evenly if their files would leave cores idle. Larger inputs are left alone."""
+    spark, files = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(FileSystem(spark, file).size(file) for file in files)
+    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -42,6 +42,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def files(self, folder: str) -> Iterator[tuple[str, int, int]]:
         """Name, size and modification time (epoch milliseconds) of a folder's own files."""
         if not self.exists(folder):
