@@ -5,6 +5,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import ODD_TEXTS, binary, frame, prose, words
+from tillhouse.llm.hashing import xxh64
 from tillhouse.llm.simhash import (
     Grid,
     drop_near_duplicates,
@@ -29,6 +30,12 @@ def groups_of(nodes, links):
     return group
 
 
+def test_hashes_of_every_length_equal_the_library():
+    data = np.random.default_rng(0).integers(0, 256, 70).astype(np.uint8)
+    expected = [xxhash.xxh64_intdigest(data[start:], 42) for start in range(71)]
+    assert xxh64(data, np.arange(71), np.full(71, 70), 42).tolist() == expected
+
+
 def test_fingerprints_equal_a_plain_vote():
     texts = [*ODD_TEXTS, "A b C d", "a a a a a b", prose(1, 5_000), *(prose(n, n) for n in range(30))]
     found = fingerprints(binary([*texts, None]), 3).view(np.uint64).tolist()

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, expand_ranges, flat_bytes, owners
 from tillhouse.llm.batches import Columns, with_text_results
 from tillhouse.llm.frames import DOCUMENT_KEY, document_key, unused_name
+from tillhouse.llm.hashing import xxh64
 from tillhouse.llm.words import split_words
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import LookupTable, lookup
@@ -85,9 +85,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     bounds, first = bounds_of(counts), expand_ranges(words.bounds[:-1], counts)
     beyond = np.minimum(first + shingle_words, words.bounds[1:][owners(bounds)])
 
-    spaced, digest = data.tobytes(), xxhash.xxh64_intdigest
-    shingles = zip(offsets[first].tolist(), (offsets[beyond] - 1).tolist())
-    hashes = np.array([digest(spaced[start:end], _HASH_SEED) for start, end in shingles], np.uint64)
+    hashes = xxh64(data, offsets[first], offsets[beyond] - 1, _HASH_SEED)
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
     votes = np.array([own.sum(axis=0, dtype=np.int32) for own in np.split(bits, bounds[1:-1])])
     return np.packbits(votes > counts[:, None] // 2).view(np.int64)
