@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
     binary_array,
+    mix,
     number_distinct,
     owners,
     part_counts,
@@ -156,12 +157,18 @@ def _repeated_lines(lines: Words, words: Words) -> np.ndarray:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    numbers, _ = number_distinct(words.strings())
-    first, bounds = words.windows(_REPEAT_WINDOW)
+    """Only the few windows that share a hash within their text are compared word by word."""
+    hashes, bounds = words.shingles(_REPEAT_WINDOW)
     owner = owners(bounds)
-    fields = [owner.astype(np.int32), *(numbers[first + step] for step in range(_REPEAT_WINDOW))]
-    records = binary_array(np.column_stack(fields), 4 * len(fields) * np.arange(len(first) + 1))
+    keys = np.sort((hashes + mix(owner)) >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64))
+    heads = run_heads(keys >> 32)
+    suspects = (keys[~(heads & np.roll(heads, -1))] & 0xFFFFFFFF).view(np.int64)
+    owner, start = owner[suspects], suspects - bounds[owner[suspects]]
+
+    places = (words.bounds[owner] + start)[:, None] + np.arange(_REPEAT_WINDOW)
+    numbers, _ = number_distinct(words.strings(places.ravel()))
+    fields = np.column_stack([owner, numbers.reshape(places.shape)])
+    records = binary_array(fields, fields[:1].nbytes * np.arange(len(fields) + 1))
     windows, _ = number_distinct(records)
-    repeated = np.flatnonzero(np.bincount(windows)[windows] > 1)
-    start = repeated - bounds[owner[repeated]]
-    return Spans(owner[repeated], start, start + _REPEAT_WINDOW).merged().totals(len(words.counts))
+    repeated = Spans(owner, start, start + _REPEAT_WINDOW)[np.bincount(windows)[windows] > 1]
+    return repeated.merged().totals(len(words.counts))

@@ -41,9 +41,11 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def strings(self) -> pa.Array:
+    def strings(self, places: np.ndarray | None = None) -> pa.Array:
+        """The bytes of the words at `places`, by default of all."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        return binary_array(self.data, edges).take(np.arange(0, 2 * len(self.starts), 2))
+        places = np.arange(len(self.starts)) if places is None else places
+        return binary_array(self.data, edges).take(2 * places)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
