@@ -66,6 +66,7 @@ def map_and_regroup(
     emitted_schema: str,
     reduce: Callable[[pa.RecordBatch], Columns],
     schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Shuffle many small records: `emit` gives each a `bucket`, and `reduce` gets one bucket's.
 
@@ -78,7 +79,7 @@ def map_and_regroup(
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_parcels, _buffered(_computed(batches, emit, emitted, CHUNK_BYTES)))
+        return map(_parcels, _buffered(_computed(batches, emit, emitted, chunk_bytes)))
 
     def unpack(parcels: pa.Table) -> pa.Table:
         names = emitted.names[1:]

@@ -13,6 +13,7 @@ with probability `1 - (1 - s**band_hashes)**bands`, and is also found if a passa
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,8 @@ _ALONE, _FIRST, _LATER = 0, 1, 2
 
 # An excerpt holds the passages that start in one block of so many words of its source.
 _BLOCK = 128
-_VERIFIED_AT_ONCE = 128
+_VERIFIED_AT_ONCE = 256
+_HASHED_AT_ONCE = 1024 * 1024
 _BUCKET_TEXT_BYTES = 2 * 1024 * 1024
 
 
@@ -122,9 +124,8 @@ def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, size, _BUCKET_TEXT_BYTES)
-    matched = settle(
-        map_and_regroup(texts, lambda chunk: _runs(chunk, passages, buckets), _RUNS, _match, _SEEDS)
-    )
+    runs = partial(_runs, passages=passages, buckets=buckets)
+    matched = settle(map_and_regroup(texts, runs, _RUNS, _match, _SEEDS, _HASHED_AT_ONCE))
     has_source, is_run = F.col("source_id").isNotNull(), F.col("doc_id").isNotNull()
     source = ["source_id", "source_variant"]
     notices = matched.where(~is_run).select("signature", *source, F.col("shift").alias("anchor"))
