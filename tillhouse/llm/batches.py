@@ -74,7 +74,7 @@ def map_and_regroup(
     the space and time of a row each. A bucket is held in memory whole; see `bucket_count`.
     """
     _bound_batches(rows.sparkSession)
-    emitted, reduced = _arrow_schema(f"bucket long, {emitted_schema}"), _arrow_schema(schema)
+    emitted, reduced = _arrow_schema(f"bucket int, {emitted_schema}"), _arrow_schema(schema)
     fields = StructType.fromDDL(emitted_schema)
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
 
@@ -86,13 +86,20 @@ def map_and_regroup(
         records = [pc.list_flatten(parcels[name]).combine_chunks() for name in names]
         return pa.table(reduce(pa.record_batch(records, names)), schema=reduced)
 
-    parcels = rows.mapInArrow(pack, f"bucket long, {arrays}")
-    return parcels.groupBy("bucket").applyInArrow(unpack, schema)
+    parcels = rows.mapInArrow(pack, f"bucket int, {arrays}")
+    # Dealt in turn, not by hash, so that no task gets more buckets than the others.
+    dealt = parcels.repartitionById(_reduce_tasks(rows.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(unpack, schema)
 
 
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
-    """Enough buckets to keep each near `per_bucket` and to fill the shuffle partitions evenly."""
-    return max(-(-amount // per_bucket), 4 * shuffle_partitions(spark))
+    """Enough buckets to keep each within about `per_bucket` and to give every task one."""
+    return max(-(-amount // per_bucket), _reduce_tasks(spark))
+
+
+def _reduce_tasks(spark: SparkSession) -> int:
+    """Shuffle partitions are sized to the corpus, and the records outweigh their texts."""
+    return 2 * shuffle_partitions(spark)
 
 
 def _bound_batches(spark: SparkSession) -> None:
