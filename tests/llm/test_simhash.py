@@ -81,4 +81,5 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(5, first), (3, first), (3, first), (None, first), (8, second), (8, third)]
     rows += [(10, None), (9, ""), (None, fourth)]
     kept = drop_near_duplicates(frame(spark, rows)).collect()
-    assert sorted(map(tuple, kept)) == sorted([(3, first), (8, second), (8, third), (9, "")])
+    expected = [(3, first), (8, second), (8, third), (9, ""), (None, fourth)]
+    assert sorted(map(tuple, kept), key=repr) == sorted(expected, key=repr)

@@ -10,6 +10,7 @@
 
 Step 4 makes the search complete for exact repeats. A near repeat of similarity `s` shares a band
 with probability `1 - (1 - s**band_hashes)**bands`, and is also found if a passage near it does.
+It is missed if, in every band that they share, a third and too different passage came first.
 """
 
 from dataclasses import dataclass
@@ -197,7 +198,10 @@ def _verify(texts: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame
     ends = (F.greatest(start - reach, F.lit(0)), start + F.col("more") + reach)
     blocks = F.explode(F.sequence(*(F.floor(end / _BLOCK).cast("int") for end in ends)))
     foreign = seeds.where(F.col("source_id") != F.col("doc_id")).withColumn("block", blocks)
-    alignments = settle(foreign.select(*DOCUMENT_KEY, *_EXCERPT_KEY, "shift").distinct())
+    own_start = (F.col("block") * _BLOCK - F.col("shift")).alias("start")
+    aligned = foreign.select(*DOCUMENT_KEY, *_EXCERPT_KEY, own_start).distinct()
+    by_excerpt = aligned.groupBy(*DOCUMENT_KEY, *_EXCERPT_KEY)
+    alignments = settle(by_excerpt.agg(F.collect_list("start").alias("starts")))
 
     wanted = alignments.groupBy(_EXCERPT_KEY[:2]).agg(F.collect_set("block"))
     sources = texts.join(wanted.toDF(*DOCUMENT_KEY, "blocks"), DOCUMENT_KEY)
@@ -205,11 +209,10 @@ def _verify(texts: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame
         excerpts = LookupTable.of(
             map_chunks(sources, lambda chunk: _excerpts(chunk, passages), _EXCERPTS)
         )
-    own_start = (F.col("block") * _BLOCK - F.col("shift")).alias("start")
     candidates = (
         lookup(alignments, excerpts, _EXCERPT_KEY)
         .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("source_id", own_start, "excerpt")).alias("candidates"))
+        .agg(F.collect_list(F.struct("source_id", "starts", "excerpt")).alias("candidates"))
     )
     runs = seeds.groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct("first", "more")).alias("runs"))
     suspects = texts.join(runs.join(candidates, DOCUMENT_KEY, "left"), DOCUMENT_KEY)
@@ -238,8 +241,10 @@ class _Verifier:
     def __init__(self, chunk: pa.RecordBatch, passages: Passages):
         self._chunk, self._passages = chunk, passages
         self._candidates, candidate_bounds = flat_lists(chunk["candidates"])
-        self._owner = owners(candidate_bounds)
-        self._start = self._candidates.field("start").to_numpy()
+        starts, start_bounds = flat_lists(self._candidates.field("starts"))
+        # Alignment `i` puts the first word of `_excerpt[i]` at word `_start[i]` of `_owner[i]`.
+        self._start, self._excerpt = starts.to_numpy(), owners(start_bounds)
+        self._owner = owners(candidate_bounds)[self._excerpt]
         # The excerpts follow the documents as further texts.
         texts = pa.concat_arrays([chunk["text"], self._candidates.field("excerpt")])
         self._words = split_words(texts)
@@ -256,20 +261,22 @@ class _Verifier:
         long = merged.end - merged.start >= self._passages.words
         part_of = np.searchsorted(merged.owner << 32 | merged.end, owner << 32 | matches.end)
         used = matches.owner[long[part_of]]
+        sources = self._candidates.field("source_id").take(self._excerpt[used])
         source_bounds = np.searchsorted(self._owner[used], np.arange(count + 1))
         return {
             **{name: self._chunk[name] for name in DOCUMENT_KEY},
             "spans": merged[long].in_bytes(self._words).to_lists(count),
-            "sources": list_array(self._candidates.field("source_id").take(used), source_bounds),
+            "sources": list_array(sources, source_bounds),
             "doubtful": self._doubtful(),
         }
 
-    def _similar(self, candidates: np.ndarray) -> Spans:
-        """The words of its document that each candidate repeats, with the candidate as owner."""
+    def _similar(self, alignments: np.ndarray) -> Spans:
+        """The document's words that repeat along each alignment, with the alignment as owner."""
         width, bounds = self._passages.shingles, self._bounds
         columns = np.arange(_BLOCK + width - 1)
-        document, excerpt = self._owner[candidates, None], candidates[:, None] + len(self._chunk)
-        own = bounds[document] + self._start[candidates, None] + columns
+        document = self._owner[alignments, None]
+        excerpt = self._excerpt[alignments, None] + len(self._chunk)
+        own = bounds[document] + self._start[alignments, None] + columns
         other = bounds[excerpt] + columns
         exists = (own >= bounds[document]) & (own < bounds[document + 1])
         exists &= other < bounds[excerpt + 1]
@@ -279,9 +286,10 @@ class _Verifier:
         differences = np.pad(np.cumsum(left != right, axis=1), [(0, 0), (1, 0)])
         similar = whole & (differences[:, width:] == differences[:, :-width])
         self._equals_source[own[:, :_BLOCK][similar]] = True
-        edited, shared = np.flatnonzero(differences[:, -1]), exists
+        edited, shared = np.flatnonzero(differences[:, -1] * whole.any(axis=1)), exists
         jaccard = sliding_jaccard(left[edited], right[edited], width)
         similar[edited] = whole[edited] & (jaccard >= self._passages.similarity)
+        edited = edited[similar[edited].any(axis=1)]
         shared[edited] &= occurs_in(left[edited], right[edited])
 
         last_shared = np.maximum.accumulate(columns * shared, axis=1)
@@ -289,9 +297,9 @@ class _Verifier:
         next_shared = columns[-1] - from_the_end[:, ::-1]
         row, edges = np.nonzero(np.diff(np.pad(similar, [(0, 0), (1, 1)])))
         row, first, beyond = row[::2], edges[::2], edges[1::2]
-        start = self._start[candidates[row]]
+        start = self._start[alignments[row]]
         end = start + last_shared[row, beyond + width - 2] + self._passages.shingle_words
-        return Spans(candidates[row], start + next_shared[row, first], end)
+        return Spans(alignments[row], start + next_shared[row, first], end)
 
     def _doubtful(self) -> pa.Array:
         """The passages that follow another run in every band, yet equal none of their sources."""
