@@ -11,6 +11,7 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.samples import at, core_frame, line, read_dataset
 from tillhouse.functions.calendar import utc_day
 from tillhouse.models.forecast import forecast_category_revenue
+from tillhouse.models.holdout import days_before_last
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchase
 from tillhouse.models.segments import customer_segments
@@ -182,6 +183,14 @@ def test_recommendations_beat_the_best_sellers(spark, small_dataset):
     assert queries.recommend_products(spark, small_dataset).where("hit").count() > 1.1 * baseline
 
 
+def test_a_very_wide_invoice_is_learned_from_whole(spark):
+    stock_take = [line(invoice="all", stockcode=f"P{n}", customer_id="shop") for n in range(9_000)]
+    lines = core_frame(spark, [*stock_take, line(stockcode="P1"), line(stockcode="new")])
+    offers = recommend_products(lines, holdout_days=0).collect()
+    assert [row.stockcode for row in offers if row.customer_id == "shop"] == ["new"]
+    assert len({row.stockcode for row in offers} - {"P1", "new"}) == 10
+
+
 def test_every_earlier_customer_gets_a_probability(spark, dataset):
     result = queries.predict_repeat_purchase(spark, dataset).where("probability BETWEEN 0 AND 1")
     outcomes = f"""
@@ -192,12 +201,14 @@ def test_every_earlier_customer_gets_a_probability(spark, dataset):
     assert_matches_sql(result.drop("probability"), dataset, outcomes)
 
 
-def test_repeat_purchases_are_ranked_and_calibrated(spark, small_dataset):
-    result = queries.predict_repeat_purchase(spark, small_dataset).toPandas()
+@pytest.mark.parametrize("days, least_area", [(10_000, 0.8), (300, 0.75), (170, 0.62)])
+def test_repeat_purchases_are_ranked_and_calibrated(spark, small_dataset, days, least_area):
+    lines = core_lines(spark, small_dataset)
+    result = predict_repeat_purchase(lines.where(days_before_last(lines) < days)).toPandas()
     stayed, left = (
         result.probability[result.bought_again == case].to_numpy() for case in (True, False)
     )
-    assert (np.sign(stayed[:, None] - left).mean() + 1) / 2 >= 0.8
+    assert (np.sign(stayed[:, None] - left).mean() + 1) / 2 >= least_area
     assert abs(result.probability.mean() - result.bought_again.mean()) <= 0.05
 
 

@@ -1,19 +1,20 @@
 """Forecasting each category's daily revenue.
 
 A forecast is the business's typical revenue on that weekday, times the category's typical share
-of it in recent weeks. Both are medians, so no single line or peak day can move them, and small
-categories borrow their weekly rhythm from the whole.
+of it. Both are medians, so no single line or peak day can move them, and small categories borrow
+their weekly rhythm from the whole. Every day takes part, with a weight that falls with its age.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.lines import money_sum, revenue
 from tillhouse.sources.scratch import materialize_measured
 
-_RHYTHM_DAYS = 364
-_LEVEL_DAYS = 84
+# The age in days at which a day counts half as much as the latest.
+_RHYTHM_HALF_LIFE = 182
+_LEVEL_HALF_LIFE = 28
 
 
 def forecast_category_revenue(lines: DataFrame, horizon: int = 28) -> DataFrame:
@@ -26,7 +27,7 @@ def forecast_category_revenue(lines: DataFrame, horizon: int = 28) -> DataFrame:
     totals, span = materialize_measured(totals, first=F.min("day"), last=F.max("day"))
     first, last = span["first"] or 0, span["last"] or 0
 
-    days = F.sequence(F.lit(last - horizon - _RHYTHM_DAYS + 1), F.lit(last + horizon))
+    days = F.sequence(F.lit(min(first, last - horizon + 1)), F.lit(last + horizon))
     calendar = totals.select("category").distinct().withColumn("day", F.explode(days))
     series = calendar.join(totals, ["category", "day"], "left").withColumns(
         {
@@ -55,14 +56,17 @@ def forecast_category_revenue(lines: DataFrame, horizon: int = 28) -> DataFrame:
 
 def _fit(history: DataFrame) -> DataFrame:
     """The `forecast` per role, category and weekday."""
-    business = history.where(F.col("age") < _RHYTHM_DAYS).groupBy("role", "weekday", "day")
-    by_weekday = business.agg(F.sum("actual").alias("actual")).groupBy("role", "weekday")
+    business = history.groupBy("role", "weekday", "age").agg(F.sum("actual").alias("actual"))
+    typical = _recent_median(F.col("actual"), _RHYTHM_HALF_LIFE).alias("typical")
     # Seven rows per role.
-    rhythm = F.broadcast(by_weekday.agg(F.median("actual").alias("typical")))
+    rhythm = F.broadcast(business.groupBy("role", "weekday").agg(typical))
 
-    recent = history.where(F.col("age") < _LEVEL_DAYS).join(rhythm, ["role", "weekday"])
-    shares = recent.groupBy("role", "category").agg(
-        F.median(F.try_divide("actual", "typical")).alias("share")
-    )
+    share = _recent_median(F.try_divide("actual", "typical"), _LEVEL_HALF_LIFE).alias("share")
+    shares = history.join(rhythm, ["role", "weekday"]).groupBy("role", "category").agg(share)
     forecast = (F.col("share") * F.col("typical")).alias("forecast")
     return shares.join(rhythm, "role").select("role", "category", "weekday", forecast)
+
+
+def _recent_median(value: Column, half_life: int) -> Column:
+    """The median weighted by `age`. Weights must be whole, and rounding up keeps each above 0."""
+    return F.percentile(value, 0.5, F.ceil(1e9 * F.pow(0.5, F.col("age") / half_life)))

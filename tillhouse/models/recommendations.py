@@ -1,32 +1,31 @@
-"""Recommending products that tend to share invoices with those a customer already buys.
+"""Recommending the products that customers with similar purchases have bought.
 
-This is item-based nearest-neighbour filtering: the model is each product's nearest companions, and
-a customer's score for a product is the weight with which their purchases point to it.
+Alternating least squares for implicit feedback gives each customer and product a vector, from every
+purchase and at a cost that is linear in their number. See Hu, Koren and Volinsky, "Collaborative
+filtering for implicit feedback datasets" (2008). All products that a customer lacks are scored.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_known
 from tillhouse.models.holdout import days_before_last
-from tillhouse.operators.columns import both_ways, union_by_name
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.reports.customers import purchases
-from tillhouse.sources.scratch import materialize
-
-# Each line is linked to this many others on its invoice, so learning takes linear time.
-_CONTEXT = 4
-
-# An invoice with more lines than this is split at random into stretches of about this size.
-_STRETCH = 1000
+from tillhouse.sources.scratch import materialize, materialize_measured
 
-# Sharing a single invoice is chance.
-_FEWEST_LINKS = 2
+_LEARNING = {"rank": 32, "maxIter": 6, "alpha": 10.0, "regParam": 3.0, "seed": 0}
+_PURCHASES_PER_TASK = 500_000
 
-# The size of the model: how many companions it remembers per product.
-_COMPANIONS = 10
+# Customers and products are scored in tiles of this many of each; it has no effect on the result.
+_TILE = 4096
 
 
 def recommend_products(lines: DataFrame, k: int = 10, holdout_days: int = 90) -> DataFrame:
@@ -46,53 +45,54 @@ def recommend_products(lines: DataFrame, k: int = 10, holdout_days: int = 90) ->
 
 
 def recommend(bought: DataFrame, k: int) -> DataFrame:
-    """For each customer the k highest scoring products not bought yet; best sellers fill gaps."""
-    owned = materialize(bought.groupBy("customer_id", "stockcode").agg(F.count("*").alias("times")))
-    suggested = lookup(owned, learn_companions(bought), ["stockcode"]).select(
-        "customer_id",
-        F.col("companion").alias("stockcode"),
-        (F.col("times") * F.col("weight")).alias("score"),
+    """For each customer the k highest scoring products not bought yet; ties go to the smaller."""
+    pairs, measured = materialize_measured(
+        bought.select("customer_id", "stockcode").distinct(), count=F.count("*")
     )
-    candidates = (
-        union_by_name([suggested, _best_sellers_for(owned, k), owned])
-        .groupBy("customer_id", "stockcode")
-        .agg(*(F.sum(name).alias(name) for name in ("score", "popularity", "times")))
-        .where(F.isnull("times"))
+    if not measured["count"]:
+        return pairs.select("customer_id", F.lit(1).alias("position"), "stockcode")
+    customers, products = (
+        LookupTable.of(number_rows(pairs.select(name).distinct(), [name], number))
+        for name, number in (("customer_id", "user"), ("stockcode", "item"))
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "stockcode"]
-    best = top_k_per_group(candidates, ["customer_id"], order, k)
-    return best.select("customer_id", "position", "stockcode")
-
-
-def learn_companions(bought: DataFrame) -> DataFrame:
-    """The model: each product's commonest companions, weighted by links per million lines."""
-    items = bought.where(is_known("invoice")).select("invoice", "stockcode")
-    stretches = F.ceil(F.count("*") / _STRETCH).alias("stretches")
-    long_invoices = items.groupBy("invoice").agg(stretches).where(F.col("stretches") > 1)
-
-    shuffled = F.xxhash64("invoice", "stockcode")
-    in_turn = Window.partitionBy("invoice", F.pmod(shuffled, F.col("stretches"))).orderBy(shuffled)
-    following = F.array(*(F.lead("stockcode", step + 1).over(in_turn) for step in range(_CONTEXT)))
-    sized = lookup(items.distinct(), long_invoices, ["invoice"], "left")
-    contexts = sized.select("stockcode", following.alias("following"))
-    pairs = contexts.select("stockcode", F.explode("following").alias("companion")).dropna()
-    ends = F.least(*pairs.columns).alias("stockcode"), F.greatest(*pairs.columns).alias("companion")
-    counted = pairs.groupBy(*ends).agg(F.count("*").alias("links"))
-    links = both_ways(counted.where(F.col("links") >= _FEWEST_LINKS))
-    strongest = top_k_per_group(links, ["stockcode"], [F.desc("links"), "companion"], _COMPANIONS)
-    return strongest.join(items.groupBy("stockcode").count(), "stockcode").selectExpr(
-        "stockcode", "companion", "links * 1000000 DIV count AS weight"
-    )
-
-
-def _best_sellers_for(owned: DataFrame, k: int) -> DataFrame:
-    """Enough of the products with the most buyers that k are left whatever a customer owns."""
-    buyers = materialize(owned.groupBy("stockcode").count())
-    ranking = number_rows(buyers, [-F.col("count"), "stockcode"], "popularity").drop("count")
-    needs = owned.groupBy("customer_id").agg((F.count("*") + k).alias("places"))
-    # Counting in stretches spares a reseller one array as long as the catalog.
-    firsts = F.sequence(F.lit(1), F.col("places"), F.lit(_STRETCH))
-    stretch = F.sequence("first", F.least(F.col("first") + _STRETCH - 1, F.col("places")))
-    wanted = needs.withColumn("first", F.explode(firsts))
-    wanted = wanted.select("customer_id", F.explode(stretch).alias("popularity"))
-    return lookup(wanted, ranking, ["popularity"])
+    numbered = lookup(lookup(pairs, customers, ["customer_id"]), products, ["stockcode"])
+    owned = materialize(numbered.select("user", "item", F.lit(1.0).alias("rating")))
+    learner = ALS(implicitPrefs=True, **_LEARNING)
+    model = learner.setNumBlocks(math.ceil(measured["count"] / _PURCHASES_PER_TASK)).fit(owned)
+
+    tiles = [math.ceil(table.row_count / _TILE) for table in (customers, products)]
+    scored = _best_per_tile(model, owned, k, *tiles)
+    best = materialize(top_k_per_group(scored, ["user"], [F.desc("score"), "item"], k))
+    named = lookup(lookup(best, customers, ["user"]), products, ["item"])
+    return named.select("customer_id", "position", "stockcode")
+
+
+def _best_per_tile(model: ALSModel, owned: DataFrame, k: int, rows: int, columns: int) -> DataFrame:
+    """In each tile of a grid of customers by products, each `user`'s k best new `item`s."""
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    own_column = (F.col("item") % columns).cast("int").alias("column")
+    excluded = owned.groupBy(F.col("user").alias("id"), own_column).agg(F.collect_list("item"))
+    users = model.userFactors.withColumns({"row": F.col("id") % rows, "column": every(columns)})
+    users = users.join(excluded.toDF("id", "column", "owned"), ["id", "column"], "left")
+    items = model.itemFactors.withColumns({"row": every(rows), "column": F.col("id") % columns})
+
+    # Nested, so that it travels with the tasks and executors need not have this package.
+    def best(users: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by("id")
+        ids, vectors = items["id"].to_numpy(), np.stack(items["features"].to_numpy()).astype(float)
+        found = []
+        given = (users[name].to_numpy() for name in ("id", "features", "owned"))
+        for user, vector, bought in zip(*given):
+            scores = (vectors @ vector).round(9)
+            scores[np.searchsorted(ids, [] if bought is None else bought)] = -np.inf
+            lowest = np.partition(scores, -k)[-k] if len(ids) > k else -np.inf
+            top = np.flatnonzero((scores >= lowest) & (scores > -np.inf))
+            top = top[np.argsort(-scores[top], kind="stable")[:k]]
+            found.append((np.full(len(top), user), ids[top], scores[top]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["user", "item", "score"])
+
+    tiles = users.groupBy("row", "column").cogroup(items.groupBy("row", "column"))
+    return tiles.applyInArrow(best, "user int, item int, score double")

@@ -1,5 +1,7 @@
 """Predicting which customers will buy again."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,60 +11,64 @@ from tillhouse.models.holdout import days_before_last
 from tillhouse.reports.customers import purchases
 from tillhouse.sources.scratch import materialize_measured
 
-# How many earlier periods, each as long as the horizon, supply training examples.
-_TRAINING_PERIODS = 2
-
 
 def predict_repeat_purchase(lines: DataFrame, horizon: int = 90) -> DataFrame:
     """Each customer's `probability` of buying in the last `horizon` days, and whether they did.
 
-    Nothing after the cutoff is used to predict. The logistic regression learns from earlier
-    cutoffs, whose outcomes were already known by then.
+    Nothing after the cutoff is used to predict. A logistic regression learns from all earlier
+    periods, whose outcomes were known by then. A period is as long as the horizon, but at most half
+    the history. Its odds are carried over to the horizon by the square root of the ratio of their
+    lengths: less than in proportion, since some customers have left for good.
     """
-    period, bought_again = F.col("period"), F.col("bought_again")
+    purchased = purchases(lines)
+    before_cutoff = (days_before_last(purchased) - horizon).alias("days_ago")
+    visits, span = materialize_measured(
+        purchased.select("customer_id", before_cutoff).distinct(), days=F.max("days_ago") + 1
+    )
+    length = max(1, min(horizon, (span["days"] or 0) // 2))
+    is_past, bought_again = F.col("period") > 0, F.col("bought_again")
     examples, seen = materialize_measured(
-        _examples(lines, horizon),
-        stayed=F.count_if((period > 1) & bought_again),
-        left=F.count_if((period > 1) & ~bought_again),
+        _examples(visits, length, horizon),
+        stayed=F.count_if(is_past & bought_again),
+        left=F.count_if(is_past & ~bought_again),
     )
     if seen["stayed"] and seen["left"]:
-        probability = _learn(examples.where(period > 1))
+        log_odds = _learn(examples.where(is_past))
     else:
-        # With too short a history to learn from, everyone gets the smoothed overall rate.
-        probability = F.lit((seen["stayed"] + 1) / (seen["stayed"] + seen["left"] + 2))
-    current = examples.where(period == 1)
+        # With only one outcome seen, the regression has nothing but its smoothed intercept.
+        log_odds = F.lit(math.log((seen["stayed"] + 1) / (seen["left"] + 1)))
+    probability = 1 / (1 + F.exp(-log_odds) * math.sqrt(length / horizon))
+    current = examples.where(~is_past)
     return current.select("customer_id", bought_again, probability.alias("probability"))
 
 
 def _learn(examples: DataFrame) -> Column:
-    """Fit the regression, and return it as a plain expression over `features`."""
+    """Fit the regression, and return its log odds as a plain expression over `features`."""
     training = examples.select(
         array_to_vector("features").alias("features"),
         F.col("bought_again").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
     terms = (F.col("features")[i] * weight for i, weight in enumerate(model.coefficients.tolist()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return sum(terms, F.lit(model.intercept))
 
 
-def _examples(lines: DataFrame, horizon: int) -> DataFrame:
-    """Each customer's `features` as of `period` horizons ago, and the outcome one horizon later."""
-    purchased = purchases(lines)
-    visits = purchased.select("customer_id", days_before_last(purchased).alias("days_ago"))
-    periods = F.explode(F.sequence(F.lit(1), F.lit(1 + _TRAINING_PERIODS)))
+def _examples(visits: DataFrame, length: int, horizon: int) -> DataFrame:
+    """Each customer's `features` as of `period` lengths before the cutoff, and what followed."""
+    period, days_ago = F.col("period"), F.col("days_ago")
+    periods = F.sequence(F.lit(0), F.greatest(F.floor(days_ago / length) + 1, F.lit(0)))
 
-    age = F.col("days_ago") - F.col("period") * horizon
+    age = days_ago - period * length
     past = F.when(age >= 0, age)
     recency, tenure, active_days = F.min(past), F.max(past), F.count(past)
     overdue = recency * active_days / (tenure - recency + horizon)
     lately = [F.count_if(past < horizon), F.count_if(past < 3 * horizon)]
     traits = [recency, tenure, active_days, overdue, *lately]
     return (
-        visits.distinct()
-        .withColumn("period", periods)
+        visits.withColumn("period", F.explode(periods))
         .groupBy("customer_id", "period")
         .agg(
-            F.bool_or(age.between(-horizon, -1)).alias("bought_again"),
+            F.bool_or(age < 0).alias("bought_again"),
             F.when(active_days > 0, F.array(*map(F.log1p, traits))).alias("features"),
         )
         .dropna(subset="features")
