@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, rows_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.operators.ordering import accumulate, number_rows
 from tillhouse.operators.typos import one_edit_pairs
 
@@ -138,3 +138,16 @@ def test_sets_of_every_size_are_found(spark):
     expected = [(items, count) for items, count in Counter(subsets).items() if count >= 3]
     assert max(len(items) for items, _ in expected) >= 7
     assert_rows(frequent_sets(members, 3, wide=6), expected)
+
+
+def test_a_basket_of_fifty_thousand_frequent_items_is_mined_exactly(spark):
+    """Items come in threes: each three fills two small baskets, and all are in the wide one."""
+    members = spark.range(51_000).selectExpr(
+        "explode(array(-1, 2 * (id DIV 3), 2 * (id DIV 3) + 1)) AS basket", "id AS item"
+    )
+    found = frequent_sets(members, 3).groupBy(F.size("items"), "baskets").count()
+    assert_rows(found, [(2, 3, 51_000), (3, 3, 17_000)])
+
+
+def test_binary_values_count_towards_the_size_of_a_lookup_table(spark):
+    assert LookupTable.of(spark.range(3).select(F.lit(b"x" * 1000).alias("data"))).size_bytes > 3000

@@ -30,8 +30,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET
     `members` holds distinct `basket` and `item` rows, and is read several times. `wide` only
     chooses the method for a basket; it has no effect on the result.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    wide_baskets = LookupTable.of(sizes.where(F.col("size") > wide))
+    wide_baskets = _wide_baskets(members, wide)
     if wide_baskets.row_count:
         counts = _count_with_prefix_filter(members, wide_baskets, min_baskets, wide)
     else:
@@ -43,17 +42,26 @@ def frequent_sets(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
     """The sorted sets of two or more `items` in at least `min_baskets`, and their `baskets`.
 
     Sets grow by one item per pass. A basket only proposes a set if it holds two frequent sets that
-    differ in their last item, so each pass reads less than the one before. Baskets are held as
-    arrays of frequent items; with `min_baskets` a fixed share of all baskets, there are at most
-    the mean basket size divided by that share of those, however large the table.
+    differ in their last item, so each pass reads less than the one before. A small basket is held
+    as an array of its items. A wide one is held as one row for each frequent set in it, and grows
+    through joins, so that its work is spread over all tasks.
     """
     pairs = materialize(frequent_pairs(members, min_baskets, wide))
     level = pairs.select(F.array("a").alias("prefix"), F.col("b").alias("item"), "baskets")
+    wide_baskets, in_wide = _wide_baskets(members, wide), None
+    if wide_baskets.row_count:
+        held = materialize(lookup(members, wide_baskets, ["basket"], "left_semi"))
+        begun = lookup(held.select("basket", F.array("item").alias("prefix")), level, ["prefix"])
+        in_wide = begun.join(held, ["basket", "item"], "left_semi").drop("baskets")
+        members = lookup(members, wide_baskets, ["basket"], "left_anti")
     occurrences = _item_lists(members).withColumn("prefix", F.slice("rest", 1, 0))
     levels = [level]
     while True:
         occurrences = materialize(_still_growing(_extend_prefixes(occurrences), level))
         proposed = _extend_prefixes(occurrences).select("prefix", F.explode("rest").alias("item"))
+        if in_wide is not None:
+            in_wide = materialize(_grow_in_wide_baskets(in_wide, level))
+            proposed = proposed.union(in_wide.select("prefix", "item"))
         counted = _count(proposed).where(F.col("baskets") >= min_baskets)
         level, found = materialize_measured(counted, sets=F.count("*"))
         levels.append(level)
@@ -63,6 +71,23 @@ def frequent_sets(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
             return union_by_name(levels).select(items, "baskets")
 
 
+def _wide_baskets(members: DataFrame, wide: int) -> LookupTable:
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return LookupTable.of(sizes.where(F.col("size") > wide))
+
+
+def _grow_in_wide_baskets(sets: DataFrame, level: DataFrame) -> DataFrame:
+    """Extend each frequent set of a `basket` by the items that extend the set without its first."""
+    frequent = LookupTable.of(level.select("prefix", "item"))
+    held = materialize(lookup(sets, frequent, ["prefix", "item"], "left_semi"))
+    whole = F.array_append("prefix", F.col("item"))
+    tail = F.slice(whole, 2, F.size("prefix")).alias("tail")
+    stems = held.select("basket", "prefix", whole.alias("whole"), tail)
+    proposed = lookup(stems, frequent.named("tail", "item"), ["tail"])
+    present = proposed.join(held, ["basket", "prefix", "item"], "left_semi")
+    return present.select("basket", F.col("whole").alias("prefix"), "item")
+
+
 def _still_growing(occurrences: DataFrame, level: DataFrame) -> DataFrame:
     """Keep in `rest` the items that make `prefix` a frequent set; it takes two to grow further."""
     extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))

@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -16,12 +16,17 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 16
 
+# About so many ranges cover a batch's keys. Fewer would only be wider.
+_KEY_RANGES = 64
+_LONGEST_PREFIX = 12
+
 
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that `rows` take as a hash table."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))
     for field in rows.schema:
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return F.coalesce(F.sum(size), F.lit(0))
 
@@ -37,7 +42,12 @@ def probably_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFram
     joined. The batch's keys are packed into a Bloom filter with a fixed number of 64-bit words,
     which is within the broadcast limit for any batch. At the default limit, ten million keys let
     about 1% of the other rows through; far more keys only make the filter less selective.
+
+    A table beyond the broadcast limit is first narrowed to the ranges that the batch's text keys
+    lie in. Parquet's statistics then spare Spark the row groups and pages outside those ranges.
     """
+    if _estimated_bytes(stored) > _broadcast_limit(batch):
+        stored = stored.where(_any_of([F.col(key).between(*r) for r in _key_ranges(batch, key)]))
     words = max(1, _broadcast_limit(batch) // _BYTES_PER_ROW)
     word = F.pmod(F.xxhash64(key), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`) >> {n} & 63)" for n in (0, 6, 12, 18)))
@@ -46,6 +56,25 @@ def probably_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFram
     return stored.join(F.broadcast(bloom), is_set, "left_semi")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _key_ranges(batch: DataFrame, key: str) -> list[tuple[str, str]]:
+    """The least and greatest key for each prefix, of the greatest length that gives few of them."""
+    prefixes = [F.substring(key, 1, length) for length in range(_LONGEST_PREFIX + 1)]
+    counts = batch.agg(*map(F.approx_count_distinct, prefixes)).first()
+    finest = [prefix for prefix, count in zip(prefixes, counts) if count <= _KEY_RANGES][-1]
+    return [row[1:] for row in batch.groupBy(finest).agg(F.min(key), F.max(key)).collect()]
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree, because Spark and Parquet recurse through a condition."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Exactly the stored rows whose key occurs in `batch`."""
     keys = batch.select(key).distinct()
@@ -88,8 +117,9 @@ def lookup(
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     ways = F.coalesce("_ways", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways)
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), ways)
     salted = rows.join(hot_keys, keys, "left").select(*rows.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copies = table.join(hot_keys, keys, "left").select(*table.columns, every_salt.alias("_salt"))

@@ -28,8 +28,8 @@ class Inserted:
 def unseen_lines(lines: DataFrame, stored: DataFrame, order: Sequence[str] = LINEAGE) -> DataFrame:
     """For each line key that `stored` lacks, the first of `lines` by `order`.
 
-    Only the key column of `stored` is read, but all of it: a resent line may carry another date,
-    so no part of the table can be ruled out.
+    Only the key column of `stored` is read, and of a large table only the ranges of these keys.
+    Dates rule nothing out, since a resent line may carry another one.
     """
     keyed = with_line_key(lines)
     known = probably_matching(stored.select(KEY), keyed, KEY)
@@ -60,7 +60,8 @@ def insert_if_absent(table: Table, lines: DataFrame, order: Sequence[str] = LINE
     """
     while True:
         base = table.snapshot()
-        draft = table.draft(unseen_lines(lines, table.read(base.parts), order))
+        unseen = unseen_lines(lines, table.read(base.parts), order)
+        draft = table.draft(unseen.sortWithinPartitions(KEY))
         if not draft.row_count:
             table.discard(draft)
             return Inserted()
