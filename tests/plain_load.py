@@ -1,10 +1,12 @@
 """The load's rules in plain, slow Python, one character and one row at a time, to test against."""
 
 import re
+from contextlib import suppress
 from datetime import UTC, datetime
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 
 from tests.samples import key_of
+from tillhouse.functions.dates import DATE_FORMATS, ISO_FORMAT
 from tillhouse.schema import (
     KEY,
     LENGTH_LIMITS,
@@ -17,10 +19,20 @@ from tillhouse.schema import (
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _ISO = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?(Z|[+-]\d\d:\d\d)?)?"
 _MONTH_FIRST = r"(\d\d?)/(\d\d?)/(\d{4})(?: (\d\d?):(\d\d)(?::(\d\d))?)?"
+_CLOCK = r"( \d\d?:\d\d(:\d\d)?( [AP]M)?)?"
+_DATE_PARTS = {
+    "yyyy": (r"\d{4}", "%Y"),
+    "yy": (r"\d\d", "%y"),
+    "MMM": ("[a-z]{3}", "%b"),
+    "MM": (r"\d\d", "%m"),
+    "M": (r"\d\d?", "%m"),
+    "dd": (r"\d\d", "%d"),
+    "d": (r"\d\d?", "%d"),
+}
 
 
 def is_listed(name: str) -> bool:
-    return name.endswith(".csv") and "/" not in name and name[0] not in "._"
+    return name.endswith(".csv") and "/" not in name and name[0] != "."
 
 
 def parse_csv(text: str) -> tuple[list[list[str]], bool]:
@@ -63,9 +75,9 @@ def scan(name: str, text: str) -> tuple[str, list[dict]]:
     header = header_of(text)
     if header is None:
         return "empty", []
-    if not set(REQUIRED_COLUMNS) <= set(header):
-        return "missing_column", []
     records, unclosed = parse_csv(text)
+    if not set(REQUIRED_COLUMNS) <= set(header[:-1] if unclosed and len(records) == 1 else header):
+        return "missing_column", []
     if unclosed or any(len(record) > len(header) for record in records):
         return "malformed", []
     padded = [record + [""] * len(header) for record in records[1:]]
@@ -104,6 +116,33 @@ def clean_date(text: str | None) -> datetime | None:
     return None
 
 
+def read_date(text: str, date_format: str) -> datetime | None:
+    """The instant that one guessed format gives a value, if it reads it."""
+    text = text.strip(" ")
+    if date_format == ISO_FORMAT:
+        return clean_date(text) if re.fullmatch(_ISO, text, re.ASCII) else None
+    shape, directives = (
+        re.sub("y+|M+|d+", lambda part: _DATE_PARTS[part[0]][side], date_format) for side in (0, 1)
+    )
+    if re.fullmatch(shape.replace(".", "[.]") + _CLOCK, text, re.ASCII | re.IGNORECASE):
+        for clock in ("", " %H:%M", " %H:%M:%S", " %I:%M %p", " %I:%M:%S %p"):
+            with suppress(ValueError):
+                return datetime.strptime(text, directives + clock).replace(tzinfo=UTC)
+    return None
+
+
+def rescue(name: str, text: str) -> list[dict]:
+    """A rejected file's cleaned rows, if some date format makes it loadable."""
+    raw = scan(name, text)[1] if stage(name, text)[0] == "fatal_value" else []
+    dates = {row["invoicedate"] for row in raw} - set(MISSING_TOKENS)
+    for date_format in (ISO_FORMAT, *DATE_FORMATS):
+        if all(read_date(date, date_format) for date in dates):
+            iso = {date: read_date(date, date_format).isoformat() for date in dates}
+            cleaned = [clean(row | {"invoicedate": iso.get(row["invoicedate"], "")}) for row in raw]
+            return [] if any(fatal for _, fatal in cleaned) else [row for row, _ in cleaned]
+    return []
+
+
 def clean(raw: dict) -> tuple[dict, bool]:
     """The typed row, and whether it has a fatal value."""
     row = raw | {name: "Unknown" for name in TEXT_COLUMNS if raw[name] in MISSING_TOKENS}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import plain_load
 from tests.comparing import assert_records, assert_rows, rows_of
 from tests.samples import at, raw_frame, read_dataset
+from tillhouse.functions.dates import DATE_FORMATS, readings
 from tillhouse.functions.fields import has_more_places
 from tillhouse.operators.cleaning import clean_lines, fatal_values, reject_bad_files
 from tillhouse.operators.columns import conform_columns
@@ -192,3 +193,19 @@ def test_inference_leaves_month_first_exports_as_they_are(spark, small_dataset):
     raw = raw_lines(spark, small_dataset)
     accepted, _ = reject_bad_files(clean_lines(raw))
     assert accepted.exceptAll(clean_lines(standardize_dates(raw)).drop("fatal")).isEmpty()
+
+
+def test_quantities_are_cut_however_many_nines_precede_an_exponent(spark):
+    nines = "9" * 40
+    cases = {f"9.{nines}e-1": 0, f"-{nines}e-39": -9, f"1.{nines}E2": 199, "0e999999999": 0}
+    check_column(spark, "quantity", cases | {"+.5e1": 5, "-0.5": 0, "21474836.48e2": FATAL})
+
+
+def test_each_date_format_reads_what_plain_python_reads(spark):
+    days = ["12/1/10", "1/2/69", "31/1/68", "13/1/2010", "1.2.2024", "2-29-2023", "2024/2/29"]
+    days += ["01-Dec-2010", "1-dEC-2010", "1-Dez-2010", "20101201", "20101301", "2010121", "1x2x2024"]
+    times = ["", " 8:26", " 8:26 AM", " 12:05 am", " 12:05:09 PM", " 13:00 PM", " 0:30 AM", " 24:00"]
+    texts = [f" {day}{time} " for day in days for time in times]
+    found = spark.createDataFrame(texts, "string").select("value", readings(F.col("value")))
+    expected = {text: tuple(plain_load.read_date(text, f) for f in DATE_FORMATS) for text in texts}
+    assert dict(rows_of(found)) == expected

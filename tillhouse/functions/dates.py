@@ -1,28 +1,67 @@
 """Reading instants from text. A time without an offset is UTC, whatever the session's zone."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.binding import bind
+
 _YEAR = r"(?!0000)\d{4}"
 _ISO = (
     rf"\A{_YEAR}-\d\d-\d\d"
     r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 )
 _TIME_OF_DAY = r"(?<time>(?: \d\d?:\d\d(?::\d\d)?)?)"
-_DATE_PARTS = {"yyyy": rf"(?<year>{_YEAR})", "M": r"(?<month>\d\d?)", "d": r"(?<day>\d\d?)"}
+_TWELVE_HOUR_TIME = r"(?i) (0?[1-9]|1[0-2])(:\d\d(?::\d\d)?) ([AP])M\z"
+_DATE_PARTS = {
+    "yyyy": rf"(?<year>{_YEAR})",
+    "yy": r"(?<year>\d\d)",
+    "MMM": r"(?<month>[A-Za-z]{3})",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    ".": r"\.",
+}
+_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+# Two-digit years from this one on are of the 20th century, earlier ones of the 21st.
+_FIRST_SHORT_YEAR = "69"
 
-# The ways tills write a date besides ISO 8601, which is always understood. Each may be followed
-# by a space and H:mm or H:mm:ss. The first is the default.
-DATE_FORMATS = ("M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "d-M-yyyy", "M-d-yyyy", "yyyy/M/d")
+ISO_FORMAT = "yyyy-MM-dd"
+
+# The ways tills write a date besides ISO 8601, the most preferred first. Each may be followed by a
+# space and H:mm or H:mm:ss. The first is the default; the others are read only where guessed.
+DATE_FORMATS = (
+    "M/d/yyyy",
+    "d/M/yyyy",
+    "M/d/yy",
+    "d/M/yy",
+    "M.d.yyyy",
+    "d.M.yyyy",
+    "M-d-yyyy",
+    "d-M-yyyy",
+    "yyyy/M/d",
+    "d-MMM-yyyy",
+    "yyyyMMdd",
+)
 DEFAULT_DATE_FORMAT = DATE_FORMATS[0]
 
 
-def _pattern(date_format: str) -> str:
+def _year_first(text: Column, date_format: str) -> tuple[Column, Column]:
+    """Whether text is in the format, and if so, the text with its parts as year-month-day."""
     if date_format not in DATE_FORMATS:
         raise ValueError(f"Unknown date format {date_format!r}; choose from {DATE_FORMATS}")
-    separator = next(character for character in date_format if not character.isalpha())
-    date = f"[{separator}]".join(_DATE_PARTS[part] for part in date_format.split(separator))
-    return rf"\A{date}{_TIME_OF_DAY}\z"
+    date = re.sub(r"y+|M+|d+|\.", lambda part: _DATE_PARTS[part[0]], date_format)
+    pattern = rf"\A{date}{_TIME_OF_DAY}\z"
+    reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}${time}")
+    if "yyyy" not in date_format:
+        reordered = F.concat(F.when(reordered < _FIRST_SHORT_YEAR, "20").otherwise("19"), reordered)
+    if "MMM" in date_format:
+        month = F.array_position(F.lit(_MONTHS), F.lower(F.substring(reordered, 6, 3)))
+        reordered = F.overlay(reordered, month.cast("string"), 6, 3)
+    return text.rlike(pattern), reordered
 
 
 def _as_utc(local: Column) -> Column:
@@ -40,10 +79,9 @@ def parse_iso_timestamp(field: Column) -> Column:
 
 
 def parse_formatted_timestamp(field: Column, date_format: str) -> Column:
-    """The instant of text in one of `DATE_FORMATS`, else null."""
-    text, pattern = F.trim(field), _pattern(date_format)
-    reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}${time}")
-    return F.when(text.rlike(pattern), _as_utc(reordered)).try_cast("timestamp")
+    """The instant of text in one of `DATE_FORMATS` with a 24-hour clock, else null."""
+    fits, reordered = _year_first(F.trim(field), date_format)
+    return F.when(fits, _as_utc(reordered)).try_cast("timestamp")
 
 
 def parse_timestamp(field: Column, date_format: str = DEFAULT_DATE_FORMAT) -> Column:
@@ -51,8 +89,15 @@ def parse_timestamp(field: Column, date_format: str = DEFAULT_DATE_FORMAT) -> Co
     return F.coalesce(parse_iso_timestamp(field), parse_formatted_timestamp(field, date_format))
 
 
-def rewrite_in_default_format(field: Column, date_format: str) -> Column:
-    """Text in `date_format` with its parts put in the default order; null for any other text."""
-    text, pattern = F.trim(field), _pattern(date_format)
-    reordered = F.regexp_replace(text, pattern, "${month}/${day}/${year}${time}")
-    return F.when(text.rlike(pattern), reordered)
+def readings(field: Column) -> Column:
+    """An array with the instant that each of `DATE_FORMATS` reads, AM and PM included, or null."""
+
+    def in_every_format(text: Column) -> Column:
+        reordered = F.array(*(F.when(*_year_first(text, name)) for name in DATE_FORMATS))
+        return F.transform(reordered, lambda local: _as_utc(local).try_cast("timestamp"))
+
+    text = F.trim(field)
+    hour, rest, half = (F.regexp_extract(text, _TWELVE_HOUR_TIME, group) for group in (1, 2, 3))
+    hour = hour.try_cast("int") % 12 + F.when(F.upper(half) == "P", 12).otherwise(0)
+    converted = F.concat(F.regexp_replace(text, _TWELVE_HOUR_TIME, " "), hour.cast("string"), rest)
+    return bind(F.when(text.rlike(_TWELVE_HOUR_TIME), converted).otherwise(text), in_every_format)

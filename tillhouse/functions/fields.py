@@ -48,10 +48,18 @@ def coerce_decimal(field: Column, stored_type: DecimalType) -> Column:
 
 def coerce_int(field: Column) -> Column:
     """The number cut toward zero; 0 if missing or junk; null if it cannot be stored."""
-    # Keeping one decimal stops a long run of nines from being rounded up before it is cut.
-    shortened = F.regexp_replace(F.trim(field), r"(?<=\.\d)\d++\z", "")
-    unusual = bind(shortened, lambda text: _any_text_as_decimal(text, DecimalType(38, 28)))
-    return F.when(field.rlike(_USUAL_INT), field.try_cast("int")).otherwise(unusual.try_cast("int"))
+    unusual = bind(F.trim(field), _any_text_as_int)
+    return F.when(field.rlike(_USUAL_INT), field.try_cast("int")).otherwise(unusual)
+
+
+def _any_text_as_int(text: Column) -> Column:
+    """The digits are cut as text, because any cast would round a long run of nines up first."""
+    digits, point = _digits_and_point(text)
+    magnitude = F.abs(text.try_cast("double"))
+    sign = F.when(text.startswith("-"), "-0").otherwise("0")
+    whole = F.concat(sign, F.rpad(digits, point.cast("int"), F.lit("0"))).try_cast("int")
+    number = F.when(magnitude < _NEGLIGIBLE, 0).when(magnitude < _UNSTORABLE, whole)
+    return F.when(is_number(text), number).when(~is_infinite(text), 0)
 
 
 def _any_text_as_decimal(text: Column, stored_type: DecimalType) -> Column:
@@ -70,9 +78,14 @@ def coerce_number(field: Column, stored_type: DataType) -> Column:
 
 def has_more_places(number: Column, places: int) -> Column:
     """Whether a number has a non-zero digit beyond `places` decimals, judged from its text."""
+    digits, point = _digits_and_point(number)
+    significant = F.length(F.regexp_extract(digits, r"\A\d*[1-9]", 0))
+    return (significant > 0) & (significant - point > places)
+
+
+def _digits_and_point(number: Column) -> tuple[Column, Column]:
+    """A number's digits, and how many of them its exponent leaves before the decimal point."""
     whole = F.regexp_extract(number, r"\A *[+-]?(\d*)", 1)
     fraction = F.regexp_extract(number, r"\.(\d*)", 1)
-    exponent = F.nullif(F.regexp_extract(number, r"[eE]([+-]?\d+)", 1), F.lit(""))
-    significant = F.length(F.regexp_extract(F.concat(whole, fraction), r"\A\d*[1-9]", 0))
-    used = significant - F.length(whole) - F.coalesce(exponent.cast("double"), F.lit(0))
-    return (significant > 0) & (used > places)
+    exponent = F.regexp_extract(number, r"[eE]([+-]?\d+)", 1).try_cast("double")
+    return F.concat(whole, fraction), F.length(whole) + F.coalesce(exponent, F.lit(0))
