@@ -11,12 +11,15 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import assert_rows
 from tests.samples import at, core_frame, keys_in, line, staged_frame
+from tillhouse.operators.dedup import with_line_key
+from tillhouse.operators.joins import probably_matching
 from tillhouse.plans.compaction import compact_by_month, read_with_folders
 from tillhouse.plans.corrections import upsert_corrections
 from tillhouse.plans.promotion import insert_if_absent
 from tillhouse.plans.publishing import refresh_dashboard
 from tillhouse.plans.rollups import DailyRollup
 from tillhouse.schema import CORE_SCHEMA
+from tillhouse.session import settings
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.table import Table, TableChanged
@@ -232,3 +235,54 @@ def test_a_refresh_replaces_all_panels_or_none(spark, warehouse, tmp_path):
     with pytest.raises(PySparkException):
         refresh_dashboard(spark, warehouse.location)
     assert warehouse.dashboard.snapshot() == published
+
+
+def test_a_correction_rewrites_one_file_and_keeps_its_month(spark, warehouse):
+    core = warehouse.core
+    add(core, *(line(stockcode=code) for code in "ABC"))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        compact_by_month(core)
+    for code in "AB":
+        before = set(core.read().inputFiles())
+        upsert_corrections(core, staged_frame(spark, [line(stockcode=code, quantity=5)]))
+        assert len(before ^ set(core.read().inputFiles())) == 2
+    assert sum(path.endswith(".parquet") for path in core.retired_paths()) == 2
+    core.sweep()
+    assert compact_by_month(core) == 0
+    assert_rows(
+        read_with_folders(core).select("stockcode", "quantity", "month_folder"),
+        [("A", 5, "2024-03"), ("B", 5, "2024-03"), ("C", 1, "2024-03")],
+    )
+
+
+def test_a_compaction_leaves_followers_nothing_to_read(warehouse):
+    core = warehouse.core
+    add(core, line())
+    seen = core.snapshot().version
+    add(core, line(stockcode="B"))
+    compact_by_month(core)
+    assert_rows(core.read_changes(seen, core.snapshot()).select("stockcode", "sign"), [("B", 1)])
+
+
+def test_a_small_batch_reads_few_stored_keys(spark, warehouse, as_if_huge):
+    keys = spark.range(100_000, 180_000, numPartitions=8).select(F.concat("id", F.lit("_A")))
+    warehouse.core.append(keys.toDF("line_item_id"))
+    resent = line(invoice="179999", invoicedate=at("1999-01-01"))
+    batch = staged_frame(spark, [resent, line(invoice="100001"), line(invoice="180000")])
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        known = probably_matching(warehouse.core.read(), with_line_key(batch), "line_item_id")
+        known.collect()
+    scan = known._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 20_000
+    assert insert_if_absent(warehouse.core, batch).row_count == 1
+
+
+def test_overlapping_settings_are_all_given_back(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first, second = settings(spark, {name: 1}), settings(spark, {name: 2})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None

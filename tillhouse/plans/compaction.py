@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.lineage import file_path
+from tillhouse.schema import KEY, TRACED_SCHEMA
 from tillhouse.session import settings
 from tillhouse.sources.table import REWRITTEN, SPLIT_PREFIX, Table, split_value
 
@@ -25,7 +26,8 @@ def compact_by_month(core: Table) -> int:
     """Merge all appended parts into their months' folders; return the number of rows rewritten.
 
     Months that gained no rows are left alone. The new folders replace the old ones in one step,
-    so a stop midway changes nothing, and loads may go on meanwhile.
+    so a stop midway changes nothing, and loads may go on meanwhile. Files are in key order, which
+    lets a load skip most of them.
     """
     parts = core.snapshot().parts
     appended = [part for part in parts if split_value(part) is None]
@@ -35,13 +37,13 @@ def compact_by_month(core: Table) -> int:
     replaced = appended + [part for part in parts if split_value(part) in months]
 
     # Unlike repartitioning, rebalancing splits a peak month over many tasks.
-    lines = core.read(replaced)
+    lines = core.read_as(TRACED_SCHEMA, replaced)
     rows = lines.withColumn("month", month_folder()).hint("rebalance", "month")
     per_core = lines.count() * _BYTES_PER_ROW // core.spark.sparkContext.defaultParallelism
     task_bytes = min(max(per_core, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
     with settings(core.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
-        draft = core.draft(rows.sortWithinPartitions("month", "invoicedate"), REWRITTEN, "month")
-    core.commit(draft, drop=replaced)
+        draft = core.draft(rows.sortWithinPartitions("month", KEY), REWRITTEN, "month")
+    core.commit(draft.changing_nothing(), drop=replaced)
     return draft.row_count
 
 
@@ -49,7 +51,8 @@ def merge_parts(table: Table) -> None:
     """Merge all parts of a smaller table, such as the audit, into one."""
     parts = table.snapshot().parts
     if len(parts) > 1:
-        table.commit(table.draft(table.read(parts).hint("rebalance"), REWRITTEN), drop=parts)
+        draft = table.draft(table.read(parts).hint("rebalance"), REWRITTEN)
+        table.commit(draft.changing_nothing(), drop=parts)
 
 
 def read_with_folders(core: Table) -> DataFrame:

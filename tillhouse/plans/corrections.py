@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import file_path
+from tillhouse.operators.columns import conform_columns
 from tillhouse.operators.dedup import last_per_key, with_line_key
 from tillhouse.operators.joins import lookup, probably_matching
+from tillhouse.plans.compaction import month_folder
 from tillhouse.plans.promotion import keys_untouched
-from tillhouse.schema import KEY, LINE_COLUMNS, LINEAGE
+from tillhouse.schema import KEY, LINE_COLUMNS, LINEAGE, TRACED_SCHEMA
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import REWRITTEN, Table, TableChanged
+from tillhouse.sources.table import REWRITTEN, Snapshot, Table, TableChanged, split_value
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -17,40 +19,56 @@ UNCHANGED = "unchanged"
 
 
 def upsert_corrections(core: Table, staged: DataFrame) -> DataFrame:
-    """Store the last staged version of each line; return the table with each row's `outcome`.
+    """Apply `merge_corrections`, and return the table with each row's `outcome`."""
+    merged, outcomes = merge_corrections(core, staged)
+    return lookup(core.read(merged.parts), outcomes, [KEY], "left").fillna({"outcome": UNCHANGED})
 
-    Only the parts that hold a changed row are rewritten, and they are swapped in one step. So
-    after a stop midway the table is as it was, and merging the same rows again changes nothing.
+
+def merge_corrections(core: Table, staged: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """Store the last staged version of each line; return the new version and the changed keys.
+
+    After a stop midway the table is as it was, and merging the same rows again changes nothing.
     """
     while True:
         base = core.snapshot()
         changes = materialize(_changes(core.read(base.parts), staged))
-        files = [row.file for row in changes.select("file").distinct().collect()]
-        if not files:
-            return _with_outcomes(core.read(base.parts), changes)
-
-        touched = core.parts_holding(filter(None, files), base)
-        kept = lookup(core.read(touched), changes.select(KEY), [KEY], "left_anti")
-        draft = core.draft(kept.unionByName(changes.drop("file")), REWRITTEN)
+        replaces = F.col("file").isNotNull()
+        outcome = F.when(replaces, UPDATED).otherwise(INSERTED).alias("outcome")
+        old = changes.where(replaces).select(KEY, "stored.*", "file")
         try:
-            merged = core.commit(draft, drop=touched, only_if=keys_untouched(core, base, changes))
+            return exchange_rows(core, base, old, changes), changes.select(KEY, outcome)
         except TableChanged:
             continue
-        return _with_outcomes(core.read(merged.parts), changes)
+
+
+def exchange_rows(core: Table, base: Snapshot, old: DataFrame, new: DataFrame) -> Snapshot:
+    """In one step, take the `old` rows out of core, each from its `file`, and put `new` ones in.
+
+    Only the files that hold an old row are rewritten, and compacted rows keep their month folders.
+    Raises `TableChanged` if another writer has touched those files or the new keys since `base`.
+    """
+    files = [row.file for row in old.select("file").distinct().collect()]
+    if not files and new.isEmpty():
+        return base
+    touched, replaced, spared = core.parts_holding(files, base)
+    kept = lookup(core.read_as(TRACED_SCHEMA, replaced), old.select(KEY), [KEY], "left_anti")
+    rows = kept.unionByName(conform_columns(new, TRACED_SCHEMA))
+    if any(map(split_value, touched)):
+        rows = rows.withColumn("month", month_folder()).hint("rebalance", "month")
+        draft = core.draft(rows.sortWithinPartitions("month", KEY), REWRITTEN, "month")
+    else:
+        draft = core.draft(rows, REWRITTEN)
+    draft = core.with_changes(draft, removed=old, added=new)
+    return core.commit(draft, touched, spare=spared, only_if=keys_untouched(core, base, new))
 
 
 def _changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The last versions that differ from the table, with the `file` of the row they replace."""
+    """The last versions that differ from the table, with any `stored` row and its `file`."""
     keyed = with_line_key(staged)
     located = stored.select(KEY, F.struct(*LINE_COLUMNS).alias("stored"), file_path().alias("file"))
     return (
         last_per_key(keyed, [KEY], LINEAGE)
         .join(probably_matching(located, keyed, KEY), KEY, "left")
         .where(~F.struct(*LINE_COLUMNS).eqNullSafe(F.col("stored")))
-        .select(KEY, *LINE_COLUMNS, "file")
+        .select(KEY, *LINE_COLUMNS, *LINEAGE, "stored", "file")
     )
-
-
-def _with_outcomes(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    outcome = F.when(F.isnull("file"), INSERTED).otherwise(UPDATED).alias("outcome")
-    return lookup(lines, changes.select(KEY, outcome), [KEY], "left").fillna({"outcome": UNCHANGED})

@@ -1,4 +1,4 @@
-"""Stored daily summaries that are kept current by reading only a table's new lines."""
+"""Stored daily summaries that are kept current by reading only a table's changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tillhouse.functions.lines import money_sum, revenue
 from tillhouse.operators.columns import union_by_name
 from tillhouse.schema import MONEY
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, signed
 
 _MEASURES = ("lines", "revenue", "profit")
 _SOURCE_VERSION = "source_version"
@@ -36,21 +36,17 @@ class DailyRollup:
         """Upsert the totals that changed since the last refresh from this source.
 
         The summary records which version of the source it reflects, in the same step as the
-        totals, so no load is ever counted twice. After appends only the new parts are read; after
-        a compaction or correction the whole source is.
+        totals, so no load is ever counted twice. Only the rows that were added or corrected since
+        are read; a compaction has none.
         """
         summary, latest = self._totals.table.snapshot(), source.snapshot()
-        counted = set(source.snapshot(summary.marks.get(_SOURCE_VERSION, 0)).parts)
-        only_appended = counted.issubset(latest.parts)
-        unread = latest.without(counted) if only_appended else latest.parts
-
-        by_day = source.read(unread).groupBy(utc_day().alias("day"), self._dimension)
-        fresh = by_day.agg(
-            F.count("*").alias("lines"),
-            money_sum(revenue()).alias("revenue"),
-            money_sum("profit").alias("profit"),
+        changes = source.read_changes(summary.marks.get(_SOURCE_VERSION, 0), latest)
+        added = changes.groupBy(utc_day().alias("day"), self._dimension).agg(
+            F.sum("sign").alias("lines_added"),
+            money_sum(signed(revenue())).alias("revenue_added"),
+            money_sum(signed(F.col("profit"))).alias("profit_added"),
         )
-        changed = self._merge(self._totals.read(summary), fresh, add_up=only_appended)
+        changed = self._merge(self._totals.read(summary), added)
         self._totals.upsert(changed, summary, {_SOURCE_VERSION: latest.version})
 
     def read(self) -> DataFrame:
@@ -68,14 +64,12 @@ class DailyRollup:
         revised = (F.col("lines_added") > 0) & (F.col("lines_added") < F.col("lines"))
         return totals.drop("revision").withColumn("revised", revised)
 
-    def _merge(self, stored: DataFrame, fresh: DataFrame, add_up: bool) -> DataFrame:
-        """The rows that change when `fresh` is added to the stored totals, or takes their place."""
-        before = stored.withColumns({f"old_{name}": F.col(name) for name in _MEASURES})
-        both = union_by_name([before if add_up else before.drop(*_MEASURES), fresh])
-        new = {name: F.zeroifnull(F.sum(name)) for name in _MEASURES}
-        added = {name: new[name] - F.zeroifnull(F.sum(f"old_{name}")) for name in _MEASURES}
+    def _merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The rows that change when amounts are added to the stored totals."""
+        both = union_by_name([stored.select("day", self._dimension, *_MEASURES), added])
+        change = {name: F.zeroifnull(F.sum(f"{name}_added")) for name in _MEASURES}
         merged = both.groupBy("day", self._dimension).agg(
-            *(total.alias(name) for name, total in new.items()),
-            *(change.alias(f"{name}_added") for name, change in added.items()),
+            *((F.zeroifnull(F.sum(name)) + change[name]).alias(name) for name in _MEASURES),
+            *(change[name].alias(f"{name}_added") for name in _MEASURES),
         )
         return merged.where("lines_added != 0 OR revenue_added != 0 OR profit_added != 0")

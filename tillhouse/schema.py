@@ -1,6 +1,7 @@
 """The columns of a sales line, their stored types and limits, and the tables made of them."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -79,6 +80,9 @@ _LINEAGE_FIELDS = [StructField("source_file", StringType()), StructField("source
 CORE_SCHEMA = StructType([StructField(KEY, StringType()), *LINE_SCHEMA])
 STAGING_SCHEMA = StructType([*_LINEAGE_FIELDS, *LINE_SCHEMA])
 
+# Core rows with the lineage that is stored beside them; it is null for adopted rows.
+TRACED_SCHEMA = StructType([*CORE_SCHEMA, *_LINEAGE_FIELDS])
+
 # Fields before cleaning: a blank field is the empty string, a column the file lacks is null.
 RAW_SCHEMA = StructType(
     [*_LINEAGE_FIELDS, *(StructField(name, StringType()) for name in LINE_COLUMNS)]
@@ -102,9 +106,15 @@ AUDIT_SCHEMA = StructType(
         StructField("size_bytes", LongType()),
         StructField("modified_at", TimestampType()),
         StructField("listed_at", TimestampType()),
+        StructField("digest", LongType()),
+        StructField("date_format", StringType()),
+        StructField("fill", StringType()),
+        StructField("infer_dates", BooleanType()),
     ]
 )
 
+RECALLED_FILES_SCHEMA = StructType([AUDIT_SCHEMA["source_file"], AUDIT_SCHEMA["digest"]])
+
 REJECTED_FILES_SCHEMA = StructType(
     [
         StructField("source_file", StringType()),

@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and overridden setting: its own value under None, then that of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -36,16 +41,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside a block, then give the session back as it was.
 
-    Other threads of the session see them too, so use this only for settings that tune speed.
+    Other threads of the session see them too, so use this only for settings that tune speed. Blocks
+    of several threads may overlap in any order: the latest one that is still open holds.
     """
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
+    block = object()
+    with _overrides_lock:
+        for name, value in values.items():
+            if (spark, name) not in _overrides:
+                _overrides[spark, name] = {None: spark.conf.get(name, None)}
+            _overrides[spark, name][block] = str(value)
+            spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in values:
+                _close_override(spark, name, block)
+
+
+def _close_override(spark: SparkSession, name: str, block: object) -> None:
+    layers = _overrides[spark, name]
+    del layers[block]
+    if len(layers) == 1:
+        del _overrides[spark, name]
+    value = next(reversed(layers.values()))
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)

@@ -1,6 +1,6 @@
 """Tables of running totals, in which an upsert writes only the rows that changed."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,17 @@ class KeyedTable:
         revised = StructType([*schema, StructField("revision", LongType())])
         self.table = Table(spark, location, revised).create()
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The current rows, each with the table version that last changed it as `revision`."""
+    def read(
+        self,
+        snapshot: Snapshot | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, each with the table version that last changed it as `revision`.
+
+        `narrow` chooses rows by their keys, before their revisions are compared.
+        """
         parts = (snapshot or self.table.snapshot()).parts
-        rows = self.table.read(parts)
+        rows = narrow(self.table.read(parts))
         return self._current(rows) if len(parts) > 1 else rows
 
     def upsert(
@@ -44,7 +51,7 @@ class KeyedTable:
         rows = conform_columns(rows.withColumn("revision", F.lit(revision)), self.table.schema)
         if folded := self._parts_to_fold(after):
             rows = self._current(rows.union(self.table.read(folded)))
-        draft = self.table.draft(rows, REWRITTEN)
+        draft = self.table.draft(rows.sortWithinPartitions(*self._keys), REWRITTEN)
         self.table.commit(draft, folded, marks, only_if=lambda latest: latest == after)
         self.table.sweep(_GRACE_VERSIONS)
 
