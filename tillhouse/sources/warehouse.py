@@ -1,9 +1,16 @@
 """The warehouse: a folder with the tables that loads write and reports read."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse import schema
-from tillhouse.sources.table import Table
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.sql_views import define_view
+from tillhouse.sources.table import Table, split_value
+
+PANELS = ("kpi", "daily", "products", "countries", "categories")
 
 
 class Warehouse:
@@ -14,16 +21,22 @@ class Warehouse:
     * `audit`: one row for each file that each load looked at.
     * `rejected_files`: the files that the stream of raw records set aside.
     * `dashboard`: the published panels, each in a folder of its own.
+    * `recalled_files`: the files that loads pass over; it exists from the first recall on.
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        def table(name: str, columns: StructType) -> Table:
+            return Table(spark, f"{location}/{name}", columns, on_change=self._update_views)
+
         self.spark = spark
         self.location = location
-        self.staging = Table(spark, f"{location}/staging", schema.STAGING_SCHEMA)
-        self.core = Table(spark, f"{location}/core", schema.CORE_SCHEMA)
-        self.audit = Table(spark, f"{location}/audit", schema.AUDIT_SCHEMA)
-        self.rejected_files = Table(spark, f"{location}/rejected", schema.REJECTED_FILES_SCHEMA)
-        self.dashboard = Table(spark, f"{location}/dashboard", schema.PANEL_SCHEMA)
+        self.staging = table("staging", schema.STAGING_SCHEMA)
+        self.core = table("core", schema.CORE_SCHEMA)
+        self.audit = table("audit", schema.AUDIT_SCHEMA)
+        self.rejected_files = table("rejected", schema.REJECTED_FILES_SCHEMA)
+        self.dashboard = table("dashboard", schema.PANEL_SCHEMA)
+        self.recalled_files = table("recalled", schema.RECALLED_FILES_SCHEMA)
+        self._files, self._database_file = FileSystem(spark, location), f"{location}/sql_database"
 
     @property
     def tables(self) -> tuple[Table, ...]:
@@ -34,3 +47,40 @@ class Warehouse:
         for table in self.tables:
             table.create()
         return self
+
+    def recalled(self) -> DataFrame | None:
+        return self.recalled_files.read() if self.recalled_files.exists() else None
+
+    def publish_sql_tables(self, database: str) -> list[str]:
+        """Let plain SQL read `core`, `staging`, `audit` and each panel in `database`, by name.
+
+        The names are views over the tables' current files. The warehouse remembers the database,
+        and from then on every job that changes a table redefines its views. With a shared metastore
+        all sessions see them; without one, call this once in each new session.
+        """
+        if not re.fullmatch(r"\w+", database):
+            raise ValueError(f"{database!r} is not a plain database name")
+        self.create_tables()
+        if self._database() != database:
+            self._files.write_text(self._database_file, database)
+        return [name for table in self.tables for name in self._update_views(table)]
+
+    def _database(self) -> str | None:
+        exists = self._files.exists(self._database_file)
+        return self._files.read_text(self._database_file) if exists else None
+
+    def _update_views(self, table: Table) -> list[str]:
+        """Point a table's views, if it has any, at its latest version, and return their names."""
+        if not (database := self._database()):
+            return []
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        whole = {self.core: ["core"], self.staging: ["staging"], self.audit: ["audit"]}
+        names = PANELS if table is self.dashboard else whole.get(table, [])
+        shown = None
+        # A slower writer could undo a faster one's views, so each looks again when it is done.
+        while shown != (latest := table.snapshot()):
+            for name in names:
+                parts = [p for p in latest.parts if table in whole or split_value(p) == name]
+                define_view(table, f"{database}.{name}", parts)
+            shown = latest
+        return [f"{database}.{name}" for name in names]
