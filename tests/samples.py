@@ -40,6 +40,13 @@ def drop(folder: Path, name: str, text: str, arrived_at: datetime = at("2024-07-
     upload.replace(path)
 
 
+def spoil_checksum(folder: Path, name: str) -> Path:
+    """Make reads of a short file fail for as long as the returned checksum file is there."""
+    checksums = folder / f".{name}.crc"
+    checksums.write_bytes(b"crc\0" + (512).to_bytes(4) + b"oops")
+    return checksums
+
+
 def keys_in(table: Table) -> list[str]:
     return sorted(row[KEY] for row in table.read().select(KEY).collect())
 
@@ -114,6 +121,7 @@ _ODD_NUMBERS = [
 _FATAL_NUMBERS = [None, "inf", " -Infinity", "4000000000", "1e12"]
 _ODD_DATES = ["", "null", "3/2/2024 8:26", " 2024-02-29 ", "2024-03-01T23:30-02:00", "12/1/2023"]
 _FATAL_DATES = [None, "pending", "2023-02-29", "25/12/2023", " NA "]
+_REGIONAL_DATES = {"_é.csv": "25.12.2023 1:05 pm", "10:30.csv": "1/2/68", "no.csv": "31-Feb-2024"}
 
 
 def _awkward_line(rng: random.Random) -> dict:
@@ -193,4 +201,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "raw_lines": raw,
         "drop_files": dropped,
         "drop_updates": [_awkward_file(rng, name) for name in [*names[20:], "new.csv", "zero.csv"]],
+        "regional_files": dropped + [
+            dropped[1] | {"file_name": name, "csv_text": export(f"R_{n}", "R_0", date=date)}
+            for n, (name, date) in enumerate(_REGIONAL_DATES.items())
+        ],
     }

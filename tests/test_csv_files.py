@@ -13,6 +13,7 @@ from tillhouse.plans.load import preview_folder, scan_folder
 from tillhouse.queries import intake
 from tillhouse.schema import LINE_COLUMNS, REQUIRED_COLUMNS
 from tillhouse.session import settings
+from tillhouse.sources import filesystem
 from tillhouse.sources.csv_export import export_csv
 from tillhouse.sources.drop_folder import WHOLE_FILE_LIMIT, list_files, listing_frame, read_records
 
@@ -30,20 +31,19 @@ def reading(request, spark):
 
 
 def statuses(spark, folder, files):
-    screened = screen_shape(read_records(spark, str(folder), files))
+    screened = screen_shape(read_records(spark, str(folder), files, skip_unreadable=True))
     judged = file_statuses(listing_frame(spark, files), screened.verdicts)
     return dict(judged.select("source_file", "status").collect()), screened.lines.drop("arrived_at")
 
 
-def test_only_visible_csv_files_of_the_folder_itself_are_listed(spark, folder):
+def test_only_visible_csv_files_of_the_folder_itself_are_listed(spark, folder, monkeypatch):
+    monkeypatch.setattr(filesystem, "_PAGE_SIZE", 4)
     (folder / "day=1").mkdir()
     (folder / "folder.csv").mkdir()
-    listed = ["a+b c.csv", "b%20(1).csv", "c[1]{2}*.csv", "d%.csv"]
-    for name in [
-        *listed, "X.CSV", ".x.csv", "_x.csv", "x.csv.tmp", "day=1/x.csv", "folder.csv/x.csv"
-    ]:
+    listed = ["_x.csv", "a+b c.csv", "b%20(1).csv", "c[1]{2}*.csv", "d%.csv", "é+% 10:30.csv"]
+    for name in [*listed, "X.CSV", ".x.csv", "x.csv.tmp", "day=1/x.csv", "folder.csv/x.csv"]:
         (folder / name).write_text(export("1_A"))
-    assert [file.name for file in list_files(spark, str(folder))] == listed
+    assert sorted(file.name for file in list_files(spark, str(folder))) == listed
     assert_rows(scan_folder(spark, str(folder)).select("source_file"), [[name] for name in listed])
 
 
@@ -81,36 +81,39 @@ def test_each_kind_of_broken_file_is_told_apart(spark, folder):
         "wide": (export("1_A") + "," * 7, "malformed"),
         "unclosed": (export("1_A") + '2,"B\n' + "3,C\n" * 50, "malformed"),
         "unclosed_header": (HEADER + ',"Till\n1,A\n', "malformed"),
-        "at 10:30": (export("1_A"), "unreadable"),
+        "unclosed_column": (HEADER.replace("Profit", '"Profit') + "\n1,A\n", "missing_column"),
+        "at 10:30": (export("1_A"), "loaded"),
+        "_late": (export("1_A"), "loaded"),
         "vanished": (export("1_A"), "unreadable"),
     }
     for name, (text, _) in cases.items():
         (folder / f"{name}.csv").write_bytes(text.encode())
     (folder / "latin.csv").write_bytes(export("1_É").encode("latin-1"))
-    files = list_files(spark, str(folder))
+    files = list(list_files(spark, str(folder)))
     (folder / "vanished.csv").unlink()
 
     found, lines = statuses(spark, folder, files)
     expected = {f"{name}.csv": status for name, (_, status) in cases.items()}
     assert found == expected | {"latin.csv": "malformed"}
-    assert lines.isEmpty()
+    assert_rows(lines.select("source_file"), [["at 10:30.csv"], ["_late.csv"]])
 
 
 @pytest.mark.usefixtures("reading")
 def test_random_text_is_cut_as_plain_python_cuts_it(spark, folder):
     rng = random.Random(3)
     pieces = ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "\\", " ", "é🎁", "x" * 25, "\0"]
+    starts = [f"{HEADER}\n"] * 3 + [HEADER, HEADER.replace("Profit", '"Profit')]
     texts = {
-        f"{n}.csv": f"{HEADER}\n" + "".join(rng.choices(pieces, k=rng.randrange(60)))
+        f"{n}.csv": rng.choice(starts) + "".join(rng.choices(pieces, k=rng.randrange(60)))
         for n in range(150)
     }
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
 
     expected = {name: plain_load.scan(name, text) for name, text in texts.items()}
-    found, lines = statuses(spark, folder, list_files(spark, str(folder)))
+    found, lines = statuses(spark, folder, list(list_files(spark, str(folder))))
     assert found == {name: status for name, (status, _) in expected.items()}
-    assert set(found.values()) == {"loaded", "malformed"}
+    assert set(found.values()) == {"loaded", "malformed", "missing_column"}
     assert_records(lines, [row for _, rows in expected.values() for row in rows])
 
 

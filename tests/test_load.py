@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 
 from tests import plain_load
 from tests.comparing import assert_records, assert_rows, rows_of
-from tests.samples import HEADER, at, drop, export, keys_in, line, read_dataset, staged_frame
+from tests.samples import (
+    HEADER,
+    at,
+    drop,
+    export,
+    keys_in,
+    line,
+    read_dataset,
+    spoil_checksum,
+    staged_frame,
+)
 from tillhouse.operators.screening import CleaningOptions
 from tillhouse.plans import load, promotion
 from tillhouse.plans.audit import LoadReport
 from tillhouse.plans.polling import poll_folder
 from tillhouse.plans.publishing import load_and_publish
+from tillhouse.sources import drop_folder
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -105,7 +116,7 @@ def test_load_and_audit_agree_with_plain_python(warehouse, folder, dataset):
 def test_a_backlog_staged_in_waves_loads_the_same(warehouse, folder, monkeypatch, limit):
     for name, text in EXPORTS.items():
         drop(folder, name, text)
-    monkeypatch.setattr(load, limit, 1)
+    monkeypatch.setattr(drop_folder, limit, 1)
     assert run(warehouse, folder) == LoadReport(3, 1, 8, 6)
     assert len(warehouse.staging.snapshot(3).parts) == 2
     assert warehouse.core.read().where("line_item_id = '1001_A1'").first().quantity == 2
@@ -194,6 +205,30 @@ def test_a_file_edited_within_the_same_clock_tick_is_read_again(spark, warehouse
     assert next(polls).rows_inserted == 1
 
 
+def test_polls_retry_rejected_files_after_a_quiet_repair_or_with_other_options(warehouse, folder):
+    drop(folder, "day_first.csv", export("1_A", date="25/12/2023"))
+    drop(folder, "typo.csv", export("2_A", date="2024-O3-01"))
+    assert run(warehouse, folder, only_changed=True) == LoadReport(2, 2, 0, 0)
+    drop(folder, "typo.csv", export("2_A", date="2024-03-01"))
+    assert run(warehouse, folder, only_changed=True) == LoadReport(1, 0, 1, 1)
+    guessing = CleaningOptions(infer_dates=True)
+    assert run(warehouse, folder, options=guessing, only_changed=True) == LoadReport(2, 0, 2, 1)
+
+
+def test_reading_a_folder_names_every_rejected_file(spark, folder, caplog):
+    for number in range(25):
+        drop(folder, f"{number}.csv", export("1_A", date="soon"))
+    assert load.read_folder(spark, str(folder)).isEmpty()
+    assert all(f"Rejected {number}.csv: fatal_value" in caplog.text for number in range(25))
+
+
+def test_a_scan_fails_on_a_file_that_it_cannot_read(spark, folder):
+    drop(folder, "a.csv", export("1_A"))
+    spoil_checksum(folder, "a.csv")
+    with pytest.raises(Exception, match=r"FAILED_READ_FILE.*a\.csv"):
+        load.scan_folder(spark, str(folder))
+
+
 def test_polls_pause_for_a_minute_by_default(spark, warehouse, folder):
     polls = poll_folder(spark, str(folder), warehouse.location)
     with mock.patch("tillhouse.plans.polling.time") as clock:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.models.categories import classify_categories
 from tillhouse.models.forecast import forecast_category_revenue
@@ -13,7 +13,7 @@ from tillhouse.models.segments import customer_segments
 from tillhouse.models.unusual_invoices import score_unusual_invoices
 from tillhouse.operators.cleaning import fatal_values
 from tillhouse.operators.date_formats import infer_file_date_format
-from tillhouse.plans.load import scan_folder
+from tillhouse.plans.load import folder_records, scan_folder
 from tillhouse.reports import (
     baskets,
     customers,
@@ -25,15 +25,14 @@ from tillhouse.reports import (
     reconciliation,
     trends,
 )
-from tillhouse.sources.drop_folder import list_files, read_as_archive
 
 
 def _distinct_estimates(lines: DataFrame) -> DataFrame:
     return estimates.distinct_estimates(estimates.distinct_sketches(lines))
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_as_archive(spark, folder, list_files(spark, folder))
+def _header_drift(records: DataFrame) -> DataFrame:
+    return intake.header_drift(intake.headers_as_archive(records))
 
 
 _CORE_REPORTS = (
@@ -100,7 +99,7 @@ CHECKS = {
     "rejected_revenue": (quality.rejected_revenue, scan_folder),
     "coercions": (quality.coercion_audit, scan_folder),
     "date_formats": (infer_file_date_format, scan_folder),
-    "header_drift": (intake.header_drift, _whole_files),
-    "duplicate_files": (intake.duplicate_files, _whole_files),
-    "late_arrivals": (intake.late_arrivals, _whole_files),
+    "header_drift": (_header_drift, folder_records),
+    "duplicate_files": (intake.files_with_duplicate_records, folder_records),
+    "late_arrivals": (intake.late_records, folder_records),
 }

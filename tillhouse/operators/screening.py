@@ -1,12 +1,13 @@
 """Deciding which CSV files may load. A file loads whole or not at all."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import clean_lines
-from tillhouse.operators.date_formats import standardize_dates
+from tillhouse.operators.date_formats import infer_file_date_format, standardize_dates
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import LINE_COLUMNS, LINEAGE, UNKNOWN
 from tillhouse.session import settings
@@ -19,6 +20,7 @@ MISSING_COLUMN = "missing_column"
 MALFORMED = "malformed"
 FATAL_VALUE = "fatal_value"
 UNREADABLE = "unreadable"
+RECALLED = "recalled"
 
 # Spark weighs every file at 4 MB or more, which would give one task all the larger small files.
 # Opening a file really costs about as much as cleaning this much text.
@@ -35,7 +37,10 @@ class CleaningOptions:
 
 @dataclass(frozen=True)
 class Screened:
-    """The `lines` of the files that pass, and `verdicts`: each file's status and records."""
+    """The `lines` of the files that pass, and the `verdicts` on all files.
+
+    A verdict has a `status`, the number of `records`, their `digest` and any guessed `date_format`.
+    """
 
     lines: DataFrame
     verdicts: DataFrame
@@ -48,10 +53,34 @@ def screen_shape(records: DataFrame) -> Screened:
 
 def screen_values(records: DataFrame, options: CleaningOptions = CleaningOptions()) -> Screened:
     """Pass the files that are also free of fatal values, with their lines cleaned and typed."""
-    raw = fields_of_records(records)
     if options.infer_dates:
-        raw = standardize_dates(_parse_once(raw))
-    return _screen(clean_lines(raw, options.fill))
+        return screen_guessing_dates(records, infer_file_date_format, options.fill)
+    return _screen(clean_lines(fields_of_records(records), options.fill))
+
+
+def screen_guessing_dates(
+    records: DataFrame, guess: Callable[[DataFrame], DataFrame], fill: str = UNKNOWN
+) -> Screened:
+    """Like `screen_values`, with each file's dates in the `date_format` that `guess` gives it."""
+    raw = _parse_once(fields_of_records(records))
+    formats = materialize(guess(raw.where(is_record())).select("source_file", "date_format"))
+    screened = _screen(clean_lines(materialize(standardize_dates(raw, formats)), fill))
+    verdicts = screened.verdicts.drop("date_format").join(formats, "source_file", "left")
+    return Screened(screened.lines, verdicts)
+
+
+def without_recalled(screened: Screened, recalled: DataFrame | None) -> Screened:
+    """Hold back the files that still have the `digest` with which they were recalled."""
+    if recalled is None:
+        return screened
+    same = ["source_file", "digest"]
+    flags = recalled.select(*same, F.lit(RECALLED).alias("override")).distinct()
+    verdicts = screened.verdicts.join(flags, same, "left")
+    held = verdicts.where(F.col("override").isNotNull()).select("source_file")
+    return Screened(
+        lookup(screened.lines, held, ["source_file"], "left_anti"),
+        verdicts.withColumn("status", F.coalesce("override", "status")).drop("override"),
+    )
 
 
 def file_status() -> Column:
@@ -74,7 +103,10 @@ def _parse_once(rows: DataFrame) -> DataFrame:
 def _screen(flagged: DataFrame) -> Screened:
     rows = _parse_once(flagged)
     verdicts = rows.groupBy("source_file").agg(
-        file_status().alias("status"), F.count_if(is_record()).alias("records")
+        file_status().alias("status"),
+        F.count_if(is_record()).alias("records"),
+        F.bit_xor("record_hash").alias("digest"),
+        F.lit(None).cast("string").alias("date_format"),
     )
     rejected = verdicts.where(F.col("status") != LOADED).select("source_file")
     lines = rows.where(is_record()).select(*LINEAGE, *LINE_COLUMNS, "arrived_at")

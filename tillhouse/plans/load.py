@@ -5,13 +5,21 @@ running it again, and several loads may work on one warehouse at the same time.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import clean_lines
-from tillhouse.operators.screening import CleaningOptions, screen_shape, screen_values
+from tillhouse.operators.columns import union_by_name
+from tillhouse.operators.screening import (
+    CleaningOptions,
+    Screened,
+    screen_shape,
+    screen_values,
+    without_recalled,
+)
 from tillhouse.plans.audit import (
     LoadReport,
     changed_files,
@@ -22,37 +30,56 @@ from tillhouse.plans.audit import (
 from tillhouse.plans.promotion import promote
 from tillhouse.schema import LINE_COLUMNS
 from tillhouse.sources.csv_records import fields_of_records, is_record
-from tillhouse.sources.drop_folder import DroppedFile, list_files, listing_frame, read_records
+from tillhouse.sources.drop_folder import (
+    DroppedFile,
+    in_waves,
+    list_files,
+    listing_frame,
+    read_records,
+    stored_listing,
+    unless_empty,
+)
 from tillhouse.sources.filesystem import escape_glob
-from tillhouse.sources.scratch import scratch_folder, scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A backlog is staged in waves of at most this size, which bounds each plan and its scratch space.
-FILES_PER_WAVE = 200_000
-BYTES_PER_WAVE = 4 * 1024**4
+Screen = Callable[[DataFrame], Screened]
+
+
+def folder_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all the folder's files, stored wave by wave."""
+    return union_by_name(materialize(records) for _, records in _read_waves(spark, folder))
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The raw fields of the folder's well-formed files, matched by name and tagged with lineage."""
-    records = read_records(spark, folder, list_files(spark, folder))
-    return screen_shape(records).lines.drop("arrived_at")
+    waves = (screen_shape(records).lines for _, records in _read_waves(spark, folder))
+    return union_by_name(waves).drop("arrived_at")
 
 
 def read_folder(
-    spark: SparkSession, folder: str, options: CleaningOptions = CleaningOptions()
+    spark: SparkSession,
+    folder: str,
+    options: CleaningOptions = CleaningOptions(),
+    recalled: DataFrame | None = None,
 ) -> DataFrame:
-    """The cleaned lines of the folder's loadable files, for targets other than the warehouse."""
-    files = list_files(spark, folder)
-    screened = screen_values(read_records(spark, folder, files), options)
-    log_rejections(file_statuses(listing_frame(spark, files), screened.verdicts))
-    return screened.lines.drop("arrived_at")
+    """The cleaned lines of the folder's loadable files, for jobs other than the load.
+
+    The log names every file that is left out. One that cannot be read is an error.
+    """
+    waves = []
+    for files, records in _read_waves(spark, folder):
+        screened = without_recalled(screen_values(records, options), recalled)
+        log_rejections(file_statuses(listing_frame(spark, files), screened.verdicts))
+        waves.append(screened.lines)
+    return union_by_name(waves).drop("arrived_at")
 
 
 def preview_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the folder, cleaned as a load cleans it, but with no file rejected."""
-    raw = fields_of_records(read_records(spark, folder, list_files(spark, folder)))
+    raw = fields_of_records(folder_records(spark, folder))
     return clean_lines(raw.where(is_record())).select(*LINE_COLUMNS)
 
 
@@ -63,8 +90,8 @@ def stage_files(
     warehouse = Warehouse(spark, location).create_tables()
     listed_at, files = datetime.now(UTC), list_files(spark, folder)
     with scratch_scope(spark):
-        verdicts = _stage(warehouse, folder, files, options)
-        return record_load(warehouse, files, listed_at, verdicts)
+        statuses = stage(warehouse, folder, files, partial(screen_values, options=options))
+        return record_load(warehouse, statuses, listed_at, options)
 
 
 def run_load(
@@ -77,42 +104,46 @@ def run_load(
     """Stage the folder's files and promote them, with whatever an earlier run left in staging.
 
     A folder without CSV files leaves the warehouse untouched. `only_changed` skips the files that
-    the audit shows to have been judged in their present state, which changes no result.
+    the audit shows to have been judged as they are now; see `changed_files`.
     """
     warehouse = Warehouse(spark, location).create_tables()
-    listed_at, files = datetime.now(UTC), list_files(spark, folder)
+    listed_at, files = datetime.now(UTC), unless_empty(list_files(spark, folder))
     if not files:
         logger.warning("There are no CSV files in %s", folder)
         return LoadReport()
     with scratch_scope(spark):
         if only_changed:
-            files = changed_files(warehouse, files)
+            listing = stored_listing(spark, files)
+            files = unless_empty(changed_files(warehouse, folder, listing, options))
         if not files:
             return LoadReport(rows_inserted=promote(warehouse).row_count)
-        verdicts = _stage(warehouse, folder, files, options)
-        return record_load(warehouse, files, listed_at, verdicts, promote(warehouse))
+        statuses = stage(warehouse, folder, files, partial(screen_values, options=options))
+        return record_load(warehouse, statuses, listed_at, options, promote(warehouse))
 
 
-def _stage(
-    warehouse: Warehouse, folder: str, files: Sequence[DroppedFile], options: CleaningOptions
+def stage(
+    warehouse: Warehouse, folder: str, files: Iterable[DroppedFile], screen: Screen
 ) -> DataFrame:
-    """Append the loadable files to staging, and return the verdicts on all files."""
+    """Append the files that pass the `screen` to staging, and return the statuses of all."""
     spark = warehouse.spark
-    verdicts = f"{scratch_folder(spark)}/verdicts"
-    for wave in _in_waves(files):
+    stored = f"{scratch_folder(spark)}/statuses"
+    for wave in in_waves(files):
         with scratch_scope(spark):
-            screened = screen_values(read_records(spark, folder, wave), options)
-            warehouse.staging.append(screened.lines)
-            screened.verdicts.write.parquet(verdicts, mode="append")
-    return spark.read.schema(screened.verdicts.schema).parquet(escape_glob(verdicts))
-
-
-def _in_waves(files: Sequence[DroppedFile]) -> Iterator[list[DroppedFile]]:
-    wave, size = [], 0
-    for file in files:
-        if len(wave) >= FILES_PER_WAVE or size >= BYTES_PER_WAVE:
-            yield wave
-            wave, size = [], 0
-        wave.append(file)
-        size += file.size_bytes
-    yield wave
+            lines, statuses = screen_wave(warehouse, folder, wave, screen)
+            warehouse.staging.append(lines)
+            statuses.write.parquet(stored, mode="append")
+    return spark.read.schema(statuses.schema).parquet(escape_glob(stored))
+
+
+def screen_wave(
+    warehouse: Warehouse, folder: str, files: list[DroppedFile], screen: Screen
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files that pass and are not recalled, and the statuses of all the files."""
+    records = read_records(warehouse.spark, folder, files, skip_unreadable=True)
+    screened = without_recalled(screen(records), warehouse.recalled())
+    return screened.lines, file_statuses(listing_frame(warehouse.spark, files), screened.verdicts)
+
+
+def _read_waves(spark: SparkSession, folder: str) -> Iterator[tuple[list[DroppedFile], DataFrame]]:
+    for files in in_waves(list_files(spark, folder)):
+        yield files, read_records(spark, folder, files)

@@ -24,7 +24,7 @@ def union_files(spark: SparkSession, dataset: str) -> DataFrame:
 DUPLICATE_FILES_SQL = r"""
 SELECT file_name, first(file_name) OVER (same ORDER BY arrived_at, file_name) AS original_file,
        strlen(csv_text) AS size_bytes, count(*) OVER same AS copies
-FROM drop_files WHERE regexp_full_match(file_name, '[^._/][^/]*\.csv') AND csv_text <> ''
+FROM drop_files WHERE regexp_full_match(file_name, '[^./][^/]*\.csv') AND csv_text <> ''
 WINDOW same AS (PARTITION BY csv_text)
 QUALIFY file_name <> original_file
 """

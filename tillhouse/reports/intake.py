@@ -12,7 +12,12 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.screening import LOADED, file_status, screen_values
 from tillhouse.schema import LINE_COLUMNS, REQUIRED_COLUMNS
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.csv_records import fields_of_records, is_record, records_of_texts
+from tillhouse.sources.csv_records import (
+    fields_of_records,
+    is_record,
+    record_hash,
+    records_of_texts,
+)
 from tillhouse.sources.drop_folder import listed_files
 from tillhouse.sources.scratch import materialize
 
@@ -59,9 +64,15 @@ def header_drift(archive: DataFrame) -> DataFrame:
     return layouts.withColumns(joined).drop("names")
 
 
+def headers_as_archive(records: DataFrame) -> DataFrame:
+    """The header records of a folder's files, in the form that the header reports take."""
+    headers = records.where(F.col("source_row") == 0)
+    return headers.select("source_file", "record").toDF("file_name", "csv_text")
+
+
 def duplicate_files(archive: DataFrame) -> DataFrame:
     """Files that repeat an earlier file byte for byte. Only digests are shuffled, not contents."""
-    files = materialize(
+    return _repeated_digests(
         listed_files(archive)
         .where(F.col("csv_text") != "")
         .select(
@@ -71,6 +82,18 @@ def duplicate_files(archive: DataFrame) -> DataFrame:
             F.octet_length("csv_text").cast("long").alias("size_bytes"),
         )
     )
+
+
+def files_with_duplicate_records(records: DataFrame) -> DataFrame:
+    """Like `duplicate_files` for files of any size; line endings and empty lines do not count."""
+    files = records.dropna(subset="record").groupBy("source_file", "arrived_at")
+    size = F.sum(F.octet_length("record"))
+    digests = files.agg(F.struct(F.bit_xor(record_hash()), size), size)
+    return _repeated_digests(digests.toDF("file_name", "arrived_at", "digest", "size_bytes"))
+
+
+def _repeated_digests(files: DataFrame) -> DataFrame:
+    files = materialize(files)
     contents = files.groupBy("digest").agg(
         F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("original_file"),
         F.count("*").alias("copies"),
@@ -89,13 +112,18 @@ def archived_lines(archive: DataFrame) -> DataFrame:
 
 def late_arrivals(archive: DataFrame) -> DataFrame:
     """Per day of arrival: how many days after the sale the records of loadable files came in."""
+    return late_records(_records(archive))
+
+
+def late_records(records: DataFrame) -> DataFrame:
+    """`late_arrivals` for the records of a folder's files."""
     lag = F.datediff(utc_day("arrived_at"), utc_day())
     counted = {
         "records": is_record(),
         "undated": is_record() & F.isnull("invoicedate"),
         **{name: lag > days for name, days in _LAG_LIMITS.items()},
     }
-    rows = clean_lines(fields_of_records(_records(archive)))
+    rows = clean_lines(fields_of_records(records))
     files = rows.groupBy("source_file", utc_day("arrived_at").alias("arrival_day")).agg(
         file_status().alias("status"),
         F.max(lag).alias("lag"),

@@ -22,11 +22,23 @@ def is_record() -> Column:
     return F.col("source_row") > 0
 
 
+def record_hash() -> Column:
+    """The exclusive-or of these over a file is its *digest*, which any edit of a record changes."""
+    return F.xxhash64("source_row", "record")
+
+
 def layout_of(header: Column) -> Column:
-    """A header's `width` and the `positions` of the line columns in it, from 1; 0 if absent."""
+    """A header's `width` and the `positions` of the line columns in it, from 1; 0 if absent.
+
+    A last field whose quote is never closed stands for no column.
+    """
+
+    def locate(names: Column) -> Column:
+        return F.array(*(F.array_position(names, name) for name in LINE_COLUMNS))
 
     def describe(names: Column) -> Column:
-        positions = F.array(*(F.array_position(names, name) for name in LINE_COLUMNS))
+        closed = F.slice(names, 1, F.size(names) - csv_text.leaves_quote_open(header).cast("int"))
+        positions = bind(closed, locate)
         return F.struct(
             F.size(names).alias("width"), positions.cast("array<int>").alias("positions")
         )
@@ -64,6 +76,7 @@ def fields_of_records(records: DataFrame) -> DataFrame:
         "source_row",
         (F.least(*(position[name] for name in REQUIRED_COLUMNS)) == 0).alias("lacks_column"),
         (too_wide | damaged).alias("malformed"),
+        record_hash().alias("record_hash"),
         *(
             F.when(at > 0, F.coalesce(F.try_element_at(fields, at), F.lit(""))).alias(name)
             for name, at in position.items()

@@ -12,6 +12,7 @@ SCHEMAS = {
     "raw_lines": RAW_SCHEMA,
     "drop_files": ARCHIVE_SCHEMA,
     "drop_updates": ARCHIVE_SCHEMA,
+    "regional_files": ARCHIVE_SCHEMA,
 }
 
 

@@ -1,30 +1,43 @@
 """The folder into which tills drop their CSV exports. Its files are only ever read."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lineage import file_name
-from tillhouse.operators.columns import conform_columns
+from tillhouse.operators.columns import conform_columns, union_by_name
 from tillhouse.schema import ARCHIVE_SCHEMA
 from tillhouse.session import settings
 from tillhouse.sources.csv_blocks import BYTE_ORDER_MARK_BYTES, records_of_lines
 from tillhouse.sources.csv_records import records_of_texts
 from tillhouse.sources.filesystem import FileSystem, escape_glob, listing_settings
+from tillhouse.sources.scratch import materialize
 
 # The session setting that overrides the size, in bytes, above which a file is read in blocks.
 WHOLE_FILE_LIMIT = "spark.tillhouse.wholeFileLimitBytes"
 _SMALLEST_LIMIT = 4 * 1024 * 1024
 _LARGEST_LIMIT = 32 * 1024 * 1024
 
-# Spark cannot read files whose names start like this; uploads in progress usually do.
-_HIDDEN_PREFIXES = (".", "_")
+# A folder is read in waves of at most this size, which bounds each plan and its scratch space.
+FILES_PER_WAVE = 200_000
+BYTES_PER_WAVE = 4 * 1024**4
+
+_HIDDEN_PREFIX = "."
 _SUFFIX = ".csv"
 
+# A mount table is read once and forgotten. Local checksum files cannot have a colon in their name.
+_MOUNT_OPTIONS = {
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.file.impl.disable.cache": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 class DroppedFile(NamedTuple):
     name: str
@@ -32,25 +45,40 @@ class DroppedFile(NamedTuple):
     modified_ms: int
 
 
-def list_files(spark: SparkSession, folder: str) -> list[DroppedFile]:
-    """The folder's own `*.csv` files, without hidden ones, in name order."""
-    entries = map(DroppedFile._make, FileSystem(spark, folder).files(folder))
-    return sorted(
-        file
-        for file in entries
-        if file.name.endswith(_SUFFIX) and not file.name.startswith(_HIDDEN_PREFIXES)
-    )
+def list_files(spark: SparkSession, folder: str) -> Iterator[DroppedFile]:
+    """The folder's own `*.csv` files, without hidden ones, in no particular order."""
+    for file in map(DroppedFile._make, FileSystem(spark, folder).files(folder)):
+        if file.name.endswith(_SUFFIX) and not file.name.startswith(_HIDDEN_PREFIX):
+            yield file
 
 
 def listed_files(archive: DataFrame) -> DataFrame:
     """The rows of an archive table that `list_files` would list if they were files."""
     name = F.col("file_name")
-    hidden = F.left(name, F.lit(1)).isin(*_HIDDEN_PREFIXES)
+    hidden = name.startswith(_HIDDEN_PREFIX)
     return archive.where(name.endswith(_SUFFIX) & ~name.contains("/") & ~hidden)
 
 
+def unless_empty(files: Iterator[DroppedFile]) -> Iterator[DroppedFile] | None:
+    """The same files, or None if there are none; only the first is fetched to find out."""
+    first = next(files, None)
+    return None if first is None else chain([first], files)
+
+
+def in_waves(files: Iterable[DroppedFile]) -> Iterator[list[DroppedFile]]:
+    """All files in lists of bounded size. No files give one empty wave."""
+    wave, size = [], 0
+    for file in files:
+        if len(wave) >= FILES_PER_WAVE or size >= BYTES_PER_WAVE:
+            yield wave
+            wave, size = [], 0
+        wave.append(file)
+        size += file.size_bytes
+    yield wave
+
+
 def listing_frame(spark: SparkSession, files: Sequence[DroppedFile]) -> DataFrame:
-    """A listing as `source_file`, `size_bytes` and `modified_at`."""
+    """A wave of files as `source_file`, `size_bytes` and `modified_at`."""
     columns = {
         "source_file": pa.array([file.name for file in files], pa.string()),
         "size_bytes": pa.array([file.size_bytes for file in files], pa.int64()),
@@ -60,31 +88,48 @@ def listing_frame(spark: SparkSession, files: Sequence[DroppedFile]) -> DataFram
     return listing.withColumn("modified_at", F.timestamp_millis("modified_at"))
 
 
-def read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
-    """The records of the given files, tagged with their origin (see `csv_records`).
+def stored_listing(spark: SparkSession, files: Iterable[DroppedFile]) -> DataFrame:
+    """A `listing_frame` of any number of files, stored wave by wave."""
+    frames = (listing_frame(spark, wave).coalesce(1) for wave in in_waves(files))
+    return union_by_name(map(materialize, frames))
+
+
+def files_of(listing: DataFrame) -> Iterator[DroppedFile]:
+    """The inverse of `listing_frame`, fetched one partition at a time."""
+    rows = listing.select("source_file", "size_bytes", F.unix_millis("modified_at"))
+    return map(DroppedFile._make, rows.hint("rebalance").toLocalIterator())
+
+
+def read_records(
+    spark: SparkSession, folder: str, files: Sequence[DroppedFile], skip_unreadable: bool = False
+) -> DataFrame:
+    """The records of a wave of files, tagged with their origin (see `csv_records`).
 
     Small files are read whole, without a shuffle. A file that would hold up the job or strain a
-    task's memory is read in blocks. A file that cannot be read gives no rows and stops nothing.
+    task's memory is read in blocks. A file that cannot be read fails the job, with its name. With
+    `skip_unreadable`, for callers that audit such files and try them again, it gives no rows.
     """
+    leniency = {"ignoreMissingFiles": skip_unreadable, "ignoreCorruptFiles": skip_unreadable}
     try:
-        return _read_records(spark, folder, files)
+        return _read_records(spark, folder, files, **leniency)
     except AnalysisException:
         # Spark refuses a list of paths if one of them has been taken away since the listing.
-        present = {file.name for file in list_files(spark, folder)}
-        if all(file.name in present for file in files):
+        wanted = {file.name for file in files}
+        present = [file for file in list_files(spark, folder) if file.name in wanted]
+        if not skip_unreadable or len(present) == len(files):
             raise
-        return read_records(spark, folder, [file for file in files if file.name in present])
+        return read_records(spark, folder, present, skip_unreadable)
 
 
-def _read_records(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
-    # Hadoop takes a colon in a name for the end of a URI scheme, and may fail the whole scan.
-    files = [file for file in files if ":" not in file.name]
+def _read_records(
+    spark: SparkSession, folder: str, files: Sequence[DroppedFile], **options: bool
+) -> DataFrame:
     limit = _whole_file_limit(spark, files)
     small = [file for file in files if file.size_bytes <= limit]
     large = [file for file in files if file.size_bytes > limit]
-    records = records_of_texts(read_as_archive(spark, folder, small))
+    records = records_of_texts(_read_whole(spark, folder, small, **options))
     if large:
-        lines = _scan(spark, folder, large, format="text", lineSep="\n")
+        lines = _scan(spark, folder, large, format="text", lineSep="\n", **options)
         records = records.unionByName(records_of_lines(lines))
     return records
 
@@ -95,20 +140,39 @@ def _whole_file_limit(spark: SparkSession, files: Sequence[DroppedFile]) -> int:
     return max(int(spark.conf.get(WHOLE_FILE_LIMIT, str(fair))), BYTE_ORDER_MARK_BYTES)
 
 
-def read_as_archive(spark: SparkSession, folder: str, files: Sequence[DroppedFile]) -> DataFrame:
-    """The files as an archive table. Each becomes one row, so it must fit in a task's memory."""
+def _read_whole(
+    spark: SparkSession, folder: str, files: Sequence[DroppedFile], **options: bool
+) -> DataFrame:
     if not files:
         return conform_columns(spark.range(1).limit(0), ARCHIVE_SCHEMA)
-    return _scan(spark, folder, files, format="binaryFile").select(
-        file_name().alias("file_name"),
+    return _scan(spark, folder, files, format="binaryFile", **options).select(
+        F.col("source_file").alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
 
 
 def _scan(
-    spark: SparkSession, folder: str, files: Sequence[DroppedFile], **options: str
+    spark: SparkSession, folder: str, files: Sequence[DroppedFile], **options: str | bool
 ) -> DataFrame:
-    paths = [escape_glob(f"{folder}/{file.name}") for file in files]
-    with settings(spark, listing_settings(spark)):
-        return spark.read.load(paths, ignoreMissingFiles=True, ignoreCorruptFiles=True, **options)
+    """What Spark's reader gives for the files, with their `_metadata` and `source_file`.
+
+    Spark passes over names that start with "_", and Hadoop takes a colon for the end of a scheme.
+    Such files are read where they are, through a mount table that gives them hexadecimal names.
+    """
+
+    def load(paths: list[str], name: Column, **more: str) -> DataFrame:
+        with settings(spark, listing_settings(spark)):
+            rows = spark.read.load(paths, **options, **more)
+        return rows.select("*", "_metadata", name.alias("source_file"))
+
+    odd = {file.name for file in files if file.name.startswith("_") or ":" in file.name}
+    paths = [escape_glob(f"{folder}/{file.name}") for file in files if file.name not in odd]
+    scans = [load(paths, file_name())] if paths else []
+    if odd:
+        table, store = uuid.uuid4().hex, FileSystem(spark, folder)
+        targets = {name.encode().hex(): store.uri(f"{folder}/{name}") for name in odd}
+        links = {f"fs.viewfs.mounttable.{table}.link./{a}": uri for a, uri in targets.items()}
+        aliases = [f"viewfs://{table}/{alias}" for alias in targets]
+        scans.append(load(aliases, F.unhex(file_name()).cast("string"), **links, **_MOUNT_OPTIONS))
+    return union_by_name(scans)

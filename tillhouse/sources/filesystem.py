@@ -2,12 +2,17 @@
 
 import re
 from collections.abc import Iterator
+from itertools import compress
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+_PAGE_SIZE = 50_000
+_SIZE_AND_TIME = ("getLen", "getModificationTime")
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally instead of as a pattern."""
@@ -46,12 +51,31 @@ class FileSystem:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
     def files(self, folder: str) -> Iterator[tuple[str, int, int]]:
-        """Name, size and modification time (epoch milliseconds) of a folder's own files."""
+        """Name, size and modification time (epoch milliseconds) of a folder's own files.
+
+        The JVM hands them over a page at a time, each property as one string, because a call per
+        file would take far longer than the listing itself.
+        """
         if not self.exists(folder):
             raise FileNotFoundError(f"There is no folder {folder}")
-        for status in self._fs.listStatus(self._path(folder)):
-            if status.isFile():
-                yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+        commons = self._gateway.jvm.org.apache.commons
+        lists, join = commons.collections4, commons.lang3.StringUtils.join
+        collect, getter = lists.CollectionUtils.collect, lists.TransformerUtils.invokerTransformer
+
+        def column(values: JavaObject, *methods: str) -> list[str]:
+            for method in methods:
+                values = collect(values, getter(method))
+            return join(values, "/").split("/")
+
+        entries = lists.IteratorUtils.getIterator(self._fs.listStatus(self._path(folder)))
+        for page in lists.ListUtils.partition(lists.IteratorUtils.toList(entries), _PAGE_SIZE):
+            sizes, times = (map(int, column(page, name)) for name in _SIZE_AND_TIME)
+            described = zip(column(page, "getPath", "getName"), sizes, times)
+            yield from compress(described, (flag == "true" for flag in column(page, "isFile")))
+
+    def uri(self, path: str) -> str:
+        """The qualified path with its special characters percent-encoded."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
 
     def folders(self, folder: str) -> list[str]:
         """The names of a folder's subfolders."""

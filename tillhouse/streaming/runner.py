@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import settings
@@ -22,6 +22,11 @@ _STATE_SETTINGS = {
 }
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row per trigger, for jobs whose tables record what is still to be read."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+
 def start_stream(
     rows: DataFrame,
     process: Callable[[DataFrame, int], object],
