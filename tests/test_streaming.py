@@ -8,12 +8,24 @@ from pyspark.errors import StreamingQueryException
 
 from tests import plain_load
 from tests.comparing import assert_records, assert_rows, rows_of
-from tests.samples import at, core_frame, drop, export, frame, keys_in, line, read_dataset
+from tests.samples import (
+    at,
+    core_frame,
+    drop,
+    export,
+    frame,
+    keys_in,
+    line,
+    read_dataset,
+    spoil_checksum,
+    staged_frame,
+)
 from tillhouse.plans.compaction import compact_by_month
+from tillhouse.plans.corrections import upsert_corrections
 from tillhouse.reports.dashboard import dashboard_panels
 from tillhouse.schema import CORE_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
 from tillhouse.streaming import loading, runner
-from tillhouse.streaming.dashboard import publish_continuously
+from tillhouse.streaming.dashboard import correct_continuously, publish_continuously
 from tillhouse.streaming.totals import LiveCountryTotals, LiveInvoiceTotals
 
 
@@ -37,6 +49,15 @@ def work_off(start, replay=False):
     start().awaitTermination()
 
 
+def await_a_whole_batch(query):
+    def finished():
+        return query.lastProgress["batchId"] if query.lastProgress else -1
+
+    awaited = finished() + 2
+    while finished() < awaited:
+        query.awaitTermination(0.2)
+
+
 @pytest.fixture
 def checkpoint(tmp_path):
     return str(tmp_path / "checkpoint")
@@ -103,12 +124,32 @@ def test_a_running_watch_takes_old_files_and_outlives_bad_ones(
             ("restored.csv", export("2_A"), "2001-01-01"),
         ]:
             drop(folder, name, text, at(arrived))
-            query.processAllAvailable()
+            await_a_whole_batch(query)
     finally:
         query.stop()
     assert keys_in(warehouse.core) == ["2_A"]
 
 
+def test_a_watch_loads_odd_names_and_files_whose_first_read_failed(
+    spark, warehouse, folder, checkpoint
+):
+    def start():
+        return loading.watch_folder(
+            spark, str(folder), warehouse.location, checkpoint, every_seconds=None
+        )
+
+    for name, key in {"till 10:30.csv": "1_A", "_x.csv": "2_A", "flaky.csv": "3_A"}.items():
+        drop(folder, name, export(key))
+    checksums = spoil_checksum(folder, "flaky.csv")
+    work_off(start)
+    assert keys_in(warehouse.core) == ["1_A", "2_A"]
+    checksums.unlink()
+    work_off(start)
+    assert keys_in(warehouse.core) == ["1_A", "2_A", "3_A"]
+    flaky = warehouse.audit.read().where("source_file = 'flaky.csv'")
+    assert_rows(flaky.select("status"), [["unreadable"], ["loaded"]])
+
+
 def test_raw_records_are_staged_once(warehouse, feed, checkpoint, awkward_dataset):
     raw = read_dataset(awkward_dataset, "raw_lines")
     names = sorted({row["source_file"] for row in raw})
@@ -185,3 +226,32 @@ def test_live_panels_include_adopted_rows(spark, warehouse, checkpoint, tiny_dat
     warehouse.core.adopt(f"{tiny_dataset}/core_lines.parquet").adopt(str(tmp_path / "adopted"))
     work_off(lambda: publish_continuously(warehouse, checkpoint, None))
     assert_rows(warehouse.dashboard.read(), rows_of(dashboard_panels(warehouse.core.read())))
+
+
+def test_live_panels_follow_corrections_without_reading_old_versions(spark, warehouse, checkpoint):
+    core = warehouse.core
+    core.append(core_frame(spark, [line(), line(invoice="1002", invoicedate=at("2024-02-27"))]))
+    work_off(lambda: publish_continuously(warehouse, checkpoint, None))
+    compact_by_month(core)
+    upsert_corrections(core, staged_frame(spark, [line(invoice="1002", quantity=9, country="Peru")]))
+    with mock.patch.object(core, "read_as", wraps=core.read_as) as reads:
+        work_off(lambda: publish_continuously(warehouse, checkpoint, None))
+    assert [part for call in reads.call_args_list for part in call.args[1]] == core.snapshot().changes
+    assert_rows(warehouse.dashboard.read(), rows_of(dashboard_panels(core.read())))
+
+
+def test_streamed_corrections_take_replaced_lines_out_of_every_figure(
+    spark, warehouse, feed, checkpoint
+):
+    lonely = line(invoice="A_B", stockcode="C", description="JUG", invoicedate=at("2024-01-01"))
+    warehouse.core.append(core_frame(spark, [lonely, line(quantity=-(2**31))]))
+    moved = line(invoice="A", stockcode="B_C", country=None, invoicedate=None)
+    batches = [[line(quantity=2), line(quantity=3)], [moved], [line(invoice="A")]]
+    feed(
+        [[row | {"source_file": "a", "source_row": n} for n, row in enumerate(b)] for b in batches],
+        STAGING_SCHEMA,
+        lambda rows: correct_continuously(rows, warehouse, checkpoint, None),
+    )
+    final = core_frame(spark, [line(quantity=3), moved, line(invoice="A")])
+    assert_rows(warehouse.core.read(), rows_of(final))
+    assert_rows(warehouse.dashboard.read(), rows_of(dashboard_panels(final)))

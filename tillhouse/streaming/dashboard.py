@@ -1,4 +1,4 @@
-"""Keeping the published dashboard current without reading any line twice."""
+"""Keeping the published dashboard current by reading only what changes in the core table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +7,19 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
 from tillhouse.functions.calendar import utc_day
 from tillhouse.functions.lines import money_sum, revenue
+from tillhouse.operators.columns import union_by_name
 from tillhouse.operators.gaps import fill_days
+from tillhouse.operators.joins import matching
 from tillhouse.operators.ranking import top_k
+from tillhouse.plans.corrections import merge_corrections
 from tillhouse.plans.publishing import publish_panels
 from tillhouse.reports.dashboard import RANKING_SIZE, mean_margin, stack_panels
 from tillhouse.schema import MONEY, UNCLASSIFIED
 from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.sources.table import Snapshot, signed
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import TRIGGER_SECONDS, follow_table, start_stream
+from tillhouse.streaming.runner import TRIGGER_SECONDS, start_stream, ticks
 
 _GROUP = ["dimension", "label"]
 _MEASURES = ("revenue", "profit", "quantity", "margin", "lines")
@@ -27,82 +32,116 @@ _TOTALS_SCHEMA = (
     .add("quantity", LongType())
     .add("margin", DecimalType(31, 4))
     .add("lines", LongType())
-    .add("labels", LongType())
 )
 
+# What the totals record beside their rows: the core version they reflect, and its invoices.
+_CORE_VERSION, _ORDERS = "core_version", "orders"
+
+
+class LiveDashboard:
+    """Totals per day, description, country, category and invoice, from which panels are ranked.
+
+    They are stored under `location` together with the version of core that they reflect, so no
+    change is ever counted twice.
+    """
+
+    def __init__(self, warehouse: Warehouse, location: str):
+        self._warehouse = warehouse.create_tables()
+        self._totals = KeyedTable(warehouse.spark, location, _TOTALS_SCHEMA, _GROUP)
+        self._published = None
+
+    def catch_up(self) -> None:
+        """Take in the versions of core since the last call, and publish the panels.
+
+        A replaced or recalled line is taken back out of every figure; a compaction changes none.
+        """
+        core, before = self._warehouse.core, self._totals.table.snapshot()
+        latest, counted = core.snapshot(), before.marks.get(_CORE_VERSION, 0)
+        if latest.version != counted:
+            self._add(core.read_changes(counted, latest), before, latest.version)
+        if latest.version != self._published:
+            publish_panels(self._warehouse, self._panels())
+            self._published = latest.version
+
+    def _add(self, changes: DataFrame, before: Snapshot, core_version: int) -> None:
+        amounts = {"revenue": revenue(), "lines": F.lit(1)}
+        lines = changes.withColumns(
+            {name: signed(amounts.get(name, F.col(name))) for name in _MEASURES}
+            | {"day": utc_day().cast("string"), "all": F.lit("")}
+        )
+        dimensions = ["all", "day", "description", "country", "category", "invoice"]
+        entries = lines.unpivot(_MEASURES, dimensions, *_GROUP).dropna(subset="label")
+        added = materialize(entries.groupBy(_GROUP).agg(*_sums()))
+
+        stored = self._totals.read(before, lambda rows: matching(rows, added, "label"))
+        both = union_by_name([added, stored.withColumn("lines_before", F.col("lines"))])
+        had_lines = F.zeroifnull(F.max("lines_before")) > 0
+        is_invoice = F.col("dimension") == "invoice"
+        merged, orders = materialize_measured(
+            both.groupBy(_GROUP).agg(*_sums(), had_lines.alias("had_lines")),
+            now=F.count_if(is_invoice & (F.col("lines") > 0)),
+            before=F.count_if(is_invoice & F.col("had_lines")),
+        )
+        total = before.marks.get(_ORDERS, 0) + orders["now"] - orders["before"]
+        self._totals.upsert(merged, before, {_CORE_VERSION: core_version, _ORDERS: total})
+
+    def _panels(self) -> DataFrame:
+        current = self._totals.table.snapshot()
+        shown = self._totals.read(current, lambda rows: rows.where("dimension != 'invoice'"))
+        totals = materialize(shown.where(F.col("lines") > 0))
+
+        def by(dimension: str) -> DataFrame:
+            return totals.where(F.col("dimension") == dimension)
+
+        kpi = by("all").agg(
+            money_sum("revenue"),
+            money_sum("profit"),
+            F.lit(current.marks.get(_ORDERS, 0)),
+            mean_margin(F.sum("margin"), F.sum("lines")),
+        )
+        days = by("day").select(F.col("label").cast("date").alias("day"), "revenue", "profit")
+        classified = by("category").where(F.col("label") != UNCLASSIFIED)
+        return stack_panels(
+            kpi,
+            fill_days(days, "day"),
+            top_k(by("description"), "label", "quantity", RANKING_SIZE),
+            top_k(by("country"), "label", "profit", RANKING_SIZE),
+            top_k(classified, "label", "revenue", RANKING_SIZE),
+        )
+
 
 def publish_continuously(
     warehouse: Warehouse, checkpoint: str, every_seconds: float | None = TRIGGER_SECONDS
 ) -> StreamingQuery:
-    """Follow the core table as it grows, and replace the panels after each batch.
+    """Follow the core table as it changes, and replace the panels after each batch.
 
-    The stream puts out only the totals that a batch changed. They are upserted into a small table
-    beside the checkpoint, from which the panels are ranked; a replay writes the same rows again.
+    A batch is the table's versions since the last one. They are found by their numbers, because a
+    file stream would list all the table's history on every trigger.
     """
-    warehouse.create_tables()
-    totals = KeyedTable(warehouse.spark, f"{checkpoint}/totals", _TOTALS_SCHEMA, _GROUP)
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        totals.upsert(_count_new_invoices(changed, batch_id))
-        publish_panels(warehouse, _panels(totals.read()))
-
-    changes = _running_totals(follow_table(warehouse.core, checkpoint))
-    return start_stream(changes, publish, checkpoint, every_seconds, output_mode="update")
-
-
-def _running_totals(lines: DataFrame) -> DataFrame:
-    """The measures per day, description, country, category and invoice, and whether it `is_new`."""
-    labels = ["day", "description", "country", "category", "invoice"]
-    amounts = lines.withColumns(
-        {
-            "day": utc_day().cast("string"),
-            "revenue": revenue(),
-            "lines": F.lit(1),
-            "batch_time": F.current_timestamp(),
-        }
+    dashboard = LiveDashboard(warehouse, f"{checkpoint}/totals")
+    return start_stream(
+        ticks(warehouse.spark), lambda *_: dashboard.catch_up(), checkpoint, every_seconds
     )
-    entries = amounts.unpivot([*_MEASURES, "batch_time"], labels, *_GROUP)
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return entries.groupBy(_GROUP).agg(*_sums(), is_new.alias("is_new"))
 
 
-def _count_new_invoices(changed: DataFrame, batch_id: int) -> DataFrame:
-    """Fold a batch's invoices into one row, whose `labels` counts those never seen before.
+def correct_continuously(
+    corrections: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every_seconds: float | None = TRIGGER_SECONDS,
+) -> StreamingQuery:
+    """Merge a stream of staged rows into core as corrections, and publish after each batch.
 
-    That gives the exact number of orders, which a stream's own aggregates cannot, and keeps the
-    invoices themselves in the state store.
+    A later batch wins over an earlier one. Both steps can be repeated after a stop between them.
     """
-    is_invoice = F.col("dimension") == "invoice"
-    label = F.when(is_invoice, f"batch {batch_id}").otherwise(F.col("label"))
-    is_new_order = F.col("is_new") & F.col("label").isNotNull()
-    folded = changed.where(~is_invoice | is_new_order).withColumn("label", label)
-    return folded.groupBy(_GROUP).agg(*_sums(), F.count("label").alias("labels"))
+    dashboard = LiveDashboard(warehouse, f"{checkpoint}/totals")
 
+    def correct(batch: DataFrame, _batch_id: int) -> None:
+        merge_corrections(warehouse.core, batch)
+        dashboard.catch_up()
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _MEASURES]
-
+    return start_stream(corrections, correct, checkpoint, every_seconds)
 
-def _panels(totals: DataFrame) -> DataFrame:
-    def by(dimension: str) -> DataFrame:
-        return totals.where(F.col("dimension") == dimension).dropna(subset="label")
 
-    def within(dimension: str, measure: str) -> Column:
-        return F.when(F.col("dimension") == dimension, F.col(measure))
-
-    # The countries, with the null one, hold every line once.
-    kpi = totals.where(F.col("dimension").isin("country", "invoice")).agg(
-        money_sum(within("country", "revenue")),
-        money_sum(within("country", "profit")),
-        F.zeroifnull(F.sum(within("invoice", "labels"))),
-        mean_margin(F.sum(within("country", "margin")), F.sum(within("country", "lines"))),
-    )
-    days = by("day").select(F.col("label").cast("date").alias("day"), "revenue", "profit")
-    classified = by("category").where(F.col("label") != UNCLASSIFIED)
-    return stack_panels(
-        kpi,
-        fill_days(days, "day"),
-        top_k(by("description"), "label", "quantity", RANKING_SIZE),
-        top_k(by("country"), "label", "profit", RANKING_SIZE),
-        top_k(classified, "label", "revenue", RANKING_SIZE),
-    )
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _MEASURES]
