@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from tests.samples import drop, export, keys_in
+from tests.samples import at, core_frame, drop, export, keys_in, line
 from tillhouse import cli
 from tillhouse.catalog import CHECKS
 from tillhouse.sources.warehouse import Warehouse
@@ -68,3 +68,15 @@ def test_every_folder_check_finds_something(run, folder, tmp_path, check):
         drop(folder, name, export("1_A"))
     drop(folder, "day_first.csv", export("2_A", date="25/12/2023"))
     assert json.loads(run("check", check, folder, "--output", tmp_path / "found"))["rows"] > 0
+
+
+def test_pages_follow_each_other_by_their_cursors(spark, run, warehouse):
+    dates = {"undated": None, "new": at("2024-11-03 06:30"), "old": at("2024-11-03 05:30")}
+    rows = [line(stockcode=code, invoicedate=date) for code, date in dates.items()]
+    warehouse.core.append(core_frame(spark, rows))
+    cursor = ""
+    for code in dates:
+        shown = run("page", warehouse.location, "--rows", 1, f"--after={cursor}")
+        cursor = json.loads(shown.splitlines()[-1])["after"]
+        assert cursor.endswith(f":1001_{code}")
+    assert '{"after": null}' in run("page", warehouse.location, f"--after={cursor}")

@@ -6,8 +6,10 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import CHECKS, REPORTS
 from tillhouse.operators.screening import CleaningOptions
@@ -23,8 +25,11 @@ from tillhouse.plans.publishing import (
     publish_table,
     refresh_dashboard,
 )
-from tillhouse.reports.dashboard import dashboard_panels
-from tillhouse.schema import UNKNOWN
+from tillhouse.plans.recall import recall_files
+from tillhouse.plans.rescue import rescue_rejected_files
+from tillhouse.plans.star_schema import StarSchema
+from tillhouse.reports.dashboard import dashboard_panels, explorer_page
+from tillhouse.schema import KEY, UNKNOWN
 from tillhouse.session import build_session
 from tillhouse.sources.csv_export import export_csv
 from tillhouse.sources.database import (
@@ -39,6 +44,8 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.dashboard import publish_continuously
 from tillhouse.streaming.loading import watch_folder
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the folder's CSV files once."""
@@ -89,13 +96,25 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(**dict(merged.groupBy("outcome").count().collect()))
 
 
+def _rescue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the rejected files whose only fault is their date format."""
+    _print(**asdict(rescue_rejected_files(spark, args.folder, args.warehouse, args.fill)))
+
+
+def _recall(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the named files' rows back out of the core table."""
+    names = spark.createDataFrame(args.names, "string")
+    for row in recall_files(spark, args.folder, args.warehouse, names, _options(args)).collect():
+        _print(**row.asDict())
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's panels from the core table."""
     _show_summary(refresh_dashboard(spark, args.warehouse))
 
 
 def _keep_fresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the published panels current as the core table grows."""
+    """Keep the published panels current as the core table changes."""
     every = None if args.once else args.every
     warehouse = Warehouse(spark, args.warehouse)
     publish_continuously(warehouse, args.checkpoint, every).awaitTermination()
@@ -108,6 +127,30 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(report(*(getattr(warehouse, name).read() for name in tables)), args)
 
 
+def _page(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one page of the lines, newest first, and the cursor of the next page."""
+    after = None
+    if args.after:
+        micros, _, key = args.after.partition(":")
+        after = _EPOCH + timedelta(microseconds=int(micros)) if micros else None, key
+    page = explorer_page(Warehouse(spark, args.warehouse).core.read(), args.rows, after)
+    page.show(args.rows, truncate=40)
+    micros = F.coalesce(F.unix_micros("invoicedate").cast("string"), F.lit(""))
+    cursors = page.select(F.concat(micros, F.lit(":"), KEY)).collect()
+    _print(after=cursors[-1][0] if len(cursors) == args.rows else None)
+
+
+def _publish_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the warehouse's tables and panels names that plain SQL can read."""
+    _print(tables=Warehouse(spark, args.warehouse).publish_sql_tables(args.database))
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build or extend the facts and dimensions in the warehouse's folder `star`."""
+    lines = Warehouse(spark, args.warehouse).core.read()
+    _print(facts_added=StarSchema(spark, f"{args.warehouse}/star").extend(lines))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the core table's small appends into one folder per month."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -169,6 +212,9 @@ _ARGUMENTS = {
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "check": {"choices": list(CHECKS), "metavar": "check", "help": "one of %(choices)s"},
+    "names": {"nargs": "+", "help": "names of files in the folder"},
+    "--after": {"help": "the cursor that the previous page printed"},
+    "--database": {"default": "tillhouse", "help": "SQL database (%(default)s)"},
     "--fill": {"default": UNKNOWN, "help": "what missing text becomes (%(default)s)"},
     "--infer-dates": {"action": "store_true", "help": "guess each file's date format"},
     "--every": {"type": float, "default": POLL_SECONDS, "help": "seconds to wait (%(default)s)"},
@@ -189,9 +235,14 @@ _COMMANDS = {
     "watch": (_watch, "folder warehouse checkpoint --fill --infer-dates --every --once"),
     "check": (_check, "check folder --output --rows"),
     "correct": (_correct, "folder warehouse --fill --infer-dates"),
+    "rescue": (_rescue, "folder warehouse --fill"),
+    "recall": (_recall, "folder warehouse names --fill --infer-dates"),
     "refresh": (_refresh, "warehouse"),
     "keep-fresh": (_keep_fresh, "warehouse checkpoint --every --once"),
     "report": (_report, "report warehouse --output --rows"),
+    "page": (_page, "warehouse --after --rows"),
+    "publish-sql": (_publish_sql, "warehouse --database"),
+    "star": (_star, "warehouse"),
     "compact": (_compact, "warehouse"),
     "retired": (_retired, "warehouse"),
     "export": (_export, "warehouse folder"),

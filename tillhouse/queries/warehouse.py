@@ -8,6 +8,7 @@ from tillhouse.operators.columns import union_by_name
 from tillhouse.plans import compaction, corrections, promotion
 from tillhouse.plans.load import preview_folder
 from tillhouse.plans.rollups import DailyRollup
+from tillhouse.plans.star_schema import StarSchema
 from tillhouse.queries.sql_terms import (
     DAY,
     KEYED_STAGING,
@@ -168,6 +169,16 @@ def export_core_csv(spark: SparkSession, dataset: str) -> DataFrame:
     return preview_folder(spark, folder)
 
 
+def build_star_schema(spark: SparkSession, dataset: str) -> DataFrame:
+    """Core as facts and dimensions, extended by one load's new lines and joined back together."""
+    warehouse = _staged_warehouse(spark, dataset)
+    star, before = StarSchema(spark, f"{warehouse.location}/star"), warehouse.core.snapshot()
+    star.extend(warehouse.core.read())
+    promotion.promote(warehouse)
+    star.extend(warehouse.core.read_added_since(before))
+    return star.read()
+
+
 def _staged_warehouse(spark: SparkSession, dataset: str) -> Warehouse:
     warehouse = trial_warehouse(spark, dataset)
     warehouse.staging.adopt(table_path(dataset, "staging_lines"))
