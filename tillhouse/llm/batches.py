@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import bounds_of, list_array, run_bounds
-from tillhouse.llm.frames import text_bytes, with_fields
+from tillhouse.llm.frames import DOCUMENT_KEY, text_bytes, with_fields
 from tillhouse.session import shuffle_partitions
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -68,7 +68,7 @@ def map_and_regroup(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Shuffle many small records: `emit` gives each a `bucket`, and `reduce` gets one bucket's.
+    """Shuffle small records of keyed texts: `emit` gives each a `bucket`, `reduce` gets a bucket.
 
     The records that a task has for one bucket travel as a single row of arrays, which spares Spark
     the space and time of a row each. A bucket is held in memory whole; see `bucket_count`.
@@ -86,7 +86,8 @@ def map_and_regroup(
         records = [pc.list_flatten(parcels[name]).combine_chunks() for name in names]
         return pa.table(reduce(pa.record_batch(records, names)), schema=reduced)
 
-    parcels = rows.mapInArrow(pack, f"bucket int, {arrays}")
+    # A record's bucket may depend on its chunk, so a task that is run again must cut the same ones.
+    parcels = rows.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(pack, f"bucket int, {arrays}")
     # Dealt in turn, not by hash, so that no task gets more buckets than the others.
     dealt = parcels.repartitionById(_reduce_tasks(rows.sparkSession), "bucket")
     return dealt.groupBy("bucket").applyInArrow(unpack, schema)

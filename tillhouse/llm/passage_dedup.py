@@ -136,7 +136,7 @@ def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _runs(chunk: pa.RecordBatch, passages: Passages, buckets: int) -> Columns:
-    chunk = chunk.sort_by([(name, "ascending") for name in DOCUMENT_KEY])
+    """The runs of a chunk of documents, which are in the order of their keys."""
     shingles, bounds = split_words(chunk["text"]).shingles(passages.shingle_words)
     sequences, hashes = TokenSequences(shingles, bounds, passages.shingles), passages.band_hashes
     bands = [

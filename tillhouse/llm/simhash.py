@@ -53,7 +53,8 @@ def simhash_groups(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), count=F.count("*")
     )
     links = fingerprint_links(distinct, Grid.fitting(measured["count"], radius), tile_size)
-    roots = connected_components(links).toDF("fingerprint", "root")
+    # A task that is run again may give another forest, so the links are stored before any shuffle.
+    roots = connected_components(materialize(links)).toDF("fingerprint", "root")
     linked = materialize(distinct.join(roots, "fingerprint"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("linked_id"))
     named = lookup(linked.drop("first_id"), smallest, ["root"])
