@@ -59,7 +59,9 @@ def test_junk_is_told_from_prose_in_held_out_documents(spark):
 
 def test_interactions_are_learned_that_no_linear_model_could(spark):
     texts = [prose(n, 30).upper() if n % 2 else prose(n, 30) for n in range(240)]
-    docs = frame(spark, enumerate(texts)).withColumn("form", F.when(F.col("doc_id") % 4 < 2, "sign"))
+    docs = frame(spark, enumerate(texts)).withColumn(
+        "form", F.when(F.col("doc_id") % 4 < 2, "sign")
+    )
     good = {n: int(n % 4 in (1, 2)) for n in range(240)}
     model = fit_quality_model(docs, labels_frame(spark, list(good.items())[:160]), ["form"])
     rows = by_id(score_quality(docs, model, ["form"]))
@@ -69,7 +71,8 @@ def test_interactions_are_learned_that_no_linear_model_could(spark):
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     weights = {k: rng.normal(0, 0.5, v.shape) for k, v in initial_weights(3, 2, rng).items()}
-    vectors, tokens, labels = rng.normal(size=(6, 3)), rng.integers(0, 5, (4, 3)), np.array([0, 1, 1])
+    vectors, tokens = rng.normal(size=(6, 3)), rng.integers(0, 5, (4, 3))
+    labels = np.array([0, 1, 1])
 
     def loss():
         logits = Network(weights, vectors).logits(tokens)

@@ -37,12 +37,16 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize(("size", "alphabet"), [(0, 1), (1, 1), (63, 2), (200, 1), (500, 3), (500, 90)])
+@pytest.mark.parametrize(
+    ("size", "alphabet"), [(0, 1), (1, 1), (63, 2), (200, 1), (500, 3), (500, 90)]
+)
 def test_the_index_finds_and_locates_every_occurrence(size, alphabet):
     rng = np.random.default_rng(size)
     text = rng.integers(1, alphabet + 1, size).tolist()
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(size + 1), key=lambda n: ended[n:])
+    assert suffix_array(np.array(ended)).tolist() == sorted(
+        range(size + 1), key=lambda n: ended[n:]
+    )
 
     index = FMIndex(np.array(text, int), sample_step=8)
     symbols = np.append(rng.integers(0, alphabet + 3, 100), text[:100]).astype(int)

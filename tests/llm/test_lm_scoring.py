@@ -48,7 +48,8 @@ def plain_base(texts, training):
 
 def test_the_recursions_sum_over_all_segmentations():
     words, weights = ["a", "abab", "aababa", "éb", "zé語"], np.exp(PIECES.log_weights)
-    lattice, counts = Lattice(binary(words), PIECES), {w.encode(): n for n, w in enumerate(words, 1)}
+    counts = {word.encode(): count for count, word in enumerate(words, 1)}
+    lattice = Lattice(binary(words), PIECES)
     expected = [math.log(plain_marginal(word, weights)) for word in counts]
     assert lattice.log_marginals() == pytest.approx(expected)
     assert lattice.expected_counts(np.arange(1, 6)) == pytest.approx(plain_uses(counts, weights))

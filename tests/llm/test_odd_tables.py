@@ -39,7 +39,9 @@ PASSING_COLUMNS_THROUGH = {
     "passage_dedup": remove_repeated_passages,
     "sharding": lambda docs: assign_shards(docs, 3),
     "quality_rules": apply_quality_rules,
-    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, labels_of(docs), steps=3)),
+    "toxicity": lambda docs: score_toxicity(
+        docs, fit_toxicity_model(docs, labels_of(docs), steps=3)
+    ),
     "suffix_dedup": lambda docs: remove_repeated_bytes(docs, waves=1),
 }
 OPERATORS = PASSING_COLUMNS_THROUGH | {
@@ -52,7 +54,9 @@ OPERATORS = PASSING_COLUMNS_THROUGH | {
 def odd_table(spark, rows):
     constants = {name: F.lit("extra") for name in EXTRA_COLUMNS + RESULT_COLUMNS}
     source = F.when(F.col("doc_id") > 1, "host")
-    return frame(spark, rows).withColumns(constants | {"source": source, "tags": F.expr("map(1, 2)")})
+    return frame(spark, rows).withColumns(
+        constants | {"source": source, "tags": F.expr("map(1, 2)")}
+    )
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -39,7 +39,9 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = tokenizing.Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     for _ in range(4):
-        texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(900))]
+        texts = [
+            *ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(900))
+        ]
         ids, bounds = encoder.encode(binary(texts))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected

@@ -55,7 +55,9 @@ def test_compact_windows_cover_every_long_subsequence_once(alphabet):
         for end in range(max(centre + 1, start + width), right + 1)
     ]
     ranges = zip(bounds, bounds[1:])
-    every = [(a, b) for low, high in ranges for a in range(low, high) for b in range(a + width, high + 1)]
+    every = [
+        (a, b) for low, high in ranges for a in range(low, high) for b in range(a + width, high + 1)
+    ]
     assert sorted(span for span, _ in centres) == every
     least = {}
     for (start, end), centre in centres:
@@ -65,11 +67,10 @@ def test_compact_windows_cover_every_long_subsequence_once(alphabet):
 
 def test_sliding_jaccard_equals_set_arithmetic():
     left, right = np.random.default_rng(2).integers(-6, 6, (2, 20, 30))
-    expected = [
-        [len({*a[n : n + 7]} & {*b[n : n + 7]}) / len({*a[n : n + 7], *b[n : n + 7]}) for n in range(24)]
-        for a, b in zip(left, right)
-    ]
-    assert sliding_jaccard(left, right, 7).tolist() == expected
+    found = sliding_jaccard(left, right, 7)
+    for row, start in np.ndindex(20, 24):
+        own, other = (set(tokens[row, start : start + 7]) for tokens in (left, right))
+        assert found[row, start] == len(own & other) / len(own | other)
 
 
 def test_the_first_occurrence_stays_and_later_ones_are_cut_exactly(spark, at_both_sizes):
@@ -83,7 +84,9 @@ def test_the_first_occurrence_stays_and_later_ones_are_cut_exactly(spark, at_bot
         assert rows[n].kept_text == f"{prose(n, 20 + n)}{n}  {n}{prose(-n - 1, 30)}"
         assert rows[n].source_ids[0] == 0 and rows[n].source_ids[-1] < n
     assert set(rows[63].kept_text.split()) <= {"two", "words"} and rows[63].source_ids == [62]
-    assert all(rows[n].kept_text == texts[n] and not rows[n].source_ids for n in (0, 60, 61, 62, 64))
+    assert all(
+        rows[n].kept_text == texts[n] and not rows[n].source_ids for n in (0, 60, 61, 62, 64)
+    )
 
 
 @pytest.mark.parametrize("passages", [Passages(), Passages(bands=1, band_hashes=1)])
@@ -112,7 +115,8 @@ def test_passages_at_the_threshold_are_nearly_all_found(spark):
         rows.append((seed, f"{prose(seed, 30)} {' '.join(parts)}"))
         parts[25] = "edited"
         rows.append((1_000 + seed, f"{' '.join(parts)} {prose(1_000 + seed, 30)}"))
-    cut = [row.doc_id for row in remove_repeated_passages(frame(spark, rows)).collect() if row.source_ids]
+    found = remove_repeated_passages(frame(spark, rows)).collect()
+    cut = [row.doc_id for row in found if row.source_ids]
     assert min(cut) >= 1_000 and len(cut) >= 192
 
 

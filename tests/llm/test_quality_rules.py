@@ -39,7 +39,9 @@ def test_hosts_are_judged_by_their_shrunk_failure_rates(spark, at_both_sizes):
         for n in range(sound + junk)
     ]
     rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
-    judged = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    judged = apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, source string, text string")
+    )
     rows = judged.collect()
     rates = {row.host: row.host_failure_rate for row in rows}
     assert {row.host for row in rows if row.host_failed} == {"spam.example"}

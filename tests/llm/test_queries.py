@@ -58,7 +58,9 @@ def test_held_out_accuracy(run, texts, small_dataset, query, label, fold, folds,
 
 def test_simhash_dedup(run, texts):
     rows = run(queries.simhash_dedup)
-    assert [row.fingerprint for row in rows] == [f"{plain_fingerprint(t):016x}" for t in texts.values()]
+    assert [row.fingerprint for row in rows] == [
+        f"{plain_fingerprint(t):016x}" for t in texts.values()
+    ]
     assert len({(texts[row.doc_id], row.component_id) for row in rows}) == len(set(texts.values()))
 
 
@@ -95,7 +97,9 @@ def test_best_fit_packing(run, texts):
     rows = run(queries.best_fit_packing)
     lengths = [row.length for row in rows]
     assert sum(lengths) == sum(map(len, ids.values()))
-    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in rows)
+    assert all(
+        row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in rows
+    )
     assert count_sound_sequences(rows, 1024) <= 1.005 * best_fit_decreasing(lengths, 1024)
 
 
@@ -106,3 +110,12 @@ def test_quality_rules(run, texts, small_dataset):
     judged = [row for row in rows if row.doc_id in good and not row.base_failed]
     assert all(row.kept for row in judged if good[row.doc_id])
     assert np.mean([row.kept for row in judged if not good[row.doc_id]]) < 0.1
+
+
+def test_suffix_dedup(spark, tiny_dataset):
+    rows = sorted((row["doc_id"], row["text"]) for row in read_dataset(tiny_dataset, "documents"))
+    expected = []
+    for doc_id, spans, kept in plain_removal(rows):
+        removed = sum(end - start for start, end in spans)
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept)))
+    assert sorted(queries.suffix_dedup(spark, tiny_dataset).collect()) == expected

@@ -17,11 +17,15 @@ def test_rows_go_where_their_midpoint_falls(spark, at_both_sizes):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *("é" * rng.randrange(400) for _ in range(300)), *["same"] * 150]
     sizes = sizes_of(texts)
-    shards = [(2 * end - size) * 8 // (2 * sum(sizes)) for size, end in zip(sizes, accumulate(sizes))]
+    shards = [
+        (2 * end - size) * 8 // (2 * sum(sizes)) for size, end in zip(sizes, accumulate(sizes))
+    ]
     rows = assign_shards(frame(spark, enumerate(texts)), 8).orderBy("doc_id").collect()
     assert [row.text for row in rows] == texts
     assert [row.shard for row in rows] == shards
-    assert [row.slot for row in rows] == [at - shards.index(shard) for at, shard in enumerate(shards)]
+    assert [row.slot for row in rows] == [
+        at - shards.index(shard) for at, shard in enumerate(shards)
+    ]
     for shard in range(8):
         held = sum(size for size, own in zip(sizes, shards) if own == shard)
         assert abs(held - sum(sizes) / 8) <= max(sizes)

@@ -37,7 +37,9 @@ def test_hashes_of_every_length_equal_the_library():
 
 
 def test_fingerprints_equal_a_plain_vote():
-    texts = [*ODD_TEXTS, "A b C d", "a a a a a b", prose(1, 5_000), *(prose(n, n) for n in range(30))]
+    texts = [
+        *ODD_TEXTS, "A b C d", "a a a a a b", prose(1, 5_000), *(prose(n, n) for n in range(30))
+    ]
     found = fingerprints(binary([*texts, None]), 3).view(np.uint64).tolist()
     assert found == [*map(plain_fingerprint, texts), 0]
 

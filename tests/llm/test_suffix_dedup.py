@@ -26,7 +26,9 @@ def plain_removal(rows, window=50):
 
 def assert_equals_brute_force(spark, rows, window=50, waves=3):
     result = remove_repeated_bytes(frame(spark, rows), window, waves).collect()
-    found = [(row.doc_id, list(map(tuple, row.removed_spans)), row.kept_bytes or b"") for row in result]
+    found = [
+        (row.doc_id, list(map(tuple, row.removed_spans)), row.kept_bytes or b"") for row in result
+    ]
     assert sorted(found, key=repr) == sorted(plain_removal(rows, window), key=repr)
 
 
@@ -58,7 +60,9 @@ def test_removal_equals_brute_force(spark, window, waves):
 
 def test_odd_rows_equal_brute_force(spark, as_if_huge):
     text, long = "".join(map(chr, range(48, 110))), prose(1, 40_000)
-    rows = [*enumerate(ODD_TEXTS), (10, text), (10, text), (10, long), (None, text), (11, text[:49])]
+    rows = [
+        *enumerate(ODD_TEXTS), (10, text), (10, text), (10, long), (None, text), (11, text[:49])
+    ]
     rows += [(12, text[:50]), (12, text[:50]), (12, "é" + text), (13, text[:30]), (14, text[30:])]
     rows += [(20, "a" * 5_000), (21, "a" * 50), (22, "ab" * 900), (23, "ba" * 70), (24, long[7:])]
     assert_equals_brute_force(spark, rows)
