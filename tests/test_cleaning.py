@@ -203,8 +203,12 @@ def test_quantities_are_cut_however_many_nines_precede_an_exponent(spark):
 
 def test_each_date_format_reads_what_plain_python_reads(spark):
     days = ["12/1/10", "1/2/69", "31/1/68", "13/1/2010", "1.2.2024", "2-29-2023", "2024/2/29"]
-    days += ["01-Dec-2010", "1-dEC-2010", "1-Dez-2010", "20101201", "20101301", "2010121", "1x2x2024"]
-    times = ["", " 8:26", " 8:26 AM", " 12:05 am", " 12:05:09 PM", " 13:00 PM", " 0:30 AM", " 24:00"]
+    days += [
+        "01-Dec-2010", "1-dEC-2010", "1-Dez-2010", "20101201", "20101301", "2010121", "1x2x2024"
+    ]
+    times = [
+        "", " 8:26", " 8:26 AM", " 12:05 am", " 12:05:09 PM", " 13:00 PM", " 0:30 AM", " 24:00"
+    ]
     texts = [f" {day}{time} " for day in days for time in times]
     found = spark.createDataFrame(texts, "string").select("value", readings(F.col("value")))
     expected = {text: tuple(plain_load.read_date(text, f) for f in DATE_FORMATS) for text in texts}

@@ -233,10 +233,13 @@ def test_live_panels_follow_corrections_without_reading_old_versions(spark, ware
     core.append(core_frame(spark, [line(), line(invoice="1002", invoicedate=at("2024-02-27"))]))
     work_off(lambda: publish_continuously(warehouse, checkpoint, None))
     compact_by_month(core)
-    upsert_corrections(core, staged_frame(spark, [line(invoice="1002", quantity=9, country="Peru")]))
+    upsert_corrections(
+        core, staged_frame(spark, [line(invoice="1002", quantity=9, country="Peru")])
+    )
     with mock.patch.object(core, "read_as", wraps=core.read_as) as reads:
         work_off(lambda: publish_continuously(warehouse, checkpoint, None))
-    assert [part for call in reads.call_args_list for part in call.args[1]] == core.snapshot().changes
+    parts_read = [part for call in reads.call_args_list for part in call.args[1]]
+    assert parts_read == core.snapshot().changes
     assert_rows(warehouse.dashboard.read(), rows_of(dashboard_panels(core.read())))
 
 
