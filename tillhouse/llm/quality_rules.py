@@ -73,7 +73,8 @@ def apply_quality_rules(
     - `base_failed`: too short, as null and empty texts are, or too repetitive.
     - `rules_failed`: any rule is broken.
     - `host`: the domain of the `source` column, which holds URLs or plain names.
-    - `host_failure_rate`, the shrunk rate, and `host_failed`: that rate is over the limit.
+    - `host_failure_rate`: the shrunk share of the host's documents that break a rule.
+    - `host_failed`: that rate is over the limit by more than two standard deviations.
     - `kept`: neither the document nor its host failed.
 
     A document without a source is judged alone. Repeated rows each count towards their host.
@@ -88,7 +89,8 @@ def apply_quality_rules(
         }
     )
     rate = F.col("host_failure_rate")
-    host_failed = F.coalesce(rate > rules.max_host_failure_rate, F.lit(False))
+    surely_over = rate - 2 * F.col("deviation") > rules.max_host_failure_rate
+    host_failed = F.coalesce(surely_over, F.lit(False))
     kept = ~(F.col("row.rules_failed") | host_failed)
     verdict = F.struct(rate, host_failed.alias("host_failed"), kept.alias("kept"))
 
@@ -99,7 +101,7 @@ def apply_quality_rules(
 
 
 def host_failure_rates(judged: DataFrame) -> DataFrame:
-    """Each `host` with the posterior mean of the share of its documents that break a rule."""
+    """Each `host` with the posterior mean and standard `deviation` of its failure rate."""
     documents, failures = F.col("documents"), F.col("failures")
     counts = judged.where(F.col("host").isNotNull()).groupBy("host")
     hosts, moments = materialize_measured(
@@ -111,7 +113,8 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     )
     alpha, beta = beta_prior(**moments)
     rate = (failures + alpha) / (documents + alpha + beta)
-    return hosts.select("host", rate.alias("host_failure_rate"))
+    deviation = F.sqrt(rate * (1 - rate) / (documents + alpha + beta + 1))
+    return hosts.select("host", rate.alias("host_failure_rate"), deviation.alias("deviation"))
 
 
 def beta_prior(
