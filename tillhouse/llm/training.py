@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import part_sums, run_bounds
 from tillhouse.llm.frames import text_bytes
+from tillhouse.operators.dedup import first_per_key
 from tillhouse.sources.scratch import materialize
 
 
@@ -37,19 +38,17 @@ def labelled_sample(
         for label in (0, 1)
     )
     fitting = docs.select("doc_id", text_bytes(), *more).where(F.length("text") <= bound.text_bytes)
-    chosen = materialize(fitting.join(F.broadcast(negative.union(positive)), "doc_id"))
+    chosen = fitting.join(F.broadcast(negative.union(positive)), "doc_id")
+    hashed = chosen.withColumn("digest", F.xxhash64("text"))
+    distinct = materialize(first_per_key(hashed, ["label", "digest"], ["doc_id"]))
 
-    copy = F.row_number().over(Window.partitionBy("label", F.xxhash64("text")).orderBy(*drawn))
-    distinct = chosen.withColumn("copy", copy).where(F.col("copy") == 1)
-    so_far = Window.partitionBy("label").orderBy(*drawn, "digest")
-    sizes = distinct.select(
-        "label", "doc_id", F.xxhash64("text").alias("digest"), F.length("text").alias("size")
-    )
-    within = (F.sum("size").over(so_far) <= bound.text_bytes) & (
-        F.count("*").over(so_far) <= bound.documents
-    )
-    keys = sizes.withColumn("within", within).where("within").select("label", "digest")
-    sample = distinct.withColumn("digest", F.xxhash64("text")).join(F.broadcast(keys), keys.columns)
+    def within_bound(label: int) -> DataFrame:
+        own = distinct.where(F.col("label") == label)
+        sizes = own.select("digest", F.length("text")).orderBy("digest").take(bound.documents)
+        count = np.searchsorted(np.cumsum([size for _, size in sizes]), bound.text_bytes, "right")
+        return own.where(F.col("digest") <= sizes[count - 1].digest) if sizes else own
+
+    sample = within_bound(0).union(within_bound(1))
     table = sample.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
 
