@@ -23,7 +23,7 @@ from tests.samples import (
 from tillhouse.plans.compaction import compact_by_month
 from tillhouse.plans.corrections import upsert_corrections
 from tillhouse.reports.dashboard import dashboard_panels
-from tillhouse.schema import CORE_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
+from tillhouse.schema import CORE_SCHEMA, KEY, RAW_SCHEMA, STAGING_SCHEMA
 from tillhouse.streaming import loading, runner
 from tillhouse.streaming.dashboard import correct_continuously, publish_continuously
 from tillhouse.streaming.totals import LiveCountryTotals, LiveInvoiceTotals
@@ -211,6 +211,21 @@ def test_invoice_totals_span_batches(spark, tmp_path, feed, checkpoint, awkward_
     assert_rows(totals.read(), [total(*invoice) for invoice in invoices])
 
 
+def test_following_a_corrected_table_starts_with_each_row_once(spark, warehouse, checkpoint):
+    core, seen = warehouse.core, []
+    core.append(
+        core_frame(spark, [line(stockcode=code) for code in "AB"]).repartitionByRange(2, KEY)
+    )
+    upsert_corrections(core, staged_frame(spark, [line(quantity=5)]))
+    lines = runner.follow_table(core, checkpoint).select("stockcode", "quantity")
+
+    def collect(batch, _batch_id):
+        seen.extend(batch.collect())
+
+    work_off(lambda: runner.start_stream(lines, collect, checkpoint, None))
+    assert sorted(seen) == [("A", 5), ("B", 1)]
+
+
 def test_live_panels_equal_a_refresh_after_every_batch(
     spark, warehouse, checkpoint, awkward_dataset
 ):

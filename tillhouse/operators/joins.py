@@ -43,10 +43,10 @@ def probably_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFram
     which is within the broadcast limit for any batch. At the default limit, ten million keys let
     about 1% of the other rows through; far more keys only make the filter less selective.
 
-    A table beyond the broadcast limit is first narrowed to the ranges that the batch's text keys
+    Files beyond the broadcast limit are first narrowed to the ranges that the batch's text keys
     lie in. Parquet's statistics then spare Spark the row groups and pages outside those ranges.
     """
-    if _estimated_bytes(stored) > _broadcast_limit(batch):
+    if _bytes_in_files(stored) > _broadcast_limit(batch):
         stored = stored.where(_any_of([F.col(key).between(*r) for r in _key_ranges(batch, key)]))
     words = max(1, _broadcast_limit(batch) // _BYTES_PER_ROW)
     word = F.pmod(F.xxhash64(key), F.lit(words))
@@ -56,7 +56,10 @@ def probably_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFram
     return stored.join(F.broadcast(bloom), is_set, "left_semi")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def _bytes_in_files(rows: DataFrame) -> int:
+    """Spark's estimate; 0 for other sources, since a database may order text differently."""
+    if not len(rows._jdf.inputFiles()):
+        return 0
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

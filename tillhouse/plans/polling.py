@@ -25,8 +25,8 @@ def poll_folder(
 ) -> Iterator[LoadReport | None]:
     """Load the folder again and again, yielding each poll's report, or None if it failed.
 
-    A poll reads only the files that are new or changed, so its cost does not grow with the
-    folder's history. A failed poll loses nothing: the next one finishes its work.
+    A poll lists the whole folder, but reads only the files that are new, changed or still rejected.
+    A failed poll loses nothing: the next one finishes its work.
     """
     for poll in itertools.count(1):
         try:
