@@ -10,15 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import (
-    binary_array,
-    bounds_of,
-    expand_ranges,
-    flat_bytes,
-    flat_lists,
-    number_distinct,
-    places_in,
-)
+from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists, number_distinct, places_in
 
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 _ENCODED_AT_ONCE = 2048
@@ -42,25 +34,31 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbers, stretches = number_distinct(binary_array(data, cuts))
-        ids, bounds = flat_lists(self._ids_of(stretches))
-        sizes = np.diff(bounds)[numbers]
-        every_id = ids.to_numpy()[expand_ranges(bounds[numbers], sizes)]
-        return every_id, bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+        ids, bounds = flat_lists(self._ids_of(stretches).take(numbers))
+        return ids.to_numpy(), bounds[np.searchsorted(cuts, text_bounds)]
 
     def _ids_of(self, stretches: pa.Array) -> pa.Array:
         places = places_in(self._known, stretches)
-        new = stretches.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        parts = [self._known_ids]
-        for start in range(0, len(new), _ENCODED_AT_ONCE):
-            raw = new[start : start + _ENCODED_AT_ONCE].to_pylist()
+        old, new = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        ids = [self._known_ids.take(places[old]), self._learn(stretches.take(new))]
+        return pa.concat_arrays(ids).take(np.argsort(np.append(old, new), stable=True))
+
+    def _learn(self, stretches: pa.Array) -> pa.Array:
+        """Encode new stretches, and remember them while there is room."""
+        parts = [self._known_ids[:0]]
+        for start in range(0, len(stretches), _ENCODED_AT_ONCE):
+            raw = stretches[start : start + _ENCODED_AT_ONCE].to_pylist()
             strings = [stretch.decode(errors="replace") for stretch in raw]
             encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encoded], self._known_ids.type))
         ids = pa.concat_arrays(parts)
-        if self._known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(places)
+        held = (self._known, self._known_ids, stretches, ids)
+        if sum(array.nbytes for array in held) <= _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, stretches])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids])
+            # The arrays just replaced are too small to be used again for the next, longer ones.
+            pa.default_memory_pool().release_unused()
+        return ids
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
