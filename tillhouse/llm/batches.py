@@ -25,6 +25,12 @@ _ARROW_BATCH_BYTES = 4 * 1024 * 1024
 _PARCEL_BUFFER_BYTES = 16 * 1024 * 1024
 
 
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Runs of whole texts that exceed `chunk_bytes` by less than their last text."""
+    before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    return [slice(*ends) for ends in pairwise(run_bounds(before // chunk_bytes).tolist())]
+
+
 def with_text_results(
     docs: DataFrame,
     compute: Callable[..., Columns],
@@ -40,7 +46,7 @@ def with_text_results(
     def results(*columns: pa.Array) -> pa.Array:
         parts = [
             pa.record_batch(compute(*(column[chunk] for column in columns)), layout)
-            for chunk in _chunks(columns[0], chunk_bytes)
+            for chunk in text_chunks(columns[0], chunk_bytes)
         ]
         return pa.concat_batches(parts).to_struct_array()
 
@@ -113,12 +119,6 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _chunks(texts: pa.Array, chunk_bytes: int) -> list[slice]:
-    """Runs of whole texts that exceed `chunk_bytes` by less than their last text."""
-    before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    return [slice(*ends) for ends in pairwise(run_bounds(before // chunk_bytes).tolist())]
-
-
 def _computed(
     batches: Iterator[pa.RecordBatch],
     compute: Callable[[pa.RecordBatch], Columns],
@@ -126,7 +126,7 @@ def _computed(
     chunk_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in _chunks(batch["text"], chunk_bytes):
+        for chunk in text_chunks(batch["text"], chunk_bytes):
             yield pa.record_batch(compute(batch[chunk]), layout)
 
 

@@ -24,7 +24,7 @@ from tillhouse.llm.arrays import (
     part_sums,
     run_heads,
 )
-from tillhouse.llm.batches import Columns, with_text_results
+from tillhouse.llm.batches import Columns, text_chunks, with_text_results
 from tillhouse.llm.training import (
     SampleBound,
     balanced_batches,
@@ -75,6 +75,12 @@ class Features:
             bounds_of(counts + fixed_ids.shape[1]),
         )
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Features"]) -> "Features":
+        columns = zip(*((part.ids, part.values, np.diff(part.bounds)) for part in parts))
+        ids, values, sizes = map(np.concatenate, columns)
+        return cls(ids, values, bounds_of(sizes))
+
     def take(self, rows: np.ndarray) -> "Features":
         sizes = np.diff(self.bounds)[rows]
         places = expand_ranges(self.bounds[rows], sizes)
@@ -134,7 +140,8 @@ def fit_quality_model(
     sample = labelled_sample(docs, labels, bound, _metadata_hashes(metadata).alias("metadata"))
     model = FactorisationMachine.initial(rank, seed)
     if len(sample):
-        features = Features.of(sample["text"], sample["metadata"])
+        chunks = (sample[chunk] for chunk in text_chunks(sample["text"]))
+        features = Features.stacked([Features.of(own["text"], own["metadata"]) for own in chunks])
         model.fit(features, sample["label"].to_numpy(), steps, seed)
     return model
 

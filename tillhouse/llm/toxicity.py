@@ -22,7 +22,7 @@ from tillhouse.llm.arrays import (
     part_sums,
     run_heads,
 )
-from tillhouse.llm.batches import Columns, with_text_results
+from tillhouse.llm.batches import Columns, text_chunks, with_text_results
 from tillhouse.llm.recurrent import Network, Weights, initial_weights
 from tillhouse.llm.training import (
     Adam,
@@ -176,11 +176,13 @@ def _word_evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     It is a lower confidence bound on the log odds ratio, or zero if that is negative. Without it,
     training takes long to find the few telling words of a long document.
     """
-    words = split_words(texts, ALPHANUMERIC)
-    keys = np.sort(owners(words.bounds) << 32 | (words.hashes() % _WORD_BUCKETS).view(np.int64))
-    owner, row = np.divmod(keys[run_heads(keys)], 1 << 32)
-    holding = np.bincount(labels[owner] * _WORD_BUCKETS + row, minlength=2 * _WORD_BUCKETS)
-    holding, sizes = holding.reshape(2, -1), np.bincount(labels, minlength=2)[:, None] + 1
+    holding = np.zeros((2, _WORD_BUCKETS))
+    for chunk in text_chunks(texts):
+        words = split_words(texts[chunk], ALPHANUMERIC)
+        keys = np.sort(owners(words.bounds) << 32 | (words.hashes() % _WORD_BUCKETS).view(np.int64))
+        owner, row = np.divmod(keys[run_heads(keys)], 1 << 32)
+        np.add.at(holding, (labels[chunk][owner], row), 1)
+    sizes = np.bincount(labels, minlength=2)[:, None] + 1
     prior = sizes / sizes.sum()
     rates = (holding + prior) / (sizes + prior)
     error = np.sqrt((1 / (holding + 1)).sum(axis=0))
