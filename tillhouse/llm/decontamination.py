@@ -52,6 +52,9 @@ def find_contamination(
     - `hit_spans`: the merged byte spans of the hit words, which `without_spans` can cut out.
     - `contaminated`: some words, and at least `min_hit_percent` of them, are hit.
 
+    A null text has no words, and one longer than a shard is indexed whole. Repeated rows get the
+    same result, no rows give none, and input columns with these names are replaced.
+
     The benchmark is broadcast in blocks of about `block_bytes`, one pass over the corpus for each.
     """
     items_type = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"

@@ -60,7 +60,8 @@ def score_documents(
     """Each row's `doc_id` with its scores, which are logarithms to base ten; nothing else.
 
     Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and then one
-    end. So a null or empty text has one token.
+    end. So a null or empty text has one token. Texts and words of any length are scored whole.
+    Every row gives one, whatever its id, and no rows give none.
 
     - `n_tokens`, `n_known` (those seen in training) and `train_tokens`.
     - `base_score`: a yardstick, the unigram model of whole tokens with add-one smoothing.

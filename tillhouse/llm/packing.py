@@ -40,7 +40,10 @@ _GAP, _WAITING, _PLACED = 0, 1, 2
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024
 ) -> DataFrame:
-    """The documents' pieces, as `cut_pieces` gives them, placed by `pack_pieces`."""
+    """The documents' pieces, as `cut_pieces` gives them, placed by `pack_pieces`.
+
+    Other columns are ignored, and no documents give no pieces.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_file, end_id, capacity), capacity)
 
 
@@ -83,7 +86,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add a `sequence_id`, and an `offset` there, to rows with a `length` from 1 to `capacity`.
 
     Offsets are gapless from 0; the ids only tell sequences apart. Repeated rows are placed
-    separately. A length that is null or out of range is an error; `cut_pieces` gives none.
+    separately, and pieces of equal length in the order in which they are read. A length that is
+    null or out of range is an error; `cut_pieces` gives none.
     """
     length = F.col("length").cast("long")
     checked = F.when(length.between(1, capacity), length).otherwise(

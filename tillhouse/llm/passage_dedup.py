@@ -93,6 +93,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     occurrence always stays, and so do shorter texts; a null text stays null.
 
     Rows with the same id never remove each other's passages. A row without an id takes no part.
+    Texts of any length are read whole, no rows give none, and columns of these names are replaced.
     """
     texts = keyed_texts(docs)
     seeds = _seeds(texts, passages)

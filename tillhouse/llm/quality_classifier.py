@@ -149,7 +149,11 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: FactorisationMachine, metadata: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Add a `quality_score` from 0 to 1, given the model's `metadata`. Without words it is 0."""
+    """Add a `quality_score` from 0 to 1, given the model's `metadata`. Without words it is 0.
+
+    Each row is scored by itself, from its whole text; null has no words. No rows give none, and an
+    input column of that name is replaced.
+    """
     table = docs.sparkSession.sparkContext.broadcast(model.table)
 
     def compute(texts: pa.Array, hashes: pa.Array) -> Columns:

@@ -78,7 +78,8 @@ def apply_quality_rules(
     - `kept`: neither the document nor its host failed.
 
     A document without a source is judged alone. Repeated rows each count towards their host.
-    Texts are read twice, once for the hosts and once for the result, rather than stored.
+    No rows give no rows, and input columns with these names are replaced. Texts of any length are
+    read whole, once for the hosts and once for the result, rather than stored.
     """
     measured = with_text_results(docs, text_statistics, _STATISTICS)
     judged = measured.withColumns(

@@ -31,6 +31,7 @@ def assign_shards(
     its midpoint falls, so a shard misses the target by no more than the largest row, and is empty
     if a single row spans it. `size` defaults to `document_size`; null or less than 1 counts as 1.
     Null keys sort first. Rows that tie, repeated rows among them, follow each other in any order.
+    No rows give no rows, and input columns named `shard` or `slot` are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -42,6 +42,7 @@ def simhash_groups(
     A text shorter than a shingle is one shingle; without words, or null, its fingerprint is zero.
     Fingerprints that differ in at most `radius` bits are linked. `root` is the smallest
     fingerprint that links lead to, and `component_id` the smallest id, or null if there is none.
+    Texts of any length are read whole, repeated rows are returned each time, and no rows give none.
     """
 
     def compute(texts: pa.Array) -> Columns:

@@ -152,7 +152,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `toxicity_score` from 0 to 1: the highest of all windows, or 0 if there are no words.
 
     Words are runs of ASCII letters and digits and of characters outside ASCII, with A to Z in
-    lower case.
+    lower case; a null text has none. Each row is scored by itself, however long it is. No rows give
+    none, and an input column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
