@@ -9,7 +9,8 @@ anchor, and neighbouring suffixes mostly share theirs, so a run of them travels
 text. That moves under four times the corpus, in waves that each free their shuffle files.
 
 Two things keep buckets even. Equal segments are settled before the shuffle, chunk by chunk. And
-the windows of a crowded anchor go one by one, by their own hash.
+the windows of a crowded anchor go one by one, each to one of several *lanes* of its own hash. The
+first holders that the lanes' sorts leave are then compared with each other.
 """
 
 from dataclasses import dataclass
@@ -36,10 +37,11 @@ from tillhouse.llm.arrays import (
 from tillhouse.llm.batches import Columns, bucket_count, map_and_regroup, map_chunks
 from tillhouse.llm.frames import DOCUMENT_KEY, DOCUMENT_KEY_TYPE, keyed_texts, settle, with_findings
 from tillhouse.llm.spans import Spans, merge_spans, spans_or_none, without_spans
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize_measured
 
-_SEGMENTS = f"{DOCUMENT_KEY_TYPE}, start int, suffixes byte, content binary"
-_REPEATS = f"{DOCUMENT_KEY_TYPE}, start int, end int"
+_SEGMENTS = f"{DOCUMENT_KEY_TYPE}, start int, suffixes byte, content binary, laned boolean"
+_REPEATS = f"{DOCUMENT_KEY_TYPE}, start int, end int, unsettled binary"
 
 _ANCHOR_BYTES = 16
 _SEGMENT_SUFFIXES = 40
@@ -51,6 +53,9 @@ _VOTE_STEP = 512
 _CROWDED_VOTES = 32
 _MOST_CROWDED = 2**19
 
+# With a lane for so many buckets, a window that every chunk holds puts a few thousand in each.
+_BUCKETS_PER_LANE = 1024
+
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, waves: int = 3) -> DataFrame:
     """Add `removed_spans` and `kept_bytes`, the UTF-8 bytes of the text that are outside them.
@@ -62,6 +67,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, waves: int = 3) ->
 
     Rows with the same id never remove each other's bytes. A row without an id takes no part and
     keeps its text. More `waves` need less scratch disk but read the corpus more often.
+    Texts of any length are read whole, no rows give none, and columns of these names are replaced.
     """
     if window < _ANCHOR_BYTES:
         raise ValueError(f"The window must have at least {_ANCHOR_BYTES} bytes")
@@ -74,7 +80,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, waves: int = 3) ->
         wave = _Wave(window, number, waves, buckets, shared)
         found.append(settle(map_and_regroup(texts, wave.route, _SEGMENTS, wave.repeats, _REPEATS)))
 
-    grouped = reduce(DataFrame.union, found).groupBy(DOCUMENT_KEY)
+    grouped = _across_lanes(reduce(DataFrame.union, found)).groupBy(DOCUMENT_KEY)
     removed = grouped.agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def columns(finding: Column) -> dict[str, Column]:
@@ -84,6 +90,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, waves: int = 3) ->
     return with_findings(docs, removed, columns)
 
 
+def _across_lanes(found: DataFrame) -> DataFrame:
+    """The settled spans, and the `unsettled` windows that another lane has an earlier id for."""
+    waiting = found.where(F.col("unsettled").isNotNull())
+    firsts = waiting.groupBy("unsettled").agg(F.min("doc_id").alias("first_id"))
+    later = lookup(waiting, firsts, ["unsettled"]).where(F.col("doc_id") > F.col("first_id"))
+    return found.where(F.isnull("unsettled")).unionByName(later.drop("first_id"))
+
+
 def tied_suffixes(
     data: np.ndarray, starts: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -199,20 +213,25 @@ class _Wave:
         singles = segments[below < above].one_by_one(data, self.window)
         singles, single_repeats = self._sift(singles, data, doc_ids)
 
-        undecided, repeats = segments[below >= above] + singles, repeats + single_repeats
-        sent = undecided + repeats
-        routes = np.append(undecided.anchor // self.waves, mix(doc_ids[repeats.owner]))
+        plain, repeats = segments[below >= above], repeats + single_repeats
+        undecided, sent = plain + singles, plain + singles + repeats
+        lanes = mix(doc_ids[singles.owner]) % (self.buckets // _BUCKETS_PER_LANE + 2)
+        routes = [plain.anchor // self.waves, singles.anchor + lanes, mix(doc_ids[repeats.owner])]
         no_content = pa.nulls(len(repeats.start), pa.large_binary())
         return {
-            "bucket": routes % self.buckets,
+            "bucket": np.concatenate(routes) % self.buckets,
             **{name: chunk[name].take(sent.owner) for name in DOCUMENT_KEY},
             "start": sent.start - bounds[sent.owner],
             "suffixes": sent.suffixes,
             "content": pa.concat_arrays([undecided.content(data, self.window), no_content]),
+            "laned": np.repeat([False, True, False], list(map(len, routes))),
         }
 
     def repeats(self, segments: pa.RecordBatch) -> Columns:
-        """The byte spans of a bucket's windows that a document with a smaller id holds too."""
+        """The byte spans of a bucket's windows that a document with a smaller id holds too.
+
+        A laned window that has no such document here is returned as well, with `unsettled` bytes.
+        """
         doc_ids, suffixes = segments["doc_id"].to_numpy(), segments["suffixes"].to_numpy()
         known = segments["content"].is_null().to_numpy(zero_copy_only=False)
         data, bounds = flat_bytes(segments["content"].fill_null(b""))
@@ -225,14 +244,26 @@ class _Wave:
         lengths = suffixes.astype(np.int64) + self.window - 1
         whole = Spans(np.arange(len(known)), np.zeros_like(lengths), lengths)
         spans = Spans(segment[members], offset, offset + self.window).merged() + whole[known]
+        laned = segments["laned"].to_numpy(zero_copy_only=False)
+        unsettled = whole[laned & (np.bincount(spans.owner, minlength=len(laned)) == 0)]
 
         # Neighbouring rows of one document are merged once more, which leaves few rows of a copy.
         heads = run_heads(doc_ids, segments["variant"].to_numpy())
         first_row = np.maximum.accumulate(np.arange(len(heads)) * heads)
-        base = segments["start"].to_numpy()[spans.owner]
-        spans = Spans(first_row[spans.owner], base + spans.start, base + spans.end).merged()
-        keys = {name: segments[name].take(spans.owner) for name in DOCUMENT_KEY}
-        return {**keys, "start": spans.start, "end": spans.end}
+        base = segments["start"].to_numpy()
+
+        def in_text(own: Spans) -> Spans:
+            before = base[own.owner]
+            return Spans(first_row[own.owner], before + own.start, before + own.end)
+
+        settled = in_text(spans).merged()
+        spans, no_bytes = settled + in_text(unsettled), pa.nulls(len(settled.owner), pa.binary())
+        return {
+            **{name: segments[name].take(spans.owner) for name in DOCUMENT_KEY},
+            "start": spans.start,
+            "end": spans.end,
+            "unsettled": pa.concat_arrays([no_bytes, segments["content"].take(unsettled.owner)]),
+        }
 
     def _sift(
         self, segments: _Segments, data: np.ndarray, doc_ids: np.ndarray
