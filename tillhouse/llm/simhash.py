@@ -74,7 +74,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     groups = simhash_groups(docs, shingle_words, radius).groupBy("root")
     chosen = groups.agg(F.min(F.struct(no_id, *DOCUMENT_KEY)).alias(name)).select(name)
     kept = docs.withColumn(name, F.struct(no_id, *document_key())).join(chosen, name, "left_semi")
-    # Joining and numbering by the same key shuffles the texts only once.
     copy = F.row_number().over(Window.partitionBy(name).orderBy(name))
     return kept.withColumn(name, copy).where(F.col(name) == 1).drop(name)
 
