@@ -45,10 +45,12 @@ _REPEATS = f"{DOCUMENT_KEY_TYPE}, start int, end int, unsettled binary"
 
 _ANCHOR_BYTES = 16
 _SEGMENT_SUFFIXES = 40
-_BUCKET_SUFFIXES = 2**19
 
-# One segment in so many votes for its anchor. An anchor with enough votes would fill about half a
-# bucket. Only so many are broadcast; any other holds at most that fraction of the segments.
+# Few enough for a bucket's keys to stay in the processor's cache while they are sorted.
+_BUCKET_SUFFIXES = 2**17
+
+# One segment in so many votes for its anchor. An anchor with enough votes would fill about two
+# buckets. Only so many are broadcast; any other holds at most that fraction of the segments.
 _VOTE_STEP = 512
 _CROWDED_VOTES = 32
 _MOST_CROWDED = 2**19
@@ -114,7 +116,8 @@ def tied_suffixes(
         groups = np.cumsum(heads, dtype=np.uint64) - 1
         width = min((64 - int(groups[-1]).bit_length()) // 8, depth - done)
         keys = groups << 8 * width | digits[starts[members] + done] >> 64 - 8 * width
-        order = np.argsort(keys)
+        # After the first pass the keys are nearly in order, which the stable sort makes use of.
+        order = np.argsort(keys, stable=done > 0)
         heads = run_heads(keys[order])
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
         members, heads, done = members[order[tied]], heads[tied], done + width
