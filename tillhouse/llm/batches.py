@@ -17,12 +17,16 @@ from tillhouse.session import shuffle_partitions
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
+# Parts the records of a bucket into those that must wait for the rest and those that need not.
+Shed = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.RecordBatch]]
+
 # Small enough for the arrays made from a chunk to stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 * 1024 * 1024
 _PARCEL_BUFFER_BYTES = 16 * 1024 * 1024
+_BUCKET_BUFFER_BYTES = 32 * 1024 * 1024
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
@@ -73,11 +77,13 @@ def map_and_regroup(
     reduce: Callable[[pa.RecordBatch], Columns],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
+    shed: Shed | None = None,
 ) -> DataFrame:
     """Shuffle small records of keyed texts: `emit` gives each a `bucket`, `reduce` gets a bucket.
 
     The records that a task has for one bucket travel as a single row of arrays, which spares Spark
-    the space and time of a row each. A bucket is held in memory whole; see `bucket_count`.
+    the space and time of a row each. A bucket is held in memory whole; see `bucket_count`. With
+    `shed`, one that a hot key has swollen is reduced in parts while it arrives.
     """
     _bound_batches(rows.sparkSession)
     emitted, reduced = _arrow_schema(f"bucket int, {emitted_schema}"), _arrow_schema(schema)
@@ -87,10 +93,10 @@ def map_and_regroup(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_parcels, _buffered(_computed(batches, emit, emitted, chunk_bytes)))
 
-    def unpack(parcels: pa.Table) -> pa.Table:
-        names = emitted.names[1:]
-        records = [pc.list_flatten(parcels[name]).combine_chunks() for name in names]
-        return pa.table(reduce(pa.record_batch(records, names)), schema=reduced)
+    def unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (_records(batch, emitted.names[1:]) for batch in parcels)
+        for records in _bucket_parts(arriving, shed):
+            yield pa.record_batch(reduce(records), reduced)
 
     # A record's bucket may depend on its chunk, so a task that is run again must cut the same ones.
     parcels = rows.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(pack, f"bucket int, {arrays}")
@@ -148,3 +154,20 @@ def _parcels(records: pa.RecordBatch) -> pa.RecordBatch:
     bounds = run_bounds(bucket.to_numpy())
     arrays = [list_array(column, bounds) for column in columns]
     return pa.record_batch([bucket.take(bounds[:-1]), *arrays], records.schema.names)
+
+
+def _records(parcels: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    return pa.record_batch([pc.list_flatten(parcels[name]) for name in names], names)
+
+
+def _bucket_parts(batches: Iterator[pa.RecordBatch], shed: Shed | None) -> Iterator[pa.RecordBatch]:
+    """What `shed` lets go each time the buffer fills, and then all records that are still held."""
+    held, size = [], 0
+    for batch in batches:
+        if shed and size > _BUCKET_BUFFER_BYTES:
+            waiting, free = shed(pa.concat_batches(held))
+            yield free
+            held, size = [waiting], 0
+        held.append(batch)
+        size += batch.nbytes
+    yield pa.concat_batches(held)

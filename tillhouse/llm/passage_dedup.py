@@ -122,12 +122,13 @@ def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
     gives the aligned starts in the source.
 
     A chunk sends only its first run of a signature to that signature's bucket. Its later runs go
-    to any bucket, and learn their source afterwards from a join that spreads hot keys.
+    to any bucket, and learn their source afterwards from a join that spreads hot keys. So do the
+    runs that a bucket sheds, if very many chunks have one of its signatures.
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, size, _BUCKET_TEXT_BYTES)
     runs = partial(_runs, passages=passages, buckets=buckets)
-    matched = settle(map_and_regroup(texts, runs, _RUNS, _match, _SEEDS, _HASHED_AT_ONCE))
+    matched = settle(map_and_regroup(texts, runs, _RUNS, _match, _SEEDS, _HASHED_AT_ONCE, _shed))
     has_source, is_run = F.col("source_id").isNotNull(), F.col("doc_id").isNotNull()
     source = ["source_id", "source_variant"]
     notices = matched.where(~is_run).select("signature", *source, F.col("shift").alias("anchor"))
@@ -162,6 +163,18 @@ def _runs(chunk: pa.RecordBatch, passages: Passages, buckets: int) -> Columns:
     }
 
 
+def _shed(runs: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The first run so far of each signature in a bucket, and all others, marked as later ones."""
+    doc_id, variant, signature, first, _, _, role = (c.to_numpy() for c in runs.columns)
+    present = np.flatnonzero(role != _LATER)
+    present = present[np.lexsort((first[present], variant[present], doc_id[present]))]
+    groups, _ = number_distinct(signature[present])
+    leaders, new_role = present[first_places(groups)], np.full_like(role, _LATER)
+    new_role[leaders] = np.where(np.bincount(groups) > 1, _FIRST, role[leaders])
+    marked = runs.drop_columns("role").append_column("role", pa.array(new_role))
+    return marked.take(leaders), marked.filter(new_role == _LATER)
+
+
 def _match(runs: pa.RecordBatch) -> Columns:
     """A bucket's runs with their sources, later runs without, and notices of the sources for those.
 
