@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tillhouse.llm.simhash import (
     fingerprints,
     simhash_groups,
 )
+from tillhouse.sources.scratch import materialize
 
 
 def plain_fingerprint(text):
@@ -85,3 +87,13 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame(spark, rows)).collect()
     expected = [(3, first), (8, second), (8, third), (9, ""), (None, fourth)]
     assert sorted(map(tuple, kept), key=repr) == sorted(expected, key=repr)
+
+
+def test_texts_are_thinned_out_and_then_shuffled_once(spark, at_both_sizes, capsys):
+    rows = [*[(0, prose(0, 20))] * 200, *((n, prose(n, 20)) for n in range(1, 10))]
+    kept = drop_near_duplicates(materialize(frame(spark, rows)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
+    kept.explain()
+    plan_of_texts = capsys.readouterr().out.partition("FileScan")[0]
+    steps = re.findall(r"\bExchange\b|\bPartial\b|\bLeftSemi\b", plan_of_texts)
+    assert steps == ["LeftSemi", "Exchange", "Partial"]

@@ -69,13 +69,22 @@ def simhash_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """One whole row of each of the `simhash_groups`, with the smallest id; null counts last."""
-    name, no_id = unused_name(docs, "key"), F.col("doc_id").isNull().alias("no_id")
+    """One whole row of each of the `simhash_groups`, with the smallest id; null counts last.
+
+    Repeated rows are thinned out first, which Spark begins before the shuffle. The join with the
+    chosen keys reuses that shuffle, so the texts move once and no repeated row crowds a task.
+    """
+    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+    rank = F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)
     groups = simhash_groups(docs, shingle_words, radius).groupBy("root")
-    chosen = groups.agg(F.min(F.struct(no_id, *DOCUMENT_KEY)).alias(name)).select(name)
-    kept = docs.withColumn(name, F.struct(no_id, *document_key())).join(chosen, name, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(name).orderBy(name))
-    return kept.withColumn(name, copy).where(F.col(name) == 1).drop(name)
+    chosen = groups.agg(F.min_by(F.concat_ws(" ", *DOCUMENT_KEY), rank).alias(key))
+    return (
+        docs.withColumn(key, F.concat_ws(" ", *document_key()))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        .where(F.col(copy) == 1)
+        .join(chosen, key, "left_semi")
+        .drop(key, copy)
+    )
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
