@@ -4,9 +4,11 @@ import re
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, words
+from tests.llm.corpora import ODD_TEXTS, binary, by_id, frame, prose, words
+from tillhouse.llm import passage_search
 from tillhouse.llm.compact_windows import TokenSequences, sliding_jaccard
 from tillhouse.llm.passage_dedup import Passages, remove_repeated_passages
+from tillhouse.llm.words import split_words
 
 
 def removed_words(row):
@@ -43,6 +45,46 @@ def plain_repeats(texts, similarity):
                 earlier.setdefault(shingle, set()).add(window)
 
 
+def band_signatures(text):
+    """The set of signatures of each passage of a text."""
+    shingles, bounds = split_words(binary([text])).shingles(5)
+    found = [set() for _ in range(len(shingles) - 45)]
+    for seed in range(0, 8, 2):
+        runs = TokenSequences(shingles, bounds, 46).signature_runs(range(seed, seed + 2))
+        for signature, first, last in zip(runs.signature, runs.first, runs.last):
+            for signatures in found[first : last + 1]:
+                signatures.add(signature)
+    return found
+
+
+def plain_removals(texts, within_bands=False):
+    """For each text, the words to cut, from comparing each passage with every earlier one."""
+    earlier = {}
+    for text in texts:
+        parts = text.lower().split()
+        shingles = [" ".join(parts[at : at + 5]) for at in range(len(parts) - 4)]
+        windows = [frozenset(shingles[at : at + 46]) for at in range(len(shingles) - 45)]
+        repeated, signatures = set(), band_signatures(text)
+        for at, window in enumerate(windows):
+            for other, others_signatures in earlier.items():
+                if within_bands and signatures[at].isdisjoint(others_signatures):
+                    continue
+                common = len(window & other)
+                if common / (len(window) + len(other) - common) >= 0.8:
+                    shared = [n for n in range(at, at + 46) if shingles[n] in other]
+                    repeated.update(range(shared[0], shared[-1] + 5))
+        marks = "".join(" x"[n in repeated] for n in range(len(parts)))
+        yield {n for long in re.finditer("x{50,}", marks) for n in range(*long.span())}
+        earlier.update(zip(windows, signatures))
+
+
+def notice(name, date):
+    """A made-up notice of 60 words, two of which vary."""
+    parts = words("notice", 60)
+    parts[20], parts[40] = f"name{name}", f"date{date}"
+    return " ".join(parts)
+
+
 @pytest.mark.parametrize("alphabet", [1, 4, 10_000])
 def test_compact_windows_cover_every_long_subsequence_once(alphabet):
     tokens = np.random.default_rng(1).integers(0, alphabet, 150).astype(np.uint64)
@@ -120,6 +162,28 @@ def test_passages_at_the_threshold_are_nearly_all_found(spark):
     assert min(cut) >= 1_000 and len(cut) >= 192
 
 
+def test_a_near_repeat_is_found_behind_less_similar_holders(spark, at_both_sizes):
+    texts = [notice(n, n) for n in range(40)] + [notice(n, -n) for n in range(20, 40)]
+    rows = by_id(remove_repeated_passages(frame(spark, enumerate(texts))))
+    assert [rows[n].kept_text for n in range(60)] == texts[:40] + [""] * 20
+    assert [rows[n].source_ids for n in range(40, 60)] == [[n] for n in range(20, 40)]
+
+
+@pytest.mark.parametrize("many_tiles", [False, True])
+def test_variants_of_a_template_lose_what_brute_force_finds(spark, monkeypatch, many_tiles):
+    if many_tiles:
+        monkeypatch.setattr(passage_search, "_TILE", 16)
+        monkeypatch.setattr(passage_search, "_LANE", 16)
+    rng = random.Random(7)
+    texts = [notice(rng.randrange(200), rng.randrange(200)) for _ in range(300)]
+    rows = by_id(remove_repeated_passages(frame(spark, enumerate(texts))))
+    limits = list(zip(plain_removals(texts, within_bands=True), plain_removals(texts)))
+    assert 100 < sum(bool(similar) for _, similar in limits) < 300
+    for doc_id, (sharing_a_band, similar) in enumerate(limits):
+        assert sharing_a_band <= removed_words(rows[doc_id]) <= similar
+        assert bool(rows[doc_id].source_ids) == bool(similar)
+
+
 def test_odd_rows_and_partitioning(spark):
     text, other, long = prose(1, 60), prose(2, 60), prose(3, 40_000)
     staying = [*enumerate(ODD_TEXTS), (10, text), (10, text), (None, text), (11, other), (20, long)]

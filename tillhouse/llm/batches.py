@@ -70,6 +70,22 @@ def map_chunks(
     return rows.mapInArrow(lambda batches: _computed(batches, compute, layout, chunk_bytes), schema)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """The rows, any number, that `compute` makes of each chunk of rows that have no `text`."""
+    _bound_batches(rows.sparkSession)
+    layout = _arrow_schema(schema)
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, len(batch) * CHUNK_BYTES // max(1, batch.nbytes))
+            for first in range(0, len(batch), step):
+                yield pa.record_batch(compute(batch[first : first + step]), layout)
+
+    return rows.mapInArrow(computed, schema)
+
+
 def map_and_regroup(
     rows: DataFrame,
     emit: Callable[[pa.RecordBatch], Columns],

@@ -102,12 +102,12 @@ def occurs_in(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """For two token matrices, the Jaccard similarity of the sets in every `width` columns."""
-    union = _sliding_distinct(np.stack([left, right], axis=2), width)
-    sizes = _sliding_distinct(left[..., None], width) + _sliding_distinct(right[..., None], width)
+    union = sliding_distinct(np.stack([left, right], axis=2), width)
+    sizes = sliding_distinct(left[..., None], width) + sliding_distinct(right[..., None], width)
     return (sizes - union) / union
 
 
-def _sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
+def sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     """Distinct tokens in each window of columns, where a column holds `tokens.shape[2]` of them.
 
     A token counts for the windows that contain it but not its previous occurrence.

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import settings
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.filesystem import escape_glob
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # What tells rows apart. The variant keeps results apart if one id comes with several texts.
 DOCUMENT_KEY = ["doc_id", "variant"]
@@ -63,3 +64,12 @@ def settle(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared folder and free the shuffle files that it took to compute them."""
     with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+def settle_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `settle`, and also free the scratch tables that `compute` stored on its way."""
+    location = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark), freeing_shuffles(spark):
+        rows = compute()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(escape_glob(location))

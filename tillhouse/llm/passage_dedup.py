@@ -5,24 +5,22 @@
    that has it. So a passage that a million documents share makes a million candidates, not pairs.
 3. Excerpts of those sources are joined to the later documents, where the similarity of all
    passages along each alignment is computed exactly.
-4. The first holder of a signature may itself be too different. Passages that were not first in any
-   band, and equal none of their sources, are therefore matched among themselves by their content.
+4. The first holder of a signature may itself be too different. Runs with words left over are
+   therefore compared with all earlier holders of their signature; see `passage_search`.
 
-Step 4 makes the search complete for exact repeats. A near repeat of similarity `s` shares a band
-with probability `1 - (1 - s**band_hashes)**bands`, and is also found if a passage near it does.
-It is missed if, in every band that they share, a third and too different passage came first.
+Step 4 finds every repeat that shares a band with its source, and so all exact repeats. A near
+repeat of similarity `s` does so with probability `1 - (1 - s**band_hashes)**bands`.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
+    bounds_of,
     expand_ranges,
     first_places,
     flat_lists,
@@ -40,10 +38,13 @@ from tillhouse.llm.frames import (
     freeing_shuffles,
     keyed_texts,
     settle,
+    settle_alone,
     with_findings,
 )
-from tillhouse.llm.spans import SPANS_TYPE, Spans, merge_spans, spans_or_none, without_spans
-from tillhouse.llm.words import split_words
+from tillhouse.llm.passage_search import MATCHES_TYPE, STRETCHES, Passages, search_holders
+from tillhouse.llm.spans import SPANS_TYPE, Spans, spans_or_none, without_spans
+from tillhouse.llm.words import Words, split_words
+from tillhouse.operators.columns import union_by_name
 from tillhouse.operators.joins import LookupTable, lookup
 
 _RUNS = f"{DOCUMENT_KEY_TYPE}, signature long, first int, more short, lead short, role byte"
@@ -53,10 +54,7 @@ _SEEDS = (
 )
 _EXCERPT_KEY = ["source_id", "source_variant", "block"]
 _EXCERPTS = "source_id long, source_variant int, block int, excerpt binary"
-_VERIFIED = (
-    f"{DOCUMENT_KEY_TYPE}, spans {SPANS_TYPE}, sources array<long>,"
-    " doubtful array<struct<digest: binary, start: int, end: int>>"
-)
+_VERIFIED = f"{DOCUMENT_KEY_TYPE}, matches {MATCHES_TYPE}, unsettled array<long>"
 
 # Within its chunk, a run is alone with its signature, the first of several, or a later one.
 _ALONE, _FIRST, _LATER = 0, 1, 2
@@ -68,21 +66,6 @@ _HASHED_AT_ONCE = 1024 * 1024
 _BUCKET_TEXT_BYTES = 2 * 1024 * 1024
 
 
-@dataclass(frozen=True)
-class Passages:
-    """What counts as a repeated passage, and how many hash functions look for it."""
-
-    words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    bands: int = 4
-    band_hashes: int = 2
-
-    @property
-    def shingles(self) -> int:
-        return self.words - self.shingle_words + 1
-
-
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Add `removed_spans` (bytes), the `source_ids` that they repeat, and the `kept_text`.
 
@@ -95,14 +78,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     Rows with the same id never remove each other's passages. A row without an id takes no part.
     Texts of any length are read whole, no rows give none, and columns of these names are replaced.
     """
-    texts = keyed_texts(docs)
-    seeds = _seeds(texts, passages)
-    verified = settle(_verify(texts, seeds, passages))
-    found = verified.drop("doubtful").unionByName(_equal_passages(verified))
-    removed = found.groupBy(DOCUMENT_KEY).agg(
-        merge_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
-    )
+    removed = settle_alone(docs.sparkSession, lambda: _repeats(keyed_texts(docs), passages))
 
     def columns(finding: Column) -> dict[str, Column]:
         spans = spans_or_none(finding["spans"])
@@ -115,8 +91,25 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     return with_findings(docs, removed, columns)
 
 
+def _repeats(texts: DataFrame, passages: Passages) -> DataFrame:
+    """The `spans` to remove and their `sources`, by document key."""
+    seeds = _seeds(texts, passages)
+    verified = settle(_verify(texts, seeds, passages))
+    stretches = settle(_unsettled_stretches(texts, seeds, verified, passages))
+    found = union_by_name([verified.drop("unsettled"), *search_holders(stretches, passages)])
+
+    @F.arrow_udf(f"spans {SPANS_TYPE}, sources array<long>")
+    def long_spans(matches: pa.Array) -> pa.Array:
+        return _long_spans(matches, passages)
+
+    by_document = found.where(F.size("matches") > 0).groupBy(DOCUMENT_KEY)
+    merged = by_document.agg(long_spans(F.flatten(F.collect_list("matches"))).alias("long"))
+    sources = F.sort_array(F.array_distinct("long.sources")).alias("sources")
+    return merged.select(*DOCUMENT_KEY, "long.spans", sources)
+
+
 def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
-    """The runs that are not the first of their signature, each with that first run's document.
+    """The runs that share their signature, each with the document of the first run that has it.
 
     A run is the passages that start at word `first` and the `more` words after it. Adding `shift`
     gives the aligned starts in the source.
@@ -134,7 +127,7 @@ def _seeds(texts: DataFrame, passages: Passages) -> DataFrame:
     notices = matched.where(~is_run).select("signature", *source, F.col("shift").alias("anchor"))
     later = lookup(matched.where(~has_source).drop(*source), notices, ["signature"])
     told = later.withColumn("shift", F.col("anchor") + F.col("shift")).drop("anchor")
-    return matched.where(has_source & is_run).unionByName(told).drop("signature")
+    return matched.where(has_source & is_run).unionByName(told)
 
 
 def _runs(chunk: pa.RecordBatch, passages: Passages, buckets: int) -> Columns:
@@ -178,7 +171,7 @@ def _shed(runs: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 def _match(runs: pa.RecordBatch) -> Columns:
     """A bucket's runs with their sources, later runs without, and notices of the sources for those.
 
-    A later run and a notice carry the signature, and each its own side of the shift.
+    A later run and a notice each carry their own side of the shift.
     """
     doc_id, variant, signature, first, more, lead, role = (c.to_numpy() for c in runs.columns)
     anchor = first + lead
@@ -189,17 +182,17 @@ def _match(runs: pa.RecordBatch) -> Columns:
     groups, _ = number_distinct(signature[shared])
     leader = shared[first_places(groups)][groups]
 
-    follows, later = shared != leader, np.flatnonzero(role == _LATER)
+    later = np.flatnonzero(role == _LATER)
     announced = np.unique(leader[role[shared] == _FIRST])
-    run = np.concatenate([shared[follows], later, np.full(len(announced), -1)])
-    source = np.concatenate([leader[follows], np.full(len(later), -1), announced])
+    run = np.concatenate([shared, later, np.full(len(announced), -1)])
+    source = np.concatenate([leader, np.full(len(later), -1), announced])
     no_run, no_source = run < 0, source < 0
     return {
         "doc_id": pa.array(doc_id[run], mask=no_run),
         "variant": pa.array(variant[run], mask=no_run),
         "first": pa.array(first[run], mask=no_run),
         "more": pa.array(more[run], mask=no_run),
-        "signature": pa.array(signature[np.maximum(run, source)], mask=~(no_run | no_source)),
+        "signature": signature[np.maximum(run, source)],
         "source_id": pa.array(doc_id[source], mask=no_source),
         "source_variant": pa.array(variant[source], mask=no_source),
         "shift": anchor[source] * ~no_source - anchor[run] * ~no_run,
@@ -207,11 +200,12 @@ def _match(runs: pa.RecordBatch) -> Columns:
 
 
 def _verify(texts: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame:
-    """For each document with seeds: its repeated `spans`, their `sources`, `doubtful` passages."""
+    """Each document's `matches` with first holders, and the signatures these leave `unsettled`."""
     start, reach = F.col("first") + F.col("shift"), passages.words // 4
     ends = (F.greatest(start - reach, F.lit(0)), start + F.col("more") + reach)
     blocks = F.explode(F.sequence(*(F.floor(end / _BLOCK).cast("int") for end in ends)))
-    foreign = seeds.where(F.col("source_id") != F.col("doc_id")).withColumn("block", blocks)
+    following = seeds.where(F.col("source_id") != F.col("doc_id"))
+    foreign = following.withColumn("block", blocks)
     own_start = (F.col("block") * _BLOCK - F.col("shift")).alias("start")
     aligned = foreign.select(*DOCUMENT_KEY, *_EXCERPT_KEY, own_start).distinct()
     by_excerpt = aligned.groupBy(*DOCUMENT_KEY, *_EXCERPT_KEY)
@@ -228,11 +222,16 @@ def _verify(texts: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame
         .groupBy(DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("source_id", "starts", "excerpt")).alias("candidates"))
     )
-    runs = seeds.groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct("first", "more")).alias("runs"))
+    runs = _runs_by_document(following)
     suspects = texts.join(runs.join(candidates, DOCUMENT_KEY, "left"), DOCUMENT_KEY)
     return map_chunks(suspects, lambda chunk: _Verifier(chunk, passages).results(), _VERIFIED)
 
 
+def _runs_by_document(seeds: DataFrame) -> DataFrame:
+    run = F.struct("signature", "first", "more")
+    return seeds.groupBy(DOCUMENT_KEY).agg(F.collect_list(run).alias("runs"))
+
+
 def _excerpts(chunk: pa.RecordBatch, passages: Passages) -> Columns:
     words = split_words(chunk["text"])
     blocks, bounds = flat_lists(chunk["blocks"])
@@ -263,25 +262,31 @@ class _Verifier:
         texts = pa.concat_arrays([chunk["text"], self._candidates.field("excerpt")])
         self._words = split_words(texts)
         self._shingles, self._bounds = self._words.shingles(passages.shingle_words)
-        self._equals_source = np.zeros(self._bounds[len(chunk)], bool)
 
     def results(self) -> Columns:
         count, every = len(self._chunk), np.arange(len(self._owner))
         matches = Spans(every[:0], every[:0], every[:0])
         for first in every[::_VERIFIED_AT_ONCE]:
             matches += self._similar(every[first : first + _VERIFIED_AT_ONCE])
-        owner = self._owner[matches.owner]
-        merged = Spans(owner, matches.start, matches.end).merged()
-        long = merged.end - merged.start >= self._passages.words
-        part_of = np.searchsorted(merged.owner << 32 | merged.end, owner << 32 | matches.end)
-        used = matches.owner[long[part_of]]
-        sources = self._candidates.field("source_id").take(self._excerpt[used])
-        source_bounds = np.searchsorted(self._owner[used], np.arange(count + 1))
+        found = Spans(self._owner[matches.owner], matches.start, matches.end)
+        in_bytes = found.in_bytes(self._words)
+        records = struct_array(
+            first=found.start,
+            beyond=found.end,
+            start=in_bytes.start,
+            end=in_bytes.end,
+            source_id=self._candidates.field("source_id").take(self._excerpt[matches.owner]),
+        )
+        signatures, runs = _run_spans(self._chunk, self._passages)
+        before, base = bounds_of(_outside(found, self._words)), self._words.bounds[runs.owner]
+        unsettled = before[base + runs.end] > before[base + runs.start]
+        documents = np.arange(count + 1)
         return {
             **{name: self._chunk[name] for name in DOCUMENT_KEY},
-            "spans": merged[long].in_bytes(self._words).to_lists(count),
-            "sources": list_array(sources, source_bounds),
-            "doubtful": self._doubtful(),
+            "matches": list_array(records, np.searchsorted(found.owner, documents)),
+            "unsettled": list_array(
+                signatures.filter(unsettled), np.searchsorted(runs.owner[unsettled], documents)
+            ),
         }
 
     def _similar(self, alignments: np.ndarray) -> Spans:
@@ -299,7 +304,6 @@ class _Verifier:
 
         differences = np.pad(np.cumsum(left != right, axis=1), [(0, 0), (1, 0)])
         similar = whole & (differences[:, width:] == differences[:, :-width])
-        self._equals_source[own[:, :_BLOCK][similar]] = True
         edited, shared = np.flatnonzero(differences[:, -1] * whole.any(axis=1)), exists
         jaccard = sliding_jaccard(left[edited], right[edited], width)
         similar[edited] = whole[edited] & (jaccard >= self._passages.similarity)
@@ -315,31 +319,73 @@ class _Verifier:
         end = start + last_shared[row, beyond + width - 2] + self._passages.shingle_words
         return Spans(alignments[row], start + next_shared[row, first], end)
 
-    def _doubtful(self) -> pa.Array:
-        """The passages that follow another run in every band, yet equal none of their sources."""
-        runs, run_bounds = flat_lists(self._chunk["runs"])
-        first = self._bounds[owners(run_bounds)] + runs.field("first").to_numpy()
-        covered = expand_ranges(first, runs.field("more").to_numpy() + 1)
-        bands = np.bincount(covered, minlength=len(self._equals_source))
-        places = np.flatnonzero((bands >= self._passages.bands) & ~self._equals_source)
-        bounds = np.searchsorted(places, self._bounds[: len(self._chunk) + 1])
-        start = places - self._bounds[owners(bounds)]
-        spans = Spans(owners(bounds), start, start + self._passages.words).in_bytes(self._words)
-        contents = (self._shingles[at : at + self._passages.shingles] for at in places.tolist())
-        digest = pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary())
-        return list_array(struct_array(digest=digest, start=spans.start, end=spans.end), bounds)
-
-
-def _equal_passages(verified: DataFrame) -> DataFrame:
-    """The doubtful passages that a document with a smaller id holds word for word."""
-    doubtful = verified.select(*DOCUMENT_KEY, F.inline("doubtful"))
-    holders = doubtful.groupBy("digest").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    )
-    shared = holders.where(F.col("source_id") < F.col("last_id")).drop("last_id")
-    repeats = lookup(doubtful, shared, ["digest"]).where(F.col("doc_id") > F.col("source_id"))
-    return repeats.select(
-        *DOCUMENT_KEY,
-        F.array(F.struct("start", "end")).alias("spans"),
-        F.array("source_id").alias("sources"),
+
+def _run_spans(chunk: pa.RecordBatch, passages: Passages) -> tuple[pa.Array, Spans]:
+    """The signature and the words of each of the documents' `runs`."""
+    runs, bounds = flat_lists(chunk["runs"])
+    first, more = runs.field("first").to_numpy(), runs.field("more").to_numpy()
+    return runs.field("signature"), Spans(owners(bounds), first, first + more + passages.words)
+
+
+def _outside(spans: Spans, words: Words) -> np.ndarray:
+    """Marks the words that none of the spans covers."""
+    spans, marks = spans.merged(), np.ones(len(words.starts), bool)
+    marks[expand_ranges(words.bounds[spans.owner] + spans.start, spans.end - spans.start)] = False
+    return marks
+
+
+def _matched_words(lists: pa.Array) -> tuple[pa.Array, Spans]:
+    matches, bounds = flat_lists(lists)
+    first, beyond = matches.field("first").to_numpy(), matches.field("beyond").to_numpy()
+    return matches, Spans(owners(bounds), first, beyond)
+
+
+def _unsettled_stretches(
+    texts: DataFrame, seeds: DataFrame, verified: DataFrame, passages: Passages
+) -> DataFrame:
+    """The stretches of all runs with words left over, and of all before them in their signature."""
+    unsettled = verified.select("doc_id", F.explode("unsettled").alias("signature"))
+    lasts = unsettled.groupBy("signature").agg(F.max("doc_id").alias("last_id"))
+    needed = lookup(seeds, lasts, ["signature"]).where(F.col("doc_id") <= F.col("last_id"))
+    runs = _runs_by_document(needed).join(verified.distinct(), DOCUMENT_KEY, "left")
+    cut = partial(_stretches, passages=passages)
+    return map_chunks(texts.join(runs, DOCUMENT_KEY), cut, STRETCHES)
+
+
+def _stretches(chunk: pa.RecordBatch, passages: Passages) -> Columns:
+    words = split_words(chunk["text"])
+    signatures, runs = _run_spans(chunk, passages)
+    left_over = _outside(_matched_words(chunk["matches"])[1], words)
+    unsettled, bounds = flat_lists(chunk["unsettled"])
+    salt = mix(np.arange(len(chunk))).view(np.int64)
+    open_keys = unsettled.to_numpy() + salt[owners(bounds)]
+    sizes = (runs.end - runs.start) * np.isin(signatures.to_numpy() + salt[runs.owner], open_keys)
+    run, word = owners(bounds_of(sizes)), expand_ranges(0, sizes)
+    wanted = left_over[(words.bounds[runs.owner] + runs.start)[run] + word]
+    found, data = runs.in_bytes(words), words.data.tobytes()
+    base = words.byte_bounds[found.owner]
+    return {
+        **{name: chunk[name].take(runs.owner) for name in DOCUMENT_KEY},
+        "signature": signatures,
+        "first": runs.start,
+        "offset": found.start,
+        "text": [data[a:b] for a, b in zip(base + found.start, base + found.end)],
+        "wanted": list_array(word[wanted], np.searchsorted(run[wanted], np.arange(len(sizes) + 1))),
+    }
+
+
+def _long_spans(lists: pa.Array, passages: Passages) -> pa.Array:
+    """Each document's merged matches that are as long as a passage, in bytes, and their sources."""
+    matches, found = _matched_words(lists)
+    merged = found.merged()
+    long = merged.end - merged.start >= passages.words
+    part_of = np.searchsorted(merged.owner << 32 | merged.end, found.owner << 32 | found.end)
+    start, end = np.full(len(long), np.iinfo(np.int32).max), np.zeros(len(long), np.int64)
+    np.minimum.at(start, part_of, matches.field("start").to_numpy())
+    np.maximum.at(end, part_of, matches.field("end").to_numpy())
+    used = long[part_of]
+    source_bounds = np.searchsorted(found.owner[used], np.arange(len(lists) + 1))
+    return struct_array(
+        spans=Spans(merged.owner, start, end)[long].to_lists(len(lists)),
+        sources=list_array(matches.field("source_id").filter(used), source_bounds),
     )
