@@ -2,14 +2,18 @@
 
 Alternating least squares for implicit feedback gives each customer and product a vector, from every
 purchase and at a cost that is linear in their number. See Hu, Koren and Volinsky, "Collaborative
-filtering for implicit feedback datasets" (2008). All products that a customer lacks are scored.
+filtering for implicit feedback datasets" (2008).
+
+A score is at most the two vectors' lengths multiplied. So the longest product vectors are scored
+first, and the others only for customers in whose best they could still be. The search is exact; see
+Teflioudi et al., "LEMP: fast retrieval of large entries in a matrix product" (2015).
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +26,19 @@ from tillhouse.reports.customers import purchases
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 _LEARNING = {"rank": 32, "maxIter": 6, "alpha": 10.0, "regParam": 3.0, "seed": 0}
+
+# Learning sends each vector to every block that uses it, so beyond a few blocks they grow instead.
 _PURCHASES_PER_TASK = 500_000
+_FEW_BLOCKS = 12
+_MOST_PURCHASES_PER_TASK = 8_000_000
 
 # Customers and products are scored in tiles of this many of each; it has no effect on the result.
 _TILE = 4096
 
+# The first tile also holds so many of the smallest products, which win if all scores are equal.
+_TIE_WINNERS = 64
+_SCORE_PLACES = 9
+
 
 def recommend_products(lines: DataFrame, k: int = 10, holdout_days: int = 90) -> DataFrame:
     """Each customer's k best new products, learned without the last `holdout_days`.
@@ -57,36 +69,76 @@ def recommend(bought: DataFrame, k: int) -> DataFrame:
     )
     numbered = lookup(lookup(pairs, customers, ["customer_id"]), products, ["stockcode"])
     owned = materialize(numbered.select("user", "item", F.lit(1.0).alias("rating")))
-    learner = ALS(implicitPrefs=True, **_LEARNING)
-    model = learner.setNumBlocks(math.ceil(measured["count"] / _PURCHASES_PER_TASK)).fit(owned)
+    # A checkpoint frees the shuffle files of the steps before it.
+    learner = ALS(implicitPrefs=True, checkpointInterval=2, **_LEARNING)
+    model = learner.setNumBlocks(_block_count(measured["count"])).fit(owned)
 
-    tiles = [math.ceil(table.row_count / _TILE) for table in (customers, products)]
-    scored = _best_per_tile(model, owned, k, *tiles)
-    best = materialize(top_k_per_group(scored, ["user"], [F.desc("score"), "item"], k))
+    best = materialize(best_new_items(model.userFactors, model.itemFactors, owned, k))
     named = lookup(lookup(best, customers, ["user"]), products, ["item"])
     return named.select("customer_id", "position", "stockcode")
 
 
-def _best_per_tile(model: ALSModel, owned: DataFrame, k: int, rows: int, columns: int) -> DataFrame:
-    """In each tile of a grid of customers by products, each `user`'s k best new `item`s."""
+def best_new_items(users: DataFrame, items: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """Each `user`'s k `item`s with the highest `score` that are not `owned`, by `position`.
+
+    Users and items have an `id`, counted from 1, and their vector as `features`.
+    """
+    users, items = (materialize(rows.withColumn("length", _length())) for rows in (users, items))
+    ranked = number_rows(items, [F.col("id") > _TIE_WINNERS, -F.col("length"), "id"], "rank")
+    items = materialize(ranked.withColumn("column", ((F.col("rank") - 1) / _TILE).cast("int")))
+    placed = lookup(owned, items.select(F.col("id").alias("item"), "column"), ["item"])
+    by_column = placed.groupBy(F.col("user").alias("id"), "column")
+    excluded = materialize(by_column.agg(F.collect_list("item").alias("owned")))
+
+    first = materialize(_best_per_tile(users.withColumn("column", F.lit(0)), items, excluded, k))
+    others = _best_per_tile(_columns_in_reach(users, items, first, k), items, excluded, k)
+    return top_k_per_group(first.union(others), ["user"], [F.desc("score"), "item"], k)
+
+
+def _block_count(purchase_count: int) -> int:
+    few = min(math.ceil(purchase_count / _PURCHASES_PER_TASK), _FEW_BLOCKS)
+    return max(few, math.ceil(purchase_count / _MOST_PURCHASES_PER_TASK))
+
+
+def _length() -> Column:
+    vector = F.col("features").cast("array<double>")
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def _columns_in_reach(users: DataFrame, items: DataFrame, first: DataFrame, k: int) -> DataFrame:
+    """The users with each further `column` that could beat one of their k best of the `first`."""
+    last = F.max_by(F.struct("score", "item"), F.struct(-F.col("score"), "item")).alias("last")
+    found = first.groupBy(F.col("user").alias("id")).agg(last, F.count("*").alias("count"))
+    further = items.where(F.col("column") > 0).groupBy("column")
+    columns = further.agg(F.max("length").alias("longest"), F.min("id").alias("smallest"))
+    # A smaller item need only round to the same score. The margins are a little over generous.
+    margin = F.when(F.col("smallest") < F.col("last.item"), -0.6).otherwise(0.4) / 10**_SCORE_PLACES
+    in_reach = F.col("length") * F.col("longest") >= F.col("last.score") + margin
+    return (
+        users.join(found.where(F.col("count") == k), "id", "left")
+        .join(F.broadcast(columns), F.isnull("last") | in_reach)
+        .select("id", "features", "column")
+    )
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    own_column = (F.col("item") % columns).cast("int").alias("column")
-    excluded = owned.groupBy(F.col("user").alias("id"), own_column).agg(F.collect_list("item"))
-    users = model.userFactors.withColumns({"row": F.col("id") % rows, "column": every(columns)})
-    users = users.join(excluded.toDF("id", "column", "owned"), ["id", "column"], "left")
-    items = model.itemFactors.withColumns({"row": every(rows), "column": F.col("id") % columns})
+def _best_per_tile(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """For each `user` and each column of products that it `visits`, the k best new `item`s."""
+    heights = visits.groupBy("column").agg(F.ceil(F.count("*") / _TILE).cast("int").alias("rows"))
+    heights, tile = F.broadcast(materialize(heights)), ["row", "column"]
+    own_row = F.pmod(F.hash("id"), F.col("rows")).alias("row")
+    every_row = F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row")
+    users = visits.join(heights, "column").join(excluded, ["id", "column"], "left")
+    users = users.select(own_row, "column", "id", "features", "owned")
+    items = items.join(heights, "column").select(every_row, "column", "id", "features")
 
     # Nested, so that it travels with the tasks and executors need not have this package.
     def best(users: pa.Table, items: pa.Table) -> pa.Table:
         items = items.sort_by("id")
         ids, vectors = items["id"].to_numpy(), np.stack(items["features"].to_numpy()).astype(float)
-        found = []
+        found = [(ids[:0], ids[:0], np.zeros(0))]
         given = (users[name].to_numpy() for name in ("id", "features", "owned"))
         for user, vector, bought in zip(*given):
-            scores = (vectors @ vector).round(9)
+            scores = (vectors @ vector).round(_SCORE_PLACES)
             scores[np.searchsorted(ids, [] if bought is None else bought)] = -np.inf
             lowest = np.partition(scores, -k)[-k] if len(ids) > k else -np.inf
             top = np.flatnonzero((scores >= lowest) & (scores > -np.inf))
@@ -94,5 +146,5 @@ def _best_per_tile(model: ALSModel, owned: DataFrame, k: int, rows: int, columns
             found.append((np.full(len(top), user), ids[top], scores[top]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["user", "item", "score"])
 
-    tiles = users.groupBy("row", "column").cogroup(items.groupBy("row", "column"))
+    tiles = users.groupBy(tile).cogroup(items.toDF(*items.columns).groupBy(tile))
     return tiles.applyInArrow(best, "user int, item int, score double")
