@@ -151,3 +151,9 @@ def test_a_basket_of_fifty_thousand_frequent_items_is_mined_exactly(spark):
 
 def test_binary_values_count_towards_the_size_of_a_lookup_table(spark):
     assert LookupTable.of(spark.range(3).select(F.lit(b"x" * 1000).alias("data"))).size_bytes > 3000
+
+
+def test_deletions_are_never_broadcast(spark, capsys):
+    one_edit_pairs(spark.createDataFrame([["mug"], ["jug"]], "text string"), "text").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [hash#" in line]
+    assert joins and not any("Broadcast" in join for join in joins)

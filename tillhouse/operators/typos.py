@@ -44,8 +44,9 @@ def _linked_ids(texts: DataFrame) -> DataFrame:
     intact = _blocks(texts, missing=1).select(F.xxhash64("context", block).alias("hash"), "_id")
 
     one, other = deletions.toDF("hash", "place", "one"), deletions.toDF("hash", "place", "other")
-    replaced = one.join(other, ["hash", "place"]).where(F.col("one") < F.col("other"))
-    deleted = one.join(intact.toDF("hash", "other"), "hash")
+    # Spark sizes these by the texts, not by their many deletions, and would broadcast them.
+    replaced = one.join(other.hint("merge"), ["hash", "place"]).where(F.col("one") < F.col("other"))
+    deleted = one.join(intact.toDF("hash", "other").hint("merge"), "hash")
     return replaced.select("one", "other").union(deleted.select("one", "other"))
 
 
