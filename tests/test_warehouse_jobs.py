@@ -6,6 +6,8 @@ import pytest
 
 from tests.comparing import assert_records, assert_rows, rows_of
 from tests.samples import at, core_frame, drop, export, line, read_dataset
+from tests.shuffling import rows_shuffled
+from tillhouse.operators.joins import BROADCAST_LIMIT
 from tillhouse.plans.audit import LoadReport
 from tillhouse.plans.compaction import compact_by_month
 from tillhouse.plans.load import run_load, stage_files
@@ -14,6 +16,7 @@ from tillhouse.plans.recall import recall_files
 from tillhouse.plans.rescue import rescue_rejected_files
 from tillhouse.plans.star_schema import BrokenStar, StarSchema
 from tillhouse.schema import CORE_SCHEMA
+from tillhouse.session import settings
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -97,3 +100,13 @@ def test_a_star_grows_without_changing_a_key(spark, tmp_path, awkward_dataset):
     star.dimensions["date_key"].append(star.dimensions["date_key"].read().limit(1))
     with pytest.raises(BrokenStar, match="date_key"):
         star.validate()
+
+
+def test_facts_of_popular_products_are_not_shuffled(spark, tmp_path):
+    lines = [line(invoice=str(n), stockcode=f"P{n if n < 200 else n % 5}") for n in range(3_000)]
+    star, core = StarSchema(spark, str(tmp_path)), core_frame(spark, lines)
+    with settings(spark, {BROADCAST_LIMIT: 4_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        star.extend(core)
+        joined = star.read()
+        assert 0 < rows_shuffled(joined) < 500
+        assert_rows(joined.select(core.columns), rows_of(core))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.calendar import utc_day
 from tillhouse.operators.columns import conform_columns, union_by_name
-from tillhouse.operators.joins import lookup, probably_matching
+from tillhouse.operators.joins import lookup_popular, probably_matching
 from tillhouse.operators.ordering import number_rows
 from tillhouse.schema import CORE_SCHEMA, KEY
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -60,12 +60,12 @@ class StarSchema:
             known = probably_matching(self.facts.read(base.parts).select(KEY), lines, KEY)
             facts = materialize(lines.join(known, KEY, "left_anti"))
             self._add_days(facts)
-            for key in _MEMBERS:
-                self._add_members(key, facts)
-            for key in _MEMBERS:
+            uses = {key: materialize(facts.groupBy(_member(key)).count()) for key in _MEMBERS}
+            for key in reversed(_MEMBERS):
+                self._add_members(key, uses[key].select("member"))
                 keys = self.dimensions[key].read().select(_member(key), key)
-                facts = lookup(facts.select("*", _member(key)), keys, ["member"], "left")
-                facts = facts.drop("member")
+                facts = facts.select("*", _member(key))
+                facts = lookup_popular(facts, keys, "member", uses[key], "left").drop("member")
             dated = facts.withColumn("date_key", _date_key(utc_day()))
             draft = self.facts.draft(conform_columns(dated, self.facts.schema))
             self.validate(self.facts.read_draft(draft))
@@ -87,16 +87,16 @@ class StarSchema:
 
     def read(self) -> DataFrame:
         """The facts joined back to their dimensions: the core columns, then the three keys."""
-        lines = self.facts.read()
-        for key, table in self.dimensions.items():
-            lines = lookup(lines, table.read(), [key])
+        lines = facts = self.facts.read()
+        # Products have the longest texts, so they come last and are not shuffled with the facts.
+        for key, table in reversed(self.dimensions.items()):
+            lines = lookup_popular(lines, table.read(), key, facts.groupBy(key).count())
         return lines.select(*CORE_SCHEMA.names, *_KEYS.names)
 
-    def _add_members(self, key: str, lines: DataFrame) -> None:
+    def _add_members(self, key: str, found: DataFrame) -> None:
         table = self.dimensions[key]
         base = table.snapshot()
         stored = table.read(base.parts)
-        found = lines.select(_member(key)).distinct()
         new = materialize(found.join(stored.select(_member(key)), "member", "left_anti"))
         numbered = number_rows(new.select("member.*"), _MEMBERS[key], key)
         _append(table, base, numbered.withColumn(key, F.col(key) + stored.count()))
