@@ -107,3 +107,10 @@ def test_the_bloom_filter_loses_no_match_and_passes_few_others(spark):
     with settings(spark, {BROADCAST_LIMIT: 32_000}):
         assert 5000 < probably_matching(stored, batch, "key").count() < 5000 + 0.02 * 200_000
         assert_rows(matching(stored, batch, "key"), batch.collect())
+
+
+def test_the_cube_takes_more_tasks_for_more_lines(spark, tiny_dataset, explain, monkeypatch):
+    monkeypatch.setattr("tillhouse.reports.dashboard._CUBE_LINES_PER_TASK", 1)
+    tasks = core_lines(spark, tiny_dataset).count()
+    plan = explain(dashboard.kpi_cube(spark, tiny_dataset))
+    assert re.search(rf"hashpartitioning\(invoice#\d+, {tasks}\), REPARTITION_BY_NUM", plan)

@@ -4,6 +4,7 @@ All figures cover all lines, returns included, and money is summed exactly as de
 total depends on how the rows are partitioned.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ RANKING_SIZE = 10
 PAGE_SIZE = 1000
 
 _CUBE_DIMENSIONS = {"month": 4, "country": 2, "category": 1}
+_CUBE_LINES_PER_TASK = 200_000
 
 
 def line_revenue(lines: DataFrame) -> DataFrame:
@@ -168,12 +170,15 @@ def kpi_cube(lines: DataFrame) -> DataFrame:
     `rolled_up` adds 4, 2 and 1 for the dimensions that are not grouped by. Sums roll up from the
     finest cells. Orders cannot, since an invoice may span cells; they are split by invoice first,
     so that each task counts its own invoices exactly and the eightfold rows are never shuffled.
+    Spark would size those tasks by their rows before that growth, so their number is set here.
     """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(lines.count() / _CUBE_LINES_PER_TASK))
     dimensions = list(_CUBE_DIMENSIONS)
     placed = lines.withColumn("month", utc_month())
     sums = _in_every_subset(_subtotals(placed, *dimensions))
     invoices = placed.dropna(subset="invoice").select("invoice", *dimensions).distinct()
-    orders = _in_every_subset(invoices.repartition("invoice")).distinct()
+    orders = _in_every_subset(invoices.repartition(tasks, "invoice")).distinct()
 
     cell = ["rolled_up", *dimensions]
     cells = union_by_name([sums, orders.groupBy(cell).count()]).groupBy(cell)
