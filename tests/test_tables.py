@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import assert_rows
 from tests.samples import at, core_frame, keys_in, line, staged_frame
+from tests.shuffling import rows_shuffled
 from tillhouse.operators.dedup import with_line_key
-from tillhouse.operators.joins import probably_matching
+from tillhouse.operators.joins import BROADCAST_LIMIT, probably_matching
 from tillhouse.plans.compaction import compact_by_month, read_with_folders
 from tillhouse.plans.corrections import upsert_corrections
 from tillhouse.plans.promotion import insert_if_absent
@@ -286,3 +287,13 @@ def test_overlapping_settings_are_all_given_back(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "2"
     assert spark.conf.get(name, None) is None
+
+
+def test_many_corrections_do_not_shuffle_the_whole_table(spark, warehouse):
+    warehouse.core.append(core_frame(spark, [line(invoice=str(n)) for n in range(5_000)]))
+    staged = staged_frame(spark, [line(invoice=str(n), quantity=2) for n in range(4_900, 5_100)])
+    outcomes = [(1, "unchanged")] * 4_900 + [(2, "updated")] * 100 + [(2, "inserted")] * 100
+    with settings(spark, {BROADCAST_LIMIT: 4_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged = upsert_corrections(warehouse.core, staged).select("invoice", "quantity", "outcome")
+        assert 0 < rows_shuffled(merged) < 1_000
+        assert_rows(merged, [(str(n), *outcome) for n, outcome in enumerate(outcomes)])

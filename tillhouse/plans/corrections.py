@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lineage import file_path
 from tillhouse.operators.columns import conform_columns
 from tillhouse.operators.dedup import last_per_key, with_line_key
-from tillhouse.operators.joins import lookup, probably_matching
+from tillhouse.operators.joins import lookup_few, probably_matching
 from tillhouse.plans.compaction import month_folder
 from tillhouse.plans.promotion import keys_untouched
 from tillhouse.schema import KEY, LINE_COLUMNS, LINEAGE, TRACED_SCHEMA
@@ -21,7 +21,7 @@ UNCHANGED = "unchanged"
 def upsert_corrections(core: Table, staged: DataFrame) -> DataFrame:
     """Apply `merge_corrections`, and return the table with each row's `outcome`."""
     merged, outcomes = merge_corrections(core, staged)
-    return lookup(core.read(merged.parts), outcomes, [KEY], "left").fillna({"outcome": UNCHANGED})
+    return lookup_few(core.read(merged.parts), outcomes, KEY, "left").fillna({"outcome": UNCHANGED})
 
 
 def merge_corrections(core: Table, staged: DataFrame) -> tuple[Snapshot, DataFrame]:
@@ -51,7 +51,7 @@ def exchange_rows(core: Table, base: Snapshot, old: DataFrame, new: DataFrame) -
     if not files and new.isEmpty():
         return base
     touched, replaced, spared = core.parts_holding(files, base)
-    kept = lookup(core.read_as(TRACED_SCHEMA, replaced), old.select(KEY), [KEY], "left_anti")
+    kept = lookup_few(core.read_as(TRACED_SCHEMA, replaced), old.select(KEY), KEY, "left_anti")
     rows = kept.unionByName(conform_columns(new, TRACED_SCHEMA))
     if any(map(split_value, touched)):
         rows = rows.withColumn("month", month_folder()).hint("rebalance", "month")
