@@ -7,13 +7,15 @@ widest ones. The ignored baskets are afterwards probed for the found pairs alone
 Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning" (2006).
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_by_name
 from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.operators.ranking import top_k_per_group
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import settings, shuffle_partitions
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 WIDE_BASKET = 256
@@ -22,20 +24,25 @@ WIDE_BASKET = 256
 _MOST_IGNORED = 16
 
 _PAIR = ["a", "b"]
+_PAIRS_PER_TASK = 1_000_000
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET) -> DataFrame:
     """The items `a` < `b` that share at least `min_baskets`, and their number of `baskets`.
 
     `members` holds distinct `basket` and `item` rows, and is read several times. `wide` only
-    chooses the method for a basket; it has no effect on the result.
+    chooses the method for a basket; it has no effect on the result, which is stored.
     """
-    wide_baskets = _wide_baskets(members, wide)
-    if wide_baskets.row_count:
-        counts = _count_with_prefix_filter(members, wide_baskets, min_baskets, wide)
-    else:
-        counts = _count(_pairs_of_small_baskets(members))
-    return counts.where(F.col("baskets") >= min_baskets)
+    spark, size = members.sparkSession, F.col("size")
+    pair_count = F.zeroifnull(F.sum(size * (F.least(size, F.lit(wide)) - 1) / 2))
+    sizes, measured = materialize_measured(_basket_sizes(members), pairs=pair_count)
+    wide_baskets = _wide_baskets(sizes, wide)
+    with settings(spark, _sized_by_pairs(spark, measured["pairs"])):
+        if wide_baskets.row_count:
+            counts = _count_with_prefix_filter(members, wide_baskets, min_baskets, wide)
+        else:
+            counts = _count(_pairs_of_small_baskets(members))
+        return materialize(counts.where(F.col("baskets") >= min_baskets))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET) -> DataFrame:
@@ -46,9 +53,9 @@ def frequent_sets(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
     as an array of its items. A wide one is held as one row for each frequent set in it, and grows
     through joins, so that its work is spread over all tasks.
     """
-    pairs = materialize(frequent_pairs(members, min_baskets, wide))
+    pairs = frequent_pairs(members, min_baskets, wide)
     level = pairs.select(F.array("a").alias("prefix"), F.col("b").alias("item"), "baskets")
-    wide_baskets, in_wide = _wide_baskets(members, wide), None
+    wide_baskets, in_wide = _wide_baskets(_basket_sizes(members), wide), None
     if wide_baskets.row_count:
         held = materialize(lookup(members, wide_baskets, ["basket"], "left_semi"))
         begun = lookup(held.select("basket", F.array("item").alias("prefix")), level, ["prefix"])
@@ -71,8 +78,22 @@ def frequent_sets(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET)
             return union_by_name(levels).select(items, "baskets")
 
 
-def _wide_baskets(members: DataFrame, wide: int) -> LookupTable:
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+def _sized_by_pairs(spark: SparkSession, pairs: float) -> dict[str, object]:
+    """Settings that bound a task's pairs. Spark would size tasks by the far smaller baskets."""
+    if pairs <= _PAIRS_PER_TASK:
+        return {}
+    tasks = max(math.ceil(pairs / _PAIRS_PER_TASK), shuffle_partitions(spark))
+    return {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+
+
+def _basket_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _wide_baskets(sizes: DataFrame, wide: int) -> LookupTable:
     return LookupTable.of(sizes.where(F.col("size") > wide))
 
 

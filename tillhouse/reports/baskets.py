@@ -17,7 +17,7 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     members, basket_count = _baskets(lines)
     supports = LookupTable.of(_frequent_items(members, min_baskets))
     frequent = lookup(members, supports, ["item"], "left_semi")
-    pairs = materialize(frequent_pairs(frequent, min_baskets))
+    pairs = frequent_pairs(frequent, min_baskets)
     for side in ("a", "b"):
         pairs = lookup(pairs, supports.named(side, f"with_{side}"), [side])
     a_to_b, b_to_a = F.col("baskets") / F.col("with_a"), F.col("baskets") / F.col("with_b")
