@@ -14,7 +14,7 @@ UNDATED = "undated"
 # Sizes of shuffled data; Parquet files come out at a fraction of them.
 _BYTES_PER_ROW = 120
 _SMALLEST_TASK_BYTES = 4 * 1024 * 1024
-_LARGEST_TASK_BYTES = 1024 * 1024 * 1024
+_LARGEST_TASK_BYTES = 128 * 1024 * 1024
 
 
 def month_folder() -> Column:
