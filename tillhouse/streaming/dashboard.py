@@ -64,7 +64,9 @@ class LiveDashboard:
             self._published = latest.version
 
     def _add(self, changes: DataFrame, before: Snapshot, core_version: int) -> None:
-        amounts = {"revenue": revenue(), "lines": F.lit(1)}
+        # The least integer has no opposite of its own type.
+        quantity = F.col("quantity").cast("long")
+        amounts = {"revenue": revenue(), "quantity": quantity, "lines": F.lit(1)}
         lines = changes.withColumns(
             {name: signed(amounts.get(name, F.col(name))) for name in _MEASURES}
             | {"day": utc_day().cast("string"), "all": F.lit("")}
