@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, binary, by_id, frame, prose, words
-from tillhouse.llm import passage_search
+from tillhouse.llm import passage_dedup, passage_search
 from tillhouse.llm.compact_windows import TokenSequences, sliding_jaccard
 from tillhouse.llm.passage_dedup import Passages, remove_repeated_passages
 from tillhouse.llm.words import split_words
@@ -193,3 +193,18 @@ def test_odd_rows_and_partitioning(spark):
         result = remove_repeated_passages(frame(spark, staying + going, partitions))
         found = map(tuple, result.select("doc_id", "text", "kept_text").collect())
         assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_copies_do_not_multiply_the_stretches_to_search(spark, monkeypatch):
+    def counting(stretches, passages):
+        counts.append(stretches.count())
+        return passage_search.search_holders(stretches, passages)
+
+    counts, copies = [], 1_000
+    monkeypatch.setattr(passage_dedup, "search_holders", counting)
+    texts = [notice(0, 0)] * copies + [notice(n, n) for n in range(1, 21)] + [notice(20, 21)]
+    rows = by_id(remove_repeated_passages(frame(spark, enumerate(texts))))
+    assert [rows[n].kept_text for n in range(copies)] == [texts[0]] + [""] * (copies - 1)
+    _, *expected = plain_removals(texts[copies - 1 :], within_bands=True)
+    assert expected[-1] and [removed_words(rows[n]) for n in range(copies, len(texts))] == expected
+    assert 0 < counts[0] < copies / 2

@@ -353,6 +353,11 @@ def _unsettled_stretches(
 
 
 def _stretches(chunk: pa.RecordBatch, passages: Passages) -> Columns:
+    """A chunk's stretches, but for those that want nothing and equal an earlier one.
+
+    The earlier one serves every seeker that they could, so a group of copies adds few holders.
+    """
+    chunk = chunk.sort_by("doc_id")
     words = split_words(chunk["text"])
     signatures, runs = _run_spans(chunk, passages)
     left_over = _outside(_matched_words(chunk["matches"])[1], words)
@@ -364,13 +369,18 @@ def _stretches(chunk: pa.RecordBatch, passages: Passages) -> Columns:
     wanted = left_over[(words.bounds[runs.owner] + runs.start)[run] + word]
     found, data = runs.in_bytes(words), words.data.tobytes()
     base = words.byte_bounds[found.owner]
+    texts = pa.array([data[a:b] for a, b in zip(base + found.start, base + found.end)], pa.binary())
+    numbers = [number_distinct(values)[0].astype(np.int64) for values in (signatures, texts)]
+    firsts = first_places(number_distinct(numbers[0] << 32 | numbers[1])[0])
+    wanted_counts = np.bincount(run[wanted], minlength=len(sizes))
+    kept = np.union1d(firsts, np.flatnonzero(wanted_counts))
     return {
-        **{name: chunk[name].take(runs.owner) for name in DOCUMENT_KEY},
-        "signature": signatures,
-        "first": runs.start,
-        "offset": found.start,
-        "text": [data[a:b] for a, b in zip(base + found.start, base + found.end)],
-        "wanted": list_array(word[wanted], np.searchsorted(run[wanted], np.arange(len(sizes) + 1))),
+        **{name: chunk[name].take(runs.owner[kept]) for name in DOCUMENT_KEY},
+        "signature": signatures.take(kept),
+        "first": runs.start[kept],
+        "offset": found.start[kept],
+        "text": texts.take(kept),
+        "wanted": list_array(word[wanted], bounds_of(wanted_counts[kept])),
     }
 
 

@@ -151,12 +151,18 @@ def _compare(pairs: pa.RecordBatch, passages: Passages) -> Columns:
     holders, tiles = flat_lists(pairs["holders"])
     own, other = _Shingled(seekers, passages), _Shingled(holders, passages)
     wanted, matches, done = seekers.field("wanted").to_pylist(), [], []
+    numbers, distinct = number_distinct(own.shingles.ravel())
+    held = pc.index_in(other.shingles.ravel(), value_set=distinct).fill_null(-1).to_numpy()
+    numbers, held = numbers.reshape(own.shingles.shape), held.reshape(other.shingles.shape)
+    # Each shingle's number within the current lane, or -1.
+    in_lane = np.full(len(distinct) + 1, -1)
     for lane, tile in zip(map(slice, lanes, lanes[1:]), map(slice, tiles, tiles[1:])):
-        numbers, distinct = number_distinct(own.shingles[lane].ravel())
-        held = pc.index_in(other.shingles[tile].ravel(), value_set=distinct).fill_null(-1)
-        holds = np.zeros((len(distinct) + 1, tile.stop - tile.start), bool)
-        holds[held.to_numpy(), np.arange(len(held)) // own.shingles.shape[1]] = True
-        for row, shingles in enumerate(numbers.reshape(-1, own.shingles.shape[1]), lane.start):
+        sought = numbers[lane]
+        in_lane[sought.ravel()] = np.arange(sought.size)
+        holds = np.zeros((sought.size + 1, tile.stop - tile.start), bool)
+        holds[in_lane[held[tile]].T, np.arange(holds.shape[1])] = True
+        renumbered, in_lane[sought] = in_lane[sought], -1
+        for row, shingles in enumerate(renumbered, lane.start):
             earlier = np.searchsorted(other.ids[tile], own.ids[row])
             missing = np.zeros(2 * passages.words, bool)
             missing[wanted[row]] = True
