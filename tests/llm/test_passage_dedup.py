@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, binary, by_id, frame, prose, words
@@ -208,3 +209,22 @@ def test_copies_do_not_multiply_the_stretches_to_search(spark, monkeypatch):
     _, *expected = plain_removals(texts[copies - 1 :], within_bands=True)
     assert expected[-1] and [removed_words(rows[n]) for n in range(copies, len(texts))] == expected
     assert 0 < counts[0] < copies / 2
+
+
+def test_a_shared_refrain_does_not_get_every_holder_compared(monkeypatch):
+    def counting(own, row, other, source, passages):
+        compared.append(other.ids[source])
+        return repeated(own, row, other, source, passages)
+
+    def stretch(doc_id, ending):
+        """A made-up refrain of 45 words, and five more."""
+        text = " ".join(words("refrain", 5) * 9 + [f"end{ending}-{n}" for n in range(5)])
+        place = {"doc_id": doc_id, "variant": 0, "signature": 0, "first": 0, "offset": 0}
+        return place | {"text": text.encode(), "wanted": list(range(50))}
+
+    compared, repeated = [], passage_search._repeated
+    monkeypatch.setattr(passage_search, "_repeated", counting)
+    lane = {"seekers": [[stretch(100, 70)]], "holders": [[stretch(n, n) for n in range(100)]]}
+    [[match]] = passage_search._compare(pa.record_batch(lane), Passages())["matches"]
+    assert (match["first"], match["beyond"], match["source_id"]) == (0, 50, 70)
+    assert compared == [70]

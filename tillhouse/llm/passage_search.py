@@ -7,7 +7,7 @@ A pair of passages is skipped only if it cannot be similar or cannot add a wante
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -167,7 +167,9 @@ def _compare(pairs: pa.RecordBatch, passages: Passages) -> Columns:
             missing = np.zeros(2 * passages.words, bool)
             missing[wanted[row]] = True
             shares = holds[shingles[: own.counts[row]], :earlier]
-            matches.append(list(_matches(own, row, other, tile.start, shares, missing, passages)))
+            near = _within_reach(own, row, other.smallest[tile], shares, passages)
+            found = _matches(own, row, other, tile.start + near, shares[:, near], missing, passages)
+            matches.append(list(found) if len(near) else [])
             done.append(not missing.any())
     return {name: seekers.field(name) for name in _STRETCH_KEY} | {"matches": matches, "done": done}
 
@@ -190,6 +192,24 @@ class _Shingled:
         sizes = sliding_distinct(self.shingles[..., None], width)
         self.sizes = np.where(exists[:, width - 1 :], sizes, np.inf)
         self.smallest = self.sizes.min(axis=1)
+        places, self._starts = np.arange(2 * width - 1), np.arange(width)[:, None]
+        self._inside = (places >= self._starts) & (places < self._starts + width)
+
+    @cached_property
+    def _previous(self) -> np.ndarray:
+        """Where in its row each shingle last stood before, or -1."""
+        order = np.argsort(self.shingles, stable=True)
+        ordered = np.take_along_axis(self.shingles, order, axis=1)
+        before = np.where(ordered[:, 1:] == ordered[:, :-1], order[:, :-1], -1)
+        previous = np.full_like(order, -1)
+        np.put_along_axis(previous, order[:, 1:], before, axis=1)
+        return previous
+
+    def members(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each passage of a stretch, marks on all its shingles and on the distinct ones."""
+        count = self.counts[row]
+        inside = self._inside[: count - len(self._starts) + 1, :count]
+        return inside, inside & (self._previous[row, :count] < self._starts[: len(inside)])
 
     def in_document(self, row: int, first: int, beyond: int) -> dict[str, int]:
         """Some words of a stretch as words and bytes of its document."""
@@ -203,27 +223,40 @@ class _Shingled:
         }
 
 
+def _within_reach(
+    own: _Shingled, row: int, smallest: np.ndarray, shares: np.ndarray, passages: Passages
+) -> np.ndarray:
+    """The holders that have enough of some passage's distinct shingles to be similar to it.
+
+    A shingle counts once, or a phrase that is said over and over would let all its holders through.
+    """
+    near = np.flatnonzero(shares.sum(axis=0) / own.smallest[row] >= passages.similarity)
+    if not len(near):
+        return near
+    common = _product(own.members(row)[1], shares[:, near])
+    union = own.sizes[row, : len(common), None] + np.maximum(smallest[near] - common, 0)
+    return near[(common / union >= passages.similarity).any(axis=0)]
+
+
 def _matches(
     own: _Shingled,
     row: int,
     other: _Shingled,
-    first_holder: int,
+    holders: np.ndarray,
     shares: np.ndarray,
     missing: np.ndarray,
     passages: Passages,
 ) -> Iterator[dict[str, int]]:
     """The matches that add `missing` words to one stretch; those words are struck off.
 
-    `shares` says for each of its shingles which of the holders from `first_holder` on have it.
+    `shares` says for each of its shingles which of the `holders`, rows of `other`, have it.
     """
     at_most = _sliding_sums(shares, passages.shingles)
     sizes = own.sizes[row, : len(at_most)]
     holder, start = np.nonzero(at_most.T / sizes >= passages.similarity)
-    common, smallest = at_most[start, holder], other.smallest[first_holder + holder]
+    common, smallest = at_most[start, holder], other.smallest[holders[holder]]
     possible = common / np.maximum(sizes[start] + smallest - common, 1) >= passages.similarity
     holder, start = holder[possible], start[possible]
-    if not len(holder):
-        return
     windows = np.lib.stride_tricks.sliding_window_view(shares, passages.shingles, axis=0)
     first, last = _extent(windows[start, holder])
     first, beyond = start + first, start + last + passages.shingle_words
@@ -233,7 +266,7 @@ def _matches(
         left = left[before[beyond[left]] > before[first[left]]]
         if not len(left):
             return
-        source, left = first_holder + holder[left[0]], left[holder[left] != holder[left[0]]]
+        source, left = holders[holder[left[0]]], left[holder[left] != holder[left[0]]]
         repeated = _repeated(own, row, other, source, passages)
         for span in zip(repeated.start.tolist(), repeated.end.tolist()):
             missing[slice(*span)] = False
@@ -245,17 +278,19 @@ def _repeated(own: _Shingled, row: int, other: _Shingled, source: int, passages:
     mine, width = own.shingles[row, : own.counts[row]], passages.shingles
     # For each passage of the source, which of the stretch's shingles it holds.
     held = _sliding_sums(other.shingles[source, : other.counts[source], None] == mine, width) > 0
-    places, starts = np.arange(len(mine)), np.arange(len(mine) - width + 1)[:, None]
-    inside = (places >= starts) & (places < starts + width)
-    sizes, counted = own.sizes[row, starts], inside
-    if sizes.min() < width:
-        counted = inside & ~(inside @ np.triu(mine[:, None] == mine, 1))
-    common = counted.astype(np.int32) @ held.T
+    inside, counted = own.members(row)
+    sizes, common = own.sizes[row, : len(inside), None], _product(counted, held.T)
     similar = common / (sizes + other.sizes[source, : len(held)] - common) >= passages.similarity
-    first, last = _extent((inside & (similar @ held))[similar.any(axis=1)])
+    repeats = similar.any(axis=1)
+    first, last = _extent(inside[repeats] & (similar[repeats] @ held))
     return Spans(np.zeros_like(first), first, last + passages.shingle_words).merged()
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix product of marks. Floats hold such counts exactly and multiply far quicker."""
+    return left.astype(np.float32) @ right.astype(np.float32)
+
+
 def _sliding_sums(marks: np.ndarray, width: int) -> np.ndarray:
     """How many of every `width` consecutive rows are marked, for each column."""
     sums = np.zeros((len(marks) + 1, marks.shape[1]), np.int32)
