@@ -3,13 +3,18 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, binary, by_id, frame, prose, words
+from tests.shuffling import rows_shuffled
 from tillhouse.llm import passage_dedup, passage_search
 from tillhouse.llm.compact_windows import TokenSequences, sliding_jaccard
+from tillhouse.llm.frames import settle
 from tillhouse.llm.passage_dedup import Passages, remove_repeated_passages
 from tillhouse.llm.words import split_words
+from tillhouse.session import settings
+from tillhouse.sources import scratch
 
 
 def removed_words(row):
@@ -228,3 +233,32 @@ def test_a_shared_refrain_does_not_get_every_holder_compared(monkeypatch):
     [[match]] = passage_search._compare(pa.record_batch(lane), Passages())["matches"]
     assert (match["first"], match["beyond"], match["source_id"]) == (0, 50, 70)
     assert compared == [70]
+
+
+def test_texts_that_share_no_passage_are_not_shuffled(spark, monkeypatch):
+    def counting(rows, compute, schema):
+        shuffled.append(rows_shuffled(rows))
+        return map_chunks(rows, compute, schema)
+
+    shuffled, map_chunks = [], passage_dedup.map_chunks
+    monkeypatch.setattr(passage_dedup, "map_chunks", counting)
+    texts = [notice(0, 0), notice(1, 1), notice(1, 1)] + [prose(n, 60) for n in range(1_000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = remove_repeated_passages(settle(frame(spark, enumerate(texts))))
+        shuffled.append(rows_shuffled(result))
+    rows = by_id(result)
+    assert [rows[n].kept_text for n in range(len(texts))] == [*texts[:2], "", *texts[3:]]
+    assert len(shuffled) == 4 and max(shuffled) < 100
+
+
+def test_first_holders_leave_the_disk_before_the_further_search(spark, monkeypatch, tmp_path):
+    def listing(stretches, passages):
+        stored.update(tuple(pq.read_schema(file).names) for file in tmp_path.rglob("*.parquet"))
+        stored.remove(tuple(stretches.columns))
+        return []
+
+    stored = set()
+    monkeypatch.setattr(passage_dedup, "search_holders", listing)
+    monkeypatch.setattr(scratch, "_shared_root", lambda spark: str(tmp_path))
+    remove_repeated_passages(frame(spark, enumerate(notice(n, n) for n in range(3))))
+    assert stored == {("doc_id", "variant", "matches", "unsettled")}

@@ -1,11 +1,13 @@
 """Carrying documents and their results through Spark plans."""
 
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import bloom_join
 from tillhouse.session import settings
 from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -55,6 +57,18 @@ def with_findings(
     return joined.withColumns(dict(columns(finding))).drop(name)
 
 
+def with_few_findings(
+    docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Like `with_findings` for stored findings, but few documents without one are shuffled."""
+    keyed = docs.select(*document_key(), F.struct("*").alias("row"))
+    likely, absent = (
+        bloom_join(keyed, findings, "doc_id", side).select("row.*") for side in ("semi", "anti")
+    )
+    unfound = absent.withColumns(dict(columns(F.lit(None).cast(findings.schema))))
+    return with_findings(likely, findings, columns).union(unfound)
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, each job's shuffle files go when it ends, not at a garbage collection."""
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
@@ -68,8 +82,19 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def settle_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Like `settle`, and also free the scratch tables that `compute` stored on its way."""
-    location = f"{scratch_folder(spark)}/rows"
-    with scratch_scope(spark), freeing_shuffles(spark):
-        rows = compute()
+    with keeping_only(spark) as keep:
+        return keep(compute())
+
+
+@contextmanager
+def keeping_only(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `settle`. The block's other scratch tables go when it ends."""
+    folder, numbers = scratch_folder(spark), count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        location = f"{folder}/rows-{next(numbers)}"
         rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(escape_glob(location))
+        return spark.read.schema(rows.schema).parquet(escape_glob(location))
+
+    with scratch_scope(spark), freeing_shuffles(spark):
+        yield keep

@@ -36,16 +36,17 @@ from tillhouse.llm.frames import (
     DOCUMENT_KEY,
     DOCUMENT_KEY_TYPE,
     freeing_shuffles,
+    keeping_only,
     keyed_texts,
     settle,
     settle_alone,
-    with_findings,
+    with_few_findings,
 )
 from tillhouse.llm.passage_search import MATCHES_TYPE, STRETCHES, Passages, search_holders
 from tillhouse.llm.spans import SPANS_TYPE, Spans, spans_or_none, without_spans
 from tillhouse.llm.words import Words, split_words
 from tillhouse.operators.columns import union_by_name
-from tillhouse.operators.joins import LookupTable, lookup
+from tillhouse.operators.joins import LookupTable, bloom_join, lookup
 
 _RUNS = f"{DOCUMENT_KEY_TYPE}, signature long, first int, more short, lead short, role byte"
 _SEEDS = (
@@ -88,14 +89,15 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
             "kept_text": without_spans(F.col("text"), spans).cast("string"),
         }
 
-    return with_findings(docs, removed, columns)
+    return with_few_findings(docs, removed, columns)
 
 
 def _repeats(texts: DataFrame, passages: Passages) -> DataFrame:
     """The `spans` to remove and their `sources`, by document key."""
-    seeds = _seeds(texts, passages)
-    verified = settle(_verify(texts, seeds, passages))
-    stretches = settle(_unsettled_stretches(texts, seeds, verified, passages))
+    with keeping_only(texts.sparkSession) as keep:
+        seeds = _seeds(texts, passages)
+        verified = keep(_verify(texts, seeds, passages))
+        stretches = keep(_unsettled_stretches(texts, seeds, verified, passages))
     found = union_by_name([verified.drop("unsettled"), *search_holders(stretches, passages)])
 
     @F.arrow_udf(f"spans {SPANS_TYPE}, sources array<long>")
@@ -212,7 +214,8 @@ def _verify(texts: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame
     alignments = settle(by_excerpt.agg(F.collect_list("start").alias("starts")))
 
     wanted = alignments.groupBy(_EXCERPT_KEY[:2]).agg(F.collect_set("block"))
-    sources = texts.join(wanted.toDF(*DOCUMENT_KEY, "blocks"), DOCUMENT_KEY)
+    source_ids = alignments.select(F.col("source_id").alias("doc_id"))
+    sources = _with_texts(wanted.toDF(*DOCUMENT_KEY, "blocks"), texts, source_ids)
     with freeing_shuffles(texts.sparkSession):
         excerpts = LookupTable.of(
             map_chunks(sources, lambda chunk: _excerpts(chunk, passages), _EXCERPTS)
@@ -223,10 +226,15 @@ def _verify(texts: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame
         .agg(F.collect_list(F.struct("source_id", "starts", "excerpt")).alias("candidates"))
     )
     runs = _runs_by_document(following)
-    suspects = texts.join(runs.join(candidates, DOCUMENT_KEY, "left"), DOCUMENT_KEY)
+    suspects = _with_texts(runs.join(candidates, DOCUMENT_KEY, "left"), texts, alignments)
     return map_chunks(suspects, lambda chunk: _Verifier(chunk, passages).results(), _VERIFIED)
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of `rows` beside them, shuffling few others. `ids` has their `doc_id`s stored."""
+    return bloom_join(texts, ids, "doc_id", "semi").join(rows, DOCUMENT_KEY)
+
+
 def _runs_by_document(seeds: DataFrame) -> DataFrame:
     run = F.struct("signature", "first", "more")
     return seeds.groupBy(DOCUMENT_KEY).agg(F.collect_list(run).alias("runs"))
@@ -346,10 +354,13 @@ def _unsettled_stretches(
     """The stretches of all runs with words left over, and of all before them in their signature."""
     unsettled = verified.select("doc_id", F.explode("unsettled").alias("signature"))
     lasts = unsettled.groupBy("signature").agg(F.max("doc_id").alias("last_id"))
-    needed = lookup(seeds, lasts, ["signature"]).where(F.col("doc_id") <= F.col("last_id"))
-    runs = _runs_by_document(needed).join(verified.distinct(), DOCUMENT_KEY, "left")
+    early = lookup(seeds, lasts, ["signature"]).where(F.col("doc_id") <= F.col("last_id"))
+    needed = settle(early.select(*DOCUMENT_KEY, "signature", "first", "more"))
+    # Dealt by key beforehand, so that the join needs no second shuffle.
+    known = verified.repartition(*DOCUMENT_KEY).distinct()
+    runs = _runs_by_document(needed).join(known, DOCUMENT_KEY, "left")
     cut = partial(_stretches, passages=passages)
-    return map_chunks(texts.join(runs, DOCUMENT_KEY), cut, STRETCHES)
+    return map_chunks(_with_texts(runs, texts, needed), cut, STRETCHES)
 
 
 def _stretches(chunk: pa.RecordBatch, passages: Passages) -> Columns:

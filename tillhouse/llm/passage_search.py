@@ -29,7 +29,7 @@ from tillhouse.llm.compact_windows import sliding_distinct
 from tillhouse.llm.frames import DOCUMENT_KEY, DOCUMENT_KEY_TYPE, settle
 from tillhouse.llm.spans import Spans
 from tillhouse.llm.words import split_words
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.session import shuffle_partitions
 
 # Words `first` to `beyond`, which are bytes `start` to `end`, repeat a passage of the source.
@@ -38,6 +38,7 @@ STRETCHES = (
     f"{DOCUMENT_KEY_TYPE}, signature long, first int, offset int, text binary, wanted array<int>"
 )
 _STRETCH_KEY = [*DOCUMENT_KEY, "signature", "first"]
+_MEETING = ["signature", "lane", "tile"]
 _COMPARED = f"{DOCUMENT_KEY_TYPE}, signature long, first int, matches {MATCHES_TYPE}, done boolean"
 
 # A signature's holders are dealt into tiles of about this size, and its seekers into lanes.
@@ -70,30 +71,46 @@ def search_holders(stretches: DataFrame, passages: Passages) -> Iterator[DataFra
     seekers = settle(_seekers(stretches, passages))
     sought = lookup(stretches, seekers.select("signature").distinct(), ["signature"], "left_semi")
     holders = settle(sought.groupBy("signature", "text").agg(F.min("doc_id").alias("doc_id")))
-    tiles = settle(_dealt(holders, _TILE).toDF("signature", "tile", "holders"))
-    last_tiles = tiles.groupBy("signature").agg(F.max("tile").alias("last_tile"))
-    seekers = lookup(seekers, last_tiles, ["signature"])
-    low, high, tasks = 0, 0, shuffle_partitions(stretches.sparkSession)
+    tiles = holders.groupBy("signature").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
+    seekers = lookup(seekers, tiles, ["signature"])
+    low, high = 0, 0
     while not seekers.isEmpty():
-        lanes = _dealt(seekers, _LANE).toDF("signature", "lane", "seekers")
-        wave = F.sequence(F.lit(low), F.least(F.lit(high), F.col("seekers")[0]["last_tile"]))
-        visits = lanes.withColumn("tile", F.explode(wave))
-        pairs = lookup(visits, tiles.where(F.col("tile").between(low, high)), ["signature", "tile"])
-        spread = pairs.repartition(tasks, "signature", "lane", "tile")
-        found = settle(map_batches(spread, partial(_compare, passages=passages), _COMPARED))
+        pairs = _lanes_with_tiles(seekers, holders, low, high)
+        found = settle(map_batches(pairs, partial(_compare, passages=passages), _COMPARED))
         yield found.where(F.size("matches") > 0).select(*DOCUMENT_KEY, "matches")
-        waiting = seekers.where(F.col("last_tile") > high)
-        seekers = settle(waiting.join(found.where("done"), _STRETCH_KEY, "left_anti"))
         low, high = high + 1, (high + 1) * _WAVE_GROWTH
+        waiting = seekers.where(F.col("tiles") > low)
+        seekers = settle(waiting.join(found.where("done"), _STRETCH_KEY, "left_anti"))
 
 
-def _dealt(rows: DataFrame, size: int) -> DataFrame:
-    """Each signature's rows in numbered lists of about `size`, each in order of id."""
-    parts = rows.groupBy("signature").agg(F.ceil(F.count("*") / size).alias("parts"))
-    part = F.pmod(F.xxhash64(*rows.columns), F.col("parts")).alias("part")
-    grouped = lookup(rows, parts, ["signature"]).groupBy("signature", part)
-    row = F.struct("doc_id", *rows.drop("doc_id").columns)
-    return grouped.agg(F.sort_array(F.collect_list(row)))
+def _lanes_with_tiles(seekers: DataFrame, holders: DataFrame, low: int, high: int) -> DataFrame:
+    """Each lane's `seekers` beside the `holders`, in order of id, of each tile `low` to `high`.
+
+    Both go straight to the task that compares them, in a single shuffle.
+    """
+    lanes, tiles, own = F.col("lanes"), F.col("tiles"), seekers.drop("tiles")
+    counts = seekers.groupBy("signature", tiles).agg(F.ceil(F.count("*") / _LANE).alias("lanes"))
+    sizes = LookupTable.of(counts)
+    seeking = (
+        lookup(own, sizes, ["signature"])
+        .withColumn("lane", F.pmod(F.xxhash64(*own.columns), lanes))
+        .withColumn("tile", F.explode(F.sequence(F.lit(low), F.least(F.lit(high), tiles - 1))))
+        .select(*_MEETING, F.struct(*own.columns).alias("seeker"))
+    )
+    holding = (
+        lookup(holders, sizes, ["signature"])
+        .withColumn("tile", F.pmod(F.xxhash64(*holders.columns), tiles))
+        .where(F.col("tile").between(low, high))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .select(*_MEETING, F.struct("doc_id", "text").alias("holder"))
+    )
+    both = seeking.unionByName(holding, allowMissingColumns=True)
+    dealt = both.repartition(shuffle_partitions(both.sparkSession), *_MEETING)
+    pairs = dealt.groupBy(_MEETING).agg(
+        F.collect_list("seeker").alias("seekers"),
+        F.sort_array(F.collect_list("holder")).alias("holders"),
+    )
+    return pairs.where((F.size("seekers") > 0) & (F.size("holders") > 0))
 
 
 def _seekers(stretches: DataFrame, passages: Passages) -> DataFrame:
