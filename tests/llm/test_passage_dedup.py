@@ -9,7 +9,8 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, binary, by_id, frame, prose, words
 from tests.shuffling import rows_shuffled
 from tillhouse.llm import passage_dedup, passage_search
-from tillhouse.llm.compact_windows import TokenSequences, sliding_jaccard
+from tillhouse.llm.arrays import mix
+from tillhouse.llm.compact_windows import TokenSequences, sliding_distinct, sliding_jaccard
 from tillhouse.llm.frames import settle
 from tillhouse.llm.passage_dedup import Passages, remove_repeated_passages
 from tillhouse.llm.words import split_words
@@ -91,6 +92,11 @@ def notice(name, date):
     return " ".join(parts)
 
 
+def stretch_of(doc_id, parts, wanted=()):
+    place = {"doc_id": doc_id, "variant": 0, "signature": 0, "first": 0, "offset": 0}
+    return place | {"text": " ".join(parts).encode(), "wanted": list(wanted)}
+
+
 @pytest.mark.parametrize("alphabet", [1, 4, 10_000])
 def test_compact_windows_cover_every_long_subsequence_once(alphabet):
     tokens = np.random.default_rng(1).integers(0, alphabet, 150).astype(np.uint64)
@@ -113,6 +119,30 @@ def test_compact_windows_cover_every_long_subsequence_once(alphabet):
         assert least.setdefault(frozenset(tokens[start:end]), tokens[centre]) == tokens[centre]
 
 
+@pytest.mark.parametrize("width", [1, 2, 32, 46])
+@pytest.mark.parametrize("alphabet", [1, 3, 60, 10_000])
+def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(width, alphabet):
+    def nodes(left, right):
+        if right - left < width:
+            return []
+        centre = left + hashes[left:right].argmin()
+        return [*nodes(left, centre), (left, centre, right), *nodes(centre + 1, right)]
+
+    tokens = np.random.default_rng(3).integers(0, alphabet, 700).astype(np.uint64)
+    bounds, hashes = [0, 45, 45, 91, 500, 700, 700], mix(tokens) * (mix(np.array([4])) | 1)
+    found = TokenSequences(tokens, np.array(bounds), width).compact_windows(seed=3)
+    expected = [node for ends in zip(bounds, bounds[1:]) for node in nodes(*ends)]
+    assert list(zip(found.left, found.centre, found.right)) == expected
+
+
+@pytest.mark.parametrize("spacing", [1, 2**27])
+def test_sliding_distinct_keeps_32_bit_numbers_apart(spacing):
+    tokens = np.random.default_rng(4).integers(0, 9, (5, 40, 2), np.int32) * spacing
+    found = sliding_distinct(tokens, 7)
+    for row, start in np.ndindex(5, 34):
+        assert found[row, start] == len(set(tokens[row, start : start + 7].ravel()))
+
+
 def test_sliding_jaccard_equals_set_arithmetic():
     left, right = np.random.default_rng(2).integers(-6, 6, (2, 20, 30))
     found = sliding_jaccard(left, right, 7)
@@ -235,6 +265,45 @@ def test_a_shared_refrain_does_not_get_every_holder_compared(monkeypatch):
     assert compared == [70]
 
 
+def test_seekers_that_can_gain_no_word_are_not_compared_one_by_one(monkeypatch):
+    def counting(own, row, *others):
+        compared.append(own.ids[row])
+        return within_reach(own, row, *others)
+
+    compared, within_reach = [], passage_search._within_reach
+    monkeypatch.setattr(passage_search, "_within_reach", counting)
+    held = [words(n, 60) for n in range(300)]
+    endings = [held[n][-3:] if n == 270 else words(-n - 1, 3) for n in range(300)]
+    seekers = [[stretch_of(300 + n, held[n][:-3] + endings[n], [57, 58, 59])] for n in range(300)]
+    lanes = {"seekers": seekers, "holders": [[stretch_of(n, held[n])] for n in range(300)]}
+    found = passage_search._compare(pa.record_batch(lanes), Passages())
+    [[match]] = filter(None, found["matches"])
+    assert (match["first"], match["beyond"], match["source_id"]) == (0, 60, 270)
+    assert np.flatnonzero(found["done"]).tolist() == [270]
+    assert compared == [570]
+
+
+def test_screening_seekers_together_loses_no_match(monkeypatch):
+    def variant(doc_id, template):
+        parts = template[rng.randrange(10) :][: rng.randint(50, 80)]
+        for _ in range(rng.randrange(4)):
+            parts[rng.randrange(len(parts))] = f"edit{rng.randrange(3)}"
+        return stretch_of(doc_id, parts, rng.sample(range(len(parts)), 3))
+
+    def compared():
+        return pa.record_batch(passage_search._compare(pa.record_batch(lanes), Passages()))
+
+    rng = random.Random(8)
+    templates = [(words(n, rng.choice([1, 7, 30, 90])) * 90)[:90] for n in range(40)]
+    lanes = {
+        "seekers": [[variant(rng.randrange(45), parts) for _ in range(5)] for parts in templates],
+        "holders": [[variant(n, parts) for n in range(rng.choice([2, 40]))] for parts in templates],
+    }
+    screened = compared()
+    monkeypatch.setattr(passage_search, "_FEW_HOLDERS", 0)
+    assert screened.equals(compared()) and 20 < sum(screened["done"].to_pylist()) < 180
+
+
 def test_texts_that_share_no_passage_are_not_shuffled(spark, monkeypatch):
     def counting(rows, compute, schema):
         shuffled.append(rows_shuffled(rows))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import bounds_of, expand_ranges, mix, owners, run_heads
+from tillhouse.llm.arrays import mix, owners, run_heads
 
 
 @dataclass(frozen=True)
@@ -43,31 +43,23 @@ class TokenSequences:
 
     def __init__(self, tokens: np.ndarray, bounds: np.ndarray, width: int):
         self._tokens, self._bounds, self._width = mix(tokens), bounds, width
-        # Sorted by token and then by position, to find where a token comes again.
-        positions = np.argsort(self._tokens)
-        self._sorted_tokens = self._tokens[positions]
-        self._occurrences = np.sort(np.cumsum(run_heads(self._sorted_tokens)) << 32 | positions)
 
     def compact_windows(self, seed: int) -> CompactWindows:
         """The nodes that span `width` tokens or more in each sequence's tree for one hash function.
 
-        All trees are built together, a level at a time. Equal minima form a chain of right
-        children, which is taken in one go, so that repetition does not deepen the recursion.
+        Such a node is the minimum of some `width` hashes in a row, and so are the ancestors that
+        end its range. The trees are therefore built from those few minima alone.
         """
-        factor = int(mix(np.array([seed + 1]))[0]) | 1
-        hashes = np.append(self._tokens * factor, np.uint64(0))
-        ranges = np.column_stack([self._bounds[:-1], self._bounds[1:]])
-        nodes = [np.zeros((3, 0), np.int64)]
-        while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= self._width]):
-            lowest = np.minimum.reduceat(hashes[: ranges[-1, 1] + 1], ranges.ravel())[::2]
-            centre, chains = self._occurrences_within(lowest * pow(factor, -1, 2**64), ranges)
-            left = np.roll(centre + 1, 1)
-            left[chains[:-1]] = ranges[:, 0]
-            nodes.append(np.stack([left, centre, ranges[owners(chains), 1]]))
-            ranges = np.sort(np.concatenate([ranges.ravel(), centre, centre + 1])).reshape(-1, 2)
-        left, centre, right = found = np.hstack(nodes)
-        wide = np.flatnonzero(right - left >= self._width)
-        return CompactWindows(*found.take(wide[np.argsort(centre[wide])], axis=1))
+        hashes = self._tokens * (int(mix(np.array([seed + 1]))[0]) | 1)
+        # Upper halves are quicker to compare, and every minimum is one among them too.
+        centre = _window_minima((hashes >> 32).astype(np.uint32), self._width)
+        before, after = _enclosing(hashes[centre])
+        places = np.concatenate([[-1], centre, [len(hashes)]])
+        sequence = owners(np.searchsorted(centre, self._bounds))
+        left = np.maximum(places[before + 1] + 1, self._bounds[sequence])
+        right = np.minimum(places[after + 1], self._bounds[sequence + 1])
+        wide = right - left >= self._width
+        return CompactWindows(left[wide], centre[wide], right[wide])
 
     def signature_runs(self, seeds: range) -> SignatureRuns:
         """Join the compact windows of several hash functions on the starts that they cover."""
@@ -83,14 +75,44 @@ class TokenSequences:
             signature = mix(signature + self._tokens[anchor] + seed)
         return SignatureRuns(signature, first, last, anchor)
 
-    def _occurrences_within(
-        self, tokens: np.ndarray, ranges: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """All positions of each token within its range, and their bounds."""
-        numbers = self._occurrences[np.searchsorted(self._sorted_tokens, tokens)] >> 32
-        first, beyond = np.searchsorted(self._occurrences, numbers << 32 | ranges.T)
-        positions = self._occurrences[expand_ranges(first, beyond - first)] & 0xFFFFFFFF
-        return positions, bounds_of(beyond - first)
+
+def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The places of the unsigned values that are the least of some `width` in a row."""
+    if len(values) < width:
+        return np.zeros(0, np.int64)
+    least = _sliding(np.minimum, values, width)
+    return np.flatnonzero(values == _sliding(np.maximum, np.pad(least, width - 1), width))
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every `width` values in a row, from windows that double."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _enclosing(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the last place before it with no higher one, and the next with a lower one.
+
+    Equal values are passed in one go, so that repetition does not lengthen the search.
+    """
+    lower_before = _walk_back(values, np.greater_equal)
+    lower_after = len(values) - 1 - _walk_back(values[::-1], np.greater_equal)[::-1]
+    return _walk_back(values, np.greater, lower_before), lower_after
+
+
+def _walk_back(values: np.ndarray, passes: np.ufunc, jumps: np.ndarray | None = None) -> np.ndarray:
+    """For each value, the last earlier place at which `passes(earlier, value)` fails, or -1.
+
+    A walk goes on from a passed place by its `jumps`, by default as far as that one's walk has got.
+    """
+    reached, walking = np.arange(len(values)) - 1, np.arange(1, len(values))
+    jumps = reached if jumps is None else jumps
+    while len(walking := walking.compress(passes(values[reached[walking]], values[walking]))):
+        reached[walking] = further = jumps[reached[walking]]
+        walking = walking[further >= 0]
+    return reached
 
 
 def occurs_in(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -100,26 +122,38 @@ def occurs_in(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return found.to_numpy(zero_copy_only=False).reshape(left.shape)
 
 
-def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    """For two token matrices, the Jaccard similarity of the sets in every `width` columns."""
+def sliding_jaccard(
+    left: np.ndarray, right: np.ndarray, width: int, sizes: np.ndarray | None = None
+) -> np.ndarray:
+    """For two token matrices, the Jaccard similarity of the sets in every `width` columns.
+
+    A caller that knows the summed `sizes` of each two sets spares half of the work.
+    """
     union = sliding_distinct(np.stack([left, right], axis=2), width)
-    sizes = sliding_distinct(left[..., None], width) + sliding_distinct(right[..., None], width)
+    if sizes is None:
+        sizes = sliding_distinct(left[..., None], width) + sliding_distinct(right[..., None], width)
     return (sizes - union) / union
 
 
 def sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     """Distinct tokens in each window of columns, where a column holds `tokens.shape[2]` of them.
 
-    A token counts for the windows that contain it but not its previous occurrence.
+    A token counts for the windows that contain it but not its previous occurrence. Tokens are
+    64-bit hashes, or 32-bit numbers from zero, which are sorted quicker.
     """
     rows, columns, depth = tokens.shape
-    bits = columns.bit_length()
-    ordered = np.sort((tokens << bits | np.arange(columns)[:, None]).reshape(rows, columns * depth))
-    column = ordered & (1 << bits) - 1
-    first = np.maximum(column - width + 1, 0)
-    again = ordered[:, 1:] >> bits == ordered[:, :-1] >> bits
-    np.maximum(first[:, 1:], (column[:, :-1] + 1) * again, out=first[:, 1:])
+    bits, windows = columns.bit_length(), max(columns - width + 1, 0)
+    if tokens.itemsize < 8 and int(tokens.max(initial=0)).bit_length() + bits > 31:
+        tokens = tokens.astype(np.int64)
+    ordered = tokens.reshape(rows, columns * depth) << bits
+    ordered |= np.arange(columns, dtype=ordered.dtype).repeat(depth)
+    ordered.sort()
+    beyond = (ordered & (1 << bits) - 1).astype(np.int32, copy=False) + 1
+    ordered >>= bits
+    first = np.zeros_like(beyond)
+    np.multiply(beyond[:, :-1], ordered[:, 1:] == ordered[:, :-1], out=first[:, 1:])
+    np.maximum(first, beyond - width, out=first)
     base, size = (columns + 1) * np.arange(rows)[:, None], rows * (columns + 1)
-    opened = np.bincount((base + first).ravel(), minlength=size)
-    closed = np.bincount((base + column + 1).ravel(), minlength=size)
-    return (opened - closed).reshape(rows, columns + 1)[:, : columns - width + 1].cumsum(axis=1)
+    opened = np.bincount((base + first).ravel(), minlength=size).reshape(rows, columns + 1)
+    # All tokens of the columns before a window have been counted, and have left it again.
+    return opened[:, :windows].cumsum(axis=1) - depth * np.arange(windows)

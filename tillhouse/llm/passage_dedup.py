@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from tillhouse.llm.arrays import (
     struct_array,
 )
 from tillhouse.llm.batches import Columns, bucket_count, map_and_regroup, map_chunks
-from tillhouse.llm.compact_windows import TokenSequences, occurs_in, sliding_jaccard
+from tillhouse.llm.compact_windows import TokenSequences, sliding_distinct, sliding_jaccard
 from tillhouse.llm.frames import (
     DOCUMENT_KEY,
     DOCUMENT_KEY_TYPE,
@@ -269,7 +270,14 @@ class _Verifier:
         # The excerpts follow the documents as further texts.
         texts = pa.concat_arrays([chunk["text"], self._candidates.field("excerpt")])
         self._words = split_words(texts)
-        self._shingles, self._bounds = self._words.shingles(passages.shingle_words)
+        shingles, bounds = self._words.shingles(passages.shingle_words)
+        # An alignment may reach beyond its texts, so there is a margin around them all.
+        margin = _BLOCK + passages.shingles - 1
+        numbers, self._bounds = np.pad(number_distinct(shingles)[0], margin), bounds + margin
+        [sizes] = sliding_distinct(numbers[None, :, None], passages.shingles)
+        # For a block of passages from each place on: their shingles, and their sizes as sets.
+        self._shingles = sliding_window_view(numbers, margin)
+        self._sizes = sliding_window_view(sizes, _BLOCK)
 
     def results(self) -> Columns:
         count, every = len(self._chunk), np.arange(len(self._owner))
@@ -300,32 +308,41 @@ class _Verifier:
     def _similar(self, alignments: np.ndarray) -> Spans:
         """The document's words that repeat along each alignment, with the alignment as owner."""
         width, bounds = self._passages.shingles, self._bounds
-        columns = np.arange(_BLOCK + width - 1)
-        document = self._owner[alignments, None]
-        excerpt = self._excerpt[alignments, None] + len(self._chunk)
-        own = bounds[document] + self._start[alignments, None] + columns
-        other = bounds[excerpt] + columns
-        exists = (own >= bounds[document]) & (own < bounds[document + 1])
-        exists &= other < bounds[excerpt + 1]
+        document, start = self._owner[alignments], self._start[alignments]
+        excerpt = self._excerpt[alignments] + len(self._chunk)
+        own, other = bounds[document] + start, bounds[excerpt]
+        length = np.minimum(bounds[document + 1] - own, bounds[excerpt + 1] - other)
+        columns = np.arange(_BLOCK + width - 1, dtype=np.int32)
+        exists = (columns >= -start[:, None]) & (columns < length.astype(np.int32)[:, None])
         whole = exists[:, :_BLOCK] & exists[:, -_BLOCK:]
-        left, right = (self._shingles.view(np.int64)[places * exists] for places in (own, other))
-
-        differences = np.pad(np.cumsum(left != right, axis=1), [(0, 0), (1, 0)])
-        similar = whole & (differences[:, width:] == differences[:, :-width])
-        edited, shared = np.flatnonzero(differences[:, -1] * whole.any(axis=1)), exists
-        jaccard = sliding_jaccard(left[edited], right[edited], width)
-        similar[edited] = whole[edited] & (jaccard >= self._passages.similarity)
-        edited = edited[similar[edited].any(axis=1)]
-        shared[edited] &= occurs_in(left[edited], right[edited])
-
-        last_shared = np.maximum.accumulate(columns * shared, axis=1)
-        from_the_end = np.maximum.accumulate(columns * shared[:, ::-1], axis=1)
-        next_shared = columns[-1] - from_the_end[:, ::-1]
-        row, edges = np.nonzero(np.diff(np.pad(similar, [(0, 0), (1, 1)])))
+        own = own.clip(0, len(self._shingles) - 1)
+        left, right = self._shingles[own] * exists, self._shingles[other] * exists
+
+        edited = np.flatnonzero((left != right).any(axis=1) & whole.any(axis=1))
+        sizes = self._sizes[own[edited]] + self._sizes[other[edited]]
+        jaccard = sliding_jaccard(left[edited], right[edited], width, sizes)
+        similar = np.pad(whole, [(0, 0), (1, 1)])
+        similar[edited, 1:-1] &= jaccard >= self._passages.similarity
+
+        row, edges = np.divmod(np.flatnonzero(np.diff(similar)), _BLOCK + 1)
         row, first, beyond = row[::2], edges[::2], edges[1::2]
-        start = self._start[alignments[row]]
-        end = start + last_shared[row, beyond + width - 2] + self._passages.shingle_words
-        return Spans(alignments[row], start + next_shared[row, first], end)
+        left, right, steps = left[row], right[row], np.arange(width)
+        first = _first_shared(left, right, first, steps)
+        end = _first_shared(left, right, beyond + width - 2, -steps) + self._passages.shingle_words
+        return Spans(alignments[row], start[row] + first, start[row] + end)
+
+
+def _first_shared(
+    left: np.ndarray, right: np.ndarray, start: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
+    """For each row, the first column `start + step` whose token in `left` is also in `right`."""
+    found, rows = start.copy(), np.arange(len(start))
+    for step in steps:
+        found[rows] = columns = start[rows] + step
+        rows = rows[(right[rows] != left[rows, columns, None]).all(axis=1)]
+        if not len(rows):
+            break
+    return found
 
 
 def _run_spans(chunk: pa.RecordBatch, passages: Passages) -> tuple[pa.Array, Spans]:

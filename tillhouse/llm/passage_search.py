@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
     bounds_of,
+    expand_ranges,
     first_places,
     flat_lists,
     list_array,
@@ -25,7 +26,7 @@ from tillhouse.llm.arrays import (
     owners,
 )
 from tillhouse.llm.batches import Columns, map_batches, map_chunks
-from tillhouse.llm.compact_windows import sliding_distinct
+from tillhouse.llm.compact_windows import occurs_in, sliding_distinct
 from tillhouse.llm.frames import DOCUMENT_KEY, DOCUMENT_KEY_TYPE, settle
 from tillhouse.llm.spans import Spans
 from tillhouse.llm.words import split_words
@@ -46,6 +47,10 @@ _TILE = 1024
 _LANE = 128
 _WAVE_GROWTH = 8
 
+# Seekers with so few earlier holders in a tile are screened together, so many pairs at a time.
+_FEW_HOLDERS = 32
+_SCREENED_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -144,9 +149,7 @@ def _narrowed(docs: pa.RecordBatch, passages: Passages) -> Columns:
     is_new = pc.is_in(salted.ravel(), value_set=pa.array(new.to_numpy() + salt[owners(new_bounds)]))
     known = ~is_new.to_numpy(zero_copy_only=False).reshape(salted.shape)
 
-    # All new shingles become one zero, which is then left out of the count.
-    shared = sliding_distinct((own.shingles * known)[..., None], passages.shingles)
-    shared -= _sliding_sums(~known.T, passages.shingles).T > 0
+    shared = _distinct_marked(own.shingles, known, passages.shingles)
     possible = shared / own.sizes >= passages.similarity
     first, last = _extent(possible)
     columns = np.arange(known.shape[1])
@@ -167,27 +170,23 @@ def _compare(pairs: pa.RecordBatch, passages: Passages) -> Columns:
     seekers, lanes = flat_lists(pairs["seekers"])
     holders, tiles = flat_lists(pairs["holders"])
     own, other = _Shingled(seekers, passages), _Shingled(holders, passages)
-    wanted, matches, done = seekers.field("wanted").to_pylist(), [], []
-    numbers, distinct = number_distinct(own.shingles.ravel())
-    held = pc.index_in(other.shingles.ravel(), value_set=distinct).fill_null(-1).to_numpy()
-    numbers, held = numbers.reshape(own.shingles.shape), held.reshape(other.shingles.shape)
-    # Each shingle's number within the current lane, or -1.
-    in_lane = np.full(len(distinct) + 1, -1)
-    for lane, tile in zip(map(slice, lanes, lanes[1:]), map(slice, tiles, tiles[1:])):
-        sought = numbers[lane]
-        in_lane[sought.ravel()] = np.arange(sought.size)
-        holds = np.zeros((sought.size + 1, tile.stop - tile.start), bool)
-        holds[in_lane[held[tile]].T, np.arange(holds.shape[1])] = True
-        renumbered, in_lane[sought] = in_lane[sought], -1
-        for row, shingles in enumerate(renumbered, lane.start):
-            earlier = np.searchsorted(other.ids[tile], own.ids[row])
-            missing = np.zeros(2 * passages.words, bool)
-            missing[wanted[row]] = True
-            shares = holds[shingles[: own.counts[row]], :earlier]
-            near = _within_reach(own, row, other.smallest[tile], shares, passages)
-            found = _matches(own, row, other, tile.start + near, shares[:, near], missing, passages)
-            matches.append(list(found) if len(near) else [])
-            done.append(not missing.any())
+    wanted, wanted_bounds = flat_lists(seekers.field("wanted"))
+    missing = np.zeros((len(seekers), 2 * passages.words), bool)
+    missing[owners(wanted_bounds), wanted.to_numpy()] = True
+    meetings = list(zip(map(slice, lanes, lanes[1:]), map(slice, tiles, tiles[1:])))
+    earlier = np.concatenate([other.ids[tile].searchsorted(own.ids[at]) for at, tile in meetings])
+    hopeful = _hopeful(own, other, tiles[owners(lanes)], earlier, missing, passages)
+    matches = [[] for _ in range(len(seekers))]
+    for lane, tile in meetings:
+        if not len(rows := lane.start + np.flatnonzero(hopeful[lane])):
+            continue
+        numbers, holds = _holdings(own.shingles[rows], other.shingles[tile])
+        for row, shingles in zip(rows.tolist(), numbers):
+            shares = holds[shingles[: own.counts[row]], : earlier[row]]
+            if len(near := _within_reach(own, row, other.smallest[tile], shares, passages)):
+                sources, shares = tile.start + near, shares[:, near]
+                matches[row] += _matches(own, row, other, sources, shares, missing[row], passages)
+    done = ~missing.any(axis=1)
     return {name: seekers.field(name) for name in _STRETCH_KEY} | {"matches": matches, "done": done}
 
 
@@ -240,6 +239,44 @@ class _Shingled:
         }
 
 
+def _hopeful(
+    own: _Shingled,
+    other: _Shingled,
+    first_holders: np.ndarray,
+    earlier: np.ndarray,
+    missing: np.ndarray,
+    passages: Passages,
+) -> np.ndarray:
+    """Marks the seekers to which one of their `earlier` holders might add a `missing` word.
+
+    Most seekers have few holders and find nothing, which is far quicker to tell for all at once.
+    Those with many holders are all marked.
+    """
+    hopeful, width = earlier > _FEW_HOLDERS, passages.shingles
+    counts, before = earlier * ~hopeful, np.pad(missing, [(0, 0), (1, 0)]).cumsum(axis=1)
+    pairs = np.stack([owners(bounds_of(counts)), expand_ranges(first_holders, counts)])
+    for first in range(0, counts.sum(), _SCREENED_AT_ONCE):
+        rows, sources = pairs[:, first : first + _SCREENED_AT_ONCE]
+        mine, sizes, smallest = own.shingles[rows], own.sizes[rows], other.smallest[sources]
+        shares = occurs_in(mine, other.shingles[sources])
+        common = _distinct_marked(mine, shares, width)
+        union = sizes + np.maximum(smallest[:, None] - common, 0)
+        near = (common / union >= passages.similarity).any(axis=1)
+        spans = _possible_repeats(shares[near].T, sizes[near], smallest[near], passages)
+        rows = rows[near][spans.owner]
+        hopeful[rows[before[rows, spans.end] > before[rows, spans.start]]] = True
+    return hopeful
+
+
+def _holdings(sought: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the `sought` shingles, and for each number which rows of `held` have it."""
+    numbers, distinct = number_distinct(sought.ravel())
+    found = pc.index_in(held.ravel(), value_set=distinct).fill_null(-1).to_numpy()
+    holds = np.zeros((len(distinct) + 1, len(held)), bool)
+    holds[found.reshape(held.shape).T, np.arange(len(held))] = True
+    return numbers.reshape(sought.shape), holds
+
+
 def _within_reach(
     own: _Shingled, row: int, smallest: np.ndarray, shares: np.ndarray, passages: Passages
 ) -> np.ndarray:
@@ -268,15 +305,9 @@ def _matches(
 
     `shares` says for each of its shingles which of the `holders`, rows of `other`, have it.
     """
-    at_most = _sliding_sums(shares, passages.shingles)
-    sizes = own.sizes[row, : len(at_most)]
-    holder, start = np.nonzero(at_most.T / sizes >= passages.similarity)
-    common, smallest = at_most[start, holder], other.smallest[holders[holder]]
-    possible = common / np.maximum(sizes[start] + smallest - common, 1) >= passages.similarity
-    holder, start = holder[possible], start[possible]
-    windows = np.lib.stride_tricks.sliding_window_view(shares, passages.shingles, axis=0)
-    first, last = _extent(windows[start, holder])
-    first, beyond = start + first, start + last + passages.shingle_words
+    sizes = np.tile(own.sizes[row, : len(shares) - passages.shingles + 1], (len(holders), 1))
+    possible = _possible_repeats(shares, sizes, other.smallest[holders], passages)
+    holder, first, beyond = possible.owner, possible.start, possible.end
     left = np.arange(len(holder))
     while len(left):
         before = bounds_of(missing)
@@ -290,6 +321,24 @@ def _matches(
             yield own.in_document(row, *span) | {"source_id": other.ids[source]}
 
 
+def _possible_repeats(
+    shares: np.ndarray, sizes: np.ndarray, smallest: np.ndarray, passages: Passages
+) -> Spans:
+    """The passages that share enough with a holder, each from its first shared word to its last.
+
+    Their owners are pairs of a stretch and a holder: columns of `shares`, and rows of `sizes`.
+    """
+    at_most = _sliding_sums(shares, passages.shingles)
+    pair, start = np.nonzero(at_most.T / sizes >= passages.similarity)
+    common = at_most[start, pair]
+    union = np.maximum(sizes[pair, start] + smallest[pair] - common, 1)
+    possible = common / union >= passages.similarity
+    pair, start = pair[possible], start[possible]
+    windows = np.lib.stride_tricks.sliding_window_view(shares, passages.shingles, axis=0)
+    first, last = _extent(windows[start, pair])
+    return Spans(pair, start + first, start + last + passages.shingle_words)
+
+
 def _repeated(own: _Shingled, row: int, other: _Shingled, source: int, passages: Passages) -> Spans:
     """The words of one stretch that repeat another, from the similarity of all their passages."""
     mine, width = own.shingles[row, : own.counts[row]], passages.shingles
@@ -308,6 +357,13 @@ def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.float32) @ right.astype(np.float32)
 
 
+def _distinct_marked(shingles: np.ndarray, marks: np.ndarray, width: int) -> np.ndarray:
+    """How many distinct shingles are marked in every `width` consecutive columns of each row."""
+    # All others become one zero, which is then left out of the count.
+    with_zero = sliding_distinct((shingles * marks)[..., None], width)
+    return with_zero - (_sliding_sums(~marks.T, width).T > 0)
+
+
 def _sliding_sums(marks: np.ndarray, width: int) -> np.ndarray:
     """How many of every `width` consecutive rows are marked, for each column."""
     sums = np.zeros((len(marks) + 1, marks.shape[1]), np.int32)
